@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.calendar import from_epoch_micros
 from tillmart.functions.conditions import any_null, is_null
-from tillmart.functions.records import json_object, read_json
+from tillmart.functions.records import json_object
 from tillmart.operators.dedup import last_per_key
 
 ORDERS_TOPIC = "pg.public.orders"
@@ -33,11 +33,11 @@ def decode(feed: DataFrame, topic: str = ORDERS_TOPIC) -> DataFrame:
     """
     key, value = F.col("msg_key"), F.col("msg_value")
     parsed = F.struct(
-        read_json(key, _KEY_FIELDS).alias("key"), read_json(value, _VALUE_FIELDS).alias("row")
+        json_object(key, _KEY_FIELDS).alias("key"), json_object(value, _VALUE_FIELDS).alias("row")
     )
     incomplete = any_null(["row.id", "row.user_id", "row.order_timestamp"])
     # Only a value that failed is parsed a second time, to tell broken JSON from a wrong field.
-    is_json_object = json_object(value, read_json(value, "")).isNotNull()
+    is_json_object = json_object(value).isNotNull()
     reason = (
         F.when(is_null("key.id"), "bad_key")
         .when(value.isNull(), None)
@@ -48,7 +48,6 @@ def decode(feed: DataFrame, topic: str = ORDERS_TOPIC) -> DataFrame:
         feed.where(F.col("topic") == topic)
         # A generator keeps Spark from copying the parsing into every later filter.
         .select("*", F.inline(F.array(parsed)))
-        .withColumns({"key": json_object(key, F.col("key")), "row": json_object(value, F.col("row"))})
         .select(
             *POSITION,
             "broker_time",

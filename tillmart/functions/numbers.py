@@ -1,11 +1,14 @@
 """Money and ratios.
 
-Amounts are summed as decimals and only then divided, so no result depends on the order in which
-partitions happen to be added up.
+Amounts are multiplied and summed as whole cents. That is exact, so no result depends on the order
+in which partitions are added up, and about twice as fast as decimals, whose sums outgrow a machine
+word. A bigint of cents holds more than the published type does.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,9 +20,14 @@ def money(amount: Column) -> Column:
     return amount.cast(MONEY)
 
 
-def money_or_zero(amount: Column) -> Column:
-    """Like ``money``, with 0 for a missing amount."""
-    return money(or_zero(amount))
+def to_cents(amount: Column) -> Column:
+    """An amount with at most two decimals as a whole number of cents."""
+    return (amount * 100).cast("bigint")
+
+
+def from_cents(cents: Column) -> Column:
+    """Whole cents as a published amount."""
+    return money(cents * F.lit(Decimal("0.01")))
 
 
 def or_zero(value: Column) -> Column:

@@ -35,24 +35,22 @@ def csv_field(line: Column, position: int) -> Column:
     return F.nullif(F.regexp_replace(raw, r'\A"|"("|\z)', "$1"), F.lit(""))
 
 
-def read_json(text: Column, fields: str) -> Column:
-    """Parse text for ``json_object``. ``fields`` is a DDL list such as ``"id bigint"``.
+def json_object(text: Column, fields: str = "") -> Column:
+    """The top-level ``fields`` of a JSON object, given as DDL such as ``"id bigint"``.
 
-    The text is parsed as the first item of a list whose second item holds the text's own hash.
-    Only a text that is one complete value lets the parser arrive at that item.
+    Null unless the text is exactly one object and each of the fields that it has is of its type.
+    The text is parsed as the first item of a list whose second item holds the text's own hash:
+    only one complete value lets the parser arrive at that item.
     """
-    wrapped = F.concat(
-        F.lit('{"items":['), text, F.lit(',{"_seal":'), F.hash(text).cast("string"), F.lit("}]}")
-    )
+    seal = F.hash(text).cast("string")
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
     item = ", ".join(filter(None, (fields, "_seal string")))
-    return F.from_json(wrapped, f"items array<struct<{item}>>, unreadable string", _STRICT_JSON)
+    parsed = F.from_json(wrapped, f"items array<struct<{item}>>, unreadable string", _STRICT_JSON)
 
+    def first_item(document: Column) -> Column:
+        items = document["items"]
+        sealed = (F.size(items) == 2) & (F.get(items, 1)["_seal"] == seal)
+        return F.when(document["unreadable"].isNull() & sealed, F.get(items, 0))
 
-def json_object(text: Column, parsed: Column) -> Column:
-    """The fields that ``read_json`` found in a text.
-
-    Null unless the text is exactly one JSON object and each field that is present has its type.
-    """
-    items = parsed["items"]
-    sealed = (F.size(items) == 2) & (F.get(items, 1)["_seal"] == F.hash(text).cast("string"))
-    return F.when(parsed["unreadable"].isNull() & sealed, F.get(items, 0))
+    # Passing the document to a lambda parses it once, however often the lambda looks at it.
+    return F.transform(F.array(parsed), first_item)[0]

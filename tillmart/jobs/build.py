@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.functions.numbers import money_or_zero, or_zero
+from tillmart.functions.numbers import money, or_zero
 from tillmart.operators.joins import labelled_union
 from tillmart.plans.lineage import MARTS, Model, select_models
 from tillmart.plans.warehouse import Warehouse
@@ -91,7 +91,7 @@ def control_totals(store: TableStore) -> DataFrame:
         orders = F.count_distinct("order_id") if name == "fct_sales" else F.sum("total_orders")
         return store.read(name).agg(
             F.count("*").alias("row_count"),
-            money_or_zero(F.sum(_REVENUE_COLUMNS[name])).alias("revenue_total"),
+            money(or_zero(F.sum(_REVENUE_COLUMNS[name]))).alias("revenue_total"),
             or_zero(orders).alias("order_count"),
         )
 

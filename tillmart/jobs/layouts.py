@@ -2,41 +2,78 @@
 
 from __future__ import annotations
 
+import operator
 import uuid
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from tillmart.session import shuffle_partitions
-from tillmart.sources.files import Files
-
-
-def write_by_date(fact: DataFrame, folder: str) -> None:
-    """Write the fact to a new folder, one partition per date, so date filters skip the rest."""
-    _date_writer(fact).parquet(folder)
-
-
-def replace_dates(sales: DataFrame, folder: str) -> None:
-    """Replace the dates that occur in ``sales``, which must be whole days, and keep all others."""
-    _date_writer(sales).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
-
-
-def read_by_date(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read the fact back with the columns and types it was written with."""
-    return spark.read.schema(schema).parquet(folder).select(*schema.names)
-
-
-def latest_date(spark: SparkSession, folder: str) -> date | None:
-    """The newest date that is stored, from the partition names alone."""
-    name = Files(spark, folder).last_name(f"{folder}/order_date=[0-9]*")
-    return date.fromisoformat(name.partition("=")[2]) if name else None
-
-
-def _date_writer(sales: DataFrame) -> DataFrameWriter:
-    # Rebalancing gives a small day one file and splits a sale day over many tasks.
-    return sales.hint("rebalance", "order_date").write.partitionBy("order_date")
+from pyspark.sql.types import DateType, StructField, StructType
+
+from tillmart.operators.sizing import input_bytes
+from tillmart.session import materialize, shuffle_partitions
+
+# From this much source data on, a single day fills files of a useful size.
+DAILY_PARTITIONS_FROM_BYTES = 10 * 2**30
+
+
+@dataclass(frozen=True)
+class SalesByDate:
+    """The fact in one partition per ``grain``, 'day' or 'month', each file sorted by date."""
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    grain: str
+
+    @classmethod
+    def write(cls, fact: DataFrame, folder: str, grain: str | None = None) -> SalesByDate:
+        """Write the fact to a new folder. By default the grain follows the size of the data."""
+        grain = grain or ("day" if input_bytes(fact) >= DAILY_PARTITIONS_FROM_BYTES else "month")
+        if grain not in ("day", "month"):
+            raise ValueError(f"The grain must be 'day' or 'month', not {grain!r}.")
+        table = cls(fact.sparkSession, folder, fact.schema, grain)
+        table._writer(fact).parquet(folder)
+        return table
+
+    def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
+        """The sales from one date through another. Other partitions are not opened."""
+        rows = self._scan()
+        for limit, holds in ((first, operator.ge), (last, operator.le)):
+            if limit:
+                day = F.lit(limit.isoformat()).cast("date")
+                rows = rows.where(holds(F.col(self.grain), self._period(day)))
+                rows = rows.where(holds(F.col("order_date"), day))
+        return rows.drop(self.grain)
+
+    def replace_dates(self, sales: DataFrame) -> None:
+        """Replace the dates that occur in ``sales``, which must be whole days, and keep the rest.
+
+        Only the partitions of these dates are written again. Their new content is first completed
+        in the shared folder, so a failed computation leaves the table as it was.
+        """
+        content = materialize(sales, "replaced-dates")
+        if self.grain == "month":
+            days = [row.order_date for row in content.select("order_date").distinct().collect()]
+            months = list({day.replace(day=1) for day in days})
+            kept = self._scan().where(F.col("month").isin(months) & ~F.col("order_date").isin(days))
+            content = materialize(content.unionByName(kept.drop("month")), "replaced-months")
+        writer = self._writer(content).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder)
+
+    def _period(self, day: Column) -> Column:
+        return day if self.grain == "day" else F.trunc(day, "month")
+
+    def _scan(self) -> DataFrame:
+        schema = StructType([*self.schema, StructField(self.grain, DateType())])
+        return self.spark.read.schema(schema).parquet(self.folder)
+
+    def _writer(self, sales: DataFrame) -> DataFrameWriter:
+        # Rebalancing gives a small partition one file and splits a sale day over many tasks.
+        placed = sales.withColumn(self.grain, self._period(F.col("order_date")))
+        balanced = placed.hint("rebalance", self.grain).sortWithinPartitions(self.grain, "order_date")
+        return balanced.write.partitionBy(self.grain)
 
 
 def write_by_customer(fact: DataFrame, table: str, folder: str, buckets: int | None = None) -> None:

@@ -112,15 +112,12 @@ def fct_sales_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame
 def sink_fct_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact by date, rebuild its latest date alone; what each date holds afterwards."""
     warehouse, folder = Warehouse.at(spark, data_dir), new_work_folder(spark, "sales-by-date")
-    fact = warehouse["fct_sales"]
-    layouts.write_by_date(fact, folder)
-    latest = layouts.latest_date(spark, folder)
-    if latest:
-        orders = warehouse.shop.orders.where(F.col("order_timestamp").cast("date") == latest)
-        day = warehouse.for_orders(materialize(orders, "orders-of-day"))
-        layouts.replace_dates(day["fct_sales"], folder)
+    table = layouts.SalesByDate.write(warehouse["fct_sales"], folder)
+    latest = table.read().agg(F.max("order_date")).scalar()
+    orders = warehouse.shop.orders.where(F.col("order_timestamp").cast("date") == latest)
+    table.replace_dates(warehouse.for_orders(materialize(orders, "orders-of-day"))["fct_sales"])
     return (
-        layouts.read_by_date(spark, folder, fact.schema)
+        table.read()
         .groupBy("order_date")
         .agg(
             F.count("*").alias("row_count"),

@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.functions.numbers import money_or_zero, or_zero, ratio
+from tillmart.functions.numbers import money, or_zero, ratio
 from tillmart.operators.joins import join_nulls_equal
+from tillmart.plans.intermediate import total_revenue
 from tillmart.session import materialize
 
 HORIZON_DAYS = 28
@@ -25,7 +26,7 @@ def backtest_forecast(sales: DataFrame) -> DataFrame:
 
     ``baseline_revenue`` is the level alone, the forecast to beat.
     """
-    daily = sales.groupBy("order_date", "category").agg(F.sum("revenue").alias("revenue"))
+    daily = sales.groupBy("order_date", "category").agg(total_revenue().alias("revenue"))
     daily = materialize(daily, "daily-revenue")
     first_held_out = F.date_sub(daily.agg(F.max("order_date")).scalar(), HORIZON_DAYS - 1)
     # Days count from the first held-out one, so all history is negative.
@@ -39,7 +40,7 @@ def backtest_forecast(sales: DataFrame) -> DataFrame:
     return join_nulls_equal(horizon, daily, ["category", "day"], "left").select(
         F.date_add(first_held_out, "day").alias("order_date"),
         "category",
-        money_or_zero(F.col("revenue")).alias("actual_revenue"),
+        money(or_zero(F.col("revenue"))).alias("actual_revenue"),
         (F.col("level") * factor).alias("forecast_revenue"),
         F.col("level").alias("baseline_revenue"),
     )

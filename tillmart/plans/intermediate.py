@@ -2,29 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.calendar import utc_midnight
-from tillmart.functions.numbers import money, ratio
+from tillmart.functions.numbers import from_cents, or_zero, ratio, to_cents
 
 
 def priced_lines(items: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
-    """Staged lines with their product and revenue; a left join keeps lines without a price.
+    """Staged lines with their product, repaired ``quantity`` and ``revenue_cents``.
 
-    Spark broadcasts the catalogue while it is small, and beyond that splits the partition of a
-    best-selling product.
+    A left join keeps the lines without a price. Spark broadcasts the catalogue while it is small,
+    and beyond that splits the partition of a best-selling product.
     """
-    return items.join(products, "product_id", how).select(
-        "order_id",
+    prices = products.select(
         "product_id",
         "product_name",
         "category",
         "price_category",
-        F.col("cleaned_quantity").alias("quantity"),
         F.col("price").alias("unit_price"),
-        money(F.col("cleaned_quantity") * F.col("price")).alias("revenue"),
+        to_cents(F.col("price")).alias("price_cents"),
     )
+    lines = items.drop("quantity", "loaded_at").withColumnRenamed("cleaned_quantity", "quantity")
+    priced = lines.join(prices, "product_id", how)
+    return priced.withColumn("revenue_cents", F.col("quantity") * F.col("price_cents"))
+
+
+def total_revenue() -> Column:
+    """Aggregate ``revenue_cents`` into an amount; null if no row has any."""
+    return from_cents(F.sum("revenue_cents"))
+
+
+def total_revenue_or_zero() -> Column:
+    """Like ``total_revenue``, with 0 for null."""
+    return from_cents(or_zero(F.sum("revenue_cents")))
 
 
 def int_order_aggregates(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -33,24 +44,24 @@ def int_order_aggregates(items: DataFrame, products: DataFrame) -> DataFrame:
         priced_lines(items, products, "left")
         .groupBy("order_id")
         .agg(
-            money(F.sum("revenue")).alias("order_total"),
+            total_revenue().alias("order_total"),
             # Order and product are the key of a line, so no costly distinct count is needed.
             F.count("product_id").alias("unique_products_count"),
             F.sum("quantity").alias("total_items_count"),
-            ratio(F.sum("unit_price"), F.count("unit_price")).alias("avg_product_price"),
+            ratio(F.sum("price_cents"), 100 * F.count("price_cents")).alias("avg_product_price"),
         )
     )
 
 
 def int_user_metrics(orders: DataFrame, order_aggregates: DataFrame) -> DataFrame:
     """Order count, spend and first and last date per customer, over all their orders."""
-    spent = F.sum("order_total")
+    spent = from_cents(F.sum(to_cents(F.col("order_total"))))
     return (
         orders.join(order_aggregates, "order_id", "left")
         .groupBy("customer_id")
         .agg(
             F.count("order_id").alias("total_orders"),
-            money(spent).alias("total_spent"),
+            spent.alias("total_spent"),
             ratio(spent, F.count("order_total")).alias("avg_order_value"),
             F.min("order_date").alias("first_order_date"),
             F.max("order_date").alias("last_order_date"),
@@ -62,7 +73,7 @@ def int_user_metrics(orders: DataFrame, order_aggregates: DataFrame) -> DataFram
 def sum_per_order(sales: DataFrame, *order_columns: str) -> DataFrame:
     """Sales summed to one row per order. ``valued_lines`` counts the lines with a quantity."""
     return sales.groupBy("order_id", *order_columns).agg(
-        money(F.sum("revenue")).alias("revenue"),
+        F.sum("revenue_cents").alias("revenue_cents"),
         F.sum("quantity").alias("quantity"),
         F.count("quantity").alias("valued_lines"),
     )

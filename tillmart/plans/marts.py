@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.bands import SEGMENTS
 from tillmart.functions.calendar import instant
-from tillmart.functions.numbers import money, money_or_zero, or_zero, ratio
+from tillmart.functions.numbers import from_cents, money, or_zero, ratio, to_cents
 from tillmart.functions.text import surrogate_key
 from tillmart.operators.joins import hot_keys, salted_join
-from tillmart.operators.sizing import use_all_cores
-from tillmart.plans.intermediate import priced_lines, sum_per_order
+from tillmart.operators.sizing import is_small, use_all_cores
+from tillmart.plans.intermediate import priced_lines, sum_per_order, total_revenue
 
 _ORDER_COLUMNS = (
     "order_id",
@@ -55,12 +55,21 @@ def fct_sales(
     """One row per sale, with its order, its product and the totals of its order.
 
     The totals repeat on every row of an order, so revenue is summed from ``revenue`` and never
-    from ``order_total``. Orders and totals meet first, one to one; the far more numerous lines
-    are then joined once.
+    from ``order_total``. Orders and totals meet first, one to one, so the far more numerous lines
+    are joined to them only once.
     """
     headers = orders.join(order_aggregates, "order_id").select(*_ORDER_COLUMNS, *_TOTAL_COLUMNS)
-    lines = priced_lines(use_all_cores(items, "order_id", "product_id"), products)
-    sales = salted_join(lines, headers, "order_id", "product_id", hot=hot_keys(items, "order_id"))
+    hot_orders = hot_keys(items, "order_id")
+
+    def with_order(lines: DataFrame) -> DataFrame:
+        return salted_join(lines, headers, "order_id", "product_id", hot=hot_orders)
+
+    if is_small(products):
+        # The catalogue will be broadcast. Joining it last keeps its texts out of the shuffle.
+        sales = priced_lines(with_order(use_all_cores(items, "order_id")), products)
+    else:
+        sales = with_order(priced_lines(items, products))
+    sales = sales.withColumn("revenue", from_cents(F.col("revenue_cents")))
     fact = sales.select(*_ORDER_COLUMNS, *_LINE_COLUMNS, *_TOTAL_COLUMNS)
     return with_sales_id(fact).withColumn("updated_at", instant(now))
 
@@ -76,7 +85,7 @@ def dim_users(users: DataFrame, user_metrics: DataFrame) -> DataFrame:
     return users.join(history, "user_id", "left").select(
         *profile,
         or_zero(F.col("total_orders")).alias("total_orders"),
-        money_or_zero(F.col("total_spent")).alias("total_spent"),
+        money(or_zero(F.col("total_spent"))).alias("total_spent"),
         or_zero(F.col("avg_order_value")).alias("avg_order_value"),
         "first_order_date",
         "last_order_date",
@@ -85,8 +94,9 @@ def dim_users(users: DataFrame, user_metrics: DataFrame) -> DataFrame:
     )
 
 
-def kpi_daily_sales(sales: DataFrame) -> DataFrame:
+def kpi_daily_sales(fact: DataFrame) -> DataFrame:
     """Orders, customers, revenue and units for each day that has sales."""
+    sales = fact.withColumn("revenue_cents", to_cents(F.col("revenue")))
     return daily_kpis(customer_days(sum_per_order(sales, "order_date", "customer_id")))
 
 
@@ -94,7 +104,7 @@ def customer_days(order_sales: DataFrame) -> DataFrame:
     """Orders summed per date and customer, the grain at which all daily figures add up."""
     return order_sales.groupBy("order_date", "customer_id").agg(
         F.count("*").alias("orders"),
-        *(F.sum(name).alias(name) for name in ("revenue", "quantity", "valued_lines")),
+        *(F.sum(name).alias(name) for name in ("revenue_cents", "quantity", "valued_lines")),
     )
 
 
@@ -103,12 +113,12 @@ def daily_kpis(days: DataFrame) -> DataFrame:
 
     Despite their names, which dashboards rely on, the two means are per sale and not per order.
     """
-    revenue, units, lines = F.sum("revenue"), F.sum("quantity"), F.sum("valued_lines")
+    revenue, units, lines = total_revenue(), F.sum("quantity"), F.sum("valued_lines")
     customers = F.count("customer_id")
     return days.groupBy("order_date").agg(
         F.sum("orders").alias("total_orders"),
         customers.alias("unique_customers"),
-        money(revenue).alias("total_revenue"),
+        revenue.alias("total_revenue"),
         units.alias("total_items_sold"),
         ratio(revenue, lines).alias("avg_revenue_per_order"),
         ratio(units, lines).alias("avg_items_per_order"),

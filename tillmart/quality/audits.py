@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.calendar import wall_clock, whole_seconds_between
 from tillmart.functions.conditions import is_not_positive, is_null
-from tillmart.functions.numbers import money, money_or_zero, or_zero
+from tillmart.functions.numbers import or_zero, to_cents
 from tillmart.functions.sketches import distinct_estimate, distinct_sketch
+from tillmart.plans.intermediate import total_revenue_or_zero
 from tillmart.plans.warehouse import Warehouse
 
 WARN_AFTER = timedelta(hours=12)
@@ -48,12 +49,12 @@ def revenue_reconciliation(warehouse: Warehouse) -> DataFrame:
     shop = warehouse.shop
     products = shop.products.select(
         F.col("id").alias("product_id"),
-        F.when(F.col("price") > 0, F.col("price")).alias("price"),
+        F.when(F.col("price") > 0, to_cents(F.col("price"))).alias("price_cents"),
         F.lit(True).alias("listed"),
     )
     line_fault = (
         F.when(is_null("listed"), "unknown_product")
-        .when(is_null("price"), "unpriced")
+        .when(is_null("price_cents"), "unpriced")
         .when(is_null("quantity"), "null_quantity")
     )
     per_order = (
@@ -64,7 +65,7 @@ def revenue_reconciliation(warehouse: Warehouse) -> DataFrame:
             F.count("*").alias("lines"),
             F.count_if(is_not_positive("quantity")).alias("repaired"),
             F.sum("cleaned_quantity").alias("units"),
-            F.sum(money(F.col("cleaned_quantity") * F.col("price"))).alias("value"),
+            F.sum(F.col("cleaned_quantity") * F.col("price_cents")).alias("revenue_cents"),
         )
     )
     orders = shop.orders.select(F.col("id").alias("order_id"), "user_id")
@@ -82,7 +83,7 @@ def revenue_reconciliation(warehouse: Warehouse) -> DataFrame:
             F.sum("lines").alias("line_count"),
             F.sum("repaired").alias("repaired_lines"),
             or_zero(F.sum("units")).alias("units"),
-            money_or_zero(F.sum("value")).alias("line_value"),
+            total_revenue_or_zero().alias("line_value"),
         )
     )
 

@@ -123,13 +123,13 @@ def dq_positive_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.at(spark, data_dir)
     shop = warehouse.shop
     prices = shop.products.select(F.col("id").alias("product_id"), F.col("price").alias("unit_price"))
-    raw = shop.lines.join(prices, "product_id")
-    raw = raw.withColumn("revenue", money(F.col("quantity") * F.col("unit_price")))
-    shown = ("order_id", "product_id", "quantity", "unit_price", "revenue")
-    versions = (("raw", raw.select(*shown)), ("staged", warehouse.priced_lines.select(*shown)))
+    versions = {"raw": shop.lines.join(prices, "product_id"), "staged": warehouse.priced_lines}
+    shown = ("order_id", "product_id", "quantity", "unit_price")
+    lines = labelled_union("version", ((name, rows.select(*shown)) for name, rows in versions.items()))
+    lines = lines.withColumn("revenue", money(F.col("quantity") * F.col("unit_price")))
     # Few lines fail, so their orders are looked up last.
-    failing = labelled_union("version", versions).where(is_not_positive("revenue"))
-    return failing.join(warehouse["stg_orders"], "order_id", "left_semi").select("version", *shown)
+    failing = lines.where(is_not_positive("revenue"))
+    return failing.join(warehouse["stg_orders"], "order_id").select(*lines.columns)
 
 
 def dq_unique_sales_id(spark: SparkSession, data_dir: str) -> DataFrame:

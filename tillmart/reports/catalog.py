@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmart.functions.numbers import money, money_or_zero, nearest_whole_mean, or_zero, ratio
+from tillmart.functions.numbers import money, nearest_whole_mean, or_zero, ratio
 from tillmart.operators.joins import join_nulls_equal
 from tillmart.operators.sequences import SortedRanges
 from tillmart.session import materialize
@@ -82,7 +82,7 @@ def top_products(product_sales: DataFrame, count: int = 10) -> DataFrame:
 
 def abc_classes(product_sales: DataFrame) -> DataFrame:
     """All products by falling revenue, classed A, B or C by the revenue that precedes them."""
-    revenue = money_or_zero(F.col("revenue"))
+    revenue = money(or_zero(F.col("revenue")))
     products = product_sales.select(
         "product_id", revenue.alias("total_revenue"), (-revenue).alias("falling")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.bands import PRICE_BANDS
 from tillmart.functions.calendar import SEASONS
-from tillmart.functions.numbers import money
+from tillmart.plans.intermediate import total_revenue
 
 _CELLS = tuple(product(SEASONS, PRICE_BANDS.labels))
 
@@ -38,13 +38,13 @@ def sales_cube(sales: DataFrame) -> DataFrame:
         .agg(
             F.grouping("category").alias("any_category"),
             F.bit_or("bit").alias("cells"),
-            F.sum("revenue").alias("revenue"),
+            F.sum("revenue_cents").alias("revenue_cents"),
         )
     )
     masks = occurrences.groupBy("any_category", "category", "cells").agg(
         F.count("order_id").alias("orders"),
         F.count("customer_id").alias("customers"),
-        F.sum(F.when(F.col("cell").isNotNull(), F.col("revenue"))).alias("revenue"),
+        F.sum(F.when(F.col("cell").isNotNull(), F.col("revenue_cents"))).alias("revenue_cents"),
     )
     rolled_up = (F.col("left_out") + 2 * F.col("any_category")).cast("int")
     return (
@@ -54,7 +54,7 @@ def sales_cube(sales: DataFrame) -> DataFrame:
         .agg(
             F.sum("orders").alias("total_orders"),
             F.sum("customers").alias("unique_customers"),
-            money(F.sum("revenue")).alias("total_revenue"),
+            total_revenue().alias("total_revenue"),
         )
     )
 

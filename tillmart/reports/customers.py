@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from tillmart.functions.bands import SEGMENTS
 from tillmart.functions.calendar import today
 from tillmart.functions.conditions import any_null
-from tillmart.functions.numbers import money, money_or_zero, ratio
+from tillmart.functions.numbers import from_cents, ratio
 from tillmart.functions.sketches import distinct_estimate, distinct_sketch, merged_sketch
 from tillmart.functions.text import folded
 from tillmart.operators.components import connected_components
 from tillmart.operators.joins import labelled_union, salted_join, union_all
 from tillmart.operators.scores import with_quantile_scores
+from tillmart.plans.intermediate import sum_per_order, total_revenue, total_revenue_or_zero
 from tillmart.session import materialize
 
 # What the sign-up form stores when no birthdate is given.
@@ -32,31 +33,32 @@ _IDENTITIES = (("email",), ("name", "surname", "birthdate"))
 def by_segment_and_age(sales: DataFrame, users: DataFrame) -> DataFrame:
     """What each spending segment and age group buys in each category. Unknown users drop out."""
     purchases = sales.groupBy(F.col("customer_id").alias("user_id"), "category").agg(
-        F.count_distinct("order_id").alias("orders"), F.sum("revenue").alias("revenue")
+        F.count_distinct("order_id").alias("orders"), F.sum("revenue_cents").alias("revenue_cents")
     )
+    spent = from_cents(F.sum("revenue_cents").over(Window.partitionBy("user_id")))
     return (
-        purchases.withColumn("spent", F.sum("revenue").over(Window.partitionBy("user_id")))
+        purchases.withColumn("spent", spent)
         .join(users.select("user_id", "age_group"), "user_id")
         .groupBy(SEGMENTS.of(F.col("spent")).alias("customer_segment"), "age_group", "category")
         .agg(
             F.count("*").alias("unique_customers"),
             F.sum("orders").alias("total_orders"),
-            money(F.sum("revenue")).alias("total_revenue"),
+            total_revenue().alias("total_revenue"),
         )
     )
 
 
-def cohort_retention(orders: DataFrame, order_aggregates: DataFrame) -> DataFrame:
+def cohort_retention(orders: DataFrame, priced_lines: DataFrame) -> DataFrame:
     """For the customers who first ordered in a month: how many order in each later one."""
     customer_months = (
-        orders.join(order_aggregates, "order_id", "left")
+        orders.join(sum_per_order(priced_lines), "order_id", "left")
         .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
-        .agg(F.sum("order_total").alias("revenue"))
+        .agg(F.sum("revenue_cents").alias("revenue_cents"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     )
     years, months = (part("month") - part("cohort_month") for part in (F.year, F.month))
     cohorts = customer_months.groupBy("cohort_month", (12 * years + months).alias("months_since")).agg(
-        F.count("*").alias("active_customers"), money_or_zero(F.sum("revenue")).alias("total_revenue")
+        F.count("*").alias("active_customers"), total_revenue_or_zero().alias("total_revenue")
     )
     # All of a cohort is active in its first month.
     size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
@@ -75,7 +77,7 @@ def recency_frequency_spend(order_sales: DataFrame, now: datetime) -> DataFrame:
     return order_sales.groupBy("customer_id").agg(
         F.datediff(today(now), F.max("order_date")).alias("recency_days"),
         F.count("*").alias("frequency"),
-        money_or_zero(F.sum("revenue")).alias("monetary"),
+        total_revenue_or_zero().alias("monetary"),
     )
 
 
@@ -95,8 +97,8 @@ def segment_moves(order_sales: DataFrame) -> DataFrame:
     history = Window.partitionBy("customer_id").orderBy("move_date")
     days = (
         order_sales.groupBy("customer_id", F.col("order_date").alias("move_date"))
-        .agg(F.sum("revenue").alias("revenue"))
-        .withColumn("spent_so_far", money(F.sum("revenue").over(history)))
+        .agg(F.sum("revenue_cents").alias("revenue_cents"))
+        .withColumn("spent_so_far", from_cents(F.sum("revenue_cents").over(history)))
         .withColumn("spent_before", F.lag("spent_so_far").over(history))
     )
     moves = days.select(

@@ -94,7 +94,7 @@ def sales_by_segment_and_age(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention and revenue of each monthly cohort of customers."""
     warehouse = Warehouse.at(spark, data_dir)
-    return customers.cohort_retention(warehouse["stg_orders"], warehouse["int_order_aggregates"])
+    return customers.cohort_retention(warehouse["stg_orders"], warehouse.priced_lines)
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:

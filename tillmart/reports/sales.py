@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmart.functions.numbers import money, money_or_zero, or_zero, ratio
+from tillmart.functions.numbers import from_cents, money, or_zero, ratio
 from tillmart.functions.text import folded
+from tillmart.plans.intermediate import total_revenue, total_revenue_or_zero
 from tillmart.plans.marts import with_sales_id
 from tillmart.session import materialize
 
@@ -65,12 +66,12 @@ def by_city(order_sales: DataFrame) -> DataFrame:
     """Orders, customers and revenue per delivery city, whatever its case and outer spaces."""
     cities = (
         order_sales.groupBy(folded(F.col("delivery_city")).alias("city"), "customer_id")
-        .agg(F.count("*").alias("orders"), F.sum("revenue").alias("revenue"))
+        .agg(F.count("*").alias("orders"), F.sum("revenue_cents").alias("revenue_cents"))
         .groupBy("city")
         .agg(
             F.sum("orders").alias("total_orders"),
             F.count("*").alias("unique_customers"),
-            money(F.sum("revenue")).alias("total_revenue"),
+            total_revenue().alias("total_revenue"),
         )
     )
     cities = materialize(cities, "cities")
@@ -91,7 +92,7 @@ def by_weekday_and_hour(order_sales: DataFrame) -> DataFrame:
         .agg(
             F.count("order_id").alias("total_orders"),
             or_zero(F.sum("quantity")).alias("total_items_sold"),
-            money_or_zero(F.sum("revenue")).alias("total_revenue"),
+            total_revenue_or_zero().alias("total_revenue"),
         )
     )
 
@@ -101,14 +102,15 @@ def daily_trend(order_sales: DataFrame) -> DataFrame:
     by_date, day, revenue = Window.orderBy("order_date"), F.col("order_date"), F.col("total_revenue")
     # Each day with sales also stands for the empty days up to the next one.
     last_covered = F.coalesce(F.date_sub(F.lead(day).over(by_date), 1), day)
+    own_revenue = F.when(F.col("later") == 0, F.col("revenue_cents"))
     calendar = (
         order_sales.groupBy("order_date")
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(F.sum("revenue_cents").alias("revenue_cents"))
         .withColumn("empty_days", F.datediff(last_covered, day))
         .withColumn("later", F.explode(F.sequence(F.lit(0), "empty_days")))
         .select(
             F.date_add(day, "later").alias("order_date"),
-            money_or_zero(F.when(F.col("later") == 0, F.col("revenue"))).alias("total_revenue"),
+            from_cents(or_zero(own_revenue)).alias("total_revenue"),
         )
     )
     week = by_date.rowsBetween(1 - DAYS_PER_WEEK, Window.currentRow)
@@ -125,13 +127,13 @@ def daily_trend(order_sales: DataFrame) -> DataFrame:
 def order_value_quantiles(order_sales: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of order value per month, from mergeable summaries."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    estimates = F.percentile_approx("revenue", list(quantiles.values()), QUANTILE_ACCURACY)
+    estimates = F.percentile_approx("revenue_cents", list(quantiles.values()), QUANTILE_ACCURACY)
     months = (
-        order_sales.where(F.col("revenue").isNotNull())
+        order_sales.where(F.col("revenue_cents").isNotNull())
         .groupBy(F.trunc("order_date", "month").alias("order_month"))
         .agg(F.count("*").alias("order_count"), estimates.alias("values"))
     )
-    named = (money(F.col("values")[index]).alias(name) for index, name in enumerate(quantiles))
+    named = (from_cents(F.col("values")[index]).alias(name) for index, name in enumerate(quantiles))
     return months.select("order_month", "order_count", *named)
 
 
