@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.cdc.messages import IMAGE, latest_changes
@@ -54,9 +54,9 @@ def offset_audit(feed: DataFrame) -> DataFrame:
         .withColumns(dict.fromkeys(("gap_count", "longest_gap", "clock_reversals"), F.lit(0)))
     )
     for bits in _BLOCK_BITS:
-        stretches = _join_stretches(stretches.withColumn("block", F.shiftright("first_offset", bits)))
+        stretches = _join_stretches(stretches, block=F.shiftright("first_offset", bits))
     span = F.col("last_offset") - F.col("first_offset") + 1
-    return _join_stretches(stretches.withColumn("block", F.lit(0))).select(
+    return _join_stretches(stretches, block=F.lit(0)).select(
         *_LOG,
         "delivered",
         "messages",
@@ -69,7 +69,7 @@ def offset_audit(feed: DataFrame) -> DataFrame:
     )
 
 
-def _join_stretches(stretches: DataFrame) -> DataFrame:
+def _join_stretches(stretches: DataFrame, block: Column) -> DataFrame:
     """Merge the stretches of each block into one, counting what happens at their seams."""
     in_order = Window.partitionBy(*_LOG, "block").orderBy("first_offset")
     seams = {
@@ -77,7 +77,8 @@ def _join_stretches(stretches: DataFrame) -> DataFrame:
         "backwards": F.col("first_time") < F.lag("last_time").over(in_order),
     }
     return (
-        stretches.withColumns(seams)
+        stretches.withColumn("block", block)
+        .withColumns(seams)
         .groupBy(*_LOG, "block")
         .agg(
             F.sum("delivered").alias("delivered"),

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.cdc import audits
-from tillmart.cdc.history import order_versions
+from tillmart.cdc.history import order_versions, orders_as_of
 from tillmart.cdc.messages import POSITION, changes
+from tillmart.clock import reporting_time
 from tillmart.operators.sizing import use_all_cores
 from tillmart.sources.schemas import ORDER_CHANGES
 from tillmart.sources.tables import Shop, read_table
@@ -17,6 +20,12 @@ def cdc_orders_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_versions(_order_changes(spark, data_dir))
 
 
+def cdc_orders_week_ago(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A point-in-time lookup: the version of each order that held a week before the report."""
+    then = reporting_time(spark) - timedelta(weeks=1)
+    return orders_as_of(cdc_orders_history(spark, data_dir), then)
+
+
 def cdc_extract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that the export lacks, still holds after a delete, or holds with other values."""
     return audits.export_drift(Shop.at(spark, data_dir).orders, _order_changes(spark, data_dir))

@@ -1,5 +1,7 @@
 """The meaning of the change feed in plain DuckDB SQL, as a cross-check for the tests."""
 
+from tillmart.plans.sql import NOW
+
 
 def _integer(document: str, field: str) -> str:
     return (
@@ -60,6 +62,12 @@ FROM events WINDOW w AS (PARTITION BY order_id ORDER BY msg_partition, msg_offse
 QUALIFY NOT is_deleted
 """
 
+ORDERS_WEEK_AGO_SQL = f"""
+FROM ({ORDER_VERSIONS_SQL})
+WHERE valid_from <= {NOW} - INTERVAL 7 DAY AND coalesce(valid_to > {NOW} - INTERVAL 7 DAY, true)
+QUALIFY version_no = max(version_no) OVER (PARTITION BY order_id)
+"""
+
 EXPORT_DRIFT_SQL = f"""
 WITH {MESSAGES}
 SELECT order_id, 'changed' AS drift, l.user_id <> o.user_id AS user_differs,

@@ -8,8 +8,17 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-# The moment at which the ready-made queries look at the shop unless the caller gives another.
-REPORTING_TIME = datetime(2024, 1, 31, tzinfo=timezone.utc)
+from pyspark.sql import SparkSession
+
+# The ready-made queries look at the shop as of the ISO time in this setting, or else the default.
+REPORTING_TIME_SETTING = "spark.tillmart.reportingTime"
+DEFAULT_REPORTING_TIME = datetime(2024, 1, 31, tzinfo=timezone.utc)
+
+
+def reporting_time(spark: SparkSession) -> datetime:
+    """The moment that a session's ready-made queries report on."""
+    chosen = spark.conf.get(REPORTING_TIME_SETTING, None)
+    return in_utc(datetime.fromisoformat(chosen)) if chosen else DEFAULT_REPORTING_TIME
 
 
 def in_utc(moment: datetime) -> datetime:

@@ -95,4 +95,4 @@ def control_totals(store: TableStore) -> DataFrame:
             or_zero(orders).alias("order_count"),
         )
 
-    return labelled_union("mart", ((name, totals(name)) for name in MARTS))
+    return labelled_union("mart", ((name, totals(name)) for name in MARTS if name in store))

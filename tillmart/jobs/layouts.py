@@ -37,6 +37,12 @@ class SalesByDate:
         table._writer(fact).parquet(folder)
         return table
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> SalesByDate:
+        """A table that was written before and holds at least one sale."""
+        *columns, partition = spark.read.parquet(folder).schema
+        return cls(spark, folder, StructType(columns), partition.name)
+
     def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
         """The sales from one date through another. Other partitions are not opened."""
         rows = self._scan()
@@ -72,8 +78,8 @@ class SalesByDate:
     def _writer(self, sales: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and splits a sale day over many tasks.
         placed = sales.withColumn(self.grain, self._period(F.col("order_date")))
-        balanced = placed.hint("rebalance", self.grain).sortWithinPartitions(self.grain, "order_date")
-        return balanced.write.partitionBy(self.grain)
+        balanced = placed.hint("rebalance", self.grain)
+        return balanced.sortWithinPartitions(self.grain, "order_date").write.partitionBy(self.grain)
 
 
 def write_by_customer(fact: DataFrame, table: str, folder: str, buckets: int | None = None) -> None:

@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.clock import REPORTING_TIME
+from tillmart.clock import reporting_time
 from tillmart.functions.numbers import money
 from tillmart.jobs import layouts, refresh
 from tillmart.jobs.build import build, control_totals, mart_sizes
@@ -43,7 +43,8 @@ def extract_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all models; the rows, revenue and orders of each written mart."""
-    return control_totals(build(spark, data_dir, new_work_folder(spark, "marts"), REPORTING_TIME))
+    target = new_work_folder(spark, "marts")
+    return control_totals(build(spark, data_dir, target, reporting_time(spark)))
 
 
 def build_selected_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,14 +59,15 @@ def build_and_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
     target = new_work_folder(spark, "marts")
     # Order lines are the last table of an export, so their presence marks it as finished.
     marker = table_path(data_dir, ORDER_LINES)
-    run = refresh.refresh(spark, data_dir, target, REPORTING_TIME, load_marker=marker)
+    run = refresh.refresh(spark, data_dir, target, reporting_time(spark), load_marker=marker)
     return refresh.run_summary(TableStore(spark, target), run)
 
 
 def load_and_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, rebuild and test in one run; the customer segments that result."""
     tables, marts = new_work_folder(spark, "load"), new_work_folder(spark, "marts")
-    refresh.load_and_refresh(spark, data_dir, tables, marts, REPORTING_TIME, Shop.at(spark, data_dir))
+    existing = Shop.at(spark, data_dir)
+    refresh.load_and_refresh(spark, data_dir, tables, marts, reporting_time(spark), existing)
     users = TableStore(spark, marts).read("dim_users")
     return users.groupBy("customer_segment").agg(
         F.count("*").alias("user_count"),
@@ -79,7 +81,7 @@ def publish_marts_if_tests_pass(spark: SparkSession, data_dir: str) -> DataFrame
     target = new_work_folder(spark, "marts")
     rows = []
     for gate in (select_tests("fct_sales"), select_tests()):
-        run = refresh.publish_if_tests_pass(spark, data_dir, target, REPORTING_TIME, gate)
+        run = refresh.publish_if_tests_pass(spark, data_dir, target, reporting_time(spark), gate)
         seen = TableStore(spark, target)
         sizes, visible = mart_sizes(seen), refresh.visible_run(seen)
         failed = len(run.report.failed)
@@ -95,9 +97,10 @@ def publish_marts_if_tests_pass(spark: SparkSession, data_dir: str) -> DataFrame
 def fct_sales_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, merge the offered lines into it; the rows this inserted or updated."""
     shop, target = Shop.at(spark, data_dir), new_work_folder(spark, "marts")
-    build(spark, shop, target, REPORTING_TIME, select=["fct_sales"])
+    build(spark, shop, target, reporting_time(spark), select=["fct_sales"])
     offered = read_table(spark, data_dir, INCOMING_ORDER_LINES)
-    return merged_sales(merge_late_lines(spark, shop, offered, target, REPORTING_TIME)).select(
+    store = merge_late_lines(spark, shop, offered, target, reporting_time(spark))
+    return merged_sales(store).select(
         "sales_id",
         "action",
         "order_id",
@@ -153,13 +156,14 @@ def export_marts_to_olap_store(spark: SparkSession, data_dir: str) -> DataFrame:
     if url is None and not is_single_process(spark):
         raise RuntimeError(f"Set {OLAP_URL_SETTING} to a JDBC address that executors can reach.")
     url = url or f"jdbc:derby:{urlparse(new_work_folder(spark, 'olap')).path};create=true"
-    store = build(spark, data_dir, new_work_folder(spark, "marts"), REPORTING_TIME, ["marts"])
-    return export_marts(spark, store.root, Database(url))
+    target = new_work_folder(spark, "marts")
+    build(spark, data_dir, target, reporting_time(spark), select=["marts"])
+    return export_marts(spark, target, Database(url))
 
 
 def _build_selection(spark: SparkSession, data_dir: str, selector: str) -> DataFrame:
     target, prefix = new_work_folder(spark, "marts"), re.sub(r"\W", "", selector) + "_"
-    store = build(spark, data_dir, target, REPORTING_TIME, [selector], view_prefix=prefix)
+    store = build(spark, data_dir, target, reporting_time(spark), [selector], view_prefix=prefix)
     readers = {"view": lambda name: spark.table(prefix + name), "table": store.read}
     rows = [
         (m.name, m.materialized, readers[m.materialized](m.name).count())

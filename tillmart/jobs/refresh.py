@@ -118,7 +118,8 @@ def run_summary(store: TableStore, run: Run) -> DataFrame:
         *(("build", mart, size, "pass") for mart, size in mart_sizes(store).items()),
         *((stage, name, count, "fail" if count else "pass") for stage, name, count in verdicts),
     ]
-    return small_frame(store.spark, rows, "stage string, target string, amount bigint, status string")
+    schema = "stage string, target string, amount bigint, status string"
+    return small_frame(store.spark, rows, schema)
 
 
 def _finish(store: TableStore, report: Report, now: datetime, published: bool) -> Run:

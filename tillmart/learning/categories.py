@@ -34,7 +34,10 @@ def predict_categories(products: DataFrame) -> DataFrame:
     )
     described = use_all_cores(materialize(described, "product-features"), "product_id")
     occurrences = described.select(
-        "product_id", "label", F.size("features").alias("size"), F.explode("features").alias("feature")
+        "product_id",
+        "label",
+        F.size("features").alias("size"),
+        F.explode("features").alias("feature"),
     )
     counts = occurrences.groupBy("feature", F.col("label").alias("candidate")).count()
     counts = materialize(counts, "feature-counts")
@@ -73,7 +76,8 @@ def category_accuracy(predictions: DataFrame) -> DataFrame:
     """The share of labelled products whose prediction is their label."""
     right = F.count_if(F.col("label") == F.col("predicted"))
     return predictions.agg(
-        F.count("label").alias("labelled_products"), ratio(right, F.count("label")).alias("accuracy")
+        F.count("label").alias("labelled_products"),
+        ratio(right, F.count("label")).alias("accuracy"),
     )
 
 

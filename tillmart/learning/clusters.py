@@ -25,10 +25,13 @@ def cluster_customers(customers: DataFrame, clusters: int = 5, seed: int = 1) ->
     customers = customers.withColumn("recency_days", F.greatest("recency_days", F.lit(0)))
     customers = materialize(customers, "customers")
     logs = [F.log1p(name) for name in MEASURES]
-    count, *moments = customers.agg(
-        F.count("*"), *(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)
+    distinct_points, *moments = customers.agg(
+        F.approx_count_distinct(F.xxhash64(*MEASURES)),
+        *(F.array(F.avg(log), F.stddev_pop(log)) for log in logs),
     ).first()
-    if not count:
+    # K-means fails with more clusters than points. For so few the estimate is never too high.
+    clusters = min(clusters, distinct_points)
+    if clusters < 2:
         return customers.withColumn("cluster_id", F.lit(0))
 
     standardised = (

@@ -30,7 +30,7 @@ def backtest_forecast(sales: DataFrame) -> DataFrame:
     daily = materialize(daily, "daily-revenue")
     first_held_out = F.date_sub(daily.agg(F.max("order_date")).scalar(), HORIZON_DAYS - 1)
     # Days count from the first held-out one, so all history is negative.
-    daily = daily.select("category", "revenue", F.datediff("order_date", first_held_out).alias("day"))
+    daily = daily.withColumn("day", F.datediff("order_date", first_held_out)).drop("order_date")
     history = daily.where(F.col("day") < 0)
 
     recent = F.sum(F.when(F.col("day") >= -LEVEL_DAYS, F.col("revenue"))).cast("double")

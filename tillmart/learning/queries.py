@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmart.clock import REPORTING_TIME
+from tillmart.clock import reporting_time
 from tillmart.learning.categories import category_accuracy, predict_categories
 from tillmart.learning.clusters import cluster_customers
 from tillmart.learning.forecast import backtest_forecast, forecast_quality
@@ -19,8 +19,8 @@ from tillmart.session import new_work_folder
 from tillmart.sources.store import TableStore
 from tillmart.sources.tables import Shop
 
-# Models learn from the orders before this day and are measured on those from it on.
-TRAINING_CUTOFF = date(2023, 10, 1)
+# Models are measured on the orders of the current month and of this many whole months before it.
+HELD_OUT_MONTHS = 3
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def product_recommendations_quality(spark: SparkSession, data_dir: str) -> DataF
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five customer groups learned from recency, frequency and spend."""
     order_sales = Warehouse.at(spark, data_dir).order_sales
-    return cluster_customers(recency_frequency_spend(order_sales, REPORTING_TIME))
+    return cluster_customers(recency_frequency_spend(order_sales, reporting_time(spark)))
 
 
 def repeat_purchase_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,14 +69,21 @@ def product_category_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predict_categories(spark, data_dir).read(QUALITY)
 
 
+def _training_cutoff(spark: SparkSession) -> date:
+    now = reporting_time(spark)
+    year, months = divmod(12 * now.year + now.month - 1 - HELD_OUT_MONTHS, 12)
+    return date(year, months + 1, 1)
+
+
 def _recommend(spark: SparkSession, data_dir: str) -> TableStore:
-    model = Recommender(Warehouse.at(spark, data_dir).sales, TRAINING_CUTOFF)
+    model = Recommender(Warehouse.at(spark, data_dir).sales, _training_cutoff(spark))
     target = new_work_folder(spark, "recommendations")
     return publish_with_quality(model.recommendations(), model.quality, target)
 
 
 def _predict_repeats(spark: SparkSession, data_dir: str) -> TableStore:
-    chances = predict_repeat_purchases(Warehouse.at(spark, data_dir)["stg_orders"], TRAINING_CUTOFF)
+    orders = Warehouse.at(spark, data_dir)["stg_orders"]
+    chances = predict_repeat_purchases(orders, _training_cutoff(spark))
     return publish_with_quality(chances, prediction_quality, new_work_folder(spark, "repeats"))
 
 
@@ -87,4 +94,5 @@ def _forecast(spark: SparkSession, data_dir: str) -> TableStore:
 
 def _predict_categories(spark: SparkSession, data_dir: str) -> TableStore:
     predictions = predict_categories(Shop.at(spark, data_dir).products)
-    return publish_with_quality(predictions, category_accuracy, new_work_folder(spark, "categories"))
+    target = new_work_folder(spark, "categories")
+    return publish_with_quality(predictions, category_accuracy, target)

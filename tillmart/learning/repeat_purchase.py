@@ -34,11 +34,14 @@ def predict_repeat_purchases(orders: DataFrame, cutoff: date) -> DataFrame:
         # One outcome or none teaches nothing, so all get the smoothed base rate.
         scored = current.withColumn("probability", F.lit((repeaters + 1) / (customers + 2)))
     else:
-        labelled = _with_features(training).withColumn("label", F.col("ordered_again").cast("double"))
+        label = F.col("ordered_again").cast("double")
+        labelled = _with_features(training).withColumn("label", label)
         model = LogisticRegression(regParam=1e-3, tol=1e-5).fit(labelled)
         scored = model.transform(_with_features(current))
         scored = scored.withColumn("probability", vector_to_array("probability")[1])
-    return scored.select("customer_id", "prior_orders", "recency_days", "ordered_again", "probability")
+    return scored.select(
+        "customer_id", "prior_orders", "recency_days", "ordered_again", "probability"
+    )
 
 
 def prediction_quality(predictions: DataFrame) -> DataFrame:
@@ -50,9 +53,10 @@ def prediction_quality(predictions: DataFrame) -> DataFrame:
     )
     outranked = F.sum("left").over(Window.orderBy("step")) - F.col("left") / 2
     stayed, left = F.sum("stayed"), F.sum("left")
+    pairs_in_order = F.sum(F.col("stayed") * F.col("outranked"))
     return steps.withColumn("outranked", outranked).agg(
         F.coalesce(stayed + left, F.lit(0)).alias("customers"),
-        ratio(F.sum(F.col("stayed") * F.col("outranked")), stayed.cast("double") * left).alias("roc_area"),
+        ratio(pairs_in_order, stayed.cast("double") * left).alias("roc_area"),
         ratio(F.sum("expected"), stayed + left).alias("mean_probability"),
         ratio(stayed, stayed + left).alias("repeat_share"),
     )

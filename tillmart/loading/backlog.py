@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.loading.loader import Loader, quarantine_of
-from tillmart.operators.joins import union_all
+from tillmart.operators.joins import labelled_union
 from tillmart.sources.schemas import ORDERS
 from tillmart.sources.store import TableStore
 
 # The store's note that maps each finished day to the number of rows it offered.
 FINISHED_DAYS = "finished_order_days"
 
+DEFAULT_PARTS = 4
+
 
 def stage_order_days(
     store: TableStore, offered: DataFrame, parts: int
@@ -37,7 +39,9 @@ def stage_order_days(
         yield dict(finished)
 
 
-def load_order_backlog(spark: SparkSession, offered: DataFrame, target: str, parts: int = 4) -> int:
+def load_order_backlog(
+    spark: SparkSession, offered: DataFrame, target: str, parts: int = DEFAULT_PARTS
+) -> int:
     """Load order batches into a target that holds the shop tables; returns the parts it loaded.
 
     A part's rows and its record of finished days are published as one change, so after a stop at
@@ -56,10 +60,8 @@ def orders_by_batch_day(store: TableStore, offered: DataFrame) -> DataFrame:
     if quarantine_of(ORDERS) in store:
         places["rejected"] = store.read(quarantine_of(ORDERS))
     places["stored"] = store.read(ORDERS.name).where(F.col("seq").isNotNull())
-    found = union_all(
-        rows.select(F.col("batch_time").cast("date").alias("batch_date"), F.lit(name).alias("place"))
-        for name, rows in places.items()
-    )
+    day = F.col("batch_time").cast("date").alias("batch_date")
+    found = labelled_union("place", ((name, rows.select(day)) for name, rows in places.items()))
     counts = (F.count_if(F.col("place") == n).alias(n) for n in ("offered", "rejected", "stored"))
     return found.groupBy("batch_date").agg(*counts)
 

@@ -85,7 +85,7 @@ class Generator:
         return F.pmod(F.xxhash64(F.lit(self.seed), F.lit(purpose), "seq"), F.lit(limit))
 
     def _draw(self, rows: DataFrame, choices: DataFrame) -> DataFrame:
-        """Give each row one of the distinct values in a one-column frame; no rows if it has none."""
+        """Give each row one of the distinct values of a one-column frame; no rows without any."""
         name = choices.columns[0]
         slots = numbered(choices, [name], "_slot")
         picked = rows.withColumn("_slot", self._below(name, max(choices.count(), 1)) + 1)

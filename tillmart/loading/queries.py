@@ -8,11 +8,12 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.clock import REPORTING_TIME
+from tillmart.clock import reporting_time
 from tillmart.loading import backlog
 from tillmart.loading.generator import Generator
 from tillmart.loading.loader import INPUTS, Loader, load_sources, quarantine_of, read_offers
 from tillmart.loading.rules import BREACHES, is_rejected, with_breaches
+from tillmart.loading.synthetic import ROWS_PER_RUN, generate_and_load
 from tillmart.operators.joins import union_all
 from tillmart.session import new_work_folder, run_together
 from tillmart.sources.catalog import FIELDS, bad_lines, parse_catalog
@@ -101,19 +102,26 @@ def load_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def gen_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many generated sign-ups as the shop has users, with names drawn from theirs."""
     shop = Shop.at(spark, data_dir)
-    return Generator(shop, REPORTING_TIME).users(shop.users.count())
+    return Generator(shop, reporting_time(spark)).users(shop.users.count())
 
 
 def gen_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many generated orders as the shop has, placed by its users in its cities."""
     shop = Shop.at(spark, data_dir)
-    return Generator(shop, REPORTING_TIME).orders(shop.orders.count())
+    return Generator(shop, reporting_time(spark)).orders(shop.orders.count())
 
 
 def gen_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many generated lines as the shop has, for its orders and products."""
     shop = Shop.at(spark, data_dir)
-    return Generator(shop, REPORTING_TIME).order_lines(shop.lines.count())
+    return Generator(shop, reporting_time(spark)).order_lines(shop.lines.count())
+
+
+def generate_and_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A load test: grow a copy of the shop by a tenth with generated users, orders and lines."""
+    shop, target = Shop.at(spark, data_dir), new_work_folder(spark, "load")
+    rows = {table: shop[table].count() // 10 for table in ROWS_PER_RUN}
+    return generate_and_load(spark, target, reporting_time(spark), rows, existing=shop)
 
 
 def _load_into_copy(

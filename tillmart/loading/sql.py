@@ -133,7 +133,7 @@ _BREACHES = (
     ("incoming_order_lines", "product_id", "not_null", "product_id IS NULL"),
     ("incoming_order_lines", "quantity", "positive", "quantity < 1"),
     *(
-        (table, name, "reference", f"{name} IS NOT NULL AND {name} NOT IN (SELECT id FROM {parent})")
+        (table, name, "reference", f"{name} NOTNULL AND {name} NOT IN (SELECT id FROM {parent})")
         for table, name, parent in (
             ("incoming_orders", "user_id", "shop_users"),
             ("incoming_order_lines", "order_id", "shop_orders"),

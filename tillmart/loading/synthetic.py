@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.calendar import epoch_micros
 from tillmart.loading.generator import Generator
-from tillmart.loading.loader import Loader, Outcome
-from tillmart.sources.schemas import ORDER_LINES, ORDERS, PRODUCTS, USERS, Table
+from tillmart.loading.loader import Loader, Outcome, load_report, row_counts
+from tillmart.sources.schemas import ORDER_LINES, ORDERS, PRODUCTS, SHOP_TABLES, USERS, Table
 from tillmart.sources.store import TableStore
 from tillmart.sources.tables import Shop
 
@@ -26,24 +26,27 @@ def generate_and_load(
     spark: SparkSession,
     target: str,
     now: datetime,
-    catalog: DataFrame | None = None,
     rows: Mapping[Table, int] = ROWS_PER_RUN,
-) -> dict[Table, Outcome]:
+    catalog: DataFrame | None = None,
+    existing: Shop | None = None,
+) -> DataFrame:
     """Add generated users, then orders of all users, then lines of all orders, as one change.
 
-    ``catalog`` seeds the products of a new shop. ``now`` is also the seed, and a run for a moment
-    that is already loaded does nothing, so a scheduler may retry freely.
+    A new shop starts from ``existing``, or empty with the products of ``catalog``. ``now`` is also
+    the seed, and a run for a moment that is already loaded adds nothing, so a scheduler may retry
+    freely. Returns the report of the load.
     """
     store = TableStore(spark, target)
-    seed = epoch_micros(now)
-    if _LAST_RUN in store.notes and store.notes[_LAST_RUN] >= seed:
-        return {}
     seeding = Loader(store, {} if catalog is None else {PRODUCTS: catalog})
-    seeding.create_tables()
-    outcomes = {PRODUCTS: seeding.load(PRODUCTS)}
-    for table, make in _MAKERS.items():
-        last_seq = store.read(table.name).agg(F.max("seq")).first()[0] or 0
-        generator = Generator(Shop.of_store(store), now, seed, first_seq=last_seq + 1)
-        outcomes[table] = Loader(store, {table: make(generator, rows[table])}).load(table)
-    store.publish(**{_LAST_RUN: seed})
-    return outcomes
+    seeding.create_tables(existing)
+    before, outcomes = row_counts(store), dict.fromkeys(SHOP_TABLES, Outcome())
+    seed = epoch_micros(now)
+    if _LAST_RUN not in store.notes or store.notes[_LAST_RUN] < seed:
+        outcomes[PRODUCTS] = seeding.load(PRODUCTS)
+        for table, make in _MAKERS.items():
+            last_seq = store.read(table.name).agg(F.max("seq")).first()[0] or 0
+            generator = Generator(Shop.of_store(store), now, seed, first_seq=last_seq + 1)
+            batch = store.scratch(make(generator, rows[table]))
+            outcomes[table] = Loader(store, {table: batch}).load(table)
+        store.publish(**{_LAST_RUN: seed})
+    return load_report(store, before, outcomes)

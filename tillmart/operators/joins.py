@@ -89,10 +89,12 @@ def semi_join(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFra
     broadcast if the batch is small, so a job that handles a minute of data does not shuffle years
     of it. Only a large batch leads to a shuffle.
     """
-    if not is_small(table):
-        table = table.where(_covering_ranges(batch, key[0]))
-    keys = batch.select(*key).distinct()
-    return join_nulls_equal(table, F.broadcast(keys) if is_small(batch) else keys, key, "left_semi")
+    keys = batch.select(*key)
+    if not is_small(batch):
+        keys = keys.distinct()
+    elif not is_small(table):
+        table, keys = table.where(_covering_ranges(batch, key[0])), F.broadcast(keys.distinct())
+    return join_nulls_equal(table, keys, key, "left_semi")
 
 
 def narrowed_to(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -19,17 +19,18 @@ def with_quantile_scores(rows: DataFrame, measures: Mapping[str, Column], levels
     there is no join on a value that most rows may share.
     """
     named = rows.select(*(value.alias(name) for name, value in measures.items()))
-    values = named.unpivot([], list(measures), "measure", "value").groupBy("measure", "value").count()
-    ranges = SortedRanges.of(values, ["value"], group=["measure"])
+    values = named.unpivot([], list(measures), "measure", "value")
+    ranges = SortedRanges.of(values.groupBy("measure", "value").count(), ["value"], ["measure"])
     below = F.col("through") - F.col("count")
+    score = whole_quotient(levels * below, F.lit(rows.count())) + 1
     limits = (
         ranges.scan(running={"through": F.col("count")})
-        .rows.groupBy("measure", (whole_quotient(levels * below, F.lit(rows.count())) + 1).alias("score"))
+        .rows.groupBy("measure", score.alias("score"))
         .agg(F.min("value").alias("begins_at"))
         .collect()
     )
     scores = {}
     for name, value in measures.items():
-        reached = (F.when(value >= at, score) for measure, score, at in limits if measure == name)
+        reached = (F.when(value >= at, level) for measure, level, at in limits if measure == name)
         scores[name] = F.array_max(F.array(F.lit(1), *reached))
     return rows.withColumns(scores)

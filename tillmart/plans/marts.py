@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.bands import SEGMENTS
@@ -18,6 +18,9 @@ from tillmart.operators.joins import hot_keys, salted_join
 from tillmart.operators.sizing import is_small, use_all_cores
 from tillmart.plans.intermediate import priced_lines, sum_per_order, total_revenue
 
+# The columns that name a row of the fact and of the dimension.
+MART_KEYS = {"fct_sales": ("sales_id",), "dim_users": ("user_id",)}
+
 _ORDER_COLUMNS = (
     "order_id",
     "customer_id",
@@ -40,9 +43,9 @@ _LINE_COLUMNS = (
 _TOTAL_COLUMNS = ("order_total", "unique_products_count", "total_items_count")
 
 
-def with_sales_id(lines: DataFrame) -> DataFrame:
-    """Put the key of the sales fact in front of rows that name an order and a product."""
-    return lines.select(surrogate_key("order_id", "product_id").alias("sales_id"), "*")
+def sales_id() -> Column:
+    """The key of the sales fact, for any row that names an order and a product."""
+    return surrogate_key("order_id", "product_id")
 
 
 def fct_sales(
@@ -69,9 +72,13 @@ def fct_sales(
         sales = priced_lines(with_order(use_all_cores(items, "order_id")), products)
     else:
         sales = with_order(priced_lines(items, products))
-    sales = sales.withColumn("revenue", from_cents(F.col("revenue_cents")))
-    fact = sales.select(*_ORDER_COLUMNS, *_LINE_COLUMNS, *_TOTAL_COLUMNS)
-    return with_sales_id(fact).withColumn("updated_at", instant(now))
+    return sales.withColumn("revenue", from_cents(F.col("revenue_cents"))).select(
+        sales_id().alias("sales_id"),
+        *_ORDER_COLUMNS,
+        *_LINE_COLUMNS,
+        *_TOTAL_COLUMNS,
+        instant(now).alias("updated_at"),
+    )
 
 
 def dim_users(users: DataFrame, user_metrics: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """The models stated in plain DuckDB SQL over the shop tables, as a cross-check for the tests."""
 
-from tillmart.clock import REPORTING_TIME
+from tillmart.clock import DEFAULT_REPORTING_TIME
 
-TODAY = f"DATE '{REPORTING_TIME:%Y-%m-%d}'"
-NOW = f"TIMESTAMP '{REPORTING_TIME:%Y-%m-%d %H:%M:%S}'"
+TODAY = f"DATE '{DEFAULT_REPORTING_TIME:%Y-%m-%d}'"
+NOW = f"TIMESTAMP '{DEFAULT_REPORTING_TIME:%Y-%m-%d %H:%M:%S}'"
 
 # The segment of a column named ``spent``.
 SEGMENT_OF_SPENT = """

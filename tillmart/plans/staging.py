@@ -13,8 +13,8 @@ from tillmart.functions.bands import AGE_GROUPS, PRICE_BANDS
 
 def stg_users(users: DataFrame, now: datetime) -> DataFrame:
     """Users with their full name, and their age and age group at the time of the run."""
-    aged = users.withColumn("age", calendar.completed_years(F.col("birthdate"), calendar.today(now)))
-    return aged.select(
+    age = calendar.completed_years(F.col("birthdate"), calendar.today(now))
+    return users.withColumn("age", age).select(
         F.col("id").alias("user_id"),
         F.col("name").alias("first_name"),
         F.col("surname").alias("last_name"),

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.clock import REPORTING_TIME
+from tillmart.clock import reporting_time
 from tillmart.functions.numbers import money
-from tillmart.operators.joins import semi_join
+from tillmart.operators.joins import narrowed_to, semi_join
 from tillmart.plans.intermediate import priced_lines, sum_per_order
 from tillmart.plans.lineage import MODELS
-from tillmart.sources.schemas import ORDER_LINES, ORDERS, SHOP_TABLES
+from tillmart.session import materialize
+from tillmart.sources.schemas import ORDER_LINES, ORDERS, PRODUCTS, SHOP_TABLES
 from tillmart.sources.tables import Shop
 
 _SOURCES = {table.name: table for table in SHOP_TABLES}
@@ -28,9 +30,9 @@ class Warehouse:
         self._models: dict[str, DataFrame] = {}
 
     @classmethod
-    def at(cls, spark: SparkSession, source: str, now: datetime = REPORTING_TIME) -> Warehouse:
-        """The models over the shop tables at a location."""
-        return cls(Shop.at(spark, source), now)
+    def at(cls, spark: SparkSession, source: str, now: datetime | None = None) -> Warehouse:
+        """The models over the shop tables at a location, by default as of the reporting time."""
+        return cls(Shop.at(spark, source), now or reporting_time(spark))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in _SOURCES:
@@ -45,10 +47,20 @@ class Warehouse:
         """Let models built from now on read a written table instead of computing it again."""
         self._models[name] = rows
 
-    def for_orders(self, orders: DataFrame) -> Warehouse:
-        """The models over just these orders and their lines, for recomputing part of a mart."""
-        lines = semi_join(self.shop.lines, orders.withColumnRenamed("id", "order_id"), ["order_id"])
-        return Warehouse(self.shop.replacing({ORDERS: orders, ORDER_LINES: lines}), self.now)
+    def for_orders(
+        self, orders: DataFrame, keep: Callable[[DataFrame], DataFrame] | None = None
+    ) -> Warehouse:
+        """The models over just these orders, for recomputing part of a mart.
+
+        Their lines are picked out once and stored, by ``keep`` or else in the shared folder.
+        """
+        keep = keep or partial(materialize, label="lines-of-orders")
+        order_ids = orders.select(F.col("id").alias("order_id"))
+        lines = keep(semi_join(self.shop.lines, order_ids, ["order_id"]))
+        product_ids = lines.select(F.col("product_id").alias("id"))
+        products = narrowed_to(self.shop.products, product_ids, ["id"])
+        part = self.shop.replacing({ORDERS: orders, ORDER_LINES: lines, PRODUCTS: products})
+        return Warehouse(part, self.now)
 
     @cached_property
     def priced_lines(self) -> DataFrame:

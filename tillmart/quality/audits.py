@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -11,12 +12,29 @@ from tillmart.functions.calendar import wall_clock, whole_seconds_between
 from tillmart.functions.conditions import is_not_positive, is_null
 from tillmart.functions.numbers import or_zero, to_cents
 from tillmart.functions.sketches import distinct_estimate, distinct_sketch
+from tillmart.operators.joins import labelled_union
 from tillmart.plans.intermediate import total_revenue_or_zero
 from tillmart.plans.warehouse import Warehouse
+from tillmart.sources import schemas
 
 WARN_AFTER = timedelta(hours=12)
 ERROR_AFTER = timedelta(hours=24)
 
+# The column that tells how recent each timed source is.
+TIME_COLUMNS = {
+    schemas.ORDERS: "order_timestamp",
+    schemas.INCOMING_USERS: "batch_time",
+    schemas.INCOMING_ORDERS: "batch_time",
+    schemas.INCOMING_ORDER_LINES: "batch_time",
+    schemas.ORDER_CHANGES: "broker_time",
+}
+
+
+def source_freshness(sources: Mapping[schemas.Table, DataFrame], now: datetime) -> DataFrame:
+    """The ``freshness`` of each of some timed sources."""
+    ages = ((t.name, freshness(rows, TIME_COLUMNS[t], now)) for t, rows in sources.items())
+    return labelled_union("table_name", ages)
+
 
 def freshness(
     rows: DataFrame,

@@ -7,17 +7,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.clock import REPORTING_TIME
+from tillmart.clock import reporting_time
 from tillmart.functions.bands import AGE_GROUPS, PRICE_BANDS, SEGMENTS
 from tillmart.functions.calendar import SEASONS
 from tillmart.functions.conditions import is_not_positive, is_null, is_too_long
 from tillmart.functions.numbers import money
 from tillmart.functions.text import key_text
+from tillmart.jobs.build import build
+from tillmart.loading.loader import INPUTS, read_offers
 from tillmart.operators.joins import labelled_union
-from tillmart.plans.marts import with_sales_id
+from tillmart.plans.marts import MART_KEYS, sales_id
 from tillmart.plans.warehouse import Warehouse
 from tillmart.quality import audits, checks
 from tillmart.quality.suite import TESTED_COLUMNS, run_tests
+from tillmart.session import new_work_folder
 from tillmart.sources import schemas
 from tillmart.sources.schemas import ORDER_LINES, SHOP_TABLES, USERS, Table
 from tillmart.sources.tables import Shop, read_table
@@ -46,15 +49,6 @@ ACCEPTED_VALUES = {
     "stg_products": {"price_category": PRICE_BANDS.labels, "category": CATEGORIES},
 }
 
-# The column that tells how recent each timed source is.
-TIME_COLUMNS = {
-    schemas.ORDERS: "order_timestamp",
-    schemas.INCOMING_USERS: "batch_time",
-    schemas.INCOMING_ORDERS: "batch_time",
-    schemas.INCOMING_ORDER_LINES: "batch_time",
-    schemas.ORDER_CHANGES: "broker_time",
-}
-
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each of the 17 data tests. Failing tests are reported, not raised."""
@@ -122,10 +116,11 @@ def dq_positive_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines with a revenue of zero or less, in the 'raw' values and after they are 'staged'."""
     warehouse = Warehouse.at(spark, data_dir)
     shop = warehouse.shop
-    prices = shop.products.select(F.col("id").alias("product_id"), F.col("price").alias("unit_price"))
-    versions = {"raw": shop.lines.join(prices, "product_id"), "staged": warehouse.priced_lines}
+    prices = shop.products.withColumnsRenamed({"id": "product_id", "price": "unit_price"})
     shown = ("order_id", "product_id", "quantity", "unit_price")
-    lines = labelled_union("version", ((name, rows.select(*shown)) for name, rows in versions.items()))
+    raw = shop.lines.join(prices, "product_id").select(*shown)
+    staged = warehouse.priced_lines.select(*shown)
+    lines = labelled_union("version", [("raw", raw), ("staged", staged)])
     lines = lines.withColumn("revenue", money(F.col("quantity") * F.col("unit_price")))
     # Few lines fail, so their orders are looked up last.
     failing = lines.where(is_not_positive("revenue"))
@@ -137,25 +132,24 @@ def dq_unique_sales_id(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop.at(spark, data_dir)
     offered = read_table(spark, data_dir, schemas.INCOMING_ORDER_LINES)
     appended = shop.lines.unionByName(offered.select(*ORDER_LINES.schema.names))
-    sales = Warehouse(shop.replacing({ORDER_LINES: appended}), REPORTING_TIME).sales
+    sales = Warehouse(shop.replacing({ORDER_LINES: appended}), reporting_time(spark)).sales
     # The key is a function of order and product, so only repeated pairs need to be hashed.
     pairs = sales.groupBy(*ORDER_LINES.key).agg(F.count("*").alias("duplicate_count"))
-    repeated = with_sales_id(pairs.where(F.col("duplicate_count") > 1))
-    return repeated.select("sales_id", "duplicate_count")
+    repeated = pairs.where(F.col("duplicate_count") > 1)
+    return repeated.select(sales_id().alias("sales_id"), "duplicate_count")
 
 
 def dq_declared_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the primary, conflict and mart keys are free of nulls and repeats."""
-    warehouse = Warehouse.at(spark, data_dir)
-    keyed = {table.name: (warehouse[table.name], table.key) for table in SHOP_TABLES}
-    for batches, table in (
-        (schemas.INCOMING_USERS, USERS),
-        (schemas.INCOMING_ORDER_LINES, ORDER_LINES),
-    ):
-        keyed[batches.name] = (read_table(spark, data_dir, batches), table.conflict_key)
-    keyed["dim_users"] = (warehouse["dim_users"], ("user_id",))
-    keyed["fct_sales"] = (warehouse["fct_sales"], ("sales_id",))
-    summaries = ((name, checks.key_summary(rows, key)) for name, (rows, key) in keyed.items())
+    """Whether the primary and conflict keys, and those of freshly built marts, hold."""
+    shop, target = Shop.at(spark, data_dir), new_work_folder(spark, "marts")
+    marts = build(spark, shop, target, reporting_time(spark), select=list(MART_KEYS))
+    offers = read_offers(spark, data_dir, USERS, ORDER_LINES)
+    keyed = (
+        *((table.name, shop[table], table.key) for table in SHOP_TABLES),
+        *((INPUTS[table].name, rows, table.conflict_key) for table, rows in offers.items()),
+        *((name, marts.read(name), key) for name, key in MART_KEYS.items()),
+    )
+    summaries = ((name, checks.key_summary(rows, key)) for name, rows, key in keyed)
     return labelled_union("table_name", summaries)
 
 
@@ -170,11 +164,8 @@ def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old the newest row of each timed source is."""
-    ages = (
-        (table.name, audits.freshness(read_table(spark, data_dir, table), column, REPORTING_TIME))
-        for table, column in TIME_COLUMNS.items()
-    )
-    return labelled_union("table_name", ages)
+    sources = {table: read_table(spark, data_dir, table) for table in audits.TIME_COLUMNS}
+    return audits.source_freshness(sources, reporting_time(spark))
 
 
 def dq_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ class Report:
         """Signal failure if any test found something."""
         if self.failed:
             names = ", ".join(f"{t.check_name} {t.table_name}.{t.column_name}" for t in self.failed)
-            raise DataTestsFailed(f"{len(self.failed)} of {len(self.failures)} tests failed: {names}")
+            raise DataTestsFailed(f"Failed data tests: {names}")
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per test."""

@@ -63,12 +63,13 @@ def price_restatement(product_sales: DataFrame, catalog_lines: DataFrame) -> Dat
 def top_products(product_sales: DataFrame, count: int = 10) -> DataFrame:
     """The products with the most revenue in each category, and their share of it."""
     sold = product_sales.where(F.col("revenue").isNotNull())
-    sold = materialize(sold.select("product_id", "category", "product_name", "units", "revenue"), "sold")
+    sold = sold.select("product_id", "category", "product_name", "units", "revenue")
+    sold = materialize(sold, "sold")
     totals = sold.groupBy("category").agg(F.sum("revenue").alias("category_revenue"))
     # Spark applies the filter on the place before the shuffle too, so each task sends only its
     # own best few of even the largest category.
-    place = F.row_number().over(Window.partitionBy("category").orderBy(F.desc("revenue"), "product_id"))
-    best = sold.withColumn("place", place).where(F.col("place") <= count)
+    best_first = Window.partitionBy("category").orderBy(F.desc("revenue"), "product_id")
+    best = sold.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= count)
     return join_nulls_equal(best, totals, ["category"], "inner").select(
         "product_id",
         "category",

@@ -57,7 +57,8 @@ def cohort_retention(orders: DataFrame, priced_lines: DataFrame) -> DataFrame:
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     )
     years, months = (part("month") - part("cohort_month") for part in (F.year, F.month))
-    cohorts = customer_months.groupBy("cohort_month", (12 * years + months).alias("months_since")).agg(
+    months_since = (12 * years + months).alias("months_since")
+    cohorts = customer_months.groupBy("cohort_month", months_since).agg(
         F.count("*").alias("active_customers"), total_revenue_or_zero().alias("total_revenue")
     )
     # All of a cohort is active in its first month.
@@ -138,10 +139,11 @@ def duplicate_accounts(users: DataFrame) -> DataFrame:
     Case and outer spaces are ignored. Each account is linked only to the lowest id of the same
     identity, so a million accounts with one placeholder email give a million links.
     """
+    placeholder = F.lit(PLACEHOLDER_BIRTHDATE.isoformat()).cast("date")
     people = users.select(
         "id",
         *(folded(F.col(name)).alias(name) for name in ("email", "name", "surname")),
-        F.nullif("birthdate", F.lit(PLACEHOLDER_BIRTHDATE.isoformat()).cast("date")).alias("birthdate"),
+        F.nullif("birthdate", placeholder).alias("birthdate"),
     )
     identities = F.array(*(F.when(~any_null(c), F.to_json(F.struct(*c))) for c in _IDENTITIES))
     claims = people.select("id", F.explode(identities).alias("identity")).dropna()

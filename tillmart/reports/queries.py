@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmart.clock import REPORTING_TIME
+from tillmart.clock import reporting_time
 from tillmart.plans.queries import kpi_daily_sales
 from tillmart.plans.warehouse import Warehouse
 from tillmart.reports import baskets, catalog, customers, sales
@@ -99,7 +99,7 @@ def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and spend scores of each buying customer."""
-    return customers.rfm_scores(Warehouse.at(spark, data_dir).order_sales, REPORTING_TIME)
+    return customers.rfm_scores(Warehouse.at(spark, data_dir).order_sales, reporting_time(spark))
 
 
 def customer_segment_moves(spark: SparkSession, data_dir: str) -> DataFrame:

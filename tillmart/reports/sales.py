@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillmart.functions.numbers import from_cents, money, or_zero, ratio
 from tillmart.functions.text import folded
 from tillmart.plans.intermediate import total_revenue, total_revenue_or_zero
-from tillmart.plans.marts import with_sales_id
+from tillmart.plans.marts import sales_id
 from tillmart.session import materialize
 
 HOURS_PER_DAY, DAYS_PER_WEEK = 24, 7
@@ -22,8 +22,8 @@ QUANTILE_ACCURACY = 5000
 
 def newest_days_first(daily_sales: DataFrame) -> DataFrame:
     """The daily KPI mart as a dashboard lists it. A stored table has no order of its own."""
-    row_no = F.row_number().over(Window.orderBy(F.desc("order_date")))
-    shown = daily_sales.select("order_date", row_no.alias("row_no"), "total_orders", "total_revenue")
+    row_no = F.row_number().over(Window.orderBy(F.desc("order_date"))).alias("row_no")
+    shown = daily_sales.select("order_date", row_no, "total_orders", "total_revenue")
     return shown.orderBy(F.desc("order_date"))
 
 
@@ -33,7 +33,10 @@ def categories_by_revenue(product_sales: DataFrame) -> DataFrame:
     return (
         product_sales.where("has_sales")
         .groupBy("category")
-        .agg(money(F.sum("revenue")).alias("total_revenue"), F.sum("units").alias("total_items_sold"))
+        .agg(
+            money(F.sum("revenue")).alias("total_revenue"),
+            F.sum("units").alias("total_items_sold"),
+        )
         .withColumn("revenue_rank", F.rank().over(by_revenue))
         .select("category", "revenue_rank", "total_revenue", "total_items_sold")
         .orderBy("revenue_rank", "category")
@@ -41,14 +44,16 @@ def categories_by_revenue(product_sales: DataFrame) -> DataFrame:
 
 
 def newest_sales(sales: DataFrame, count: int = 20) -> DataFrame:
-    """The most recent sales, ties by ``sales_id``. Each task keeps only its own best few."""
-    newest_first = (F.desc("order_timestamp"), F.asc("sales_id"))
+    """The most recent sales, ties by ``sales_id``.
+
+    Each task keeps only its own best few, and hashes a key only where it has to break a tie.
+    """
+    newest_first = (F.desc("order_timestamp"), sales_id())
     return (
-        with_sales_id(sales)
-        .orderBy(*newest_first)
+        sales.orderBy(*newest_first)
         .limit(count)
         .select(
-            "sales_id",
+            sales_id().alias("sales_id"),
             F.row_number().over(Window.orderBy(*newest_first)).alias("row_no"),
             "order_id",
             "customer_id",
@@ -57,7 +62,7 @@ def newest_sales(sales: DataFrame, count: int = 20) -> DataFrame:
             "product_name",
             "quantity",
             "unit_price",
-            "revenue",
+            from_cents(F.col("revenue_cents")).alias("revenue"),
         )
     )
 
@@ -98,8 +103,9 @@ def by_weekday_and_hour(order_sales: DataFrame) -> DataFrame:
 
 
 def daily_trend(order_sales: DataFrame) -> DataFrame:
-    """Revenue on a calendar without gaps, with its seven-day mean, month to date and weekly ratio."""
-    by_date, day, revenue = Window.orderBy("order_date"), F.col("order_date"), F.col("total_revenue")
+    """Revenue on a full calendar, with its seven-day mean, month to date and weekly ratio."""
+    day, revenue = F.col("order_date"), F.col("total_revenue")
+    by_date = Window.orderBy(day)
     # Each day with sales also stands for the empty days up to the next one.
     last_covered = F.coalesce(F.date_sub(F.lead(day).over(by_date), 1), day)
     own_revenue = F.when(F.col("later") == 0, F.col("revenue_cents"))
@@ -144,5 +150,6 @@ def lateness_profile(offered_orders: DataFrame) -> DataFrame:
     profile = orders.groupBy(F.datediff(arrived, placed).alias("days_late")).agg(
         F.count("*").alias("order_count"), F.count_distinct(placed).alias("order_dates")
     )
-    so_far, overall = (F.sum("order_count").over(w) for w in (Window.orderBy("days_late"), Window.partitionBy()))
+    so_far = F.sum("order_count").over(Window.orderBy("days_late"))
+    overall = F.sum("order_count").over(Window.partitionBy())
     return profile.withColumn("cumulative_share", ratio(so_far, overall))

@@ -28,6 +28,10 @@ class Files:
         """The bytes of all files under a path."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def count(self, pattern: str) -> int:
+        """The number of paths that match a glob."""
+        return len(self._matches(pattern))
+
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob, in alphabetical order."""
         return [status.getPath().getName() for status in self._matches(pattern)]

@@ -20,29 +20,31 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructType
+from pyspark.sql.types import BooleanType, LongType, StructType
 
-from tillmart.operators.joins import join_nulls_equal
+from tillmart.operators.joins import join_nulls_equal, semi_join
+from tillmart.session import write_and_reopen
 from tillmart.sources.files import Files
 
-# Small folders are merged once a table has this many, which bounds the work of every read.
-MAX_FOLDERS = 32
-MAX_PATCHES = 16
-# Patches are folded into a table's main files only once they reach this share of its size.
-REWRITE_SHARE = 0.25
+# Beyond this many folders a table's newest ones are merged, which bounds the work of every read.
+MAX_FOLDERS = 16
 
-_PATCH_NO = "_patch_no"
+# Upserted rows carry the number of their upsert, and whether they delete their key.
+_UPSERT_NO = "_upsert_no"
 _REMOVED = "_removed"
 
+_MANIFESTS = "_manifests"
+_SCRATCH = "_scratch"
+
 
 @dataclasses.dataclass(frozen=True)
 class _Entry:
-    """Where a table's rows are: main folders, overridden key by key by later patches."""
+    """A table's folders, oldest first. With a ``key``, later rows override earlier ones."""
 
     schema: dict[str, Any]
     folders: Sequence[str] = ()
     key: Sequence[str] = ()
-    patches: Sequence[str] = ()
+    upserts: int = 0
 
 
 class TableStore:
@@ -56,10 +58,10 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = Files(spark, root)
-        newest = self._files.last_name(f"{self.root}/_manifests/*.json")
+        newest = self._files.last_name(f"{self.root}/{_MANIFESTS}/*.json")
         manifest = {"version": 0, "notes": {}, "tables": {}}
         if newest:
-            manifest = json.loads(self._files.read_text(f"{self.root}/_manifests/{newest}"))
+            manifest = json.loads(self._files.read_text(f"{self.root}/{_MANIFESTS}/{newest}"))
         self.version: int = manifest["version"]
         self.notes: dict[str, Any] = manifest["notes"]
         self._tables = {name: _Entry(**entry) for name, entry in manifest["tables"].items()}
@@ -73,17 +75,24 @@ class TableStore:
         return sorted(self._tables)
 
     def read(self, table: str) -> DataFrame:
-        """The current rows of a table."""
-        if table not in self:
-            raise KeyError(f"{self.root} has no table {table!r}.")
-        entry = self._tables[table]
-        rows = self._scan(StructType.fromJson(entry.schema), entry.folders)
-        if not entry.patches:
-            return rows
-        patched_keys = self._patches(entry).select(*entry.key)
-        untouched = join_nulls_equal(rows, patched_keys, entry.key, "left_anti")
-        patched = self._newest_patches(entry).where(~F.col(_REMOVED))
-        return untouched.unionByName(patched.drop(_PATCH_NO, _REMOVED))
+        """The current rows of a table. Its oldest folder, usually most of it, is only scanned."""
+        entry = self._entry(table)
+        if not entry.key or len(entry.folders) < 2:
+            return _live(self._scan(entry, entry.folders), entry)
+        oldest, later = self._scan(entry, entry.folders[:1]), self._scan(entry, entry.folders[1:])
+        untouched = join_nulls_equal(oldest, later.select(*entry.key), entry.key, "left_anti")
+        newest = _newest(later, entry) if len(entry.folders) > 2 else later
+        return _live(untouched.unionByName(newest), entry)
+
+    def lookup(self, table: str, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The current rows whose ``columns`` occur in a batch. Only these rows are shuffled.
+
+        The columns must be ones that no upsert changes, such as a part of the key.
+        """
+        entry = self._entry(table)
+        found = semi_join(self._scan(entry, entry.folders), batch, columns)
+        overridden = entry.key and len(entry.folders) > 1
+        return _live(_newest(found, entry) if overridden else found, entry)
 
     def create(self, table: str, schema: StructType) -> None:
         """Declare an empty table unless it exists."""
@@ -91,20 +100,16 @@ class TableStore:
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table. Returns them as written."""
-        entry = _Entry(rows.schema.jsonValue(), folders=[self._write(table, rows)])
-        self._tables[table] = entry
-        return self.read(table)
+        folder, written = self._write(table, rows)
+        self._tables[table] = _Entry(rows.schema.jsonValue(), [folder])
+        return written
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows without touching the stored ones. Returns them as written."""
         entry = self._entry_for(table, rows)
-        if entry.patches:
+        if entry.key:
             raise ValueError(f"{table!r} is kept by key; add rows to it with upsert.")
-        folder = self._write(table, rows)
-        self._tables[table] = dataclasses.replace(entry, folders=[*entry.folders, folder])
-        if len(entry.folders) + 1 >= MAX_FOLDERS:
-            self._merge_small_folders(table)
-        return self._scan(rows.schema, [folder])
+        return self._add(table, entry, rows)
 
     def upsert(
         self, table: str, rows: DataFrame, key: Sequence[str], remove_if: Column | None = None
@@ -115,14 +120,16 @@ class TableStore:
         Returns them as written, the deleting ones included.
         """
         entry = self._entry_for(table, rows)
-        removed = F.lit(False) if remove_if is None else F.coalesce(remove_if, F.lit(False))
-        marks = {_PATCH_NO: F.lit(len(entry.patches)), _REMOVED: removed}
-        folder = self._write(table, rows.withColumns(marks))
-        entry = dataclasses.replace(entry, key=list(key), patches=[*entry.patches, folder])
-        self._tables[table] = entry
-        if len(entry.patches) >= MAX_PATCHES:
-            self._fold_patches(table)
-        return self._scan(rows.schema, [folder])
+        entry = dataclasses.replace(entry, key=list(key), upserts=entry.upserts + 1)
+        marks = {
+            _UPSERT_NO: F.lit(entry.upserts).cast("bigint"),
+            _REMOVED: F.lit(False) if remove_if is None else remove_if,
+        }
+        return self._add(table, entry, rows.withColumns(marks)).drop(*marks)
+
+    def scratch(self, rows: DataFrame) -> DataFrame:
+        """Compute rows that a job needs more than once. They belong to no table."""
+        return self._write(_SCRATCH, rows)[1]
 
     def publish(self, **notes: Any) -> None:
         """Make all writes visible at once, together with notes such as the last batch done."""
@@ -131,18 +138,33 @@ class TableStore:
             "notes": {**self.notes, **notes},
             "tables": {name: dataclasses.asdict(entry) for name, entry in self._tables.items()},
         }
-        path = f"{self.root}/_manifests/{manifest['version']:010d}.json"
+        path = f"{self.root}/{_MANIFESTS}/{manifest['version']:010d}.json"
         self._files.create_text(path, json.dumps(manifest))
         self.version, self.notes = manifest["version"], manifest["notes"]
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced versions and stopped runs, for the storage's retention job."""
-        return [
-            f"{self.root}/{table}/{name}"
-            for table, entry in sorted(self._tables.items())
-            for name in self._files.names(f"{self.root}/{table}/*")
-            if f"{table}/{name}" not in {*entry.folders, *entry.patches}
-        ]
+    def unused_paths(self) -> list[str]:
+        """What earlier versions and stopped runs left behind, for the storage's retention job.
+
+        Folders that a running job is still writing for the next version are not among them.
+        """
+        in_use = {folder for entry in self._tables.values() for folder in entry.folders}
+        folders = (
+            f"{table}/{name}"
+            for table in (*self.tables, _SCRATCH)
+            for name in self._files.names(f"{self.root}/{table}/v*")
+            if not name.startswith(f"v{self.version + 1}-")
+        )
+        manifests = (
+            f"{_MANIFESTS}/{name}"
+            for name in self._files.names(f"{self.root}/{_MANIFESTS}/*.json")
+            if int(name.removesuffix(".json")) < self.version
+        )
+        return [f"{self.root}/{path}" for path in (*folders, *manifests) if path not in in_use]
+
+    def _entry(self, table: str) -> _Entry:
+        if table not in self:
+            raise KeyError(f"{self.root} has no table {table!r}.")
+        return self._tables[table]
 
     def _entry_for(self, table: str, rows: DataFrame) -> _Entry:
         self.create(table, rows.schema)
@@ -152,43 +174,48 @@ class TableStore:
             raise ValueError(f"{table!r} has the columns {stored}, not {dict(rows.dtypes)}.")
         return entry
 
-    def _write(self, table: str, rows: DataFrame) -> str:
+    def _write(self, table: str, rows: DataFrame) -> tuple[str, DataFrame]:
         folder = f"{table}/v{self.version + 1}-{uuid.uuid4().hex[:16]}"
-        rows.write.parquet(f"{self.root}/{folder}")
-        return folder
+        return folder, write_and_reopen(rows, f"{self.root}/{folder}")
 
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        paths = (f"{self.root}/{folder}" for folder in folders)
-        return self.spark.read.schema(schema).parquet(*paths)
+    def _add(self, table: str, entry: _Entry, rows: DataFrame) -> DataFrame:
+        folder, written = self._write(table, rows)
+        entry = dataclasses.replace(entry, folders=[*entry.folders, folder])
+        if len(entry.folders) > MAX_FOLDERS:
+            entry = self._merged(table, entry)
+        self._tables[table] = entry
+        return written
 
-    def _patches(self, entry: _Entry) -> DataFrame:
+    def _scan(self, entry: _Entry, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(entry.schema)
-        schema.add(_PATCH_NO, IntegerType()).add(_REMOVED, BooleanType())
-        return self._scan(schema, entry.patches)
-
-    def _newest_patches(self, entry: _Entry) -> DataFrame:
-        patches = self._patches(entry)
-        if len(entry.patches) == 1:
-            return patches
-        # A key has at most MAX_PATCHES rows here.
-        newest_first = Window.partitionBy(*entry.key).orderBy(F.desc(_PATCH_NO))
-        ranked = patches.withColumn("_rank", F.row_number().over(newest_first))
-        return ranked.where(F.col("_rank") == 1).drop("_rank")
-
-    def _size(self, *folders: str) -> int:
-        return sum(self._files.size(f"{self.root}/{folder}") for folder in folders)
-
-    def _merge_small_folders(self, table: str) -> None:
-        entry = self._tables[table]
-        by_size = sorted(entry.folders, key=self._size)
-        small, large = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :]
-        rows = self._scan(StructType.fromJson(entry.schema), small)
-        self._tables[table] = dataclasses.replace(entry, folders=[*large, self._write(table, rows)])
+        if entry.key:
+            schema.add(_UPSERT_NO, LongType()).add(_REMOVED, BooleanType())
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{name}" for name in folders))
 
-    def _fold_patches(self, table: str) -> None:
-        entry = self._tables[table]
-        if self._size(*entry.patches) >= REWRITE_SHARE * self._size(*entry.folders):
-            self.replace(table, self.read(table).sortWithinPartitions(*entry.key))
-            return
-        folded = self._newest_patches(entry).withColumn(_PATCH_NO, F.lit(0))
-        self._tables[table] = dataclasses.replace(entry, patches=[self._write(table, folded)])
+    def _merged(self, table: str, entry: _Entry) -> _Entry:
+        """Merge the newest folders, stopping at one that is much larger than all after it."""
+        sizes = [self._files.size(f"{self.root}/{folder}") for folder in entry.folders]
+        first = len(sizes) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        rows = self._scan(entry, entry.folders[first:])
+        if entry.key:
+            # A delete has to be remembered as long as an older folder may hold its key.
+            rows = _newest(rows, entry) if first else _newest(rows, entry).where(_is_live())
+        folder, _ = self._write(table, rows)
+        return dataclasses.replace(entry, folders=[*entry.folders[:first], folder])
+
+
+def _newest(rows: DataFrame, entry: _Entry) -> DataFrame:
+    # A key has at most one row per folder here.
+    newest_first = Window.partitionBy(*entry.key).orderBy(F.desc_nulls_last(_UPSERT_NO))
+    ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
+
+
+def _is_live() -> Column:
+    return F.col(_REMOVED).isNull() | ~F.col(_REMOVED)
+
+
+def _live(rows: DataFrame, entry: _Entry) -> DataFrame:
+    return rows.where(_is_live()).drop(_UPSERT_NO, _REMOVED) if entry.key else rows

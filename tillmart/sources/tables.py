@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart.sources.files import Files
 from tillmart.sources.schemas import ORDER_LINES, ORDERS, PRODUCTS, USERS, Table
 from tillmart.sources.store import TableStore
 
@@ -19,6 +20,11 @@ def table_path(folder: str, table: Table) -> str:
     return f"{folder.rstrip('/')}/{table.name}.parquet"
 
 
+def has_table(spark: SparkSession, folder: str, table: Table) -> bool:
+    """Whether an export folder holds a table."""
+    return Files(spark, folder).exists(table_path(folder, table))
+
+
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read one table of an export folder. Declaring the schema saves opening the files early."""
     return spark.read.schema(table.schema).parquet(table_path(folder, table))

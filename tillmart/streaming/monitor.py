@@ -10,15 +10,16 @@ from pyspark.sql.types import LongType
 from tillmart.cdc.messages import ORDERS_TOPIC, POSITION, decode
 from tillmart.functions.calendar import hour_start
 from tillmart.functions.conditions import is_null
-from tillmart.operators.joins import narrowed_to, union_all
+from tillmart.operators.joins import narrowed_to
 from tillmart.sources.schemas import TIME, columns
 from tillmart.sources.store import TableStore
 from tillmart.streaming.runner import maintain
-from tillmart.streaming.totals import add_to_totals
+from tillmart.streaming.totals import sum_by
 
 HOURLY_CHANGES = "hourly_changes"
-COUNTS = ("writes", "deletes", "malformed", "orders_touched", "redelivered")
 
+_KINDS = ("writes", "deletes", "malformed")
+_COUNTS = (*_KINDS, "orders_touched", "redelivered")
 _SEEN = "seen_messages"
 
 
@@ -41,28 +42,30 @@ def keep_hourly_changes(
 
     def start(store: TableStore) -> None:
         store.create(_SEEN, classified.schema)
-        store.create(HOURLY_CHANGES, columns(hour_start=TIME, **dict.fromkeys(COUNTS, LongType())))
+        store.create(HOURLY_CHANGES, columns(hour_start=TIME, **dict.fromkeys(_COUNTS, LongType())))
 
     return maintain(classified, target, start, _count_batch, every)
 
 
 def _count_batch(store: TableStore, batch: DataFrame) -> None:
-    delivered = store.replace("batch_messages", batch.groupBy(*batch.columns).count())
     seen = store.read(_SEEN)
 
-    def unseen(rows: DataFrame, key: list[str]) -> DataFrame:
+    def unseen(rows: DataFrame, *columns: str) -> DataFrame:
+        key = ["hour_start", *columns]
         return rows.join(narrowed_to(seen, rows, key).select(*key), key, "left_anti")
 
-    new = store.append(_SEEN, unseen(delivered, ["hour_start", *POSITION]).drop("count"))
-    orders = unseen(new.select("hour_start", "order_id").dropna().distinct(), ["hour_start", "order_id"])
-    tallies = union_all(
-        rows.select("hour_start", F.lit(kind).alias("kind"), F.lit(amount).alias("amount"))
-        for rows, kind, amount in (
-            (new, F.col("kind"), 1),
-            (orders, "orders_touched", 1),
-            (delivered, "redelivered", F.col("count")),
-            (new, "redelivered", -1),
-        )
+    delivered = store.scratch(batch)
+    new = store.append(_SEEN, unseen(delivered.distinct(), *POSITION))
+    new_orders = unseen(new.select("hour_start", "order_id").dropna(), "order_id").distinct()
+    # Every delivered row counts as a repeat, and the first delivery of a message takes that back.
+    kinds = ((F.col("kind") == kind).cast("int").alias(kind) for kind in _KINDS)
+    tallies = (
+        delivered.select("hour_start", F.lit(1).alias("redelivered")),
+        new.select("hour_start", F.lit(-1).alias("redelivered"), *kinds),
+        new_orders.select("hour_start", F.lit(1).alias("orders_touched")),
     )
-    deltas = (F.when(F.col("kind") == name, F.col("amount")).alias(name) for name in COUNTS)
-    add_to_totals(store, HOURLY_CHANGES, tallies.select("hour_start", *deltas), ["hour_start"])
+    # With one row per hour, the table is small enough to write whole.
+    hours = store.read(HOURLY_CHANGES)
+    for tally in tallies:
+        hours = hours.unionByName(tally, allowMissingColumns=True)
+    store.replace(HOURLY_CHANGES, sum_by(hours, ["hour_start"]))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillmart.cdc.merge import current_orders
 from tillmart.cdc.messages import IMAGE, ORDERS_TOPIC, POSITION
-from tillmart.clock import REPORTING_TIME
+from tillmart.clock import reporting_time
 from tillmart.session import new_work_folder
 from tillmart.sources import schemas
 from tillmart.sources.store import TableStore
@@ -57,8 +57,8 @@ def cdc_orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales of the orders that are left after all changes."""
-    shop = Shop.at(spark, data_dir)
-    store = _replayed(orders.keep_sales_fact, _feed(spark, data_dir), shop=shop, now=REPORTING_TIME)
+    shop, now = Shop.at(spark, data_dir), reporting_time(spark)
+    store = _replayed(orders.keep_sales_fact, _feed(spark, data_dir), shop=shop, now=now)
     return store.read("fct_sales").select(
         "sales_id",
         "order_id",
@@ -72,8 +72,8 @@ def stream_fct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily KPI table after all changes."""
-    return _replayed_rollup(spark, data_dir, rollups.DailySales())
+    """The whole streaming path: land, quarantine, merge, correct; the daily KPI table after it."""
+    return _replayed_rollup(spark, data_dir, rollups.DailySales(), keep_messages=True)
 
 
 def stream_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +124,9 @@ def _replayed(job: Callable[..., StreamingQuery], *tables: DataFrame, **options:
     return TableStore(spark, target)
 
 
-def _replayed_rollup(spark: SparkSession, data_dir: str, rollup: rollups.Rollup) -> DataFrame:
-    shop = Shop.at(spark, data_dir)
-    store = _replayed(rollups.keep_rollup, _feed(spark, data_dir), shop=shop, rollup=rollup)
+def _replayed_rollup(
+    spark: SparkSession, data_dir: str, rollup: rollups.Rollup, **options: Any
+) -> DataFrame:
+    feed, shop = _feed(spark, data_dir), Shop.at(spark, data_dir)
+    store = _replayed(rollups.keep_rollups, feed, shop=shop, rollups=[rollup], **options)
     return store.read(rollup.table)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillmart.session import session_settings
+from tillmart.session import preferred_settings
 from tillmart.sources.store import TableStore
 
 # State of one row per order outgrows the heap, so it is kept on disk and checkpointed by change.
@@ -58,7 +58,7 @@ def maintain(
         apply_batch(store, batch)
         store.publish(last_batch=this_batch)
 
-    with session_settings(spark, _STATE_ON_DISK):
+    with preferred_settings(spark, _STATE_ON_DISK):
         return resumable(stream, target, every).outputMode("update").foreachBatch(handle).start()
 
 

@@ -11,7 +11,7 @@ from tillmart.functions.conditions import is_null
 from tillmart.loading.loader import quarantine_of
 from tillmart.loading.rules import BREACHES, is_rejected, not_stored, with_breaches
 from tillmart.operators.dedup import first_per_key
-from tillmart.operators.joins import narrowed_to, semi_join
+from tillmart.operators.joins import narrowed_to
 from tillmart.session import run_together
 from tillmart.sources.schemas import ID, INCOMING_USERS, USERS, columns
 from tillmart.sources.store import TableStore
@@ -40,7 +40,7 @@ def keep_new_users(
         store.create(NEW_USERS, StructType([*INCOMING_USERS.schema, *extra]))
 
     def apply_batch(store: TableStore, batch: DataFrame) -> None:
-        checked = store.replace("batch_signups", with_breaches(batch, USERS, shop))
+        checked = store.scratch(with_breaches(batch, USERS, shop))
         run_together(
             store.spark,
             lambda: store.upsert(quarantine_of(USERS), checked.where(is_rejected()), ["seq"]),
@@ -56,6 +56,6 @@ def _compete(store: TableStore, shop: Shop, valid: DataFrame) -> None:
     new = store.append(_COUNTED, free.join(counted, "seq", "left_anti")).withColumns(
         {"attempts": F.lit(1), "seq_if_no_email": F.when(is_null("email"), F.col("seq"))}
     )
-    rivals = semi_join(store.read(NEW_USERS), new, _KEY)
+    rivals = store.lookup(NEW_USERS, new, _KEY)
     winners = first_per_key(new.unionByName(rivals), ["email"], "seq", totals=["attempts"])
     store.upsert(NEW_USERS, winners, _KEY)

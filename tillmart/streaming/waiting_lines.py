@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillmart.cdc.messages import ORDERS_TOPIC, changes
 from tillmart.functions.calendar import whole_seconds_between
 from tillmart.functions.conditions import is_null
-from tillmart.operators.joins import narrowed_to, semi_join
+from tillmart.operators.joins import narrowed_to
 from tillmart.sources.schemas import ID, TIME, columns
 from tillmart.sources.store import TableStore
 from tillmart.sources.tables import Shop
@@ -65,15 +65,15 @@ def line_matches(store: TableStore) -> DataFrame:
 
 def _match(store: TableStore, shop: Shop, batch: DataFrame) -> None:
     earliest = F.min("order_seen").alias("order_seen")
-    events = store.replace("batch_events", batch.groupBy(*_LINE_COLUMNS).agg(earliest))
+    events = store.scratch(batch)
     exported = narrowed_to(shop.orders.select(F.col("id").alias("order_id")), events, ["order_id"])
-    events = store.replace("batch_open_events", events.join(exported, "order_id", "left_anti"))
+    events = store.scratch(events.join(exported, "order_id", "left_anti"))
 
     # Every order that the batch names gets a row here, without a time while it is unseen.
-    known = semi_join(store.read(_SIGHTINGS), events, ["order_id"])
+    known = store.lookup(_SIGHTINGS, events, ["order_id"])
     sightings = events.select(*known.columns).unionByName(known).groupBy("order_id").agg(earliest)
     sightings = store.upsert(_SIGHTINGS, sightings, ["order_id"])
 
-    held = semi_join(store.read(_LINES), events.where(is_null("seq")), ["order_id"])
+    held = store.lookup(_LINES, events.where(is_null("seq")), ["order_id"])
     lines = events.where(~is_null("seq")).unionByName(held).select(*_LINE_COLUMNS).distinct()
     store.upsert(_LINES, lines.join(sightings, "order_id"), ["seq"])
