@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.shops import odd_tables, write_tables
-from tillmart.operators.sizing import SMALL_INPUT_SETTING
 from tillmart.session import build_session
 
 
@@ -81,7 +80,6 @@ def as_if_large(settings: Callable[[dict[str, object]], None]) -> None:
     """Take the paths meant for large tables: probing, salting, many ranges, no broadcasts."""
     settings(
         {
-            SMALL_INPUT_SETTING: 0,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.shuffle.partitions": 4,

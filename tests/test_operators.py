@@ -11,14 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.shops import rows_of
-from tillmart.operators import baskets, joins
+from tillmart.operators import joins
+from tillmart.operators.baskets import Baskets
 from tillmart.operators.components import connected_components
 from tillmart.operators.dedup import first_per_key
 from tillmart.operators.heavy_hitters import add_to_summary
 from tillmart.operators.itemsets import frequent_itemsets
 from tillmart.operators.pagerank import DAMPING, basket_pagerank
 from tillmart.operators.sequences import SortedRanges
-from tillmart.operators.sizing import SMALL_INPUT_SETTING, input_bytes
+from tillmart.operators.sizing import input_bytes
 from tillmart.session import materialize, small_frame
 
 # Baskets of more items than this are treated as huge here.
@@ -65,17 +66,20 @@ def test_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, as_if_large, s
     assert largest_partition_share(joined) < 0.35
 
 
-@pytest.mark.parametrize("small", ["both", "batch", "neither"])
-def test_semi_join_finds_scattered_and_null_keys(spark, settings, capsys, small):
+@pytest.mark.parametrize("fitting", ["table", "keys", "nothing"])
+def test_semi_join_broadcasts_only_keys_that_fit(spark, settings, capsys, fitting):
     table = stored(spark, [(n, n) for n in (*range(5000), None)], "key int, value int")
-    wanted = [*range(0, 6000, 97), 0, None]
-    batch = stored(spark, [(key,) for key in wanted], "key int")
-    limit = {"both": input_bytes(table), "batch": input_bytes(batch), "neither": 0}[small]
-    settings({SMALL_INPUT_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": -1})
+    wanted = [*range(97, 6000, 97), None]
+    batch = stored(spark, [(key,) for key in wanted * 50], "key int")
+    key_bytes = 8 * len(wanted)
+    limit = {"table": input_bytes(table), "keys": key_bytes, "nothing": key_bytes - 1}[fitting]
+    settings({"spark.sql.autoBroadcastJoinThreshold": limit})
     found = joins.semi_join(table, batch, ["key"])
-    found.explain()
-    assert ("BroadcastHashJoin" in capsys.readouterr().out) == (small == "batch")
-    assert rows_of(found, "key") == [(None,), *((key,) for key in range(0, 5000, 97))]
+    found.explain("formatted")
+    plan = capsys.readouterr().out
+    assert ("BroadcastHashJoin" in plan) == (fitting != "nothing")
+    assert ("GreaterThanOrEqual(key,97)" in plan) == (fitting != "table")
+    assert rows_of(found, "key") == [(None,), *((key,) for key in range(97, 5000, 97))]
 
 
 def test_first_per_key_keeps_every_row_with_a_null_key(spark):
@@ -116,13 +120,13 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
 
 @pytest.mark.parametrize(("least", "large"), [(1, LARGE), (3, LARGE), (5, LARGE), (3, 512)])
 def test_frequent_pairs_are_exact_with_huge_baskets(members, together, least, large):
-    found = baskets.frequent_pairs(baskets.with_basket_sizes(members), least, large)
+    found = Baskets.of(members, large).frequent_pairs(least)
     assert rows_of(found) == sorted((*pair, n) for pair, n in together.items() if n >= least)
 
 
 @pytest.mark.parametrize("large", [LARGE, 512])
 def test_neighbour_counts_are_exact_with_huge_baskets(members, together, large):
-    found = baskets.neighbour_counts(baskets.with_basket_sizes(members), large)
+    found = Baskets.of(members, large).neighbour_counts()
     assert rows_of(found) == sorted(Counter(item for pair in together for item in pair).items())
 
 
@@ -147,7 +151,7 @@ def test_pagerank_is_within_its_tolerance_of_the_exact_solution(members, togethe
         weights[one, other] = weights[other, one] = count
     system = np.eye(len(items)) - DAMPING * weights / weights.sum(axis=0)
     exact = np.linalg.solve(system, np.full(len(items), (1 - DAMPING) / len(items)))
-    found = rows_of(basket_pagerank(baskets.with_basket_sizes(members), tolerance=1e-3))
+    found = rows_of(basket_pagerank(Baskets.of(members, LARGE), tolerance=1e-3))
     assert [item for item, _ in found] == items
     np.testing.assert_allclose([score for _, score in found], exact, rtol=1e-3)
 

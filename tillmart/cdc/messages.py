@@ -21,7 +21,8 @@ POSITION = ("msg_partition", "msg_offset")
 # The columns of an order that a message carries.
 IMAGE = ("user_id", "order_timestamp", "delivery_city")
 
-_KEY_FIELDS = "id bigint"
+# How the connector spells a key. Only other spellings need the JSON parser.
+_USUAL_KEY = r'\A\{"id":([1-9][0-9]*)\}\z'
 _VALUE_FIELDS = "id bigint, user_id bigint, order_timestamp bigint, delivery_city string"
 
 
@@ -32,17 +33,19 @@ def decode(feed: DataFrame, topic: str = ORDERS_TOPIC) -> DataFrame:
     No message can raise an error here, so none can stop a stream.
     """
     key, value = F.col("msg_key"), F.col("msg_value")
+    usual_id = F.nullif(F.regexp_extract(key, _USUAL_KEY, 1), F.lit("")).try_cast("bigint")
     parsed = F.struct(
-        json_object(key, _KEY_FIELDS).alias("key"), json_object(value, _VALUE_FIELDS).alias("row")
+        F.coalesce(usual_id, json_object(key, "id bigint")["id"]).alias("order_id"),
+        json_object(value, _VALUE_FIELDS).alias("row"),
     )
     incomplete = any_null(["row.id", "row.user_id", "row.order_timestamp"])
     # Only a value that failed is parsed a second time, to tell broken JSON from a wrong field.
     is_json_object = json_object(value).isNotNull()
     reason = (
-        F.when(is_null("key.id"), "bad_key")
+        F.when(is_null("order_id"), "bad_key")
         .when(value.isNull(), None)
         .when(incomplete, F.when(is_json_object, "bad_field").otherwise("bad_json"))
-        .when(F.col("row.id") != F.col("key.id"), "id_mismatch")
+        .when(F.col("row.id") != F.col("order_id"), "id_mismatch")
     )
     return (
         feed.where(F.col("topic") == topic)
@@ -54,7 +57,7 @@ def decode(feed: DataFrame, topic: str = ORDERS_TOPIC) -> DataFrame:
             "msg_key",
             "msg_value",
             reason.alias("reason"),
-            F.col("key.id").alias("order_id"),
+            "order_id",
             value.isNull().alias("is_deleted"),
             "row.user_id",
             from_epoch_micros(F.col("row.order_timestamp")).alias("order_timestamp"),

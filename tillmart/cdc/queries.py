@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.cdc import audits
 from tillmart.cdc.history import order_versions, orders_as_of
-from tillmart.cdc.messages import POSITION, changes
+from tillmart.cdc.messages import changes
 from tillmart.clock import reporting_time
 from tillmart.operators.sizing import use_all_cores
 from tillmart.sources.schemas import ORDER_CHANGES
@@ -37,4 +37,5 @@ def cdc_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changes(use_all_cores(read_table(spark, data_dir, ORDER_CHANGES), *POSITION))
+    feed = read_table(spark, data_dir, ORDER_CHANGES)
+    return changes(use_all_cores(feed, "msg_offset", "msg_key"))

@@ -1,18 +1,21 @@
 """Exact co-occurrence of items in baskets, without listing the pairs of a huge basket.
 
-Inputs have one row per ``basket`` and ``item``. An ordinary basket is expanded directly, at a cost
-per row that ``LARGE_BASKET`` bounds. Each item *sets aside* the few largest of its large baskets.
-Those are never expanded; what they contribute is found by membership lookups. A basket with a
-third of all rows is the largest basket of all its items, so it costs only linear work.
+An ordinary basket is expanded into its pairs, at a cost per item that ``LARGE_BASKET`` bounds.
+Each item *sets aside* the few largest of its large baskets. Those are never expanded; what they
+contribute is found by membership lookups. A basket with a third of all rows is the largest basket
+of all its items, so it costs only linear work.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.functions.numbers import or_zero
-from tillmart.operators.joins import salted_join, union_all
+from tillmart.operators.joins import hot_keys, salted_join, union_all
+from tillmart.operators.sizing import use_all_cores
 from tillmart.session import materialize, shuffle_partitions
 
 # Baskets above this size are large. It is also about the most items held in one array.
@@ -21,119 +24,154 @@ LARGE_BASKET = 512
 _SET_ASIDE_FOR_NEIGHBOURS = 4
 
 
-def with_basket_sizes(members: DataFrame) -> DataFrame:
-    """Store the members of all baskets of two or more items, each with its basket's ``size``."""
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    return materialize(salted_join(members, sizes, "basket", "item"), "baskets")
-
+@dataclass(frozen=True)
+class Baskets:
+    """The baskets of two or more items, stored as ``basket``, ``size``, ``tile`` and ``items``.
 
-def frequent_pairs(sized: DataFrame, min_baskets: int, large: int = LARGE_BASKET) -> DataFrame:
-    """The pairs ``item`` < ``other`` that are ``together`` in at least ``min_baskets`` baskets.
-
-    This is the prefix filter of set-similarity joins. If each item sets aside its
-    ``min_baskets - 1`` largest baskets, a frequent pair still meets in the smallest basket it
-    shares. Only pairs that meet there are looked up in the baskets set aside.
-    """
-    in_large = sized.where(F.col("size") > large)
-    if min_baskets < 2 or in_large.isEmpty():
-        return _count_pairs(sized, large).where(F.col("together") >= min_baskets)
-
-    aside = _set_aside(in_large, min_baskets - 1)
-    kept_large = _not_set_aside(in_large, aside)
-    kept = sized.where(F.col("size") <= large).unionByName(kept_large)
-    both_have_some = F.col("aside").isNotNull() & F.col("other_aside").isNotNull()
-    most_to_gain = F.when(both_have_some, F.least(F.size("aside"), F.size("other_aside")))
-    candidates = (
-        _count_pairs(kept, large)
-        .join(aside, "item", "left")
-        .join(aside.toDF("other", "other_aside"), "other", "left")
-        .where(F.col("together") + or_zero(most_to_gain) >= min_baskets)
-        .withColumn("basket", F.explode_outer(F.array_union("aside", "other_aside")))
-    )
-    for side in ("item", "other"):
-        holds = in_large.select("basket", F.col("item").alias(side), F.lit(True).alias(f"has_{side}"))
-        candidates = candidates.join(holds, ["basket", side], "left")
-    gained = F.count_if(F.col("has_item") & F.col("has_other"))
-    totals = candidates.groupBy("item", "other").agg((F.max("together") + gained).alias("together"))
-    return totals.where(F.col("together") >= min_baskets)
-
-
-def neighbour_counts(sized: DataFrame, large: int = LARGE_BASKET) -> DataFrame:
-    """For each item, the number of distinct ``neighbours`` it shares any basket with.
-
-    The items in the baskets set aside are counted once per combination of such baskets, which
-    many items have in common. To that come the item's other companions that are in none of them.
+    An ordinary basket is one row with its sorted items. A large one is cut into several *tiles*.
     """
-    in_large, in_small = sized.where(F.col("size") > large), sized.where(F.col("size") <= large)
-    reverse = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
-    links = _count_pairs(in_small, large).select(F.inline(F.array(F.struct("item", "other"), reverse)))
-    if in_large.isEmpty():
-        return links.groupBy("item").agg(F.count("*").alias("neighbours"))
-
-    aside = _set_aside(in_large, _SET_ASIDE_FOR_NEIGHBOURS)
-    links = links.unionByName(_companions(_not_set_aside(in_large, aside), in_large, large))
-    elsewhere = _outside(links.distinct().join(aside, "item", "left"), F.col("aside"), in_large)
-
-    # Each leading part of an item's list adds the members of its last basket that are new.
-    leading_parts = F.transform("aside", lambda _, index: F.slice("aside", 1, index + 1))
-    steps = aside.select("item", F.explode(leading_parts).alias("step"))
-    visits = steps.select("step").distinct().withColumn("basket", F.element_at("step", -1))
-    visits = visits.join(in_large.select("basket", "size").distinct(), "basket")
-    members = _companions(visits.withColumnRenamed("step", "item"), in_large, large)
-    earlier = F.slice("item", 1, F.size("item") - 1)
-    added = _outside(members, earlier, in_large).groupBy(F.col("item").alias("step")).count()
-
-    parts = (
-        elsewhere.select("item", F.lit(1).alias("count")),
-        steps.join(materialize(added, "basket-unions"), "step").select("item", "count"),
-        # An item is a member of its own baskets, but no neighbour of itself.
-        aside.select("item", F.lit(-1).alias("count")),
-    )
-    return union_all(parts).groupBy("item").agg(F.sum("count").alias("neighbours"))
-
-
-def _set_aside(in_large: DataFrame, count: int) -> DataFrame:
-    """Each item with the list ``aside`` of its ``count`` largest baskets, largest first."""
-    # Spark applies a filter on a rank before the shuffle too, so a popular item is no hot key.
-    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
-    largest = in_large.withColumn("rank", rank).where(F.col("rank") <= count)
-    in_order = F.array_sort(F.collect_list(F.struct("rank", "basket")))
-    return materialize(largest.groupBy("item").agg(in_order["basket"].alias("aside")), "set-aside")
-
-
-def _not_set_aside(in_large: DataFrame, aside: DataFrame) -> DataFrame:
-    memberships = aside.select("item", F.explode("aside").alias("basket"))
-    return in_large.join(memberships, ["basket", "item"], "left_anti")
-
-
-def _companions(visitors: DataFrame, members: DataFrame, tile_size: int) -> DataFrame:
-    """Each visiting ``item`` with every ``other`` member of the basket it visits.
-
-    Baskets are cut into tiles, so no array and no task holds a large one whole.
-    """
-    tile_count = F.ceil(F.col("size") / tile_size)
-    # An explicit number keeps Spark from merging partitions that are small only until expanded.
-    partitions = shuffle_partitions(members.sparkSession)
-    tiles = (
-        members.withColumn("tile", F.pmod(F.xxhash64("item"), tile_count))
-        .repartition(partitions, "basket", "tile")
-        .groupBy("basket", "tile")
-        .agg(F.collect_list("item").alias("others"))
-    )
-    visits = visitors.withColumn("tile", F.explode(F.sequence(F.lit(0), tile_count - 1)))
-    met = visits.join(tiles.hint("merge"), ["basket", "tile"])
-    return met.select("item", F.explode("others").alias("other"))
-
-
-def _count_pairs(members: DataFrame, tile_size: int) -> DataFrame:
-    pairs = _companions(members, members, tile_size).where(F.col("item") < F.col("other"))
-    return pairs.groupBy("item", "other").agg(F.count("*").alias("together"))
 
-
-def _outside(rows: DataFrame, baskets: Column, in_large: DataFrame) -> DataFrame:
-    """The rows whose ``other`` is in none of the listed baskets."""
-    members = in_large.select("basket", F.col("item").alias("other"))
-    for index in range(_SET_ASIDE_FOR_NEIGHBOURS):
-        probes = rows.withColumn("basket", F.get(baskets, index))
-        rows = probes.join(members, ["basket", "other"], "left_anti").drop("basket")
-    return rows
+    tiles: DataFrame
+    large: int
+    any_large: bool
+
+    @classmethod
+    def of(cls, members: DataFrame, large: int = LARGE_BASKET) -> Baskets:
+        """Pack rows that each name a ``basket`` and one of its distinct ``item`` values."""
+        sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+        large_sizes = materialize(sizes.where(F.col("size") > large), "large-baskets")
+        any_large = not large_sizes.isEmpty()
+        hot = hot_keys(members, "basket") if any_large else ()
+        tiles = (
+            salted_join(members, large_sizes, "basket", "item", "left", hot)
+            .groupBy("basket", "size", _tile_of_item(large).alias("tile"))
+            .agg(F.sort_array(F.collect_list("item")).alias("items"))
+            .withColumn("size", F.coalesce("size", F.size("items")))
+            .where(F.col("size") > 1)
+        )
+        return cls(materialize(tiles, "baskets"), large, any_large)
+
+    @property
+    def members(self) -> DataFrame:
+        """One row per ``basket`` and ``item``, with the basket's ``size``."""
+        return self.tiles.select("basket", "size", F.explode("items").alias("item"))
+
+    def frequent_pairs(self, min_baskets: int) -> DataFrame:
+        """The pairs ``item`` < ``other`` that are ``together`` in at least ``min_baskets``.
+
+        This is the prefix filter of set-similarity joins. If each item sets aside its
+        ``min_baskets - 1`` largest baskets, a frequent pair still meets in the smallest basket it
+        shares. Only pairs that meet there are looked up in the baskets set aside.
+        """
+        is_frequent = F.col("together") >= min_baskets
+        if not self.any_large:
+            return _counted(self._ordinary_pairs()).where(is_frequent)
+
+        aside = self._set_aside(min_baskets - 1)
+        kept = self._not_set_aside(aside)
+        met_in_large = self._companions(kept, kept).where(F.col("item") < F.col("other"))
+        both_have_some = F.col("aside").isNotNull() & F.col("other_aside").isNotNull()
+        most_to_gain = F.when(both_have_some, F.least(F.size("aside"), F.size("other_aside")))
+        candidates = (
+            _counted(self._ordinary_pairs().unionByName(met_in_large))
+            .join(aside, "item", "left")
+            .join(aside.toDF("other", "other_aside"), "other", "left")
+            .where(F.col("together") + or_zero(most_to_gain) >= min_baskets)
+            .withColumn("basket", F.explode_outer(F.array_union("aside", "other_aside")))
+        )
+        for side in ("item", "other"):
+            found = F.lit(True).alias(f"has_{side}")
+            holds = self._in_large.select("basket", F.col("item").alias(side), found)
+            candidates = candidates.join(holds, ["basket", side], "left")
+        together = F.max("together") + F.count_if(F.col("has_item") & F.col("has_other"))
+        totals = candidates.groupBy("item", "other").agg(together.alias("together"))
+        return totals.where(is_frequent)
+
+    def neighbour_counts(self) -> DataFrame:
+        """For each item, the number of distinct ``neighbours`` it shares any basket with.
+
+        The items in the baskets set aside are counted once per combination of such baskets, which
+        many items have in common. To that come the item's companions that are in none of them.
+        """
+        reverse = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
+        both_ways = F.inline(F.array(F.struct("item", "other"), reverse))
+        links = self._ordinary_pairs().distinct().select(both_ways)
+        if not self.any_large:
+            return links.groupBy("item").agg(F.count("*").alias("neighbours"))
+
+        aside = self._set_aside(_SET_ASIDE_FOR_NEIGHBOURS)
+        links = links.unionByName(self._companions(self._not_set_aside(aside), self._in_large))
+        elsewhere = self._outside(links.distinct().join(aside, "item", "left"), F.col("aside"))
+
+        # Each leading part of an item's list adds the members of its last basket that are new.
+        leading_parts = F.transform("aside", lambda _, index: F.slice("aside", 1, index + 1))
+        steps = aside.select("item", F.explode(leading_parts).alias("step"))
+        visits = steps.select("step").distinct().withColumn("basket", F.element_at("step", -1))
+        visits = visits.join(self._in_large.select("basket", "size").distinct(), "basket")
+        reached = self._companions(visits, self._in_large, who="step")
+        added = self._outside(reached, F.slice("step", 1, F.size("step") - 1))
+        added = materialize(added.groupBy("step").count(), "basket-unions")
+
+        parts = (
+            elsewhere.select("item", F.lit(1).alias("count")),
+            steps.join(added, "step").select("item", "count"),
+            # An item is a member of its own baskets, but no neighbour of itself.
+            aside.select("item", F.lit(-1).alias("count")),
+        )
+        return union_all(parts).groupBy("item").agg(F.sum("count").alias("neighbours"))
+
+    @property
+    def _in_large(self) -> DataFrame:
+        return self.members.where(F.col("size") > self.large)
+
+    def _ordinary_pairs(self) -> DataFrame:
+        ordinary = use_all_cores(self.tiles, "basket").where(F.col("size") <= self.large)
+        later = F.slice("items", F.col("index") + 2, self.large)
+        firsts = ordinary.select("items", F.posexplode("items").alias("index", "item"))
+        return firsts.select("item", F.explode(later).alias("other"))
+
+    def _set_aside(self, count: int) -> DataFrame:
+        """Each item with the list ``aside`` of its ``count`` largest baskets, largest first."""
+        # Spark applies a filter on a rank before the shuffle too, so a popular item is no hot key.
+        rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
+        largest = self._in_large.withColumn("rank", rank).where(F.col("rank") <= count)
+        in_order = F.array_sort(F.collect_list(F.struct("rank", "basket")))["basket"]
+        return materialize(largest.groupBy("item").agg(in_order.alias("aside")), "set-aside")
+
+    def _not_set_aside(self, aside: DataFrame) -> DataFrame:
+        memberships = aside.select("item", F.explode("aside").alias("basket"))
+        return self._in_large.join(memberships, ["basket", "item"], "left_anti")
+
+    def _companions(self, visits: DataFrame, members: DataFrame, who: str = "item") -> DataFrame:
+        """Each visitor, named by column ``who``, with every ``other`` member of the visited basket.
+
+        They meet tile by tile, so no array and no task holds a large basket whole.
+        """
+        # An explicit number keeps Spark from merging partitions that are small only until expanded.
+        partitions = shuffle_partitions(members.sparkSession)
+        tiles = (
+            members.withColumn("tile", _tile_of_item(self.large))
+            .repartition(partitions, "basket", "tile")
+            .groupBy("basket", "tile")
+            .agg(F.collect_list("item").alias("others"))
+        )
+        every_tile = F.sequence(F.lit(0), F.ceil(F.col("size") / self.large) - 1)
+        visits = visits.withColumn("tile", F.explode(every_tile))
+        met = visits.join(tiles.hint("merge"), ["basket", "tile"])
+        return met.select(who, F.explode("others").alias("other"))
+
+    def _outside(self, rows: DataFrame, baskets: Column) -> DataFrame:
+        """The rows whose ``other`` is in none of the listed baskets."""
+        members = self._in_large.select("basket", F.col("item").alias("other"))
+        for index in range(_SET_ASIDE_FOR_NEIGHBOURS):
+            probes = rows.withColumn("basket", F.get(baskets, index))
+            rows = probes.join(members, ["basket", "other"], "left_anti").drop("basket")
+        return rows
+
+
+def _tile_of_item(tile_size: int) -> Column:
+    return F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / tile_size))
+
+
+def _counted(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("item", "other").agg(F.count("*").alias("together"))

@@ -11,19 +11,18 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.functions.conditions import any_of
-from tillmart.operators.sizing import input_bytes, is_small
+from tillmart.functions.numbers import or_zero
+from tillmart.operators.sizing import broadcast_limit, input_bytes, is_small
 from tillmart.session import shuffle_partitions
 
 # A key is hot from one row in this many, so there are never more hot keys than this.
 MAX_HOT_KEYS = 1000
-# The most key ranges that are pushed into a scan.
-MAX_KEY_RANGES = 32
 
 _PROBE_BYTES = 2**20
+_BYTES_PER_VALUE = 8
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -83,35 +82,37 @@ def salted_join(
 
 
 def semi_join(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a table whose key occurs in a batch, picked inside the table's scan.
-
-    Ranges of the first key column let Parquet skip files and pages. The keys themselves are
-    broadcast if the batch is small, so a job that handles a minute of data does not shuffle years
-    of it. Only a large batch leads to a shuffle.
-    """
+    """The rows of a table whose key occurs in a batch; see ``narrowed_to``."""
+    table, is_exact = _narrowed(table, batch, key)
+    if is_exact:
+        return table
     keys = batch.select(*key)
-    if not is_small(batch):
-        keys = keys.distinct()
-    elif not is_small(table):
-        table, keys = table.where(_covering_ranges(batch, key[0])), F.broadcast(keys.distinct())
-    return join_nulls_equal(table, keys, key, "left_semi")
+    return join_nulls_equal(table, keys if is_small(batch) else keys.distinct(), key, "left_semi")
 
 
 def narrowed_to(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A table cut down for a join with a batch, where that pays: a large table, a small batch."""
-    return semi_join(table, batch, key) if is_small(batch) and not is_small(table) else table
+    """A large table cut down, inside its scan, to the rows that a join with a batch may need.
+
+    The range of the first key column lets Parquet skip files and pages. The keys themselves are
+    measured, and broadcast if they fit the session's limit. A job that handles a minute of data
+    then does not shuffle years of it.
+    """
+    return _narrowed(table, batch, key)[0]
 
 
-def _covering_ranges(batch: DataFrame, name: str) -> Column:
-    """A filter of at most MAX_KEY_RANGES ranges that every value of a batch column passes."""
-    column, data_type = F.col(name), batch.schema[name].dataType
-    pieces = batch.select(name).dropna().distinct().repartitionByRange(MAX_KEY_RANGES, name)
+def _narrowed(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> tuple[DataFrame, bool]:
+    """The narrowed table, and whether it holds nothing but rows with a key of the batch."""
+    if is_small(table) or input_bytes(table) <= input_bytes(batch):
+        return table, False
+    keys, first = batch.select(*key).distinct(), F.col(key[0])
+    texts = (name for name, data_type in keys.dtypes if data_type == "string")
+    width = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_VALUE * len(key)
     # Limits travel as text, which no time zone or calendar of this process can alter.
-    limits = pieces.groupBy(F.spark_partition_id()).agg(
-        F.min(name).cast("string").alias("low"), F.max(name).cast("string").alias("high")
-    )
-    ranges = (
-        column.between(F.lit(row.low).cast(data_type), F.lit(row.high).cast(data_type))
-        for row in limits.collect()
-    )
-    return any_of([column.isNull(), *ranges])
+    size, *limits = keys.agg(
+        or_zero(F.sum(width)), F.min(first).cast("string"), F.max(first).cast("string")
+    ).first()
+    low, high = (F.lit(limit).cast(keys.schema[0].dataType) for limit in limits)
+    table = table.where(first.between(low, high) | first.isNull())
+    if size > broadcast_limit(table.sparkSession):
+        return table, False
+    return join_nulls_equal(table, F.broadcast(keys), key, "left_semi"), True

@@ -1,7 +1,11 @@
 """PageRank on the graph that links items by the number of baskets they share.
 
 The links are never built. What an item receives through a basket is the sum of what all its
-members send, less the item's own part, so an iteration costs two sums over the basket rows.
+members send, less the item's own part, so one pass costs two sums over the basket rows.
+
+An item sends the same amount along each unit of its link weight, or ``strength``. Links go both
+ways, so the equations for these amounts are symmetric, and conjugate gradients solve them in a
+fraction of the passes that plain iteration needs.
 """
 
 from __future__ import annotations
@@ -9,46 +13,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.operators.baskets import Baskets
 from tillmart.operators.joins import hot_keys, salted_join
 from tillmart.session import materialize
 
 DAMPING = 0.85
-MAX_ITERATIONS = 500
+MAX_PASSES = 200
 
 
-def basket_pagerank(sized: DataFrame, tolerance: float = 1e-3) -> DataFrame:
-    """The ``score`` of each item of ``with_basket_sizes``, within a relative ``tolerance``.
+def basket_pagerank(baskets: Baskets, tolerance: float = 1e-3) -> DataFrame:
+    """The ``score`` of each ``item``, within a relative ``tolerance`` of the exact solution.
 
-    An item sends score / strength along each unit of link weight. Every iteration averages these
-    amounts and damps them, so their largest change shrinks by at least the damping factor. That
-    gives a proven limit on the remaining error of each score, and the rule for stopping.
+    An item's ``residual`` is the part of its equation that is still unmet. The largest one limits
+    the error of every score, which gives the rule for stopping.
     """
-    hot_items, hot_baskets = hot_keys(sized, "item"), hot_keys(sized, "basket")
-    strength = F.sum(F.col("size") - 1).alias("strength")
-    items = materialize(sized.groupBy("item").agg(strength), "pagerank")
-    count, total_strength = items.agg(F.count("*"), F.sum("strength")).first()
-    if not count:
-        return items.select("item", F.lit(0.0).alias("score"))
+    members = baskets.members
+    hot_items, hot_baskets = hot_keys(members, "item"), hot_keys(baskets.tiles, "basket")
+    strength, sent, residual, direction = map(F.col, ("strength", "sent", "residual", "direction"))
 
-    restart = (1 - DAMPING) / count
-    # Without restarts, scores would be in proportion to strength: a close first guess.
-    scores = items.withColumn("sent", restart / F.col("strength") + DAMPING / total_strength)
-    for _ in range(MAX_ITERATIONS):
-        sending = salted_join(sized, scores, "item", "basket", hot=hot_items)
-        pools = sending.groupBy("basket").agg(F.sum("sent").alias("pool"))
+    def with_effect(items: DataFrame) -> DataFrame:
+        """Add how much each item's equation changes if all send their ``direction`` more."""
+        sending = salted_join(members, items, "item", "basket", hot=hot_items)
+        pools = sending.groupBy("basket").agg(F.sum(direction).alias("pool"))
         received = (
-            salted_join(sized, pools, "basket", "item", hot=hot_baskets)
+            salted_join(baskets.tiles, pools, "basket", "tile", hot=hot_baskets)
+            .select(F.explode("items").alias("item"), "pool")
             .groupBy("item")
             .agg(F.sum("pool").alias("pools"), F.count("*").alias("baskets"))
         )
-        score = restart + DAMPING * (F.col("pools") - F.col("baskets") * F.col("sent"))
-        sent = score / F.col("strength")
-        step = scores.join(received, "item").select(
-            "item", "strength", sent.alias("sent"), F.abs(sent - F.col("sent")).alias("change")
-        )
-        scores = materialize(step, "pagerank")
-        change, least = scores.agg(F.max("change"), F.min("sent")).first()
-        error = change * DAMPING / (1 - DAMPING)
+        from_others = F.col("pools") - F.col("baskets") * direction
+        effect = (strength * direction - DAMPING * from_others).alias("effect")
+        return materialize(items.join(received, "item").select(*items.columns, effect), "pagerank")
+
+    items = members.groupBy("item").agg(F.sum(F.col("size") - 1).alias("strength"))
+    items = materialize(items, "pagerank")
+    count, total_strength = items.agg(F.count("*"), F.sum(strength.cast("double"))).first()
+    if not count:
+        return items.select("item", F.lit(0.0).alias("score"))
+
+    # Without restarts, all would send the same: a close first guess with a known residual.
+    unmet = (1 - DAMPING) * (1 / count - strength / total_strength)
+    guess = {"sent": F.lit(1 / total_strength), "residual": unmet, "direction": F.lit(0.0)}
+    items = items.withColumns(guess)
+    correction, last_energy = residual / strength, float("inf")
+    for _ in range(MAX_PASSES):
+        energy, largest, least = items.agg(
+            F.sum(residual * correction), F.max(F.abs(correction)), F.min(sent + correction)
+        ).first()
+        error = largest * DAMPING / (1 - DAMPING)
         if error <= tolerance * (least - error):
-            return scores.select("item", (F.col("sent") * F.col("strength")).alias("score"))
-    raise RuntimeError(f"PageRank did not reach {tolerance} in {MAX_ITERATIONS} iterations.")
+            return items.select("item", (sent * strength + residual).alias("score"))
+
+        next_direction = correction + energy / last_energy * direction
+        items = with_effect(items.withColumn("direction", next_direction))
+        step = energy / items.agg(F.sum(direction * F.col("effect"))).first()[0]
+        moved = {"sent": sent + step * direction, "residual": residual - step * F.col("effect")}
+        items, last_energy = items.withColumns(moved).drop("effect"), energy
+    raise RuntimeError(f"PageRank did not reach {tolerance} in {MAX_PASSES} passes.")

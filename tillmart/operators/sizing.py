@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-SMALL_INPUT_SETTING = "spark.tillmart.smallInputBytes"
-# Spark's own default limit for broadcasting a side of a join.
-DEFAULT_SMALL_INPUT_BYTES = 10 * 2**20
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark does not cut a scan into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -20,10 +16,14 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_small(frame: DataFrame) -> bool:
-    """Whether a frame reads so little that it may be broadcast and skew cannot hurt it."""
-    limit = frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES))
-    return input_bytes(frame) <= int(limit)
+    """Whether a frame reads so little that Spark would broadcast it and skew cannot hurt it."""
+    return input_bytes(frame) <= broadcast_limit(frame.sparkSession)
 
 
 def use_all_cores(frame: DataFrame, *key: str) -> DataFrame:

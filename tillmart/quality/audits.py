@@ -62,7 +62,8 @@ def revenue_reconciliation(warehouse: Warehouse) -> DataFrame:
 
     'unknown_order', 'unknown_product' and 'unpriced' lines never reach the fact. 'null_quantity'
     lines reach it without revenue, and 'unknown_user' lines reach it but not the customer
-    dimension. The rest are 'complete'. Lines are summed per order before orders and users join.
+    dimension. The rest are 'complete'. Lines are summed per order before they meet their
+    order, and per buyer before they meet their user, so neither join can skew.
     """
     shop = warehouse.shop
     products = shop.products.select(
@@ -87,6 +88,11 @@ def revenue_reconciliation(warehouse: Warehouse) -> DataFrame:
         )
     )
     orders = shop.orders.select(F.col("id").alias("order_id"), "user_id")
+    per_buyer = (
+        per_order.join(orders, "order_id", "left")
+        .groupBy("user_id", "line_fault")
+        .agg(*(F.sum(name).alias(name) for name in ("lines", "repaired", "units", "revenue_cents")))
+    )
     users = shop.users.select(F.col("id").alias("user_id"), F.lit(True).alias("registered"))
     outcome = F.coalesce(
         F.when(is_null("user_id"), "unknown_order"),
@@ -95,7 +101,7 @@ def revenue_reconciliation(warehouse: Warehouse) -> DataFrame:
         F.lit("complete"),
     )
     return (
-        per_order.join(orders.join(users, "user_id", "left"), "order_id", "left")
+        per_buyer.join(users, "user_id", "left")
         .groupBy(outcome.alias("outcome"))
         .agg(
             F.sum("lines").alias("line_count"),

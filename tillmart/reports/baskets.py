@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.numbers import ratio
-from tillmart.operators.baskets import frequent_pairs, neighbour_counts, with_basket_sizes
+from tillmart.operators.baskets import Baskets
 from tillmart.operators.itemsets import frequent_itemsets
 from tillmart.operators.pagerank import basket_pagerank
 from tillmart.session import materialize, run_together
@@ -19,16 +19,15 @@ def bought_together(lines: DataFrame, min_baskets: int = 5) -> DataFrame:
     """Pairs of products that share at least ``min_baskets`` orders, with confidence and lift."""
     members = _members(lines)
     counts = members.groupBy("item").agg(F.count("*").alias("with_item"))
-    # A product in fewer baskets than that can be in no such pair.
-    counts, all_baskets = run_together(
+    counts, all_baskets, baskets = run_together(
         lines.sparkSession,
         lambda: materialize(counts.where(F.col("with_item") >= min_baskets), "product-baskets"),
         lambda: _basket_count(lines),
+        lambda: Baskets.of(members),
     )
-    sized = with_basket_sizes(members.join(counts, "item", "left_semi"))
     together, with_a, with_b = F.col("together"), F.col("with_item"), F.col("with_other")
     return (
-        frequent_pairs(sized, min_baskets)
+        baskets.frequent_pairs(min_baskets)
         .join(counts, "item")
         .join(counts.toDF("other", "with_other"), "other")
         .select(
@@ -58,11 +57,11 @@ def frequent_sets(
 
 def copurchase_rank(lines: DataFrame) -> DataFrame:
     """Each product's number of co-purchased products and its PageRank among them."""
-    sized = with_basket_sizes(_members(lines))
+    baskets = Baskets.of(_members(lines))
     neighbours, scores = run_together(
         lines.sparkSession,
-        lambda: materialize(neighbour_counts(sized), "neighbours"),
-        lambda: basket_pagerank(sized),
+        lambda: materialize(baskets.neighbour_counts(), "neighbours"),
+        lambda: basket_pagerank(baskets),
     )
     return neighbours.join(scores, "item").withColumnRenamed("item", "product_id")
 

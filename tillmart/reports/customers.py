@@ -20,6 +20,7 @@ from tillmart.functions.text import folded
 from tillmart.operators.components import connected_components
 from tillmart.operators.joins import labelled_union, salted_join, union_all
 from tillmart.operators.scores import with_quantile_scores
+from tillmart.operators.sizing import use_all_cores
 from tillmart.plans.intermediate import sum_per_order, total_revenue, total_revenue_or_zero
 from tillmart.session import materialize
 
@@ -140,13 +141,14 @@ def duplicate_accounts(users: DataFrame) -> DataFrame:
     identity, so a million accounts with one placeholder email give a million links.
     """
     placeholder = F.lit(PLACEHOLDER_BIRTHDATE.isoformat()).cast("date")
-    people = users.select(
+    people = use_all_cores(users, "id").select(
         "id",
         *(folded(F.col(name)).alias(name) for name in ("email", "name", "surname")),
         F.nullif("birthdate", placeholder).alias("birthdate"),
     )
     identities = F.array(*(F.when(~any_null(c), F.to_json(F.struct(*c))) for c in _IDENTITIES))
     claims = people.select("id", F.explode(identities).alias("identity")).dropna()
+    claims = materialize(claims, "identities")
     shared = claims.groupBy("identity").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     links = salted_join(claims, shared.where(F.col("first") < F.col("last")), "identity", "id")
 
