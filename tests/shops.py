@@ -148,8 +148,8 @@ def odd_tables() -> dict[Table, Rows]:
         return rng.choice([1, 1, 1, 2, 2, 40, 0, -3, None])
 
     def batches(count: int, make: Any) -> list[tuple[Any, ...]]:
-        start = at("2024-01-24 23:00")
-        rows = [(3 * n, start + timedelta(minutes=rng.randrange(6000)), *make()) for n in range(count)]
+        start, minute = at("2024-01-24 23:00"), timedelta(minutes=1)
+        rows = [(3 * n, start + minute * rng.randrange(6000), *make()) for n in range(count)]
         return rng.sample(rows + rows[:9] + rows[:1] * (count // 2), count + 9 + count // 2)
 
     user_ids = [*range(1, 80), wide_id]
@@ -169,7 +169,7 @@ def odd_tables() -> dict[Table, Rows]:
         *(f"{name},cables,{rng.choice(['15', '15.5', '700.25', ''])},text" for name in names[:30]),
         *('"Lamp, ""big""",lighting,10,""', ",,,", "name,category,price,description", ""),
         *('"Open,cables,1,x', 'a"b,cables,1,x', "a,b,1", "a,b,1,c,d", f"{long},cables,1,"),
-        *(f"Bad,cables,{price}," for price in ("0.00", "-250", "1e3", "12 490", "15.999", "1" * 11)),
+        *(f"Bad,cables,{bad}," for bad in ("0.00", "-250", "1e3", "12 490", "15.999", "1" * 11)),
     ]
 
     def change(offset: int) -> tuple[Any, ...]:
@@ -205,7 +205,9 @@ def odd_tables() -> dict[Table, Rows]:
         ORDERS: [(id_, skewed(1, [*user_ids[:50], 999]), moment(), city()) for id_ in order_ids],
         ORDER_LINES: [(*pair, quantity()) for pair in sorted(lines)],
         CATALOG_FILE: [(2 * n, skewed(records[0], records)) for n in range(200)],
-        INCOMING_USERS: batches(120, lambda: rng.choice([*[person()] * 9, (None, None, "x", None)])),
+        INCOMING_USERS: batches(
+            120, lambda: rng.choice([*[person()] * 9, (None, None, "x", None)])
+        ),
         INCOMING_ORDERS: batches(
             90, lambda: (skewed(1, [*user_ids, 999, None]), rng.choice([moment(), None]), city())
         ),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -104,8 +106,10 @@ SQL = {
 SIZE_DEPENDENT = (
     models.fct_sales,
     loads.load_users_upsert,
+    jobs.build_marts_job,
     jobs.fct_sales_incremental_merge,
     cdc.cdc_orders_history,
+    streams.stream_category_sales,
     reports.product_abc_classes,
     reports.customer_rfm_scores,
     reports.duplicate_account_groups,
@@ -121,6 +125,7 @@ TRIED_WITHOUT_ROWS = (
     quality.table_counts,
     streams.cdc_bronze_landing,
     streams.stream_daily_sales,
+    reports.latest_sales,
     reports.sales_by_weekday_hour,
     reports.daily_sales_trend,
     reports.customer_rfm_scores,
@@ -133,8 +138,11 @@ def _name(query):
 
 
 @pytest.mark.parametrize("query", SQL, ids=_name)
-def test_query_matches_sql_on_odd_rows(spark, odd_data, query):
-    assert_matches_sql(query(spark, odd_data), SQL[query], odd_data)
+def test_query_matches_sql_on_odd_rows(spark, odd_data, capsys, query):
+    result = query(spark, odd_data)
+    assert_matches_sql(result, SQL[query], odd_data)
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("query", SIZE_DEPENDENT, ids=_name)

@@ -46,7 +46,8 @@ def test_quantiles_are_values_of_orders_near_the_right_rank(spark, folder):
         exact(
             folder,
             f"WITH {SALES} SELECT month, list(value ORDER BY value) FROM ("
-            " SELECT date_trunc('month', order_date)::DATE AS month, order_id, sum(revenue) AS value"
+            " SELECT date_trunc('month', order_date)::DATE AS month, order_id,"
+            " sum(revenue) AS value"
             " FROM sales WHERE revenue IS NOT NULL GROUP BY ALL) GROUP BY ALL",
         )
     )
@@ -65,13 +66,14 @@ def test_profile_is_exact_but_for_the_distinct_values(spark, folder):
         values = [value for (value,) in exact(folder, f"SELECT {column} FROM {table}")]
         texts = [value for value in values if isinstance(value, str)]
         blanks = sum(not text.strip(" ") for text in texts) if texts else None
-        assert counts == [len(values), values.count(None), blanks, max(map(len, texts), default=None)]
+        longest = max(map(len, texts), default=None)
+        assert counts == [len(values), values.count(None), blanks, longest]
         assert is_close(estimate, len(set(values) - {None}))
 
 
 def test_bestsellers_are_found_with_too_few_counters_for_all_products(spark, folder, monkeypatch):
     monkeypatch.setattr("tillmart.streaming.bestsellers.COUNTERS", 1000)
-    true = Counter(product for (product,) in exact(folder, "SELECT product_id FROM shop_order_lines"))
+    true = Counter(row[0] for row in exact(folder, "SELECT product_id FROM shop_order_lines"))
     total, found = true.total(), rows_of(approx_bestsellers_stream(spark, folder))
     assert {p for p, n in true.items() if n >= 0.005 * total} <= {row[0] for row in found}
     for product, estimate, total_lines in found:

@@ -67,7 +67,8 @@ def test_times_ignore_the_daylight_saving_of_the_session(spark):
     skipped = at("2023-03-12 02:30")
     micros = {calendar.epoch_micros(skipped): skipped, -1: at("1969-12-31 23:59:59.999999")}
     check(spark, ["bigint"], calendar.from_epoch_micros(F.col(A)), micros)
-    check(spark, ["timestamp_ntz"], calendar.hour_start(F.col(A)), {skipped: at("2023-03-12 02:00")})
+    hours = {skipped: at("2023-03-12 02:00")}
+    check(spark, ["timestamp_ntz"], calendar.hour_start(F.col(A)), hours)
     spans = {
         (at("2023-03-12 00:00"), at("2023-03-13 00:00")): 86_400,
         (at("2023-01-01 00:00:00.5"), at("2023-01-01 00:00")): -1,
@@ -124,5 +125,6 @@ def test_only_one_complete_json_object_is_read(spark):
     broken = ["", "7", "null", '{"id":7', '{"id":7}x', '{"id":7},{"id":8}', '[{"id":7}]']
     broken += ["{'id':7}", '{"id":"7"}', '{"id":7.5}', f'{{"id":{2**63}}}', '{"x":{"id":7}}']
     broken += ['{"id":7}]}', '{"id":7},{"_seal":"0"}]}', '{"id":7,}', '{"ID":7}', '{"id":07}']
-    cases = dict.fromkeys(broken) | {' {"x":[1], "i\\u0064" : -7 } ': -7, f'{{"id":{2**62}}}': 2**62}
+    cases = dict.fromkeys(broken)
+    cases |= {' {"x":[1], "i\\u0064" : -7 } ': -7, f'{{"id":{2**62}}}': 2**62}
     check(spark, ["string"], records.json_object(F.col(A), "id bigint")["id"], cases)

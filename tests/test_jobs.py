@@ -147,7 +147,8 @@ def test_merged_fact_equals_a_rebuild_however_often_lines_are_offered(spark, cle
     shop, sent = Shop.at(spark, clean), at("2024-01-25")
     offered = [(1, sent, 101, 11, 2), (2, sent, 101, 11, 5), (3, sent, 102, 10, None)]
     for rows in (offered[:2], offered):
-        store = merge_late_lines(spark, shop, frame_of(spark, INCOMING_ORDER_LINES, rows), marts, NOW)
+        batch = frame_of(spark, INCOMING_ORDER_LINES, rows)
+        store = merge_late_lines(spark, shop, batch, marts, NOW)
     lines = [*clean_tables()[ORDER_LINES], (101, 11, 2), (102, 10, None)]
     rebuilt = Warehouse(shop.replacing({ORDER_LINES: frame_of(spark, ORDER_LINES, lines)}), NOW)
     assert_same_rows(store.read("fct_sales"), rebuilt["fct_sales"])
@@ -188,7 +189,9 @@ def test_each_customer_lies_in_one_bucket(spark, odd_data):
     assert_matches_sql(customers.drop("bucket"), sql.SALES_PER_CUSTOMER_SQL, odd_data)
 
 
-def test_export_replaces_copies_and_survives_rows_written_twice(spark, built, database, monkeypatch):
+def test_export_replaces_copies_and_survives_rows_written_twice(
+    spark, built, database, monkeypatch
+):
     database.create_table("fct_sales", spark.range(7))
     write, doubled = Database.create_table, []
 

@@ -72,9 +72,8 @@ def test_clusters_are_tight_and_none_is_empty(spark, medium_data):
 
 def test_repeat_chances_rank_well_and_ignore_later_orders(spark, medium_data):
     predictions = queries.repeat_purchase_prediction(spark, medium_data)
-    _, again, chance = map(
-        np.array, zip(*rows_of(predictions, "customer_id", "ordered_again", "probability"), strict=True)
-    )
+    rows = rows_of(predictions, "customer_id", "ordered_again", "probability")
+    _, again, chance = map(np.array, zip(*rows, strict=True))
     area = (np.sign(chance[again][:, None] - chance[~again]).mean() + 1) / 2
     assert area >= 0.75
     assert abs(chance.mean() - again.mean()) <= 0.1

@@ -10,6 +10,7 @@ import pytest
 from tests.compare import assert_matches_sql
 from tests.shops import NOW, at, rows_of, write_tables
 from tillmart.clock import REPORTING_TIME_SETTING
+from tillmart.operators.sizing import input_bytes
 from tillmart.plans import queries, sql
 from tillmart.plans.lineage import select_models
 from tillmart.plans.warehouse import Warehouse
@@ -79,7 +80,10 @@ def test_means_named_per_order_are_per_valued_sale(warehouse):
 
 @pytest.mark.parametrize(
     ("mart", "statement"),
-    [("kpi_daily_sales", sql.KPI_DAILY_SALES_SQL), ("kpi_category_sales", sql.KPI_CATEGORY_SALES_SQL)],
+    [
+        ("kpi_daily_sales", sql.KPI_DAILY_SALES_SQL),
+        ("kpi_category_sales", sql.KPI_CATEGORY_SALES_SQL),
+    ],
     ids=["daily", "category"],
 )
 def test_figures_from_the_fact_match_sql(spark, odd_data, mart, statement):
@@ -101,6 +105,20 @@ def test_scans_read_only_what_a_mart_needs(spark, folder, settings, capsys):
     assert "ReadSchema: struct<id:bigint>" in plan
 
 
+@pytest.mark.parametrize("spare_bytes", [0, -1])
+def test_catalogue_is_broadcast_only_while_it_fits(spark, folder, settings, capsys, spare_bytes):
+    warehouse = Warehouse.at(spark, folder, NOW)
+    limit = input_bytes(warehouse.shop.products) + spare_bytes
+    settings({"spark.sql.autoBroadcastJoinThreshold": limit})
+    warehouse.priced_lines.explain("extended")
+    assert ("strategy=broadcast" in capsys.readouterr().out) == (spare_bytes == 0)
+
+
+def test_fact_sums_no_orders_for_a_reader_who_needs_no_totals(warehouse, capsys):
+    warehouse["fct_sales"].select("sales_id", "revenue").explain()
+    assert "Aggregate" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("model", ["stg_users", "stg_products", "stg_orders", "stg_order_items"])
 def test_staging_does_not_shuffle(warehouse, capsys, model):
     warehouse[model].explain()

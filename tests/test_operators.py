@@ -82,6 +82,18 @@ def test_semi_join_broadcasts_only_keys_that_fit(spark, settings, capsys, fittin
     assert rows_of(found, "key") == [(None,), *((key,) for key in range(97, 5000, 97))]
 
 
+def test_small_batch_narrows_a_table_without_a_shuffle(spark, settings, capsys):
+    rows = [(n, str(n % 7)) for n in range(5000)] + [(None, "0"), (1, None)]
+    table = stored(spark, rows, "number bigint, text string")
+    wanted = [(None, "0"), (1, None), (8, "1")]
+    batch = stored(spark, [*wanted, (8, "2")], "number int, text string")
+    settings({"spark.sql.autoBroadcastJoinThreshold": input_bytes(batch)})
+    narrowed = joins.narrowed_to(table, batch, ["number", "text"])
+    narrowed.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert rows_of(narrowed) == wanted
+
+
 def test_first_per_key_keeps_every_row_with_a_null_key(spark):
     rows = [(5, "a", 1), (2, "a", 1), (3, None, 1), (4, None, 1), (9, "", 1), (8, "", 2)]
     frame = small_frame(spark, rows, "seq int, email string, tries int")
@@ -98,13 +110,11 @@ def test_scan_carries_sums_and_neighbours_across_ranges(spark, as_if_large):
     value = F.col("value")
     ranges = SortedRanges.of(frame, ["place"], ["g"])
     scanned = ranges.scan(running={"sum": value}, previous={"p": value}, following={"f": value})
-    expected = [
-        (g, place, *found)
-        for g, column in values.items()
-        for place, found in enumerate(
-            zip(accumulate(v or 0 for v in column), [None, *column], [*column[1:], None], strict=False)
-        )
-    ]
+    expected = []
+    for g, column in values.items():
+        sums = accumulate(value or 0 for value in column)
+        found = zip(sums, [None, *column[:-1]], [*column[1:], None], strict=True)
+        expected += [(g, place, *row) for place, row in enumerate(found)]
     assert rows_of(scanned.rows, "g", "place", "sum", "p", "f") == expected
     assert ranges.ranged.groupBy("_range").count().agg(F.max("count")).first()[0] < 200
 

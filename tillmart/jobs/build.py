@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.numbers import money, or_zero
 from tillmart.operators.joins import labelled_union
+from tillmart.operators.sizing import is_small
 from tillmart.plans.lineage import MARTS, Model, select_models
 from tillmart.plans.warehouse import Warehouse
-from tillmart.session import run_together
+from tillmart.session import materialize, run_together
 from tillmart.sources.store import TableStore
 from tillmart.sources.tables import Shop
 
@@ -61,6 +62,10 @@ def write_marts(store: TableStore, warehouse: Warehouse, models: Sequence[Model]
     for name in MARTS:
         if name not in waiting and name in store:
             warehouse.use_stored(name, store.read(name))
+    if {"fct_sales", "dim_users"} <= waiting.keys() and not is_small(warehouse.shop.products):
+        # Both need the order totals, which now cost a shuffle of all lines by product.
+        totals = materialize(warehouse["int_order_aggregates"], "order-totals")
+        warehouse.use_stored("int_order_aggregates", totals)
     while waiting:
         ready = [name for name, model in waiting.items() if waiting.keys().isdisjoint(model.inputs)]
         run_together(store.spark, *(partial(store.replace, n, warehouse[n]) for n in ready))

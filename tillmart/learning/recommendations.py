@@ -43,11 +43,11 @@ class Recommender:
         products = materialize(products.withColumn("falling", -F.col("buyers")), "popularity")
         tastes = self._bought.groupBy("customer_id", "category").agg(F.count("*").alias("there"))
         # A customer has one row per category here.
-        tastes = tastes.withColumn("anywhere", F.sum("there").over(Window.partitionBy("customer_id")))
+        anywhere = F.sum("there").over(Window.partitionBy("customer_id"))
         popular_first = ["falling", "product_id"]
         self._tastes, self._overall, self._by_category, self._purchases = run_together(
             sales.sparkSession,
-            lambda: materialize(tastes, "tastes"),
+            lambda: materialize(tastes.withColumn("anywhere", anywhere), "tastes"),
             lambda: numbered(products, popular_first, "rank"),
             lambda: numbered(products, popular_first, "rank", group=["category"]),
             self._bought.count,
@@ -64,7 +64,8 @@ class Recommender:
         )
 
         def scored(rows: DataFrame, weight: Column) -> DataFrame:
-            return rows.select(*_PAIR, (weight / (PRIOR_PURCHASES + F.col("anywhere"))).alias("score"))
+            score = weight / (PRIOR_PURCHASES + F.col("anywhere"))
+            return rows.select(*_PAIR, score.alias("score"))
 
         both = scored(liked, crowd + own).unionByName(scored(self._popular(self._tastes), crowd))
         return self._best(both.groupBy(*_PAIR).agg(F.max("score").alias("score")))
@@ -74,8 +75,9 @@ class Recommender:
 
         The baseline recommends each of them the most popular products they have not bought.
         """
+        later_buyers = self._bought_later.select("customer_id").distinct()
+        returning = self._tastes.join(later_buyers, "customer_id")
         later = self._bought_later.join(self._tastes, "customer_id", "left_semi")
-        returning = self._tastes.join(later.select("customer_id").distinct(), "customer_id")
         baseline = self._best(self._popular(returning).withColumn("score", F.col("buyers")))
         for name, picks in (("hit", recommendations), ("baseline_hit", baseline)):
             later = later.join(picks.select(*_PAIR, F.lit(True).alias(name)), _PAIR, "left")
@@ -98,7 +100,8 @@ class Recommender:
         The long list of a customer who has bought most of the catalogue is dealt out in pieces.
         """
         last = F.col(bought) + self._count
-        pieces = rows.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
+        starts = F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))
+        pieces = rows.withColumn("start", F.explode(starts))
         pieces = pieces.repartition(shuffle_partitions(rows.sparkSession), "customer_id", "start")
         ranks = F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW - 1, last))
         return pieces.withColumn("rank", F.explode(ranks))

@@ -14,7 +14,6 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.functions.numbers import or_zero
 from tillmart.operators.sizing import broadcast_limit, input_bytes, is_small
 from tillmart.session import shuffle_partitions
 
@@ -22,7 +21,9 @@ from tillmart.session import shuffle_partitions
 MAX_HOT_KEYS = 1000
 
 _PROBE_BYTES = 2**20
-_BYTES_PER_VALUE = 8
+_BYTES_PER_HASH = 8
+# A smaller table is scanned faster than a job can find out which of its files to skip.
+_WORTH_SKIPPING_BYTES = 2**30
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -82,37 +83,30 @@ def salted_join(
 
 
 def semi_join(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a table whose key occurs in a batch; see ``narrowed_to``."""
-    table, is_exact = _narrowed(table, batch, key)
-    if is_exact:
-        return table
-    keys = batch.select(*key)
-    return join_nulls_equal(table, keys if is_small(batch) else keys.distinct(), key, "left_semi")
+    """The rows of a table whose key occurs in a batch, null included; see ``narrowed_to``."""
+    keys = batch.select(*key) if is_small(batch) else batch.select(*key).distinct()
+    return join_nulls_equal(narrowed_to(table, batch, key), keys, key, "left_semi")
 
 
 def narrowed_to(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """A large table cut down, inside its scan, to the rows that a join with a batch may need.
 
-    The range of the first key column lets Parquet skip files and pages. The keys themselves are
-    measured, and broadcast if they fit the session's limit. A job that handles a minute of data
-    then does not shuffle years of it.
+    Hashes of the batch's keys are broadcast if they fit the session's limit, and the range of the
+    first key column lets Parquet skip files. A job that handles a minute of data then does not
+    shuffle years of it.
     """
-    return _narrowed(table, batch, key)[0]
-
-
-def _narrowed(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> tuple[DataFrame, bool]:
-    """The narrowed table, and whether it holds nothing but rows with a key of the batch."""
     if is_small(table) or input_bytes(table) <= input_bytes(batch):
-        return table, False
-    keys, first = batch.select(*key).distinct(), F.col(key[0])
-    texts = (name for name, data_type in keys.dtypes if data_type == "string")
-    width = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_VALUE * len(key)
-    # Limits travel as text, which no time zone or calendar of this process can alter.
-    size, *limits = keys.agg(
-        or_zero(F.sum(width)), F.min(first).cast("string"), F.max(first).cast("string")
-    ).first()
-    low, high = (F.lit(limit).cast(keys.schema[0].dataType) for limit in limits)
-    table = table.where(first.between(low, high) | first.isNull())
-    if size > broadcast_limit(table.sparkSession):
-        return table, False
-    return join_nulls_equal(table, F.broadcast(keys), key, "left_semi"), True
+        return table
+    keys = batch.select(*(F.col(name).cast(table.schema[name].dataType) for name in key))
+    if input_bytes(table) > _WORTH_SKIPPING_BYTES or not is_small(batch):
+        keys, first = keys.distinct(), F.col(key[0])
+        # Limits travel as text, which no time zone or calendar of this process can alter.
+        count, *limits = keys.agg(
+            F.count("*"), F.min(first).cast("string"), F.max(first).cast("string")
+        ).first()
+        low, high = (F.lit(limit).cast(keys.schema[0].dataType) for limit in limits)
+        table = table.where(first.between(low, high) | first.isNull())
+        if count * _BYTES_PER_HASH > broadcast_limit(table.sparkSession):
+            return table
+    wanted = F.broadcast(keys.select(F.xxhash64(*key).alias("_wanted")))
+    return table.join(wanted, F.xxhash64(*key) == F.col("_wanted"), "left_semi")

@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.calendar import utc_midnight
 from tillmart.functions.numbers import from_cents, or_zero, ratio, to_cents
+from tillmart.operators.sizing import broadcast_if_small
+
+# The columns of ``sum_per_order`` that can be summed further.
+AMOUNTS = ("revenue_cents", "quantity", "valued_lines")
 
 
 def priced_lines(items: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
     """Staged lines with their product, repaired ``quantity`` and ``revenue_cents``.
 
-    A left join keeps the lines without a price. Spark broadcasts the catalogue while it is small,
-    and beyond that splits the partition of a best-selling product.
+    A left join keeps the lines without a price. The catalogue is broadcast while it is small;
+    beyond that Spark splits the partition of a best-selling product.
     """
     prices = products.select(
         "product_id",
@@ -24,7 +28,7 @@ def priced_lines(items: DataFrame, products: DataFrame, how: str = "inner") -> D
         to_cents(F.col("price")).alias("price_cents"),
     )
     lines = items.drop("quantity", "loaded_at").withColumnRenamed("cleaned_quantity", "quantity")
-    priced = lines.join(prices, "product_id", how)
+    priced = lines.join(broadcast_if_small(prices), "product_id", how)
     return priced.withColumn("revenue_cents", F.col("quantity") * F.col("price_cents"))
 
 
@@ -70,9 +74,9 @@ def int_user_metrics(orders: DataFrame, order_aggregates: DataFrame) -> DataFram
     )
 
 
-def sum_per_order(sales: DataFrame, *order_columns: str) -> DataFrame:
-    """Sales summed to one row per order. ``valued_lines`` counts the lines with a quantity."""
-    return sales.groupBy("order_id", *order_columns).agg(
+def sum_per_order(sales: DataFrame, *also_by: str) -> DataFrame:
+    """Sales summed by order and any further columns. ``valued_lines`` have a quantity."""
+    return sales.groupBy("order_id", *also_by).agg(
         F.sum("revenue_cents").alias("revenue_cents"),
         F.sum("quantity").alias("quantity"),
         F.count("quantity").alias("valued_lines"),

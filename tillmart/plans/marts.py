@@ -16,7 +16,7 @@ from tillmart.functions.numbers import from_cents, money, or_zero, ratio, to_cen
 from tillmart.functions.text import surrogate_key
 from tillmart.operators.joins import hot_keys, salted_join
 from tillmart.operators.sizing import is_small, use_all_cores
-from tillmart.plans.intermediate import priced_lines, sum_per_order, total_revenue
+from tillmart.plans.intermediate import AMOUNTS, priced_lines, sum_per_order
 
 # The columns that name a row of the fact and of the dimension.
 MART_KEYS = {"fct_sales": ("sales_id",), "dim_users": ("user_id",)}
@@ -61,7 +61,9 @@ def fct_sales(
     from ``order_total``. Orders and totals meet first, one to one, so the far more numerous lines
     are joined to them only once.
     """
-    headers = orders.join(order_aggregates, "order_id").select(*_ORDER_COLUMNS, *_TOTAL_COLUMNS)
+    # As a left join, this one is dropped from the plan of a reader who needs no totals.
+    headers = orders.join(order_aggregates, "order_id", "left")
+    headers = headers.select(*_ORDER_COLUMNS, *_TOTAL_COLUMNS)
     hot_orders = hot_keys(items, "order_id")
 
     def with_order(lines: DataFrame) -> DataFrame:
@@ -104,32 +106,35 @@ def dim_users(users: DataFrame, user_metrics: DataFrame) -> DataFrame:
 def kpi_daily_sales(fact: DataFrame) -> DataFrame:
     """Orders, customers, revenue and units for each day that has sales."""
     sales = fact.withColumn("revenue_cents", to_cents(F.col("revenue")))
-    return daily_kpis(customer_days(sum_per_order(sales, "order_date", "customer_id")))
+    return daily_kpis(day_totals(sum_per_order(sales, "order_date", "customer_id")))
 
 
-def customer_days(order_sales: DataFrame) -> DataFrame:
-    """Orders summed per date and customer, the grain at which all daily figures add up."""
-    return order_sales.groupBy("order_date", "customer_id").agg(
-        F.count("*").alias("orders"),
-        *(F.sum(name).alias(name) for name in ("revenue_cents", "quantity", "valued_lines")),
+def day_totals(order_sales: DataFrame) -> DataFrame:
+    """Orders summed per date and customer and then per date, so no distinct count is needed."""
+    amounts = [F.sum(name).alias(name) for name in AMOUNTS]
+    return (
+        order_sales.groupBy("order_date", "customer_id")
+        .agg(F.count("*").alias("orders"), *amounts)
+        .groupBy("order_date")
+        .agg(F.sum("orders").alias("orders"), F.count("customer_id").alias("customers"), *amounts)
     )
 
 
 def daily_kpis(days: DataFrame) -> DataFrame:
-    """The daily figures from ``customer_days``, where both distinct counts are plain sums.
+    """The published figures from ``day_totals``.
 
     Despite their names, which dashboards rely on, the two means are per sale and not per order.
     """
-    revenue, units, lines = total_revenue(), F.sum("quantity"), F.sum("valued_lines")
-    customers = F.count("customer_id")
-    return days.groupBy("order_date").agg(
-        F.sum("orders").alias("total_orders"),
-        customers.alias("unique_customers"),
+    revenue, lines = from_cents(F.col("revenue_cents")), F.col("valued_lines")
+    return days.select(
+        "order_date",
+        F.col("orders").alias("total_orders"),
+        F.col("customers").alias("unique_customers"),
         revenue.alias("total_revenue"),
-        units.alias("total_items_sold"),
+        F.col("quantity").alias("total_items_sold"),
         ratio(revenue, lines).alias("avg_revenue_per_order"),
-        ratio(units, lines).alias("avg_items_per_order"),
-        ratio(revenue, customers).alias("revenue_per_customer"),
+        ratio(F.col("quantity"), lines).alias("avg_items_per_order"),
+        ratio(revenue, F.col("customers")).alias("revenue_per_customer"),
     )
 
 

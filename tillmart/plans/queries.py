@@ -50,7 +50,7 @@ def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily figures, without building the full fact first."""
-    return marts.daily_kpis(marts.customer_days(Warehouse.at(spark, data_dir).order_sales))
+    return marts.daily_kpis(marts.day_totals(Warehouse.at(spark, data_dir).order_sales))
 
 
 def kpi_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Audits that look across tables: freshness, lost revenue and column profiles."""
+"""Audits that look across tables: freshness, faulty and lost sales, and column profiles."""
 
 from __future__ import annotations
 
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.calendar import wall_clock, whole_seconds_between
 from tillmart.functions.conditions import is_not_positive, is_null
-from tillmart.functions.numbers import or_zero, to_cents
+from tillmart.functions.numbers import money, or_zero, to_cents
 from tillmart.functions.sketches import distinct_estimate, distinct_sketch
 from tillmart.operators.joins import labelled_union
 from tillmart.plans.intermediate import total_revenue_or_zero
+from tillmart.plans.marts import sales_id
 from tillmart.plans.warehouse import Warehouse
 from tillmart.sources import schemas
 
@@ -57,6 +58,36 @@ def freshness(
     )
 
 
+def revenue_not_positive(warehouse: Warehouse) -> DataFrame:
+    """Lines of known orders with a revenue of zero or less, in a 'raw' and a 'staged' version.
+
+    The raw version shows what staging repairs or drops; the staged one should have no rows.
+    """
+    shop, shown = warehouse.shop, ("order_id", "product_id", "quantity", "unit_price")
+    prices = shop.products.withColumnsRenamed({"id": "product_id", "price": "unit_price"})
+    versions = {"raw": shop.lines.join(prices, "product_id"), "staged": warehouse.priced_lines}
+    lines = labelled_union("version", ((v, rows.select(*shown)) for v, rows in versions.items()))
+    lines = lines.withColumn("revenue", money(F.col("quantity") * F.col("unit_price")))
+    # Few lines fail, so their orders are looked up last.
+    failing = lines.where(is_not_positive("revenue"))
+    return failing.join(warehouse["stg_orders"], "order_id").select(*lines.columns)
+
+
+def repeated_sales_ids(warehouse: Warehouse) -> DataFrame:
+    """The keys that the sales fact would hold more than once, each with its ``duplicate_count``.
+
+    The key is a function of order and product, so only repeated pairs are joined and hashed.
+    """
+    return (
+        warehouse.shop.lines.groupBy("order_id", "product_id")
+        .agg(F.count("*").alias("duplicate_count"))
+        .where(F.col("duplicate_count") > 1)
+        .join(warehouse["stg_products"], "product_id")
+        .join(warehouse["stg_orders"], "order_id")
+        .select(sales_id().alias("sales_id"), "duplicate_count")
+    )
+
+
 def revenue_reconciliation(warehouse: Warehouse) -> DataFrame:
     """Account for every order line by the first reason that keeps it out of a mart.
 

@@ -11,12 +11,11 @@ from tillmart.clock import reporting_time
 from tillmart.functions.bands import AGE_GROUPS, PRICE_BANDS, SEGMENTS
 from tillmart.functions.calendar import SEASONS
 from tillmart.functions.conditions import is_not_positive, is_null, is_too_long
-from tillmart.functions.numbers import money
 from tillmart.functions.text import key_text
 from tillmart.jobs.build import build
 from tillmart.loading.loader import INPUTS, read_offers
 from tillmart.operators.joins import labelled_union
-from tillmart.plans.marts import MART_KEYS, sales_id
+from tillmart.plans.marts import MART_KEYS
 from tillmart.plans.warehouse import Warehouse
 from tillmart.quality import audits, checks
 from tillmart.quality.suite import TESTED_COLUMNS, run_tests
@@ -114,17 +113,7 @@ def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_positive_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines with a revenue of zero or less, in the 'raw' values and after they are 'staged'."""
-    warehouse = Warehouse.at(spark, data_dir)
-    shop = warehouse.shop
-    prices = shop.products.withColumnsRenamed({"id": "product_id", "price": "unit_price"})
-    shown = ("order_id", "product_id", "quantity", "unit_price")
-    raw = shop.lines.join(prices, "product_id").select(*shown)
-    staged = warehouse.priced_lines.select(*shown)
-    lines = labelled_union("version", [("raw", raw), ("staged", staged)])
-    lines = lines.withColumn("revenue", money(F.col("quantity") * F.col("unit_price")))
-    # Few lines fail, so their orders are looked up last.
-    failing = lines.where(is_not_positive("revenue"))
-    return failing.join(warehouse["stg_orders"], "order_id").select(*lines.columns)
+    return audits.revenue_not_positive(Warehouse.at(spark, data_dir))
 
 
 def dq_unique_sales_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,11 +121,8 @@ def dq_unique_sales_id(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop.at(spark, data_dir)
     offered = read_table(spark, data_dir, schemas.INCOMING_ORDER_LINES)
     appended = shop.lines.unionByName(offered.select(*ORDER_LINES.schema.names))
-    sales = Warehouse(shop.replacing({ORDER_LINES: appended}), reporting_time(spark)).sales
-    # The key is a function of order and product, so only repeated pairs need to be hashed.
-    pairs = sales.groupBy(*ORDER_LINES.key).agg(F.count("*").alias("duplicate_count"))
-    repeated = pairs.where(F.col("duplicate_count") > 1)
-    return repeated.select(sales_id().alias("sales_id"), "duplicate_count")
+    warehouse = Warehouse(shop.replacing({ORDER_LINES: appended}), reporting_time(spark))
+    return audits.repeated_sales_ids(warehouse)
 
 
 def dq_declared_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,10 +31,13 @@ PLACEHOLDER_BIRTHDATE = date(1900, 1, 1)
 _IDENTITIES = (("email",), ("name", "surname", "birthdate"))
 
 
-def by_segment_and_age(sales: DataFrame, users: DataFrame) -> DataFrame:
+def by_segment_and_age(orders: DataFrame, priced_lines: DataFrame, users: DataFrame) -> DataFrame:
     """What each spending segment and age group buys in each category. Unknown users drop out."""
-    purchases = sales.groupBy(F.col("customer_id").alias("user_id"), "category").agg(
-        F.count_distinct("order_id").alias("orders"), F.sum("revenue_cents").alias("revenue_cents")
+    purchases = (
+        sum_per_order(priced_lines, "category")
+        .join(orders, "order_id")
+        .groupBy(F.col("customer_id").alias("user_id"), "category")
+        .agg(F.count("*").alias("orders"), F.sum("revenue_cents").alias("revenue_cents"))
     )
     spent = from_cents(F.sum("revenue_cents").over(Window.partitionBy("user_id")))
     return (

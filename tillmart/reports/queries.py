@@ -52,7 +52,7 @@ def top_categories_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most recent sales."""
-    return sales.newest_sales(Warehouse.at(spark, data_dir).sales)
+    return sales.newest_sales(Warehouse.at(spark, data_dir))
 
 
 def late_order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,8 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def sales_by_segment_and_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by customer segment, age group and category."""
     warehouse = Warehouse.at(spark, data_dir)
-    return customers.by_segment_and_age(warehouse.sales, warehouse["stg_users"])
+    orders, users = warehouse["stg_orders"], warehouse["stg_users"]
+    return customers.by_segment_and_age(orders, warehouse.priced_lines, users)
 
 
 def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

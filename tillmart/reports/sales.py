@@ -12,6 +12,7 @@ from tillmart.functions.numbers import from_cents, money, or_zero, ratio
 from tillmart.functions.text import folded
 from tillmart.plans.intermediate import total_revenue, total_revenue_or_zero
 from tillmart.plans.marts import sales_id
+from tillmart.plans.warehouse import Warehouse
 from tillmart.session import materialize
 
 HOURS_PER_DAY, DAYS_PER_WEEK = 24, 7
@@ -43,12 +44,18 @@ def categories_by_revenue(product_sales: DataFrame) -> DataFrame:
     )
 
 
-def newest_sales(sales: DataFrame, count: int = 20) -> DataFrame:
+def newest_sales(warehouse: Warehouse, count: int = 20) -> DataFrame:
     """The most recent sales, ties by ``sales_id``.
 
-    Each task keeps only its own best few, and hashes a key only where it has to break a tie.
+    The last day with orders nearly always holds enough of them, so the lines of all other orders
+    are joined only if it does not.
     """
     newest_first = (F.desc("order_timestamp"), sales_id())
+    orders, day = warehouse.shop.orders, F.col("order_timestamp").cast("date")
+    of_last_day = materialize(orders.where(day == orders.agg(F.max(day)).scalar()), "last-orders")
+    sales = warehouse.for_orders(of_last_day).sales
+    if sales.count() < count:
+        sales = warehouse.sales
     return (
         sales.orderBy(*newest_first)
         .limit(count)

@@ -52,11 +52,12 @@ def _count_batch(store: TableStore, batch: DataFrame) -> None:
 
     def unseen(rows: DataFrame, *columns: str) -> DataFrame:
         key = ["hour_start", *columns]
-        return rows.join(narrowed_to(seen, rows, key).select(*key), key, "left_anti")
+        known = narrowed_to(seen, rows, key).select(*key).distinct()
+        return rows.distinct().join(known, key, "left_anti")
 
     delivered = store.scratch(batch)
-    new = store.append(_SEEN, unseen(delivered.distinct(), *POSITION))
-    new_orders = unseen(new.select("hour_start", "order_id").dropna(), "order_id").distinct()
+    new = store.append(_SEEN, unseen(delivered, *POSITION))
+    new_orders = unseen(new.select("hour_start", "order_id").dropna(), "order_id")
     # Every delivered row counts as a repeat, and the first delivery of a message takes that back.
     kinds = ((F.col("kind") == kind).cast("int").alias(kind) for kind in _KINDS)
     tallies = (
@@ -65,7 +66,4 @@ def _count_batch(store: TableStore, batch: DataFrame) -> None:
         new_orders.select("hour_start", F.lit(1).alias("orders_touched")),
     )
     # With one row per hour, the table is small enough to write whole.
-    hours = store.read(HOURLY_CHANGES)
-    for tally in tallies:
-        hours = hours.unionByName(tally, allowMissingColumns=True)
-    store.replace(HOURLY_CHANGES, sum_by(hours, ["hour_start"]))
+    store.replace(HOURLY_CHANGES, sum_by(["hour_start"], store.read(HOURLY_CHANGES), *tallies))
