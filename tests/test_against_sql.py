@@ -77,6 +77,7 @@ SQL = {
     streams.stream_daily_sales: streams_sql.CURRENT_DAILY_SALES_SQL,
     streams.stream_category_sales: streams_sql.CURRENT_CATEGORY_SALES_SQL,
     streams.stream_customer_segments: streams_sql.CURRENT_SEGMENTS_SQL,
+    streams.daily_sales_after_late_lines: streams_sql.DAILY_SALES_WITH_LATE_LINES_SQL,
     streams.stream_hourly_changes: streams_sql.HOURLY_CHANGES_SQL,
     streams.stream_load_users: streams_sql.NEW_USERS_SQL,
     streams.stream_lines_meet_orders: streams_sql.LINE_MATCHES_SQL,

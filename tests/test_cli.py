@@ -57,6 +57,8 @@ def test_stream_takes_what_has_arrived_and_ends(spark, run, tmp_path):
     pq.write_table(arrow_table(ORDER_CHANGES, [delete(1, 100)]), feed / "0.parquet")
     source = write_tables(tmp_path / "export", clean_tables())
     assert run(f"stream orders --feed {feed} --source {source} --target {target}") == 0
+    assert run(f"restate --source {source} --inputs {source} --target {target}") == 0
+    assert run(f"compact --target {target}") == 0
     orders = TableStore(spark, str(target)).read("orders")
     assert rows_of(orders, "id", "is_deleted") == [(100, True), (101, False), (102, False)]
 

@@ -64,6 +64,17 @@ def test_upserts_and_deletes_survive_the_merging_of_folders(spark, root, monkeyp
     assert found == {key: value for key, value in expected.items() if key in (None, 0, 1)}
 
 
+def test_compacted_table_has_the_same_rows_and_is_read_without_a_join(spark, root, capsys):
+    store = TableStore(spark, root)
+    store.replace("t", small_frame(spark, [(1, 1), (2, 2), (3, 3)], SCHEMA))
+    changes = small_frame(spark, [(1, None), (2, 7)], SCHEMA)
+    store.upsert("t", changes, ["key"], remove_if=F.col("value").isNull())
+    store.compact("t")
+    assert rows_of(store.read("t")) == [(2, 7), (3, 3)]
+    store.read("t").explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_appends_keep_every_row_in_few_folders(spark, root, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
     store = TableStore(spark, root)

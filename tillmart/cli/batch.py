@@ -24,6 +24,7 @@ from tillmart.sources.database import shop_in_database
 from tillmart.sources.schemas import ORDER_LINES, ORDERS, PRODUCTS, USERS
 from tillmart.sources.store import TableStore
 from tillmart.sources.tables import Shop, has_table, read_table
+from tillmart.streaming.rollups import restate_orders
 
 _EXISTING = "shop tables to start from where --tables has none yet"
 _CATALOG = "catalogue text files, one CSV record per line, to fill an empty product table"
@@ -86,6 +87,7 @@ def add_commands(commands: Any) -> None:
     add_clock(parser)
 
     add_clock(add_command(commands, "merge-lines", _merge_lines, "source", "inputs", "marts"))
+    add_command(commands, "restate", _restate, "source", "inputs", "target")
 
     parser = add_command(commands, "lay-out", _lay_out, "marts")
     parser.add_argument("--folder", required=True, metavar="URI", help="where the files go")
@@ -96,6 +98,7 @@ def add_commands(commands: Any) -> None:
     parser.add_argument("--table-options", default="", help="the end of each CREATE TABLE")
     options.add_database_options(parser)
 
+    add_command(commands, "compact", _compact, "target")
     add_command(commands, "unused", _unused, "target")
 
 
@@ -181,6 +184,12 @@ def _merge_lines(spark: SparkSession, args: Namespace) -> None:
     merge_late_lines(spark, Shop.at(spark, args.source), offered, args.marts, args.now)
 
 
+def _restate(spark: SparkSession, args: Namespace) -> None:
+    """After a load, value the orders of its offered lines anew in a stream's summaries."""
+    offered = read_offers(spark, args.inputs, ORDER_LINES)[ORDER_LINES]
+    restate_orders(TableStore(spark, args.target), Shop.at(spark, args.source), offered)
+
+
 def _lay_out(spark: SparkSession, args: Namespace) -> None:
     """Copy the published fact to a new folder, partitioned by date or bucketed by customer."""
     fact = TableStore(spark, args.marts).read("fct_sales")
@@ -195,6 +204,14 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     show(export_marts(spark, args.marts, options.database(args), args.table_options))
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold upserts into their tables, so that reading them is a plain scan again."""
+    store = TableStore(spark, args.target)
+    for table in store.tables:
+        store.compact(table)
+    store.publish()
+
+
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """List what no published table needs any more, for a retention job. Nothing is deleted."""
     for path in TableStore(spark, args.target).unused_paths():

@@ -84,13 +84,8 @@ def _fact(spark: SparkSession, args: Namespace) -> None:
 
 def _summaries(spark: SparkSession, args: Namespace) -> None:
     """The whole path: land, quarantine, merge, and keep daily, category and customer sales."""
-    rollups.keep_rollups(
-        _feed(spark, args),
-        shop=Shop.at(spark, args.source),
-        rollups=[rollups.DailySales(), rollups.CategorySales(), rollups.CustomerSegments()],
-        keep_messages=True,
-        **_job(args),
-    ).awaitTermination()
+    feed, shop = _feed(spark, args), Shop.at(spark, args.source)
+    rollups.keep_rollups(feed, shop=shop, keep_messages=True, **_job(args)).awaitTermination()
 
 
 def _waiting_lines(spark: SparkSession, args: Namespace) -> None:

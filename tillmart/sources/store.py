@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 from typing import Any
@@ -36,6 +37,8 @@ _REMOVED = "_removed"
 _MANIFESTS = "_manifests"
 _SCRATCH = "_scratch"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclasses.dataclass(frozen=True)
 class _Entry:
@@ -75,7 +78,11 @@ class TableStore:
         return sorted(self._tables)
 
     def read(self, table: str) -> DataFrame:
-        """The current rows of a table. Its oldest folder, usually most of it, is only scanned."""
+        """The current rows of a table.
+
+        Its oldest folder, usually most of it, is not shuffled while the keys upserted since can be
+        broadcast; see ``compact``.
+        """
         entry = self._entry(table)
         if not entry.key or len(entry.folders) < 2:
             return _live(self._scan(entry, entry.folders), entry)
@@ -127,6 +134,12 @@ class TableStore:
         }
         return self._add(table, entry, rows.withColumns(marks)).drop(*marks)
 
+    def compact(self, table: str) -> None:
+        """Write a table with upserts again, so that its readers need no join."""
+        entry = self._entry(table)
+        if entry.key and len(entry.folders) > 1:
+            self._tables[table] = self._merged(table, entry, first=0)
+
     def scratch(self, rows: DataFrame) -> DataFrame:
         """Compute rows that a job needs more than once. They belong to no table."""
         return self._write(_SCRATCH, rows)[1]
@@ -141,6 +154,7 @@ class TableStore:
         path = f"{self.root}/{_MANIFESTS}/{manifest['version']:010d}.json"
         self._files.create_text(path, json.dumps(manifest))
         self.version, self.notes = manifest["version"], manifest["notes"]
+        _log.info("Published version %d of %s", self.version, self.root)
 
     def unused_paths(self) -> list[str]:
         """What earlier versions and stopped runs left behind, for the storage's retention job.
@@ -182,7 +196,7 @@ class TableStore:
         folder, written = self._write(table, rows)
         entry = dataclasses.replace(entry, folders=[*entry.folders, folder])
         if len(entry.folders) > MAX_FOLDERS:
-            entry = self._merged(table, entry)
+            entry = self._merged(table, entry, self._first_worth_merging(entry))
         self._tables[table] = entry
         return written
 
@@ -192,12 +206,15 @@ class TableStore:
             schema.add(_UPSERT_NO, LongType()).add(_REMOVED, BooleanType())
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{name}" for name in folders))
 
-    def _merged(self, table: str, entry: _Entry) -> _Entry:
-        """Merge the newest folders, stopping at one that is much larger than all after it."""
+    def _first_worth_merging(self, entry: _Entry) -> int:
+        """Go back from the newest folder, stopping at one that is much larger than all after it."""
         sizes = [self._files.size(f"{self.root}/{folder}") for folder in entry.folders]
         first = len(sizes) - 2
         while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
             first -= 1
+        return first
+
+    def _merged(self, table: str, entry: _Entry, first: int) -> _Entry:
         rows = self._scan(entry, entry.folders[first:])
         if entry.key:
             # A delete has to be remembered as long as an older folder may hold its key.

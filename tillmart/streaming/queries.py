@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillmart.cdc.merge import current_orders
 from tillmart.cdc.messages import IMAGE, ORDERS_TOPIC, POSITION
 from tillmart.clock import reporting_time
+from tillmart.loading.rules import accepted, with_breaches, without_conflicts
 from tillmart.session import new_work_folder
 from tillmart.sources import schemas
 from tillmart.sources.store import TableStore
@@ -86,6 +87,20 @@ def stream_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed_rollup(spark, data_dir, rollups.CustomerSegments())
 
 
+def daily_sales_after_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily KPI table, corrected for the offered order lines without rebuilding any day."""
+    shop, store = Shop.at(spark, data_dir), TableStore(spark, new_work_folder(spark, "stream"))
+    rollups.start_rollups(store, shop, [rollups.DailySales()])
+    store.publish()
+
+    offered = read_table(spark, data_dir, schemas.INCOMING_ORDER_LINES)
+    valid = store.scratch(accepted(with_breaches(offered, schemas.ORDER_LINES, shop)))
+    late = store.scratch(without_conflicts(valid, shop.lines, schemas.ORDER_LINES))
+    all_lines = shop.lines.unionByName(late.select(*shop.lines.columns))
+    rollups.restate_orders(store, shop.replacing({schemas.ORDER_LINES: all_lines}), late)
+    return store.read(rollups.DailySales.table)
+
+
 def stream_hourly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes, deletes, faults and repeats of the order feed by the hour."""
     store = _replayed(monitor.keep_hourly_changes, _feed(spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StructType
 
 from tillmart.functions.conditions import is_null
 from tillmart.loading.loader import quarantine_of
-from tillmart.loading.rules import BREACHES, is_rejected, not_stored, with_breaches
+from tillmart.loading.rules import accepted, is_rejected, not_stored, with_breaches
 from tillmart.operators.dedup import first_per_key
 from tillmart.operators.joins import narrowed_to
 from tillmart.session import run_together
@@ -44,7 +44,7 @@ def keep_new_users(
         run_together(
             store.spark,
             lambda: store.upsert(quarantine_of(USERS), checked.where(is_rejected()), ["seq"]),
-            lambda: _compete(store, shop, checked.where(~is_rejected()).drop(BREACHES)),
+            lambda: _compete(store, shop, accepted(checked)),
         )
 
     return maintain(signups, target, start, apply_batch, every)

@@ -1,8 +1,8 @@
 """The final table of each stream as batch DuckDB SQL, as a cross-check for the tests."""
 
 from tillmart.cdc.sql import CURRENT_ORDERS, MESSAGES
-from tillmart.loading.sql import OFFERED_USERS
-from tillmart.plans.sql import BUYERS, DAILY_FIGURES, SALES_OF_ORDERS, SEGMENT_OF_SPENT
+from tillmart.loading.sql import OFFERED_LINES, OFFERED_USERS
+from tillmart.plans.sql import BUYERS, DAILY_FIGURES, SALES, SALES_OF_ORDERS, SEGMENT_OF_SPENT
 
 _CURRENT_SALES = f"{CURRENT_ORDERS}, {SALES_OF_ORDERS.format(orders='current_orders')}"
 
@@ -31,6 +31,13 @@ FROM sales
 
 CURRENT_DAILY_SALES_SQL = f"WITH {_CURRENT_SALES} {DAILY_FIGURES}"
 
+DAILY_SALES_WITH_LATE_LINES_SQL = f"""
+WITH {OFFERED_LINES},
+grown_lines AS (
+    FROM shop_order_lines UNION ALL SELECT order_id, product_id, quantity FROM new_lines)
+FROM (WITH shop_order_lines AS (FROM grown_lines), {SALES} {DAILY_FIGURES})
+"""
+
 CURRENT_CATEGORY_SALES_SQL = f"""
 WITH {_CURRENT_SALES}
 SELECT date_trunc('month', order_date)::DATE AS order_month, category,
