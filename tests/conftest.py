@@ -27,7 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": " ".join(java_options),
-            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.checkpoint.dir": str(work / "shared"),
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.shuffle.partitions": "2",
             "spark.sql.warehouse.dir": str(work / "warehouse"),

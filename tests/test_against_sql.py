@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -138,27 +139,48 @@ def _name(query):
     return query.__name__
 
 
+def _compare(spark, folder, query):
+    result = query(spark, folder)
+    assert_matches_sql(result, SQL[query], folder)
+    return result
+
+
+def _compare_together(request, spark, folder):
+    """The finished comparison for each selected test of a fixture. Small jobs leave cores idle."""
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    chosen = (test.callspec.params["query"] for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(_compare, spark, folder, query) for query in chosen}
+
+
+@pytest.fixture(scope="module")
+def compared_on_odd_rows(request, spark, odd_data):
+    return _compare_together(request, spark, odd_data)
+
+
+@pytest.fixture(scope="module")
+def compared_without_rows(request, spark, tmp_path_factory):
+    return _compare_together(request, spark, write_tables(tmp_path_factory.mktemp("empty"), {}))
+
+
 @pytest.mark.parametrize("query", SQL, ids=_name)
-def test_query_matches_sql_on_odd_rows(spark, odd_data, capsys, query):
-    result = query(spark, odd_data)
-    assert_matches_sql(result, SQL[query], odd_data)
-    result.explain()
+def test_query_matches_sql_on_odd_rows(compared_on_odd_rows, capsys, query):
+    compared_on_odd_rows[query].result().explain()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("query", SIZE_DEPENDENT, ids=_name)
 def test_plan_for_large_tables_gives_the_same_rows(spark, odd_data, as_if_large, query):
-    assert_matches_sql(query(spark, odd_data), SQL[query], odd_data)
+    _compare(spark, odd_data, query)
 
 
 @pytest.mark.parametrize("query", TRIED_WITHOUT_ROWS, ids=_name)
-def test_query_matches_sql_without_rows(spark, tmp_path, query):
-    empty = write_tables(tmp_path, {})
-    assert_matches_sql(query(spark, empty), SQL[query], empty)
+def test_query_matches_sql_without_rows(compared_without_rows, query):
+    compared_without_rows[query].result()
 
 
 @pytest.mark.parametrize(
     "query", [query for query in SQL if query.__module__ == models.__name__], ids=_name
 )
 def test_model_matches_sql_on_the_sample_shop(spark, small_data, query):
-    assert_matches_sql(query(spark, small_data), SQL[query], small_data)
+    _compare(spark, small_data, query)
