@@ -30,6 +30,8 @@ def test_new_shop_is_generated_refreshed_and_passes_its_tests(spark, run, tmp_pa
     assert run(f"refresh --source {tables} --marts {marts} --gate") == 0
     assert TableStore(spark, str(marts)).read("fct_sales").count() == shop.lines.count()
     assert run(f"lay-out --marts {marts} --folder {tmp_path / 'by-date'}") == 0
+    assert run(f"sql --marts {marts} 'SELECT * FROM dim_users' --output {tmp_path / 'users'}") == 0
+    assert pq.read_table(tmp_path / "users").num_rows == 5
 
 
 def test_load_leaves_the_marker_that_a_refresh_waits_for(run, tmp_path):

@@ -1,4 +1,4 @@
-"""The commands that list and run the ready-made queries."""
+"""The commands that list and run the ready-made queries, and that run SQL over the marts."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from tillmart.cdc import queries as cdc
 from tillmart.cli.options import add_clock, add_command, show
 from tillmart.clock import REPORTING_TIME_SETTING
 from tillmart.jobs import queries as jobs
+from tillmart.jobs.build import register_marts
 from tillmart.learning import queries as learning
 from tillmart.loading import queries as loading
 from tillmart.plans import queries as plans
@@ -21,6 +22,8 @@ from tillmart.reports import queries as reports
 from tillmart.session import preferred_settings
 from tillmart.streaming import queries as streaming
 
+_OUTPUT = "a new folder for the result, as Parquet"
+
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function of the ``queries`` modules, by name."""
@@ -35,13 +38,17 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def add_commands(commands: Any) -> None:
-    """Add ``queries`` and ``query``."""
+    """Add ``queries``, ``query`` and ``sql``."""
     add_command(commands, "queries", _list)
     parser = add_command(commands, "query", _query, "source")
     parser.add_argument("name", choices=ready_made_queries(), metavar="NAME")
-    parser.add_argument("--output", metavar="URI", help="a new folder for the result, as Parquet")
+    parser.add_argument("--output", metavar="URI", help=_OUTPUT)
     add_clock(parser)
 
+    parser = add_command(commands, "sql", _sql, "marts")
+    parser.add_argument("statement")
+    parser.add_argument("--output", metavar="URI", help=_OUTPUT)
+
 
 def _list(spark: SparkSession, args: Namespace) -> None:
     """List the ready-made queries."""
@@ -53,7 +60,17 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and print its first rows or write all of them."""
     with preferred_settings(spark, {REPORTING_TIME_SETTING: args.now.isoformat()}):
         result = ready_made_queries()[args.name](spark, args.source)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(result, args.output)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run Spark SQL over the published marts, and print its first rows or write all of them."""
+    register_marts(spark, args.marts)
+    _deliver(spark.sql(args.statement), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         show(result)

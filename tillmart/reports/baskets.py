@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillmart.functions.numbers import ratio
 from tillmart.operators.baskets import Baskets
 from tillmart.operators.itemsets import frequent_itemsets
+from tillmart.operators.joins import narrowed_to
 from tillmart.operators.pagerank import basket_pagerank
 from tillmart.session import materialize, run_together
 
@@ -19,12 +20,13 @@ def bought_together(lines: DataFrame, min_baskets: int = 5) -> DataFrame:
     """Pairs of products that share at least ``min_baskets`` orders, with confidence and lift."""
     members = _members(lines)
     counts = members.groupBy("item").agg(F.count("*").alias("with_item"))
-    counts, all_baskets, baskets = run_together(
+    counts, all_baskets = run_together(
         lines.sparkSession,
         lambda: materialize(counts.where(F.col("with_item") >= min_baskets), "product-baskets"),
         lambda: _basket_count(lines),
-        lambda: Baskets.of(members),
     )
+    # A product with fewer orders than that can be in no such pair.
+    baskets = Baskets.of(narrowed_to(members, counts, ["item"]))
     together, with_a, with_b = F.col("together"), F.col("with_item"), F.col("with_other")
     return (
         baskets.frequent_pairs(min_baskets)
