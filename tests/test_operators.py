@@ -61,11 +61,18 @@ def test_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, as_if_large, s
     rows = stored(spark, list(enumerate(keys)), "n int, key int")
     lookup = stored(spark, [(key, -key) for key in range(3000)], "key int, value int")
     joined = joins.salted_join(rows, lookup, "key", "n", "left")
-    assert joins.hot_keys(rows, "key") == [7]
+    assert joins.hot_keys(rows, "key") == {7: 32}
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", "left"))
     assert largest_partition_share(joined) < 0.35
 
 
+@pytest.mark.parametrize(("partitions", "salts"), [(4, {1: 16}), (100, {1: 512, 2: 8})])
+def test_more_partitions_make_smaller_keys_hot(spark, as_if_large, settings, partitions, salts):
+    rows = stored(spark, [(key,) for key in [1] * 390 + [2] * 10 + list(range(3, 603))], "key int")
+    settings({"spark.sql.shuffle.partitions": partitions})
+    assert joins.hot_keys(rows, "key") == salts
+
+
 @pytest.mark.parametrize("fitting", ["table", "keys", "nothing"])
 def test_semi_join_broadcasts_only_keys_that_fit(spark, settings, capsys, fitting):
     table = stored(spark, [(n, n) for n in (*range(5000), None)], "key int, value int")

@@ -41,7 +41,7 @@ class Baskets:
         sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
         large_sizes = materialize(sizes.where(F.col("size") > large), "large-baskets")
         any_large = not large_sizes.isEmpty()
-        hot = hot_keys(members, "basket") if any_large else ()
+        hot = hot_keys(members, "basket") if any_large else {}
         tiles = (
             salted_join(members, large_sizes, "basket", "item", "left", hot)
             .groupBy("basket", "size", _tile_of_item(large).alias("tile"))

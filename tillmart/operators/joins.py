@@ -7,7 +7,8 @@ against an aggregate, nor spare a huge table the shuffle when a small batch is o
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
@@ -17,10 +18,10 @@ from pyspark.sql import functions as F
 from tillmart.operators.sizing import broadcast_limit, input_bytes, is_small
 from tillmart.session import shuffle_partitions
 
-# A key is hot from one row in this many, so there are never more hot keys than this.
-MAX_HOT_KEYS = 1000
+# Hot keys are cut into pieces, of which this many fill a shuffle partition.
+_PIECES_PER_PARTITION = 8
+_PROBE_BYTES_PER_PIECE = 2**10
 
-_PROBE_BYTES = 2**20
 _BYTES_PER_HASH = 8
 # A smaller table is scanned faster than a job can find out which of its files to skip.
 _WORTH_SKIPPING_BYTES = 2**30
@@ -43,20 +44,28 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, key: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[Any]:
-    """The values of ``key`` that hold a large share of the rows, estimated from a probe.
+def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
+    """The values of ``key`` that would fill over half a shuffle partition, and the salts of each.
 
-    The answer only steers how a join is spread, never what it returns. Small inputs are not probed.
+    Salts follow a key's share of the rows, so the number of partitions bounds both the keys and the
+    sum of their salts. Shares are estimated from a probe, which steers only how a join is spread
+    and never what it returns. Small inputs are not probed.
     """
     if is_small(rows):
-        return []
-    fraction = min(1.0, _PROBE_BYTES / max(input_bytes(rows), 1))
+        return {}
+    partitions = shuffle_partitions(rows.sparkSession)
+    pieces = _PIECES_PER_PARTITION * partitions
+    fraction = min(1.0, pieces * _PROBE_BYTES_PER_PIECE / max(input_bytes(rows), 1))
     probe = rows.select(key).dropna().sample(max(fraction, 1e-6), seed=0)
     counts = probe.rollup(key).agg(F.count("*").alias("_rows"))
     # The grand total has a null key and sorts first.
-    largest = counts.orderBy(F.desc("_rows"), key).limit(MAX_HOT_KEYS + 1).collect()
-    least = max(2, largest[0]["_rows"] / MAX_HOT_KEYS) if largest else 0
-    return [row[key] for row in largest[1:] if row["_rows"] >= least]
+    largest = counts.orderBy(F.desc("_rows"), key).limit(2 * partitions).collect()
+    shares = {value: count / largest[0]["_rows"] for value, count in largest[1:]}
+    return {
+        value: 2 ** math.ceil(math.log2(share * pieces))
+        for value, share in shares.items()
+        if 2 * share * partitions > 1
+    }
 
 
 def salted_join(
@@ -65,7 +74,7 @@ def salted_join(
     key: str,
     spread_by: str,
     how: str = "inner",
-    hot: Sequence[Any] | None = None,
+    hot: Mapping[Any, int] | None = None,
 ) -> DataFrame:
     """Join many rows per key to few, dealing the rows of each hot key over many tasks.
 
@@ -75,8 +84,11 @@ def salted_join(
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(lookup, key, how)
-    salts = 2 * shuffle_partitions(rows.sparkSession)
-    salt_count = F.when(F.col(key).isin(list(hot)), salts).otherwise(1)
+    cases = (
+        F.when(F.col(key).isin([value for value in hot if hot[value] == salts]), salts)
+        for salts in sorted(set(hot.values()))
+    )
+    salt_count = F.coalesce(*cases, F.lit(1))
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salt_count))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
