@@ -23,6 +23,7 @@ from tillmart.sources.tables import Shop
 SENT = at("2024-01-25 10:00")
 PLACED = at("2024-01-24 08:00")
 
+# The people and their addresses are made up for the tests.
 OFFERS = {
     USERS: [
         (1, SENT, None, "Elm", "new@shop.example", None),
