@@ -20,7 +20,7 @@ from tillmart.operators.itemsets import frequent_itemsets
 from tillmart.operators.pagerank import DAMPING, basket_pagerank
 from tillmart.operators.sequences import SortedRanges
 from tillmart.operators.sizing import input_bytes
-from tillmart.session import materialize, small_frame
+from tillmart.session import Scratch, materialize, small_frame
 
 # Baskets of more items than this are treated as huge here.
 LARGE = 6
@@ -130,9 +130,11 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
     chain = random.Random(2).sample(range(100, 140), 40)
     edges = [*zip(chain, chain[1:], strict=False), *((500, n) for n in range(200, 400))]
     edges += [(1, 1), (3, 2), (2, 3)]
-    found = connected_components(small_frame(spark, edges, "a bigint, b bigint"))
+    with Scratch(spark, "test") as scratch:
+        links = small_frame(spark, edges, "a bigint, b bigint")
+        found = rows_of(connected_components(links, scratch))
     expected = [(3, 2), *((n, 100) for n in range(101, 140))]
-    assert rows_of(found) == [*expected, *((n, 200) for n in (*range(201, 400), 500))]
+    assert found == [*expected, *((n, 200) for n in (*range(201, 400), 500))]
 
 
 @pytest.mark.parametrize(("least", "large"), [(1, LARGE), (3, LARGE), (5, LARGE), (3, 512)])

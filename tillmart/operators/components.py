@@ -10,20 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.operators.joins import salted_join
-from tillmart.session import materialize
+from tillmart.session import Scratch
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``node`` of a two-column edge list with the lowest node of its component as ``root``.
 
-    The roots themselves get no row.
+    The roots themselves get no row. Every pass, and so the result, is stored in ``scratch``.
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct(), "components")
+    edges = scratch.keep(edges.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(edges):
-        edges = materialize(_large_star(edges), "components")
-        edges = materialize(_small_star(edges), "components")
+        edges = scratch.keep(_large_star(edges))
+        edges = scratch.keep(_small_star(edges))
     return edges.toDF("node", "root")
 
 

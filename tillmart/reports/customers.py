@@ -22,7 +22,7 @@ from tillmart.operators.joins import labelled_union, salted_join, union_all
 from tillmart.operators.scores import with_quantile_scores
 from tillmart.operators.sizing import use_all_cores
 from tillmart.plans.intermediate import sum_per_order, total_revenue, total_revenue_or_zero
-from tillmart.session import materialize
+from tillmart.session import Scratch, materialize
 
 # What the sign-up form stores when no birthdate is given.
 PLACEHOLDER_BIRTHDATE = date(1900, 1, 1)
@@ -151,11 +151,12 @@ def duplicate_accounts(users: DataFrame) -> DataFrame:
     )
     identities = F.array(*(F.when(~any_null(c), F.to_json(F.struct(*c))) for c in _IDENTITIES))
     claims = people.select("id", F.explode(identities).alias("identity")).dropna()
-    claims = materialize(claims, "identities")
-    shared = claims.groupBy("identity").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    links = salted_join(claims, shared.where(F.col("first") < F.col("last")), "identity", "id")
+    with Scratch(users.sparkSession, "identities") as scratch:
+        claims = scratch.keep(claims)
+        ends = claims.groupBy("identity").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+        links = salted_join(claims, ends.where(F.col("first") < F.col("last")), "identity", "id")
+        members = materialize(connected_components(links.select("id", "first"), scratch), "groups")
 
-    members = connected_components(links.select("id", "first"))
     sizes = members.groupBy("root").agg((F.count("*") + 1).alias("size"))
     grouped = union_all(
         [salted_join(members, sizes, "root", "node"), sizes.withColumn("node", F.col("root"))]

@@ -85,6 +85,29 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return write_and_reopen(frame, new_work_folder(frame.sparkSession, label))
 
 
+class Scratch:
+    """Stored results that only a ``with`` block needs. They are deleted when it ends.
+
+    The block gets a new folder of its own in the shared folder, and nothing else is ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark = spark
+        self._folder = new_work_folder(spark, label)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        settings = self._spark._jsparkSession.sessionState().newHadoopConf()
+        folder.getFileSystem(settings).delete(folder, True)
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Like ``materialize``, until the end of the block."""
+        return write_and_reopen(frame, f"{self._folder}/{uuid.uuid4().hex}")
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
     """A job's summary rows as a frame. Arrow hands them over without starting Python workers."""
     columns = StructType.fromDDL(schema)

@@ -20,6 +20,10 @@ class Files:
         """Whether a file or folder is there."""
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """A path with its scheme and authority, which means the same in every process."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents."""
         self._system.mkdirs(self._path(path))
