@@ -3,6 +3,9 @@
 Texts are cut into content-defined chunks, and only the chunks' digests are shuffled to find where
 each came first. A run of repeated chunks is the middle of a repeated passage. Its two ends are then
 followed word by word beside the first occurrence, so that a passage is removed whole.
+
+Chunks are judged one by one. A passage may therefore be pieced together from several earlier texts,
+and a few words stay at an end whose last chunk came first in some other context.
 """
 
 from __future__ import annotations
@@ -134,7 +137,7 @@ def _with_context(ends: DataFrame, wanted: DataFrame, texts: DataFrame, margin:
     contexts = sources.withColumn("start", F.explode("starts"))
     contexts = contexts.select(name(*_TEXT, "start"), context.alias("context"))
     named = ends.select(*_TEXT, "word", name("source.doc_id", "source.version", "source.start"))
-    ordered = F.array_sort(F.collect_list(F.struct("word", "context"))).alias("runs")
+    ordered = F.array_sort(F.collect_set(F.struct("word", "context"))).alias("runs")
     return salted_join(named, contexts, "source", "doc_id").groupBy(*_TEXT).agg(ordered)
 
 
