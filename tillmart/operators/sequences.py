@@ -8,7 +8,7 @@ summary of at most two rows per range.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,10 +30,19 @@ class SortedRanges:
     group: Sequence[str] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[str], group: Sequence[str] = ()) -> SortedRanges:
-        """Cut rows into ranges. They are stored, since Spark draws new limits on every run."""
+    def of(
+        cls,
+        rows: DataFrame,
+        order: Sequence[str],
+        group: Sequence[str] = (),
+        keep: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> SortedRanges:
+        """Cut rows into ranges, stored by ``keep`` or else in the shared folder.
+
+        They must be stored, since Spark draws new limits on every run.
+        """
         ranged = rows.repartitionByRange(*group, *order).withColumn(_RANGE, F.spark_partition_id())
-        return cls(materialize(ranged, "ranges"), order, group)
+        return cls(keep(ranged) if keep else materialize(ranged, "ranges"), order, group)
 
     @property
     def rows(self) -> DataFrame:
