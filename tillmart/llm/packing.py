@@ -1,8 +1,9 @@
 """Packing documents into few training sequences, cutting only those too long for one.
 
-Pieces are dealt into partitions of bounded size and packed by best-fit decreasing. A partition that
-meets its lower bound is proven optimal and is done. The others keep their full sequences, exchange
-the rest among each other and pack again. Only lengths take part; the ids join them at the end.
+Pieces are dealt into partitions of bounded size, each a small copy of the whole in its lengths, and
+packed by best-fit decreasing. A partition that meets its lower bound is proven optimal and is done.
+The others keep their full sequences, exchange the rest among each other and pack again. Only
+lengths take part; the ids join them at the end.
 """
 
 from __future__ import annotations
@@ -27,10 +28,11 @@ from tillmart.llm.frames import (
 from tillmart.llm.tokenizer import ENCODE_BYTES, ID_TYPE, Tokenizer
 from tillmart.llm.words import binary_array, bounds_of, flat_bytes
 from tillmart.operators.joins import union_all
+from tillmart.operators.sequences import SortedRanges
 from tillmart.session import Scratch, materialize
 
 # ``rank`` orders equal lengths, and ``lot``, the rank of a sequence's first item, deals it out.
-_LAYOUT = ("item", "length", "rank", "sequence_id", "offset", "lot")
+_LAYOUT = ("item", "length", "rank", "sequence_id", "offset", "lot", "partition")
 
 _log = logging.getLogger(__name__)
 
@@ -57,7 +59,7 @@ def pack_documents(
     full = pieces.where(F.col("length") == capacity)
     full = full.withColumns({"sequence_id": F.col("item"), "offset": F.lit(0).cast("bigint")})
     short = pieces.where(F.col("length") < capacity)
-    items = short.select("item", "length", F.xxhash64("doc_id", "ids").alias("rank"))
+    items = short.select("item", "length", F.xxhash64("doc_id", "length").alias("rank"))
     placed = short.join(pack_items(items, capacity, partition_items), "item")
 
     widen = arrow_function(partial(_widened, stored_type), "binary")
@@ -84,22 +86,22 @@ def pack_items(
 ) -> DataFrame:
     """The ``sequence_id`` and ``offset`` of each unique ``item`` of a ``length`` up to capacity.
 
-    ``rank`` is a hash that deals items into partitions of about ``partition_items``. A repacking is
-    adopted only if it saves a sequence. Exchanges end when fewer than two partitions miss their
-    bound, when one saves nothing, or after ``exchanges`` of them; every item is placed at any time.
+    ``rank`` is a hash of the item that breaks ties. Partitions hold about ``partition_items``. A
+    repacking is adopted only if it saves a sequence. Exchanges end when fewer than two partitions
+    miss their bound, when one saves nothing, or after ``exchanges`` of them.
     """
     offer_library_to_workers()
     alone = {"sequence_id": F.col("item"), "offset": F.lit(0).cast("bigint"), "lot": F.col("rank")}
-    schema = ", ".join(f"{name} bigint" for name in (*_LAYOUT, "partition")) + ", is_open boolean"
+    schema = ", ".join(f"{name} bigint" for name in _LAYOUT) + ", is_open boolean"
     is_open, is_first = F.col("is_open"), F.col("offset") == 0
 
     with Scratch(items.sparkSession, "packing") as scratch:
-        loose = scratch.keep(items.withColumns(alone).select(*_LAYOUT))
-        n_items = n_sequences = loose.count()
-        settled = []
+        by_length = SortedRanges.of(items, ["length", "rank", "item"], keep=scratch.keep)
+        n_items = n_sequences = by_length.rows.count()
+        loose, settled = by_length.scan(running={"turn": F.lit(1)}).rows.withColumns(alone), []
         for deal in range(exchanges + 1):
             partitions = max(math.ceil(n_items / partition_items), 1)
-            partition = F.pmod(F.xxhash64("lot", F.lit(deal)), F.lit(partitions))
+            partition = F.pmod("turn", F.lit(partitions))
             dealt = loose.withColumn("partition", partition).repartition(partitions, "partition")
             packed = scratch.keep(
                 dealt.groupBy("partition").applyInArrow(lambda t: _repack(t, capacity), schema)
@@ -114,19 +116,19 @@ def pack_items(
                 "Packed %d sequences into %d; %d of %d partitions miss their bound",
                 *(n_sequences, used, with_gap, partitions),
             )
-            settled.append(packed.where(~is_open).select(*_LAYOUT))
-            loose = packed.where(is_open).select(*_LAYOUT)
+            settled.append(packed.where(~is_open))
+            loose = packed.where(is_open).withColumn("turn", F.xxhash64("lot", F.lit(deal)))
             if with_gap < 2 or used == n_sequences:
                 break
             n_sequences = still_open
-        places = union_all([*settled, loose]).select("item", "sequence_id", "offset")
-        return materialize(places, "places")
+        places = (part.select("item", "sequence_id", "offset") for part in (*settled, loose))
+        return materialize(union_all(places), "places")
 
 
 def _repack(partition: pa.Table, capacity: int) -> pa.Table:
     """Pack a partition anew, and open its unfilled sequences unless its bound is met."""
     partition = partition.sort_by([("length", "descending"), ("rank", "ascending")])
-    layout = {name: partition[name].to_numpy() for name in partition.column_names}
+    layout = {name: partition[name].to_numpy() for name in _LAYOUT}
     bins, offsets = best_fit(layout["length"], capacity)
     if np.sum(offsets == 0) < np.sum(layout["offset"] == 0):
         layout.update(sequence_id=layout["item"][bins], lot=layout["rank"][bins], offset=offsets)
