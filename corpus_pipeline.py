@@ -20,7 +20,7 @@ from tillmart.llm.passages import remove_repeated_passages
 from tillmart.llm.queries import read_table, toxicity_model
 from tillmart.llm.tokenizer import Tokenizer
 from tillmart.llm.toxicity import drop_toxic
-from tillmart.session import Scratch, build_session, materialize
+from tillmart.session import Scratch, build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
