@@ -92,7 +92,8 @@ def test_empty_tables(spark, items):
 
 
 def test_the_sample_corpus_against_a_plain_search(spark, medium_data):
-    items = [row.text.upper() for row in queries.read_table(spark, medium_data, "benchmark").collect()]
+    benchmark = queries.read_table(spark, medium_data, "benchmark")
+    items = [row.text.upper() for row in benchmark.collect()]
     docs = queries.read_table(spark, medium_data, "documents").collect()
     expected = {row.doc_id for row in docs if any(item in row.text.upper() for item in items)}
     found = queries.contamination(spark, medium_data).where("contaminated").collect()

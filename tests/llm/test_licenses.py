@@ -49,7 +49,8 @@ def test_changed_copies_match_exactly_when_they_contain_enough(spark):
 def test_scattered_phrases_are_no_licence_but_two_notices_are_two(spark):
     phrases = ["under the Apache License", "Apache License, Version 2", "Version 2.0"]
     dual = "RELEASED UNDER THE\n * MIT LICENSE or under the Apache License (version 2.0)"
-    found = by_id(scan_licenses(documents(spark, [(1, f" {prose(1, 40)} ".join(phrases)), (2, dual)])))
+    scattered = f" {prose(1, 40)} ".join(phrases)
+    found = by_id(scan_licenses(documents(spark, [(1, scattered), (2, dual)])))
     assert (found[1]["licenses"], found[2]["licenses"]) == ([], ["Apache-2.0", "MIT"])
 
 

@@ -102,7 +102,7 @@ def test_a_pair_is_found_although_a_stranger_is_the_hub_of_all_its_buckets(spark
     keys = minhash.buckets(minhash.shingle_sets(pa.array([t for _, t in (*pair, *strangers)])))
     assert set(keys[0]) & set(keys[1]) <= set(keys[2:].ravel())
     found = near_duplicate_groups(documents(spark, [*pair, *strangers]), minhash)
-    assert [(row.doc_id, row.component_id) for row in found.where("NOT kept").collect()] == [(51, 50)]
+    assert found.where("NOT kept").select("doc_id", "component_id").collect() == [(51, 50)]
 
 
 def test_odd_rows(spark):

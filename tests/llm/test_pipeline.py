@@ -1,4 +1,4 @@
-"""The corpus pipeline, stage by stage and from end to end."""
+"""The corpus pipeline, stage by stage and from end to end, and the command line."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_ROWS, documents, edited, odd_documents, prose
+from tests.llm.test_tool_calls import TURNS
 from tests.llm.test_toxicity import EXAMPLES, LABELS, VERDICTS
+from tillmart.llm.__main__ import main
 from tillmart.llm.tokenizer import ID_TYPE
 from tillmart.session import materialize, small_frame
 
@@ -29,6 +31,7 @@ def corpus(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     tables = {
         "documents": documents(spark, [*EXAMPLES, *PLANTED]),
+        "conversations": small_frame(spark, [(1, 0, "user", "made up")], TURNS),
         "labels": small_frame(spark, VERDICTS, LABELS),
         "benchmark": small_frame(spark, [(1, ITEM)], "item_id bigint, text string"),
     }
@@ -65,3 +68,18 @@ def test_each_stage_drops_its_own_cases_among_odd_rows(spark, corpus):
 def test_every_stage_takes_an_empty_table(spark, corpus):
     for _, stage in corpus_pipeline.STAGES:
         assert materialize(stage(spark, documents(spark, []), corpus), "test").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("repetition", "*.parquet"),
+        ("token-files", "ids/*.tok"),
+        ("sequences --length 512", "*.parquet"),
+        ("shards --count 2", "shard=1/*.parquet"),
+        ("chats", "*.parquet"),
+    ],
+)
+def test_commands_write_their_results(spark, corpus, tmp_path, command, written):
+    main([*command.split(), corpus, str(tmp_path / "out")], spark)
+    assert list((tmp_path / "out").glob(written))

@@ -2,7 +2,8 @@
 
 Only pairs from different groups matter, so the members of a bucket's largest group are never
 compared with each other. The rest are compared with all members by their small parity sketches,
-block against block inside tasks, and name just their nearest few.
+block against block inside tasks, and name just their nearest few. The comparisons, though not the
+rows, still grow with the square of a bucket whose members are similar but fall into many groups.
 """
 
 from __future__ import annotations
@@ -113,8 +114,8 @@ def _by_width(sketches: np.ndarray, places: np.ndarray) -> list[tuple[np.ndarray
     for place in places.tolist():
         classes.setdefault(len(sketches[place]), []).append(place)
     return [
-        (np.array(alike), np.frombuffer(b"".join(sketches[alike]), np.uint64).reshape(len(alike), -1))
-        for alike in classes.values()
+        (np.array(alike), np.frombuffer(b"".join(sketches[alike]), (np.uint64, width // 8)))
+        for width, alike in classes.items()
     ]
 
 

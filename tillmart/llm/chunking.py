@@ -22,8 +22,8 @@ class Chunker:
     """Cuts texts so that all copies of a passage of ``passage_words`` words share a whole chunk.
 
     A chunk ends after the word at which the gear hash is lowest among ``longest`` words in a row.
-    Unlike a test of the hash's bits, that bounds the chunk size without a forced cut, so cuts depend
-    on nearby words only and an insertion moves none further away. White space plays no part.
+    Unlike a test of the hash's bits, that bounds the chunk size without a forced cut, so cuts
+    depend on nearby words only and an insertion moves none further away. White space plays no part.
     """
 
     passage_words: int = 50
@@ -48,7 +48,9 @@ class Chunker:
         A very short chunk reaches into the next one, or is left out at the end of its text. Texts
         shorter than a passage have no chunks.
         """
-        lowest = _gear_hashes(words).astype(np.uint64) << 32 | np.arange(len(words), dtype=np.uint64)
+        # With the word's number below its hash, a sliding minimum also tells where it lies.
+        numbers = np.arange(len(words), dtype=np.uint64)
+        lowest = _gear_hashes(words).astype(np.uint64) << 32 | numbers
         width = 1
         while width < self.longest:
             step = min(width, self.longest - width)

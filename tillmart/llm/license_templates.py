@@ -64,7 +64,12 @@ _GNU = {
 }
 
 # The Creative Commons conditions, and the licences made of them.
-_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+_CONDITIONS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "SA": "ShareAlike",
+    "ND": "NoDerivatives",
+}
 _CREATIVE_COMMONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 
 

@@ -1,4 +1,4 @@
-"""Logistic regression for a sample that fits in memory, where a Spark job per step would not pay."""
+"""Logistic regression for a bounded sample, where a Spark job per step would not pay."""
 
 from __future__ import annotations
 

@@ -100,7 +100,7 @@ def _roots(
 ) -> DataFrame:
     """Each ``doc_id`` that reaches a lower one, with the lowest as ``other``."""
     firsts = scratch.keep(signed.groupBy("digest", "buckets").agg(F.min("doc_id").alias("other")))
-    copies = salted_join(signed.select("digest", "doc_id"), firsts.drop("buckets"), "digest", "doc_id")
+    copies = salted_join(signed, firsts, "digest", "doc_id").select("doc_id", "other")
 
     members = firsts.select(F.explode("buckets").alias("bucket"), F.col("other").alias("doc_id"))
     hot = hot_keys(members, "bucket")
@@ -115,7 +115,7 @@ def _roots(
     judge = _Judge(scratch.keep(sets), minhash, hot_keys(spokes, "other"))
 
     stars = judge.confirmed(judge.plausible(spokes.select("doc_id", "other").distinct()))
-    roots = _components(stars.union(copies.select("doc_id", "other")), scratch)
+    roots = _components(stars.union(copies), scratch)
 
     # All pairs with a hub have been tried, and so has the only pair of a bucket of two.
     untried, star_edges = spokes.where(F.col("size") > 2), _FIRST_STAR_EDGES
@@ -152,7 +152,8 @@ class _Judge:
     def _passing(self, pairs: DataFrame, facts: list[str], test: Callable[..., bool]) -> DataFrame:
         own = self.sets.select("doc_id", *facts)
         theirs = own.toDF("other", *(f"other_{name}" for name in facts))
-        both = salted_join(pairs.join(own, "doc_id"), theirs, "other", "doc_id", hot=self.hot_others)
+        half = pairs.join(own, "doc_id")
+        both = salted_join(half, theirs, "other", "doc_id", hot=self.hot_others)
         arguments = [*facts, *theirs.columns[1:]]
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

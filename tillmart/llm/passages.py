@@ -193,7 +193,9 @@ class _Text:
 
     def _words(self, start: int, stop: int) -> list[bytes]:
         start, stop = max(start, 0), min(stop, len(self._starts))
-        return self._data[self._starts[start] : self._ends[stop - 1]].split() if start < stop else []
+        if start >= stop:
+            return []
+        return self._data[self._starts[start] : self._ends[stop - 1]].split()
 
     def _decoded(self, first: int, last: int) -> str:
         return self._data[first:last].decode(errors="replace")

@@ -33,9 +33,9 @@ def link_tool_calls(turns: DataFrame, tools: Tools) -> DataFrame:
     white space. Nothing is dropped: ``faults`` names malformed, unanswered, repeated and circular
     calls, results without a call, and arguments that break the tool's schema.
 
-    Rows equal in the four columns are one message. Equal turns are ordered by a hash, and null turns
-    come last. Rows without a ``conv_id`` form one conversation. A null text is empty, and a null
-    role is a fault. Other columns are ignored, and no rows give no rows.
+    Rows equal in the four columns are one message. Equal turns are ordered by a hash, and null
+    turns come last. Rows without a ``conv_id`` form one conversation. A null text is empty, and a
+    null role is a fault. Other columns are ignored, and no rows give no rows.
     """
     with Scratch(turns.sparkSession, "tool-calls") as scratch:
         messages = scratch.keep(_parsed(turns, tools))
@@ -83,14 +83,15 @@ def _parsed(turns: DataFrame, tools: Tools) -> DataFrame:
         return F.try_variant_get("body", f"$.{name}", data_type)
 
     place = F.struct(F.coalesce("turn", F.lit(_LAST_TURN)), F.xxhash64(F.struct(*types), "role"))
+    # Some logs hold the arguments as a string of JSON, which reads the same way.
+    arguments = F.try_parse_json(F.coalesce(part("arguments"), F.lit("{}")))
     parts = turns.withColumn("body", F.when(role.isin(CALL, RESULT), F.try_parse_json("text")))
     parts = parts.withColumns(
         {
             "place": place.cast("struct<turn:bigint,tie:bigint>"),
             "call_id": F.when(is_call, part("id")).otherwise(part("call_id")),
             "tool": F.when(is_call, part("name")),
-            # Some logs hold the arguments as a string of JSON, which reads the same way.
-            "arguments": F.when(is_call, F.try_parse_json(F.coalesce(part("arguments"), F.lit("{}")))),
+            "arguments": F.when(is_call, arguments),
         }
     )
     is_named = F.col("call_id").isNotNull()
@@ -135,12 +136,12 @@ def _rank(place: Column | str, depth: Column | int) -> Column:
 
 
 def _call_order(exchanges: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each call with dependencies: its ``rank`` if it must move, and what is wrong with them."""
+    """For each call with dependencies: its ``rank`` if it may have to move, and their faults."""
     calls = exchanges.where(F.col("call").isNotNull()).select("key", "call.*")
     needs = calls.select("key", "conv_id", "place", F.explode("needs").alias("needed"))
     known = calls.select(F.col("key").alias("needed"), F.col("place").alias("needed_place"))
     needs = scratch.keep(salted_join(needs, known, "needed", "key", "left"))
-    unknown = needs.groupBy("key").agg(F.bool_or(F.col("needed_place").isNull()).alias("lacks_call"))
+    unknown = needs.groupBy("key").agg(F.bool_or(F.isnull("needed_place")).alias("lacks_call"))
 
     # The log's own order holds, but between a call that names a later one and that later call.
     needs = needs.withColumn("conversation", _key(F.lit("")))
@@ -171,7 +172,8 @@ def _topological_ranks(edges: DataFrame, scratch: Scratch) -> DataFrame:
         rest = edges.join(ready, "key", "left_anti")
         rest = salted_join(rest, ready.toDF("needed", "rank"), "needed", "key", "left")
         behind = F.when(F.col("rank").isNotNull(), _rank("rank.place", F.col("rank.depth") + 1))
-        edges = scratch.keep(rest.withColumn("earliest", F.coalesce(behind, "earliest")).drop("rank"))
+        rest = rest.withColumn("earliest", F.coalesce(behind, "earliest"))
+        edges = scratch.keep(rest.drop("rank"))
     stuck = edges.select("key", _rank("place", 0).alias("rank"), F.lit(True).alias("is_circular"))
     return union_all([*levels, stuck.distinct()])
 

@@ -54,10 +54,11 @@ def _faults(path: Column, value: Column, schema: Column, depth: int) -> Column:
     fields = F.when(kind == "object", value.try_cast(_OBJECT))
     kinds = F.array(kind, F.when(number % 1 == 0, "integer").otherwise(kind))
     allowed = F.coalesce(rule("type", "array<string>"), F.array(rule("type", "string")))
+    listed = F.transform(rule("enum", _ARRAY), _json)
     broken = {
         "not allowed": _json(schema) == "false",
         "wrong type": ~F.arrays_overlap(allowed, kinds),
-        "not a listed value": ~F.array_contains(F.transform(rule("enum", _ARRAY), _json), _json(value)),
+        "not a listed value": ~F.array_contains(listed, _json(value)),
         "too small": number < rule("minimum", "double"),
         "too large": number > rule("maximum", "double"),
         "too short": length < rule("minLength", "int"),
@@ -65,7 +66,7 @@ def _faults(path: Column, value: Column, schema: Column, depth: int) -> Column:
     }
     missing = F.array_except(rule("required", "array<string>"), F.map_keys(fields))
     found = [
-        F.array(*(F.when(test, F.concat(path, F.lit(f": {fault}"))) for fault, test in broken.items())),
+        F.array(*(F.when(broken[fault], F.concat(path, F.lit(f": {fault}"))) for fault in broken)),
         F.transform(missing, lambda name: F.concat(path, F.lit("."), name, F.lit(": missing"))),
     ]
     if depth:

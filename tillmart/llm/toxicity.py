@@ -154,8 +154,9 @@ def _fitted(model: ToxicityModel, sample: DataFrame, penalty: float) -> Toxicity
     schema = "doc_id bigint, toxic boolean, columns array<int>, values array<float>"
     vectors = map_texts(sample, partial(_example_vectors, model), schema)
     # One row per id keeps the sample within its bound.
-    vectors = vectors.groupBy("doc_id", "toxic").agg(F.max(F.struct("columns", "values")).alias("x"))
-    table = vectors.select("doc_id", "toxic", "x.*").toArrow().sort_by("doc_id")
+    one = F.max(F.struct("columns", "values")).alias("vector")
+    vectors = vectors.groupBy("doc_id", "toxic").agg(one)
+    table = vectors.select("doc_id", "toxic", "vector.*").toArrow().sort_by("doc_id")
     columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
     matrix = SparseRows(
         columns.value_parent_indices().to_numpy(),
