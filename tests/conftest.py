@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.shops import odd_tables, write_tables
+from tests.shops import AS_IF_LARGE, odd_tables, write_tables
 from tillmart.session import build_session
 
 
@@ -39,16 +39,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample data.")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     """The shop at a thousandth of its size."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
     """The shop at a hundredth of its size, enough to measure estimates and models on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -78,10 +84,4 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, object]], None
 @pytest.fixture
 def as_if_large(settings: Callable[[dict[str, object]], None]) -> None:
     """Take the paths meant for large tables: probing, salting, many ranges, no broadcasts."""
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": 4,
-        }
-    )
+    settings(AS_IF_LARGE)

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillmart.cdc.messages import ORDERS_TOPIC
 from tillmart.functions.calendar import epoch_micros
+from tillmart.sources.partitioning import IDS_PER_RANGE_SETTING
 from tillmart.sources.schemas import (
     CATALOG_FILE,
     INCOMING_ORDER_LINES,
@@ -35,6 +36,13 @@ from tillmart.sources.tables import table_path
 Rows = Sequence[Sequence[Any]]
 
 NOW = datetime(2024, 1, 31, tzinfo=timezone.utc)
+# The settings under which small tables take the plans that are meant for large ones.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": 4,
+    IDS_PER_RANGE_SETTING: 256,
+}
 ALL_TABLES = (
     *SHOP_TABLES,
     CATALOG_FILE,

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from tillmart.session import (
     SHARED_FOLDER_SETTING,
+    Scratch,
     materialize,
     preferred_settings,
     run_together,
@@ -20,6 +22,18 @@ def test_intermediate_results_lie_in_the_folder_that_the_session_names(spark):
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in files)
 
 
+def test_scratch_deletes_its_own_work_and_no_other_even_after_a_failure(spark):
+    frames = [materialize(spark.range(3), "test")]
+    with pytest.raises(ZeroDivisionError), Scratch(spark, "test") as scratch:
+        frames.append(scratch.keep(spark.range(3)))
+        with scratch.taking_all_work():
+            frames.append(materialize(spark.range(3), "test"))
+        frames.append(materialize(spark.range(3), "test"))
+        raise ZeroDivisionError
+    is_left = [Path(frame.inputFiles()[0].removeprefix("file:")).exists() for frame in frames]
+    assert is_left == [True, False, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

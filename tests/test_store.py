@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.shops import rows_of
 from tillmart.session import small_frame
-from tillmart.sources import store as store_module
+from tillmart.sources.partitioning import IDS_PER_RANGE_SETTING
 from tillmart.sources.store import TableStore
 
 SCHEMA = "key int, value int"
@@ -44,9 +45,9 @@ def test_second_writer_cannot_overwrite_a_published_version(spark, root):
         second.publish()
 
 
-@pytest.mark.parametrize("stored_rows", [0, 20_000])
-def test_upserts_and_deletes_survive_the_merging_of_folders(spark, root, monkeypatch, stored_rows):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+@pytest.mark.parametrize("stored_rows", [0, 20])
+def test_upserts_and_deletes_act_like_a_dictionary(spark, root, settings, stored_rows):
+    settings({IDS_PER_RANGE_SETTING: 2})
     rng, store = random.Random(4), TableStore(spark, root)
     expected = {key: key for key in range(stored_rows)}
     if expected:
@@ -64,24 +65,45 @@ def test_upserts_and_deletes_survive_the_merging_of_folders(spark, root, monkeyp
     assert found == {key: value for key, value in expected.items() if key in (None, 0, 1)}
 
 
-def test_compacted_table_has_the_same_rows_and_is_read_without_a_join(spark, root, capsys):
+def test_batch_with_an_old_and_a_new_key_opens_only_their_ranges(spark, root, settings, capsys):
+    settings({IDS_PER_RANGE_SETTING: 10})
     store = TableStore(spark, root)
-    store.replace("t", small_frame(spark, [(1, 1), (2, 2), (3, 3)], SCHEMA))
-    changes = small_frame(spark, [(1, None), (2, 7)], SCHEMA)
+    store.replace("t", small_frame(spark, [(key, 0) for key in range(50)], SCHEMA), by=["key"])
+    store.publish()
+    # The other ranges' files are corrupted on purpose, so opening one would fail.
+    others = {path: path.read_bytes() for path in Path(root).glob("t/*/part=[123]/*.parquet")}
+    for path in others:
+        path.write_text("not Parquet")
+    changes = small_frame(spark, [(3, None), (49, 7)], SCHEMA)
+    assert rows_of(store.lookup("t", changes, ["key"])) == [(3, 0), (49, 0)]
     store.upsert("t", changes, ["key"], remove_if=F.col("value").isNull())
-    store.compact("t")
-    assert rows_of(store.read("t")) == [(2, 7), (3, 3)]
-    store.read("t").explain()
+    store.publish()
+
+    for path, content in others.items():
+        path.write_bytes(content)
+    published = TableStore(spark, root)
+    assert rows_of(published.read("t")) == [(k, 7 * (k == 49)) for k in range(50) if k != 3]
+    published.read("t").explain()
     assert "Join" not in capsys.readouterr().out
+    unused = [path.rpartition("/")[2] for path in published.unused_paths()]
+    assert unused == ["part=0", "part=4", "0000000001.json"]
+
+
+def test_appends_keep_every_row_and_touch_no_stored_file(spark, root):
+    store, files = TableStore(spark, root), set()
+    for _ in range(3):
+        added = store.append("t", small_frame(spark, [(1, 1)], SCHEMA))
+        files |= set(added.inputFiles())
+    assert (rows_of(store.read("t")), set(store.read("t").inputFiles())) == ([(1, 1)] * 3, files)
 
 
-def test_appends_keep_every_row_in_few_folders(spark, root, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+def test_scratch_results_are_deleted_on_publishing(spark, root):
     store = TableStore(spark, root)
-    for _ in range(5):
-        store.append("t", small_frame(spark, [(1, 1)], SCHEMA).coalesce(1))
-    assert rows_of(store.read("t")) == [(1, 1)] * 5
-    assert len({path.rpartition("/")[0] for path in store.read("t").inputFiles()}) <= 2
+    kept = store.scratch(spark.range(3))
+    files = [Path(name.removeprefix("file:")) for name in kept.inputFiles()]
+    assert all(file.exists() for file in files)
+    store.publish()
+    assert files and not any(file.exists() for file in files)
 
 
 def test_rows_of_another_shape_are_refused(spark, root):

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RUN_FOLDER_SETTING = "spark.tillmart.runFolder"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -67,7 +68,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/tillmart/{label}-{uuid.uuid4().hex}"
+    parent = spark.conf.get(_RUN_FOLDER_SETTING, None) or f"{shared_folder(spark)}/tillmart"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 def write_and_reopen(frame: DataFrame, folder: str) -> DataFrame:
@@ -99,14 +101,22 @@ class Scratch:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        settings = self._spark._jsparkSession.sessionState().newHadoopConf()
-        folder.getFileSystem(settings).delete(folder, True)
+        self.release()
 
     def keep(self, frame: DataFrame) -> DataFrame:
         """Like ``materialize``, until the end of the block."""
         return write_and_reopen(frame, f"{self._folder}/{uuid.uuid4().hex}")
 
+    def taking_all_work(self) -> AbstractContextManager[None]:
+        """A block in which all new work folders of the session lie in this one and end with it."""
+        return preferred_settings(self._spark, {_RUN_FOLDER_SETTING: self._folder})
+
+    def release(self) -> None:
+        """Delete all that was kept."""
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        settings = self._spark._jsparkSession.sessionState().newHadoopConf()
+        folder.getFileSystem(settings).delete(folder, True)
+
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
     """A job's summary rows as a frame. Arrow hands them over without starting Python workers."""

@@ -6,7 +6,7 @@ description.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     DataType,
@@ -56,6 +56,10 @@ class Table:
         """Whether the load gives new rows their id."""
         return self.key == ("id",)
 
+    def without_parent(self, parent: Table) -> Table:
+        """The same rules, except that rows need not name a known row of ``parent``."""
+        return replace(self, parents=tuple(link for link in self.parents if link[1] is not parent))
+
 
 USERS = Table(
     "shop_users",

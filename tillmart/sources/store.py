@@ -5,8 +5,11 @@ manifest that names the folders of every table. Readers follow the newest manife
 stops half way changes nothing they see, and can simply be run again.
 
     <root>/<table>/<unique name>/part-*.parquet
+    <root>/<table>/<unique name>/part=17/part-*.parquet
     <root>/_manifests/0000000007.json
 
+A table is always just the rows of its folders. One that is changed by key has a folder per
+partition, such as a range of ids, and a change reads and rewrites only the partitions it touches.
 A store takes one writer at a time and any number of readers.
 """
 
@@ -16,38 +19,34 @@ import dataclasses
 import json
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Container, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructType
+from pyspark.sql.types import StructType
 
 from tillmart.operators.joins import join_nulls_equal, semi_join
-from tillmart.session import write_and_reopen
+from tillmart.session import Scratch
 from tillmart.sources.files import Files
-
-# Beyond this many folders a table's newest ones are merged, which bounds the work of every read.
-MAX_FOLDERS = 16
-
-# Upserted rows carry the number of their upsert, and whether they delete their key.
-_UPSERT_NO = "_upsert_no"
-_REMOVED = "_removed"
+from tillmart.sources.partitioning import Partitioning
+from tillmart.sources.views import View, scan_sql
 
 _MANIFESTS = "_manifests"
-_SCRATCH = "_scratch"
+_PART = "part"
+# So many tasks share the writing of one partition. Spark adds more where it is large.
+_WRITERS_PER_PARTITION = 8
 
 _log = logging.getLogger(__name__)
 
 
 @dataclasses.dataclass(frozen=True)
 class _Entry:
-    """A table's folders, oldest first. With a ``key``, later rows override earlier ones."""
+    """A table's folders, by partition number or else in the order in which they were added."""
 
     schema: dict[str, Any]
-    folders: Sequence[str] = ()
-    key: Sequence[str] = ()
-    upserts: int = 0
+    folders: Mapping[str, str] = dataclasses.field(default_factory=dict)
+    partitioning: Partitioning | None = None
 
 
 class TableStore:
@@ -61,13 +60,18 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = Files(spark, root)
+        self._scratch: list[Scratch] = []
         newest = self._files.last_name(f"{self.root}/{_MANIFESTS}/*.json")
-        manifest = {"version": 0, "notes": {}, "tables": {}}
+        manifest = {"version": 0, "notes": {}, "tables": {}, "views": {}}
         if newest:
             manifest = json.loads(self._files.read_text(f"{self.root}/{_MANIFESTS}/{newest}"))
         self.version: int = manifest["version"]
         self.notes: dict[str, Any] = manifest["notes"]
-        self._tables = {name: _Entry(**entry) for name, entry in manifest["tables"].items()}
+        self._views = {table: View(*view) for table, view in manifest["views"].items()}
+        self._tables = {
+            table: _Entry(schema, folders, partitioning and Partitioning(*partitioning))
+            for table, (schema, folders, partitioning) in manifest["tables"].items()
+        }
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
@@ -77,103 +81,134 @@ class TableStore:
         """The names of all tables."""
         return sorted(self._tables)
 
-    def read(self, table: str) -> DataFrame:
-        """The current rows of a table.
+    def partitioning(self, table: str) -> Partitioning | None:
+        """How a table is cut into folders, if by anything but the time of writing."""
+        return self._entry(table).partitioning
 
-        Its oldest folder, usually most of it, is not shuffled while the keys upserted since can be
-        broadcast; see ``compact``.
-        """
+    def read(self, table: str, partitions: Container[int] | None = None) -> DataFrame:
+        """The rows of a table, or of some of its partitions, as a plain Parquet scan."""
         entry = self._entry(table)
-        if not entry.key or len(entry.folders) < 2:
-            return _live(self._scan(entry, entry.folders), entry)
-        oldest, later = self._scan(entry, entry.folders[:1]), self._scan(entry, entry.folders[1:])
-        untouched = join_nulls_equal(oldest, later.select(*entry.key), entry.key, "left_anti")
-        newest = _newest(later, entry) if len(entry.folders) > 2 else later
-        return _live(untouched.unionByName(newest), entry)
+        paths = (
+            f"{self.root}/{folder}"
+            for number, folder in entry.folders.items()
+            if partitions is None or int(number) in partitions
+        )
+        return self.spark.read.schema(StructType.fromJson(entry.schema)).parquet(*paths)
 
     def lookup(self, table: str, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The current rows whose ``columns`` occur in a batch. Only these rows are shuffled.
-
-        The columns must be ones that no upsert changes, such as a part of the key.
-        """
-        entry = self._entry(table)
-        found = semi_join(self._scan(entry, entry.folders), batch, columns)
-        overridden = entry.key and len(entry.folders) > 1
-        return _live(_newest(found, entry) if overridden else found, entry)
+        """The rows whose ``columns`` occur in a batch. Only their partitions are opened."""
+        entry, touched = self._entry(table), None
+        if entry.partitioning and len(entry.folders) > 1 and entry.partitioning.follows(columns):
+            touched = entry.partitioning.touched_by(batch)
+        return semi_join(self.read(table, touched), batch, columns)
 
     def create(self, table: str, schema: StructType) -> None:
         """Declare an empty table unless it exists."""
         self._tables.setdefault(table, _Entry(schema.jsonValue()))
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table. Returns them as written."""
-        folder, written = self._write(table, rows)
-        self._tables[table] = _Entry(rows.schema.jsonValue(), [folder])
-        return written
+    def replace(
+        self, table: str, rows: DataFrame, by: Sequence[str] | Partitioning | None = None
+    ) -> DataFrame:
+        """Make ``rows`` the whole table, partitioned ``by`` a key if given. Returns it."""
+        if by and not isinstance(by, Partitioning):
+            by = Partitioning.for_key(rows, by)
+        folders = self._write_partitions(table, rows, by) if by else {"0": self._write(table, rows)}
+        self._tables[table] = _Entry(rows.schema.jsonValue(), folders, by)
+        return self.read(table)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows without touching the stored ones. Returns them as written."""
         entry = self._entry_for(table, rows)
-        if entry.key:
+        if entry.partitioning:
             raise ValueError(f"{table!r} is kept by key; add rows to it with upsert.")
-        return self._add(table, entry, rows)
+        number = len(entry.folders)
+        folders = {**entry.folders, str(number): self._write(table, rows)}
+        self._tables[table] = dataclasses.replace(entry, folders=folders)
+        return self.read(table, [number])
 
     def upsert(
         self, table: str, rows: DataFrame, key: Sequence[str], remove_if: Column | None = None
     ) -> DataFrame:
         """Insert or replace one row per key, and delete the keys whose row meets ``remove_if``.
 
-        Only ``rows`` are written, so the cost follows the change and not the size of the table.
-        Returns them as written, the deleting ones included.
+        Returns the rows, the deleting ones included, as a ``scratch`` result.
         """
-        entry = self._entry_for(table, rows)
-        entry = dataclasses.replace(entry, key=list(key), upserts=entry.upserts + 1)
-        marks = {
-            _UPSERT_NO: F.lit(entry.upserts).cast("bigint"),
-            _REMOVED: F.lit(False) if remove_if is None else remove_if,
-        }
-        return self._add(table, entry, rows.withColumns(marks)).drop(*marks)
+        rows = self.scratch(rows)
+        kept = rows if remove_if is None else rows.where(~remove_if.eqNullSafe(True))
+        self.replace_keys(table, rows.select(*key), kept)
+        return rows
 
-    def compact(self, table: str) -> None:
-        """Write a table with upserts again, so that its readers need no join."""
-        entry = self._entry(table)
-        if entry.key and len(entry.folders) > 1:
-            self._tables[table] = self._merged(table, entry, first=0)
+    def replace_keys(self, table: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows``, which must all have one of ``keys``, in place of those keys' stored rows.
+
+        A table that was written without partitions gets them now, by these keys' columns, so only
+        its first change rewrites all of it.
+        """
+        entry = self._entry_for(table, rows)
+        partitioning = entry.partitioning or Partitioning.for_key(rows, keys.columns)
+        touched = partitioning.touched_by(keys) if entry.partitioning else None
+        if touched == set():
+            return
+        others = join_nulls_equal(self.read(table, touched), keys, keys.columns, "left_anti")
+        written = self._write_partitions(table, others.unionByName(rows), partitioning)
+        untouched = {n: f for n, f in entry.folders.items() if touched and int(n) not in touched}
+        self._tables[table] = _Entry(entry.schema, untouched | written, partitioning)
 
     def scratch(self, rows: DataFrame) -> DataFrame:
-        """Compute rows that a job needs more than once. They belong to no table."""
-        return self._write(_SCRATCH, rows)[1]
+        """Compute rows that a job needs more than once. They last until the next ``publish``."""
+        self._scratch.append(scratch := Scratch(self.spark, "batch"))
+        return scratch.keep(rows)
+
+    def name(self, views: Mapping[str, View]) -> bool:
+        """Have every ``publish`` point catalog views at some tables. Tells if that is news."""
+        known, self._views = self._views, {**self._views, **views}
+        return self._views != known
+
+    def point_views(self) -> None:
+        """Make the catalog views of the named tables show their present folders."""
+        root = self._files.qualified(self.root)
+        for table, view in self._views.items():
+            entry = self._entry(table)
+            schema = StructType.fromJson(entry.schema)
+            view.define(self.spark, scan_sql(root, list(entry.folders.values()), schema))
 
     def publish(self, **notes: Any) -> None:
         """Make all writes visible at once, together with notes such as the last batch done."""
         manifest = {
             "version": self.version + 1,
             "notes": {**self.notes, **notes},
-            "tables": {name: dataclasses.asdict(entry) for name, entry in self._tables.items()},
+            "tables": {name: dataclasses.astuple(entry) for name, entry in self._tables.items()},
+            "views": self._views,
         }
         path = f"{self.root}/{_MANIFESTS}/{manifest['version']:010d}.json"
         self._files.create_text(path, json.dumps(manifest))
         self.version, self.notes = manifest["version"], manifest["notes"]
         _log.info("Published version %d of %s", self.version, self.root)
+        self.point_views()
+        while self._scratch:
+            self._scratch.pop().release()
 
     def unused_paths(self) -> list[str]:
         """What earlier versions and stopped runs left behind, for the storage's retention job.
 
         Folders that a running job is still writing for the next version are not among them.
         """
-        in_use = {folder for entry in self._tables.values() for folder in entry.folders}
-        folders = (
+        in_use = {folder for entry in self._tables.values() for folder in entry.folders.values()}
+        partly_in_use = {folder.partition(f"/{_PART}=")[0] for folder in in_use} - in_use
+        writes = {
             f"{table}/{name}"
-            for table in (*self.tables, _SCRATCH)
+            for table in self.tables
             for name in self._files.names(f"{self.root}/{table}/v*")
             if not name.startswith(f"v{self.version + 1}-")
-        )
+        }
+        partitions = {path for write in partly_in_use for path in self._partitions(write).values()}
         manifests = (
             f"{_MANIFESTS}/{name}"
             for name in self._files.names(f"{self.root}/{_MANIFESTS}/*.json")
             if int(name.removesuffix(".json")) < self.version
         )
-        return [f"{self.root}/{path}" for path in (*folders, *manifests) if path not in in_use]
+        folders = sorted((writes - partly_in_use | partitions) - in_use)
+        return [f"{self.root}/{path}" for path in (*folders, *manifests)]
 
     def _entry(self, table: str) -> _Entry:
         if table not in self:
@@ -188,51 +223,21 @@ class TableStore:
             raise ValueError(f"{table!r} has the columns {stored}, not {dict(rows.dtypes)}.")
         return entry
 
-    def _write(self, table: str, rows: DataFrame) -> tuple[str, DataFrame]:
-        folder = f"{table}/v{self.version + 1}-{uuid.uuid4().hex[:16]}"
-        return folder, write_and_reopen(rows, f"{self.root}/{folder}")
-
-    def _add(self, table: str, entry: _Entry, rows: DataFrame) -> DataFrame:
-        folder, written = self._write(table, rows)
-        entry = dataclasses.replace(entry, folders=[*entry.folders, folder])
-        if len(entry.folders) > MAX_FOLDERS:
-            entry = self._merged(table, entry, self._first_worth_merging(entry))
-        self._tables[table] = entry
-        return written
-
-    def _scan(self, entry: _Entry, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(entry.schema)
-        if entry.key:
-            schema.add(_UPSERT_NO, LongType()).add(_REMOVED, BooleanType())
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{name}" for name in folders))
-
-    def _first_worth_merging(self, entry: _Entry) -> int:
-        """Go back from the newest folder, stopping at one that is much larger than all after it."""
-        sizes = [self._files.size(f"{self.root}/{folder}") for folder in entry.folders]
-        first = len(sizes) - 2
-        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
-            first -= 1
-        return first
-
-    def _merged(self, table: str, entry: _Entry, first: int) -> _Entry:
-        rows = self._scan(entry, entry.folders[first:])
-        if entry.key:
-            # A delete has to be remembered as long as an older folder may hold its key.
-            rows = _newest(rows, entry) if first else _newest(rows, entry).where(_is_live())
-        folder, _ = self._write(table, rows)
-        return dataclasses.replace(entry, folders=[*entry.folders[:first], folder])
-
-
-def _newest(rows: DataFrame, entry: _Entry) -> DataFrame:
-    # A key has at most one row per folder here.
-    newest_first = Window.partitionBy(*entry.key).orderBy(F.desc_nulls_last(_UPSERT_NO))
-    ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
-    return ranked.where(F.col("_rank") == 1).drop("_rank")
-
-
-def _is_live() -> Column:
-    return F.col(_REMOVED).isNull() | ~F.col(_REMOVED)
-
-
-def _live(rows: DataFrame, entry: _Entry) -> DataFrame:
-    return rows.where(_is_live()).drop(_UPSERT_NO, _REMOVED) if entry.key else rows
+    def _new_folder(self, table: str) -> str:
+        return f"{table}/v{self.version + 1}-{uuid.uuid4().hex[:16]}"
+
+    def _write(self, table: str, rows: DataFrame) -> str:
+        rows.write.parquet(f"{self.root}/{(folder := self._new_folder(table))}")
+        return folder
+
+    def _write_partitions(self, table: str, rows: DataFrame, by: Partitioning) -> dict[str, str]:
+        writer = F.pmod(F.hash(*rows.columns[:2], *by.columns), F.lit(_WRITERS_PER_PARTITION))
+        placed = rows.withColumns({_PART: by.number, "_writer": writer})
+        dealt = placed.hint("rebalance", _PART, "_writer").drop("_writer")
+        path = f"{self.root}/{(folder := self._new_folder(table))}"
+        dealt.sortWithinPartitions(_PART, *by.columns).write.partitionBy(_PART).parquet(path)
+        return self._partitions(folder)
+
+    def _partitions(self, folder: str) -> dict[str, str]:
+        names = self._files.names(f"{self.root}/{folder}/{_PART}=*")
+        return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}

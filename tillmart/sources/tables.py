@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,33 +47,37 @@ def conforming(rows: DataFrame, table: Table) -> DataFrame:
 class Shop:
     """The four operational tables. Each is opened when it is first used."""
 
-    def __init__(self, open_table: Callable[[Table], DataFrame]) -> None:
-        self._open_table = open_table
+    def __init__(
+        self, open_table: Callable[[Table], DataFrame], reopen: Callable[[], Shop] | None = None
+    ) -> None:
+        self._open_table, self._reopen = open_table, reopen
         self._opened: dict[Table, DataFrame] = {}
 
     @classmethod
-    def at(cls, spark: SparkSession, location: str, *, verify: bool = False) -> Shop:
+    def at(cls, spark: SparkSession, location: str, *, verify: bool = True) -> Shop:
         """The tables in an export folder, or in the target of a load or an extract.
 
-        With ``verify`` the files' own schema is compared with the declared one; without it a
-        missing column would read as null.
+        A file whose own schema is not the declared one raises ``SchemaError``. Without ``verify``,
+        which saves a small job per table, a missing column would read as null.
         """
-        store = TableStore(spark, location)
-        if store.version:
-            return cls.of_store(store)
 
         def open_table(table: Table) -> DataFrame:
             if verify:
-                conforming(spark.read.parquet(table_path(location, table)), table)
+                return conforming(spark.read.parquet(table_path(location, table)), table)
             return read_table(spark, location, table)
 
-        return cls(open_table)
+        store, reopen = TableStore(spark, location), partial(cls.at, spark, location, verify=verify)
+        return cls(cls.of_store(store).__getitem__ if store.version else open_table, reopen)
 
     @classmethod
     def of_store(cls, store: TableStore) -> Shop:
         """The tables as an open store sees them, without any columns beyond the declared ones."""
         return cls(lambda table: conforming(store.read(table.name), table))
 
+    def reopened(self) -> Shop:
+        """The tables as they are now. An opened table keeps the files that it had at first."""
+        return self._reopen() if self._reopen else Shop(self._open_table)
+
     def replacing(self, tables: Mapping[Table, DataFrame]) -> Shop:
         """The same shop with other rows in some tables."""
         return Shop(lambda table: tables[table] if table in tables else self[table])
