@@ -34,19 +34,21 @@ def test_age_counts_completed_years(spark):
         (date(2025, 1, 31), date(2024, 1, 31)): -1,
         (None, date(2024, 1, 31)): None,
     }
-    check(spark, ["date", "date"], calendar.completed_years(F.col(A), F.col(B)), cases)
+    check(spark, ["date", "date"], F.expr(calendar.completed_years_sql(A, B)), cases)
 
 
 def test_age_groups(spark):
     cases = {-1: "Under 18", 17: "Under 18", 18: "18-25", 25: "18-25", 26: "26-35", 35: "26-35"}
     cases |= {36: "36-50", 50: "36-50", 51: "50+", None: "Unknown"}
     check(spark, ["int"], AGE_GROUPS.of(F.col(A)), cases)
+    check(spark, ["int"], F.expr(AGE_GROUPS.sql(A)), cases)
 
 
 def test_price_between_two_bands_is_luxury(spark):
     cases = {"999.99": "Budget", "1000": "Standard", "5000": "Standard", "5000.50": "Luxury"}
     cases |= {"5001": "Premium", "20000": "Premium", "20000.01": "Luxury"}
     check(spark, ["string"], PRICE_BANDS.of(F.col(A).cast("decimal(12,2)")), cases)
+    check(spark, ["string"], F.expr(PRICE_BANDS.sql(f"CAST({A} AS decimal(12,2))")), cases)
 
 
 def test_segments(spark):
@@ -58,9 +60,9 @@ def test_segments(spark):
 def test_seasons_and_weekdays(spark):
     names = ["Winter"] * 2 + ["Spring"] * 3 + ["Summer"] * 3 + ["Autumn"] * 3 + ["Winter"]
     months = {date(2023, month, 1): name for month, name in enumerate(names, 1)}
-    check(spark, ["date"], calendar.season(F.col(A)), months)
+    check(spark, ["date"], F.expr(calendar.season_sql(A)), months)
     week = {date(2024, 1, 7): 0, date(2024, 1, 13): 6}
-    check(spark, ["date"], calendar.weekday_from_sunday(F.col(A)), week)
+    check(spark, ["date"], F.expr(calendar.weekday_from_sunday_sql(A)), week)
 
 
 def test_times_ignore_the_daylight_saving_of_the_session(spark):

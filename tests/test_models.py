@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -116,7 +117,27 @@ def test_catalogue_is_broadcast_only_while_it_fits(spark, folder, settings, caps
 
 def test_fact_sums_no_orders_for_a_reader_who_needs_no_totals(warehouse, capsys):
     warehouse["fct_sales"].select("sales_id", "revenue").explain()
-    assert "Aggregate" not in capsys.readouterr().out
+    assert not re.search("Aggregate|Window", capsys.readouterr().out)
+
+
+def test_large_fact_shuffles_its_lines_once_by_product_and_once_by_order(
+    spark, small_data, as_if_large, capsys
+):
+    queries.fct_sales(spark, small_data).explain()
+    plan = capsys.readouterr().out
+    # The other shuffle of each key is that of the products or the orders.
+    keys = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
+    assert sorted(keys) == ["order_id", "order_id", "product_id", "product_id"]
+    assert plan.count("FileScan") == 3
+
+
+@pytest.mark.parametrize("grain", ["sales", "product_sales"])
+def test_giant_order_is_salted_without_help_from_the_session(
+    spark, odd_data, as_if_large, capsys, grain
+):
+    getattr(Warehouse.at(spark, odd_data, NOW), grain).explain()
+    shuffles = re.findall(r"hashpartitioning\(order_id#\w+, (\w+)", capsys.readouterr().out)
+    assert shuffles == ["_salt", "_salt"]
 
 
 @pytest.mark.parametrize("model", ["stg_users", "stg_products", "stg_orders", "stg_order_items"])

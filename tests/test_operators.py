@@ -89,6 +89,13 @@ def test_semi_join_broadcasts_only_keys_that_fit(spark, settings, capsys, fittin
     assert rows_of(found, "key") == [(None,), *((key,) for key in range(97, 5000, 97))]
 
 
+def test_one_old_key_does_not_make_a_batch_read_all_that_lies_between(spark, as_if_large):
+    table = stored(spark, [(n,) for n in range(5000)], "key bigint")
+    batch = stored(spark, [(7,), (4998,), (4999,)], "key bigint")
+    # Nothing may be broadcast here, so these are the rows that the pushed filter lets through.
+    assert rows_of(joins.narrowed_to(table, batch, ["key"])) == [(7,), (4998,), (4999,)]
+
+
 def test_small_batch_narrows_a_table_without_a_shuffle(spark, settings, capsys):
     rows = [(n, str(n % 7)) for n in range(5000)] + [(None, "0"), (1, None)]
     table = stored(spark, rows, "number bigint, text string")

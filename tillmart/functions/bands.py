@@ -2,28 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import operator
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Range = Callable[[Column], Column]
+_COMPARISONS = {"<": operator.lt, "<=": operator.le, ">=": operator.ge}
+
+# The limits that a value must keep, by comparison.
+Range = Mapping[str, int]
 
 
 def below(limit: int) -> Range:
     """Values less than the limit."""
-    return lambda value: value < limit
+    return {"<": limit}
 
 
 def at_least(limit: int) -> Range:
     """Values from the limit upwards."""
-    return lambda value: value >= limit
+    return {">=": limit}
 
 
 def within(low: int, high: int) -> Range:
     """Values from one limit through the other."""
-    return lambda value: value.between(low, high)
+    return {">=": low, "<=": high}
 
 
 @dataclass(frozen=True)
@@ -43,10 +48,19 @@ class Bands:
     def of(self, value: Column) -> Column:
         """The label of a value."""
         label = F.when(value.isNull(), F.lit(self.if_null))
-        for name, fits in self.ranges.items():
-            label = label.when(fits(value), name)
+        for name, limits in self.ranges.items():
+            tests = (_COMPARISONS[sign](value, limit) for sign, limit in limits.items())
+            label = label.when(reduce(operator.and_, tests), name)
         return label.otherwise(self.otherwise)
 
+    def sql(self, value: str) -> str:
+        """Like ``of``, as SQL text over a SQL expression."""
+        cases = [f"WHEN {value} IS NULL THEN " + (f"'{self.if_null}'" if self.if_null else "NULL")]
+        for name, limits in self.ranges.items():
+            tests = (f"{value} {sign} {limit}" for sign, limit in limits.items())
+            cases.append(f"WHEN {' AND '.join(tests)} THEN '{name}'")
+        return f"CASE {' '.join(cases)} ELSE '{self.otherwise}' END"
+
 
 # Age groups by completed years; "50+" starts at 51.
 AGE_GROUPS = Bands(

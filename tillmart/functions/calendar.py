@@ -60,29 +60,24 @@ def whole_seconds_between(start: Column, end: Column) -> Column:
     return F.floor((end - start).cast("decimal(24,6)")).cast("bigint")
 
 
-def completed_years(start: Column, end: Column) -> Column:
-    """Whole years between two dates, negative if ``start`` is later.
+def completed_years_sql(start: str, end: str) -> str:
+    """SQL for the whole years between two dates, negative if ``start`` is later.
 
     Dates written as the number yyyymmdd are 10,000 apart on each anniversary, which also makes
     29 February count from 1 March in other years.
     """
 
-    def as_number(day: Column) -> Column:
-        return F.year(day).cast("bigint") * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+    def as_number(day: str) -> str:
+        return f"(year({day}) * 10000L + month({day}) * 100 + day({day}))"
 
-    return ((as_number(end) - as_number(start)) / 10_000).cast("int")
+    return f"CAST(({as_number(end)} - {as_number(start)}) div 10000 AS int)"
 
 
-def weekday_from_sunday(day: Column) -> Column:
-    """0 for Sunday to 6 for Saturday."""
-    return F.dayofweek(day) - 1
+def weekday_from_sunday_sql(day: str) -> str:
+    """SQL for 0 on Sunday to 6 on Saturday."""
+    return f"dayofweek({day}) - 1"
 
 
-def season_number(day: Column) -> Column:
-    """A date's position in ``SEASONS``: three months each, starting with December."""
-    return (F.month(day) % 12 / 3).cast("int")
-
-
-def season(day: Column) -> Column:
-    """The name of a date's season."""
-    return F.get(F.lit(list(SEASONS)), season_number(day))
+def season_sql(day: str) -> str:
+    """SQL for the name of a date's season: three months each, starting with December."""
+    return f"get(array{SEASONS}, CAST(month({day}) % 12 div 3 AS int))"

@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 # One RFC 4180 field. Possessive quantifiers keep matching linear and stack-free on long texts.
 _CSV_FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
 
+# A JSON string, and any piece of JSON text within which no bracket or comma counts.
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_PIECE = _JSON_STRING + r'|[\[\]{},]|[^"\[\]{},]++'
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -54,3 +58,25 @@ def json_object(text: Column, fields: str = "") -> Column:
 
     # Passing the document to a lambda parses it once, however often the lambda looks at it.
     return F.transform(F.array(parsed), first_item)[0]
+
+
+def json_field_text(text: Column, name: str) -> Column:
+    """A top-level field of a valid JSON object exactly as it is written; the last, if it repeats.
+
+    Spark's parser would respell it, such as 1.50 as 1.5. This is slower, so keep it for rare rows.
+    """
+
+    def read_piece(state: Column, piece: Column) -> Column:
+        depth = state["depth"] + piece.isin("{", "[").cast("int") - piece.isin("}", "]").cast("int")
+        between_members = (state["depth"] == 0) | (depth == 0) | ((depth == 1) & (piece == ","))
+        key = F.format_string("[%s]", F.regexp_substr(state["member"], F.lit(_JSON_STRING)))
+        is_wanted = between_members & (F.get_json_object(key, "$[0]") == name)
+        return F.struct(
+            depth.alias("depth"),
+            F.when(between_members, "").otherwise(F.concat(state["member"], piece)).alias("member"),
+            F.when(is_wanted, state["member"]).otherwise(state["wanted"]).alias("wanted"),
+        )
+
+    start = F.expr("CAST((0, '', NULL) AS struct<depth: int, member: string, wanted: string>)")
+    member = F.aggregate(F.regexp_extract_all(text, F.lit(_JSON_PIECE), 0), start, read_piece)
+    return F.regexp_extract(member["wanted"], rf"(?s){_JSON_STRING}\s*:\s*(.*\S)", 1)

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.operators.joins import union_all
+from tillmart.operators.joins import lookup_join, union_all
 from tillmart.operators.sizing import use_all_cores
-from tillmart.session import materialize
+from tillmart.session import Scratch, materialize
 
 
 def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
@@ -20,25 +20,27 @@ def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
     Rare items go first. At most rows / ``min_baskets`` items are left, which bounds every basket
     however large it was, and equal baskets are then counted as one with a weight.
     """
-    counts = members.groupBy("item").count()
-    frequent = materialize(counts.where(F.col("count") >= min_baskets), "frequent-items")
-    baskets = (
-        members.join(frequent, "item", "left_semi")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
-        .where(F.size("rest") > 1)
-        .groupBy("rest")
-        .agg(F.count("*").alias("weight"))
-    )
-    baskets = use_all_cores(materialize(baskets, "baskets"), "rest")
-    found = _extend(baskets.withColumn("items", F.slice("rest", 1, 0)))
-    levels = []
-    while not levels or not levels[-1].isEmpty():
-        found = _extend(found)
-        support = found.groupBy("items").agg(F.sum("weight").alias("baskets"))
-        levels.append(materialize(support.where(F.col("baskets") >= min_baskets), "itemsets"))
-        # A set that is not frequent has no frequent extension.
-        found = found.join(levels[-1], "items", "left_semi")
+    with Scratch(members.sparkSession, "itemsets") as scratch:
+        counts = members.groupBy("item").count()
+        frequent = scratch.keep(counts.where(F.col("count") >= min_baskets))
+        baskets = (
+            lookup_join(members, frequent, "item", "basket", "left_semi")
+            .groupBy("basket")
+            .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+            .where(F.size("rest") > 1)
+            .groupBy("rest")
+            .agg(F.count("*").alias("weight"))
+        )
+        baskets = use_all_cores(scratch.keep(baskets), "rest")
+        found = _extend(baskets.withColumn("items", F.slice("rest", 1, 0)))
+        levels = []
+        while not levels or not found.isEmpty():
+            found = _extend(found)
+            support = found.groupBy("items").agg(F.sum("weight").alias("baskets"))
+            levels.append(materialize(support.where(F.col("baskets") >= min_baskets), "itemsets"))
+            # A set that is not frequent has no frequent extension.
+            extensible = found.where(F.size("rest") > 0)
+            found = scratch.keep(extensible.join(levels[-1], "items", "left_semi"))
     return union_all(levels)
 
 

@@ -1,8 +1,8 @@
 """Joins for the cases that Spark's adaptive execution does not rescue by itself.
 
-Plain joins are used wherever both sides come fresh from a shuffle: Spark then broadcasts a side
-that proves small and splits a partition that proves skewed. It can do neither for a skewed join
-against an aggregate, nor spare a huge table the shuffle when a small batch is outer-joined to it.
+Spark splits a skewed partition only if both sides come fresh from a shuffle and the next step does
+not rely on their partitioning. Nor does it spare a huge table the shuffle when a small batch is
+outer-joined to it.
 """
 
 from __future__ import annotations
@@ -12,9 +12,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from tillmart.functions.conditions import any_of
 from tillmart.operators.sizing import broadcast_limit, input_bytes, is_small
 from tillmart.session import shuffle_partitions
 
@@ -25,6 +27,8 @@ _PROBE_BYTES_PER_PIECE = 2**10
 _BYTES_PER_HASH = 8
 # A smaller table is scanned faster than a job can find out which of its files to skip.
 _WORTH_SKIPPING_BYTES = 2**30
+# A filter with more alternatives costs more than the files it skips.
+_MAX_STRETCHES = 64
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -81,9 +85,17 @@ def salted_join(
     ``spread_by`` is a column that varies among the rows of one key. Only the lookup rows of hot
     keys are copied. Pass ``hot`` if the hot keys can be probed from a cheaper frame than ``rows``.
     """
+    rows, lookup, keys = salted(rows, lookup, key, spread_by, hot)
+    return rows.join(lookup, keys, how).drop(*keys[1:])
+
+
+def salted(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, hot: Mapping[Any, int] | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The two sides and the columns of a ``salted_join``: the key, and a salt if one is needed."""
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
-        return rows.join(lookup, key, how)
+        return rows, lookup, [key]
     cases = (
         F.when(F.col(key).isin([value for value in hot if hot[value] == salts]), salts)
         for salts in sorted(set(hot.values()))
@@ -91,7 +103,16 @@ def salted_join(
     salt_count = F.coalesce(*cases, F.lit(1))
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salt_count))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+    return dealt, copied, [key, "_salt"]
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Broadcast a lookup table while it ``is_small``, and make it a ``salted_join`` beyond that."""
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, spread_by, how)
 
 
 def semi_join(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -103,22 +124,37 @@ def semi_join(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFra
 def narrowed_to(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """A large table cut down, inside its scan, to the rows that a join with a batch may need.
 
-    Hashes of the batch's keys are broadcast if they fit the session's limit, and the range of the
-    first key column lets Parquet skip files. A job that handles a minute of data then does not
-    shuffle years of it.
+    Hashes of the batch's keys are broadcast if they fit the session's limit, and the stretches in
+    which its first column lies let Parquet skip files. A job that handles a minute of data then
+    does not read or shuffle years of it, even if it touches one old row.
     """
     if is_small(table) or input_bytes(table) <= input_bytes(batch):
         return table
     keys = batch.select(*(F.col(name).cast(table.schema[name].dataType) for name in key))
     if input_bytes(table) > _WORTH_SKIPPING_BYTES or not is_small(batch):
-        keys, first = keys.distinct(), F.col(key[0])
-        # Limits travel as text, which no time zone or calendar of this process can alter.
-        count, *limits = keys.agg(
-            F.count("*"), F.min(first).cast("string"), F.max(first).cast("string")
-        ).first()
-        low, high = (F.lit(limit).cast(keys.schema[0].dataType) for limit in limits)
-        table = table.where(first.between(low, high) | first.isNull())
+        keys = keys.distinct()
+        count, in_stretches = _stretches(keys)
+        table = table.where(in_stretches)
         if count * _BYTES_PER_HASH > broadcast_limit(table.sparkSession):
             return table
     wanted = F.broadcast(keys.select(F.xxhash64(*key).alias("_wanted")))
     return table.join(wanted, F.xxhash64(*key) == F.col("_wanted"), "left_semi")
+
+
+def _stretches(keys: DataFrame) -> tuple[int, Column]:
+    """The number of keys, and a test by a few ranges that all values of their first column pass.
+
+    Ids are grouped by the logarithm of their distance from the highest, since most changes concern
+    recent rows and a few reach far back. Other keys get one range.
+    """
+    first, kind = F.col(keys.columns[0]), keys.schema[0].dataType
+    group = F.lit(0)
+    if isinstance(kind, IntegralType):
+        age = keys.agg(F.max(first).cast("double")).scalar() - first
+        group = F.least(F.floor(1.5 * F.log2(age + 1)), F.lit(_MAX_STRETCHES))
+    # Limits travel as text, which no time zone or calendar of this process can alter.
+    limits = (end(first).cast("string") for end in (F.min, F.max))
+    found = keys.select(first, group.alias("_group")).groupBy("_group").agg(F.count("*"), *limits)
+    stretches = found.collect()
+    ranges = (first.between(F.lit(s[2]).cast(kind), F.lit(s[3]).cast(kind)) for s in stretches)
+    return sum(stretch[1] for stretch in stretches), any_of([first.isNull(), *ranges])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillmart.operators.baskets import Baskets
 from tillmart.operators.joins import hot_keys, salted_join
-from tillmart.session import materialize
+from tillmart.session import Scratch, materialize
 
 DAMPING = 0.85
 MAX_PASSES = 200
@@ -27,6 +27,11 @@ def basket_pagerank(baskets: Baskets, tolerance: float = 1e-3) -> DataFrame:
     An item's ``residual`` is the part of its equation that is still unmet. The largest one limits
     the error of every score, which gives the rule for stopping.
     """
+    with Scratch(baskets.members.sparkSession, "pagerank") as scratch:
+        return materialize(_solve(baskets, tolerance, scratch), "scores")
+
+
+def _solve(baskets: Baskets, tolerance: float, scratch: Scratch) -> DataFrame:
     members = baskets.members
     hot_items, hot_baskets = hot_keys(members, "item"), hot_keys(baskets.tiles, "basket")
     strength, sent, residual, direction = map(F.col, ("strength", "sent", "residual", "direction"))
@@ -43,10 +48,10 @@ def basket_pagerank(baskets: Baskets, tolerance: float = 1e-3) -> DataFrame:
         )
         from_others = F.col("pools") - F.col("baskets") * direction
         effect = (strength * direction - DAMPING * from_others).alias("effect")
-        return materialize(items.join(received, "item").select(*items.columns, effect), "pagerank")
+        return scratch.keep(items.join(received, "item").select(*items.columns, effect))
 
     items = members.groupBy("item").agg(F.sum(F.col("size") - 1).alias("strength"))
-    items = materialize(items, "pagerank")
+    items = scratch.keep(items)
     count, total_strength = items.agg(F.count("*"), F.sum(strength.cast("double"))).first()
     if not count:
         return items.select("item", F.lit(0.0).alias("score"))

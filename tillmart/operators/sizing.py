@@ -26,14 +26,6 @@ def is_small(frame: DataFrame) -> bool:
     return input_bytes(frame) <= broadcast_limit(frame.sparkSession)
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Have a join broadcast a frame that ``is_small``, and leave any other to Spark.
-
-    Spark's own estimate grows with every derived column, and so misses tables near the limit.
-    """
-    return frame.hint("broadcast") if is_small(frame) else frame
-
-
 def use_all_cores(frame: DataFrame, *key: str) -> DataFrame:
     """Spread an input that has fewer splits than there are cores, ahead of costly per-row work.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.calendar import utc_midnight
 from tillmart.functions.numbers import from_cents, or_zero, ratio, to_cents
-from tillmart.operators.sizing import broadcast_if_small
+from tillmart.operators.joins import lookup_join
 
 # The columns of ``sum_per_order`` that can be summed further.
 AMOUNTS = ("revenue_cents", "quantity", "valued_lines")
@@ -17,7 +17,7 @@ def priced_lines(items: DataFrame, products: DataFrame, how: str = "inner") -> D
     """Staged lines with their product, repaired ``quantity`` and ``revenue_cents``.
 
     A left join keeps the lines without a price. The catalogue is broadcast while it is small;
-    beyond that Spark splits the partition of a best-selling product.
+    beyond that the lines of a best-selling product are spread over many tasks.
     """
     prices = products.select(
         "product_id",
@@ -28,7 +28,7 @@ def priced_lines(items: DataFrame, products: DataFrame, how: str = "inner") -> D
         to_cents(F.col("price")).alias("price_cents"),
     )
     lines = items.drop("quantity", "loaded_at").withColumnRenamed("cleaned_quantity", "quantity")
-    priced = lines.join(broadcast_if_small(prices), "product_id", how)
+    priced = lookup_join(lines, prices, "product_id", "order_id", how)
     return priced.withColumn("revenue_cents", F.col("quantity") * F.col("price_cents"))
 
 

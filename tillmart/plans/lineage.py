@@ -7,7 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillmart.plans import intermediate, marts, staging
+from tillmart.plans import intermediate, marts
+from tillmart.plans.staging import STAGING
 
 # How the models of each layer are published.
 MATERIALIZATION = {"staging": "view", "intermediate": "ephemeral", "marts": "table"}
@@ -15,40 +16,40 @@ MATERIALIZATION = {"staging": "view", "intermediate": "ephemeral", "marts": "tab
 
 @dataclass(frozen=True)
 class Model:
-    """A function of upstream frames, named after it."""
+    """A function of upstream frames."""
 
+    name: str
     build: Callable[..., DataFrame]
     layer: str
     inputs: tuple[str, ...]
     needs_clock: bool = False
 
-    @property
-    def name(self) -> str:
-        """The name of the view or table."""
-        return self.build.__name__
-
     @property
     def materialized(self) -> str:
         """'view', 'ephemeral' or 'table'."""
         return MATERIALIZATION[self.layer]
 
 
+def _derived(build: Callable[..., DataFrame], *inputs: str, needs_clock: bool = False) -> Model:
+    """A model that is named after its function, in the layer named after that one's module."""
+    return Model(build.__name__, build, build.__module__.rpartition(".")[2], inputs, needs_clock)
+
+
 _IN_BUILD_ORDER = (
-    Model(staging.stg_users, "staging", ("shop_users",), needs_clock=True),
-    Model(staging.stg_products, "staging", ("shop_products",), needs_clock=True),
-    Model(staging.stg_orders, "staging", ("shop_orders",), needs_clock=True),
-    Model(staging.stg_order_items, "staging", ("shop_order_lines",), needs_clock=True),
-    Model(intermediate.int_order_aggregates, "intermediate", ("stg_order_items", "stg_products")),
-    Model(intermediate.int_user_metrics, "intermediate", ("stg_orders", "int_order_aggregates")),
-    Model(
+    *(
+        Model(name, staged, "staging", (staged.source.name,), needs_clock=True)
+        for name, staged in STAGING.items()
+    ),
+    _derived(intermediate.int_order_aggregates, "stg_order_items", "stg_products"),
+    _derived(intermediate.int_user_metrics, "stg_orders", "int_order_aggregates"),
+    _derived(
         marts.fct_sales,
-        "marts",
-        ("stg_orders", "stg_order_items", "stg_products", "int_order_aggregates"),
+        *("stg_orders", "stg_order_items", "stg_products", "int_order_aggregates"),
         needs_clock=True,
     ),
-    Model(marts.dim_users, "marts", ("stg_users", "int_user_metrics")),
-    Model(marts.kpi_daily_sales, "marts", ("fct_sales",)),
-    Model(marts.kpi_category_sales, "marts", ("fct_sales",)),
+    _derived(marts.dim_users, "stg_users", "int_user_metrics"),
+    _derived(marts.kpi_daily_sales, "fct_sales"),
+    _derived(marts.kpi_category_sales, "fct_sales"),
 )
 
 MODELS = {model.name: model for model in _IN_BUILD_ORDER}

@@ -6,15 +6,16 @@ A *sale* is an order line whose order is known and whose product is priced above
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.functions.bands import SEGMENTS
 from tillmart.functions.calendar import instant
 from tillmart.functions.numbers import from_cents, money, or_zero, ratio, to_cents
 from tillmart.functions.text import surrogate_key
-from tillmart.operators.joins import hot_keys, salted_join
+from tillmart.operators.joins import hot_keys, salted
 from tillmart.operators.sizing import is_small, use_all_cores
 from tillmart.plans.intermediate import AMOUNTS, priced_lines, sum_per_order
 
@@ -58,22 +59,29 @@ def fct_sales(
     """One row per sale, with its order, its product and the totals of its order.
 
     The totals repeat on every row of an order, so revenue is summed from ``revenue`` and never
-    from ``order_total``. Orders and totals meet first, one to one, so the far more numerous lines
-    are joined to them only once.
+    from ``order_total``. The lines are priced once and shuffled by order once; the totals are a
+    window over that shuffle. Only orders so large that they are spread over several tasks take
+    theirs from ``order_aggregates``.
     """
-    # As a left join, this one is dropped from the plan of a reader who needs no totals.
-    headers = orders.join(order_aggregates, "order_id", "left")
-    headers = headers.select(*_ORDER_COLUMNS, *_TOTAL_COLUMNS)
-    hot_orders = hot_keys(items, "order_id")
-
-    def with_order(lines: DataFrame) -> DataFrame:
-        return salted_join(lines, headers, "order_id", "product_id", hot=hot_orders)
-
-    if is_small(products):
-        # The catalogue will be broadcast. Joining it last keeps its texts out of the shuffle.
-        sales = priced_lines(with_order(use_all_cores(items, "order_id")), products)
-    else:
-        sales = with_order(priced_lines(items, products))
+    hot = hot_keys(items, "order_id")
+    # A small catalogue is broadcast. Joining it last keeps its texts out of the shuffle.
+    price_last = is_small(products)
+    priced = partial(priced_lines, products=products, how="left")
+    lines = use_all_cores(items, "order_id") if price_last else priced(items)
+    lines, orders, piece = salted(lines, orders, "order_id", "product_id", hot)
+    lines = priced(lines.join(orders, piece)) if price_last else lines.join(orders, piece)
+
+    of_order = Window.partitionBy(*piece)
+    totals = {
+        "order_total": from_cents(F.sum("revenue_cents").over(of_order)),
+        "unique_products_count": F.count("product_id").over(of_order),
+        "total_items_count": F.sum("quantity").over(of_order),
+    }
+    if hot:
+        is_hot = F.col("order_id").isin(list(hot))
+        lines = lines.join(F.broadcast(order_aggregates.where(is_hot)), "order_id", "left")
+        totals = {name: F.when(is_hot, F.col(name)).otherwise(own) for name, own in totals.items()}
+    sales = lines.withColumns(totals).where(F.col("unit_price").isNotNull())
     return sales.withColumn("revenue", from_cents(F.col("revenue_cents"))).select(
         sales_id().alias("sales_id"),
         *_ORDER_COLUMNS,
@@ -143,22 +151,37 @@ def kpi_category_sales(sales: DataFrame) -> DataFrame:
 
     One pass reduces the sales to a row per category and order and a row per product. Both spread
     evenly however large a category is, and both distinct counts become plain counts of them.
-    ``avg_revenue_per_order`` is the mean per sale, as in the daily table.
     """
+    if "revenue_cents" not in sales.columns:
+        sales = sales.withColumn("revenue_cents", to_cents(F.col("revenue")))
     of_product = F.grouping("product_id") == 0
     parts = sales.groupingSets(
         [["category", "order_id"], ["category", "product_id"]], "category", "order_id", "product_id"
     ).agg(
-        F.when(of_product, F.sum("quantity")).alias("units"),
-        F.when(of_product, F.count("quantity")).alias("lines"),
-        F.max("unit_price").alias("unit_price"),
+        F.when(of_product, F.sum("revenue_cents")).alias("revenue_cents"),
+        F.when(of_product, F.sum("quantity")).alias("quantity"),
+        F.when(of_product, F.count("quantity")).alias("valued_lines"),
+    )
+    categories = parts.groupBy("category").agg(
+        F.count("order_id").alias("orders"),
+        F.count("product_id").alias("products"),
+        *(F.sum(name).alias(name) for name in AMOUNTS),
     )
-    revenue, units = F.sum(F.col("units") * F.col("unit_price")), F.sum("units")
-    return parts.groupBy("category").agg(
-        F.count("order_id").alias("total_orders"),
-        money(revenue).alias("total_revenue"),
+    return category_kpis(categories)
+
+
+def category_kpis(categories: DataFrame) -> DataFrame:
+    """The published figures from each category's orders, products and amounts.
+
+    ``avg_revenue_per_order`` is the mean per sale, as in the daily table.
+    """
+    revenue, units = from_cents(F.col("revenue_cents")), F.col("quantity")
+    return categories.select(
+        "category",
+        F.col("orders").alias("total_orders"),
+        revenue.alias("total_revenue"),
         units.alias("total_items_sold"),
-        ratio(revenue, F.sum("lines")).alias("avg_revenue_per_order"),
-        F.count("product_id").alias("unique_products"),
+        ratio(revenue, F.col("valued_lines")).alias("avg_revenue_per_order"),
+        F.col("products").alias("unique_products"),
         ratio(revenue, units).alias("avg_price_per_item"),
     )

@@ -7,8 +7,8 @@ NOW = f"TIMESTAMP '{DEFAULT_REPORTING_TIME:%Y-%m-%d %H:%M:%S}'"
 
 # The segment of a column named ``spent``.
 SEGMENT_OF_SPENT = """
-coalesce(['New', 'Occasional', 'Regular', 'VIP'][
-    1 + (spent >= 1000)::INT + (spent >= 10000)::INT + (spent >= 50000)::INT], 'No purchases')
+CASE WHEN spent >= 50000 THEN 'VIP' WHEN spent >= 10000 THEN 'Regular'
+     WHEN spent >= 1000 THEN 'Occasional' WHEN spent IS NOT NULL THEN 'New' ELSE 'No purchases' END
 """
 
 PEOPLE = f"""
@@ -16,18 +16,17 @@ people AS (
     SELECT id AS user_id, name AS first_name, surname AS last_name,
            name || ' ' || surname AS full_name, email, birthdate,
            year(age({TODAY}, birthdate))::INT AS age,
-           coalesce(['Under 18', '18-25', '26-35', '36-50', '50+'][
-               1 + (age > 17)::INT + (age > 25)::INT + (age > 35)::INT + (age > 50)::INT],
-               'Unknown') AS age_group
+           CASE WHEN age < 18 THEN 'Under 18' WHEN age <= 25 THEN '18-25'
+                WHEN age <= 35 THEN '26-35' WHEN age <= 50 THEN '36-50'
+                WHEN age >= 51 THEN '50+' ELSE 'Unknown' END AS age_group
     FROM shop_users)
 """
 
 GOODS = """
 goods AS (
     SELECT id AS product_id, name AS product_name, category, price, description,
-           CASE WHEN price > 20000 OR (price > 5000 AND price < 5001) THEN 'Luxury'
-                WHEN price > 5000 THEN 'Premium'
-                WHEN price >= 1000 THEN 'Standard' ELSE 'Budget' END AS price_category
+           CASE WHEN price < 1000 THEN 'Budget' WHEN price BETWEEN 1000 AND 5000 THEN 'Standard'
+                WHEN price BETWEEN 5001 AND 20000 THEN 'Premium' ELSE 'Luxury' END AS price_category
     FROM shop_products WHERE price > 0)
 """
 
@@ -47,8 +46,9 @@ dated AS (
     SELECT id AS order_id, user_id AS customer_id, order_timestamp,
            order_timestamp::DATE AS order_date, hour(order_timestamp)::INT AS order_hour,
            dayofweek(order_timestamp)::INT AS order_day_of_week, delivery_city,
-           ['Winter', 'Spring', 'Summer', 'Autumn', 'Winter'][month(order_timestamp) // 3 + 1]
-               AS season
+           CASE WHEN month(order_timestamp) IN (12, 1, 2) THEN 'Winter'
+                WHEN month(order_timestamp) <= 5 THEN 'Spring'
+                WHEN month(order_timestamp) <= 8 THEN 'Summer' ELSE 'Autumn' END AS season
     FROM {{orders}}),
 sales AS (
     SELECT md5(order_id || '-' || product_id) AS sales_id, *
@@ -140,3 +140,10 @@ FROM (SELECT category, count(DISTINCT order_id) AS orders, count(DISTINCT produc
              sum(revenue) AS takings, sum(quantity) AS units, count(revenue) AS valued
       FROM sales GROUP BY ALL)
 """
+
+MART_SQL = {
+    "fct_sales": FCT_SALES_SQL,
+    "dim_users": DIM_USERS_SQL,
+    "kpi_daily_sales": KPI_DAILY_SALES_SQL,
+    "kpi_category_sales": KPI_CATEGORY_SALES_SQL,
+}

@@ -1,68 +1,94 @@
-"""Staging models: one row per source row, renamed and with derived attributes. No shuffles."""
+"""Staging models: one row per source row, renamed and with derived attributes. No shuffles.
+
+They are written as SQL expressions, so that one definition gives both a frame and a lasting view.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tillmart.clock import in_utc
 from tillmart.functions import calendar
 from tillmart.functions.bands import AGE_GROUPS, PRICE_BANDS
+from tillmart.sources.schemas import ORDER_LINES, ORDERS, PRODUCTS, USERS, Table
+
+# Stands for the date of the run.
+_TODAY = "{today}"
+
+
+@dataclass(frozen=True)
+class Staged:
+    """Expressions over the rows of a source that meet a condition, followed by ``loaded_at``."""
+
+    source: Table
+    columns: Mapping[str, str]
+    condition: str = "true"
+
+    def __call__(self, rows: DataFrame, now: datetime) -> DataFrame:
+        return rows.where(self.condition).selectExpr(*self._expressions(now))
+
+    def sql(self, relation: str, now: datetime) -> str:
+        """The model as a query over a table or view."""
+        return f"SELECT {', '.join(self._expressions(now))} FROM {relation} WHERE {self.condition}"
+
+    def _expressions(self, now: datetime) -> list[str]:
+        columns = {**self.columns, "loaded_at": f"timestamp_micros({calendar.epoch_micros(now)})"}
+        today = f"DATE '{in_utc(now).date().isoformat()}'"
+        return [f"{value.replace(_TODAY, today)} AS {name}" for name, value in columns.items()]
+
+
+def _unchanged(*names: str) -> dict[str, str]:
+    return {name: name for name in names}
+
 
+_AGE = calendar.completed_years_sql("birthdate", _TODAY)
+_ORDER_DATE = "CAST(order_timestamp AS date)"
 
-def stg_users(users: DataFrame, now: datetime) -> DataFrame:
-    """Users with their full name, and their age and age group at the time of the run."""
-    age = calendar.completed_years(F.col("birthdate"), calendar.today(now))
-    return users.withColumn("age", age).select(
-        F.col("id").alias("user_id"),
-        F.col("name").alias("first_name"),
-        F.col("surname").alias("last_name"),
-        F.concat_ws("", "name", F.lit(" "), "surname").alias("full_name"),
-        "email",
-        "birthdate",
-        "age",
-        AGE_GROUPS.of(F.col("age")).alias("age_group"),
-        calendar.instant(now).alias("loaded_at"),
-    )
-
-
-def stg_products(products: DataFrame, now: datetime) -> DataFrame:
-    """The products that can be sold, those priced above zero, each with its price band."""
-    return products.where(F.col("price") > 0).select(
-        F.col("id").alias("product_id"),
-        F.col("name").alias("product_name"),
-        "category",
-        "price",
-        "description",
-        PRICE_BANDS.of(F.col("price")).alias("price_category"),
-        calendar.instant(now).alias("loaded_at"),
-    )
-
-
-def stg_orders(orders: DataFrame, now: datetime) -> DataFrame:
-    """Orders with the date, hour, weekday and season of their time as written."""
-    day = F.col("order_timestamp").cast("date")
-    return orders.select(
-        F.col("id").alias("order_id"),
-        F.col("user_id").alias("customer_id"),
-        "order_timestamp",
-        day.alias("order_date"),
-        F.hour("order_timestamp").alias("order_hour"),
-        calendar.weekday_from_sunday(day).alias("order_day_of_week"),
-        "delivery_city",
-        calendar.season(day).alias("season"),
-        calendar.instant(now).alias("loaded_at"),
-    )
-
-
-def stg_order_items(lines: DataFrame, now: datetime) -> DataFrame:
-    """Order lines with a repaired quantity: at least 1, and still null if it is unknown."""
-    known = F.col("quantity").isNotNull()
-    return lines.select(
-        "order_id",
-        "product_id",
-        "quantity",
-        F.when(known, F.greatest("quantity", F.lit(1))).alias("cleaned_quantity"),
-        calendar.instant(now).alias("loaded_at"),
-    )
+STAGING = {
+    "stg_users": Staged(
+        USERS,
+        {
+            "user_id": "id",
+            "first_name": "name",
+            "last_name": "surname",
+            "full_name": "concat_ws('', name, ' ', surname)",
+            **_unchanged("email", "birthdate"),
+            "age": _AGE,
+            "age_group": AGE_GROUPS.sql(_AGE),
+        },
+    ),
+    "stg_products": Staged(
+        PRODUCTS,
+        {
+            "product_id": "id",
+            "product_name": "name",
+            **_unchanged("category", "price", "description"),
+            "price_category": PRICE_BANDS.sql("price"),
+        },
+        condition="price > 0",
+    ),
+    "stg_orders": Staged(
+        ORDERS,
+        {
+            "order_id": "id",
+            "customer_id": "user_id",
+            **_unchanged("order_timestamp"),
+            "order_date": _ORDER_DATE,
+            "order_hour": "hour(order_timestamp)",
+            "order_day_of_week": calendar.weekday_from_sunday_sql(_ORDER_DATE),
+            **_unchanged("delivery_city"),
+            "season": calendar.season_sql(_ORDER_DATE),
+        },
+    ),
+    "stg_order_items": Staged(
+        ORDER_LINES,
+        {
+            **_unchanged("order_id", "product_id", "quantity"),
+            "cleaned_quantity": "nvl2(quantity, greatest(quantity, 1), NULL)",
+        },
+    ),
+}

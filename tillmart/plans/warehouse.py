@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillmart.clock import reporting_time
 from tillmart.functions.numbers import money
-from tillmart.operators.joins import narrowed_to, semi_join
+from tillmart.operators.joins import hot_keys, narrowed_to, salted_join, semi_join
 from tillmart.plans.intermediate import priced_lines, sum_per_order
 from tillmart.plans.lineage import MODELS
 from tillmart.session import materialize
@@ -31,8 +31,11 @@ class Warehouse:
 
     @classmethod
     def at(cls, spark: SparkSession, source: str, now: datetime | None = None) -> Warehouse:
-        """The models over the shop tables at a location, by default as of the reporting time."""
-        return cls(Shop.at(spark, source), now or reporting_time(spark))
+        """The models over the shop tables at a location, by default as of the reporting time.
+
+        This is for looking at them. A job that publishes opens a verified ``Shop`` instead.
+        """
+        return cls(Shop.at(spark, source, verify=False), now or reporting_time(spark))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in _SOURCES:
@@ -56,7 +59,10 @@ class Warehouse:
         """
         keep = keep or partial(materialize, label="lines-of-orders")
         order_ids = orders.select(F.col("id").alias("order_id"))
-        lines = keep(semi_join(self.shop.lines, order_ids, ["order_id"]))
+        return self.over(orders, keep(semi_join(self.shop.lines, order_ids, ["order_id"])))
+
+    def over(self, orders: DataFrame, lines: DataFrame) -> Warehouse:
+        """The models over a few stored orders and lines, and the products that these name."""
         product_ids = lines.select(F.col("product_id").alias("id"))
         products = narrowed_to(self.shop.products, product_ids, ["id"])
         part = self.shop.replacing({ORDERS: orders, ORDER_LINES: lines, PRODUCTS: products})
@@ -69,8 +75,9 @@ class Warehouse:
 
     @cached_property
     def sales(self) -> DataFrame:
-        """The rows of the sales fact without its key and order totals, which cost a second pass."""
-        return self.priced_lines.join(self["stg_orders"], "order_id")
+        """The rows of the sales fact without its key and order totals."""
+        hot = hot_keys(self.shop.lines, "order_id")
+        return salted_join(self.priced_lines, self["stg_orders"], "order_id", "product_id", hot=hot)
 
     @cached_property
     def order_sales(self) -> DataFrame:
@@ -86,9 +93,9 @@ class Warehouse:
 
         Only quantities are summed over the lines; the price is applied once per product.
         """
+        items, orders = self["stg_order_items"], self["stg_orders"]
         units = (
-            self["stg_order_items"]
-            .join(self["stg_orders"], "order_id", "left_semi")
+            salted_join(items, orders, "order_id", "product_id", "left_semi")
             .groupBy("product_id")
             .agg(F.sum("cleaned_quantity").alias("units"), F.lit(True).alias("has_sales"))
         )

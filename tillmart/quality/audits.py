@@ -12,7 +12,7 @@ from tillmart.functions.calendar import wall_clock, whole_seconds_between
 from tillmart.functions.conditions import is_not_positive, is_null
 from tillmart.functions.numbers import money, or_zero, to_cents
 from tillmart.functions.sketches import distinct_estimate, distinct_sketch
-from tillmart.operators.joins import labelled_union
+from tillmart.operators.joins import labelled_union, lookup_join
 from tillmart.plans.intermediate import total_revenue_or_zero
 from tillmart.plans.marts import sales_id
 from tillmart.plans.warehouse import Warehouse
@@ -65,7 +65,8 @@ def revenue_not_positive(warehouse: Warehouse) -> DataFrame:
     """
     shop, shown = warehouse.shop, ("order_id", "product_id", "quantity", "unit_price")
     prices = shop.products.withColumnsRenamed({"id": "product_id", "price": "unit_price"})
-    versions = {"raw": shop.lines.join(prices, "product_id"), "staged": warehouse.priced_lines}
+    raw = lookup_join(shop.lines, prices, "product_id", "order_id")
+    versions = {"raw": raw, "staged": warehouse.priced_lines}
     lines = labelled_union("version", ((v, rows.select(*shown)) for v, rows in versions.items()))
     lines = lines.withColumn("revenue", money(F.col("quantity") * F.col("unit_price")))
     # Few lines fail, so their orders are looked up last.
@@ -108,8 +109,7 @@ def revenue_reconciliation(warehouse: Warehouse) -> DataFrame:
         .when(is_null("quantity"), "null_quantity")
     )
     per_order = (
-        warehouse["stg_order_items"]
-        .join(products, "product_id", "left")
+        lookup_join(warehouse["stg_order_items"], products, "product_id", "order_id", "left")
         .groupBy("order_id", line_fault.alias("line_fault"))
         .agg(
             F.count("*").alias("lines"),

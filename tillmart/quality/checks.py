@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.conditions import any_null, any_of
 from tillmart.functions.numbers import or_zero
+from tillmart.operators.joins import lookup_join
 
 
 def status_of(failures: Column) -> Column:
@@ -41,10 +42,13 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     return counts.where(F.col("n_records") > 1)
 
 
-def orphans(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """The rows whose non-null ``column`` is no id of the parent table."""
-    ids = parent.select(F.col("id").alias(column))
-    return rows.where(F.col(column).isNotNull()).join(ids, column, "left_anti")
+def orphans(rows: DataFrame, column: str, parent: DataFrame, spread_by: str) -> DataFrame:
+    """The rows whose non-null ``column`` is no id of the parent table.
+
+    ``spread_by`` is a column that varies among the many rows of one parent.
+    """
+    ids, named = parent.select(F.col("id").alias(column)), rows.where(F.col(column).isNotNull())
+    return lookup_join(named, ids, column, spread_by, "left_anti")
 
 
 def key_summary(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -99,7 +99,7 @@ def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     broken = (
         (
             table.name,
-            checks.orphans(shop[table], name, shop[parent]).select(
+            checks.orphans(shop[table], name, shop[parent], min(set(table.key) - {name})).select(
                 F.lit(name).alias("column_name"),
                 key_text(*table.key).alias("row_key"),
                 F.col(name).alias("missing_id"),

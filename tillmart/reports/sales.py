@@ -45,19 +45,10 @@ def categories_by_revenue(product_sales: DataFrame) -> DataFrame:
 
 
 def newest_sales(warehouse: Warehouse, count: int = 20) -> DataFrame:
-    """The most recent sales, ties by ``sales_id``.
-
-    The last day with orders nearly always holds enough of them, so the lines of all other orders
-    are joined only if it does not.
-    """
+    """The most recent sales, ties by ``sales_id``. Each task passes on only its own newest."""
     newest_first = (F.desc("order_timestamp"), sales_id())
-    orders, day = warehouse.shop.orders, F.col("order_timestamp").cast("date")
-    of_last_day = materialize(orders.where(day == orders.agg(F.max(day)).scalar()), "last-orders")
-    sales = warehouse.for_orders(of_last_day).sales
-    if sales.count() < count:
-        sales = warehouse.sales
     return (
-        sales.orderBy(*newest_first)
+        warehouse.sales.orderBy(*newest_first)
         .limit(count)
         .select(
             sales_id().alias("sales_id"),
