@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 from decimal import Decimal
-from itertools import islice
 
 import pytest
 from pyspark import TaskContext
@@ -15,6 +14,7 @@ from tests.shops import NOW, at, clean_tables, frame_of, rows_of, write_tables
 from tillmart.loading import backlog, queries
 from tillmart.loading.generator import Generator
 from tillmart.loading.loader import INPUTS, Loader, load_sources, quarantine_of
+from tillmart.loading.synthetic import generate_and_load
 from tillmart.sources.catalog import parse_catalog, read_catalog_text
 from tillmart.sources.schemas import ORDER_LINES, ORDERS, PRODUCTS, USERS
 from tillmart.sources.store import TableStore
@@ -107,7 +107,7 @@ def test_stored_rows_are_unchanged(loaded, shop):
 
 
 def test_quarantine_keeps_the_whole_row_and_every_reason(loaded):
-    [(*row, breaches)] = rows_of(loaded.read(quarantine_of(ORDERS)))
+    [(*row, breaches, _)] = rows_of(loaded.read(quarantine_of(ORDERS)))
     assert tuple(row) == OFFERS[ORDERS][2]
     assert [tuple(breach.values()) for breach in breaches] == [
         ("order_timestamp", "not_null", None),
@@ -140,8 +140,8 @@ def test_backlog_resumes_after_a_stop_and_takes_up_late_batches(spark, shop, tmp
     store = copy_of(spark, shop, tmp_path)
     # The stop: both days are written, but only the first is recorded.
     parts = backlog.stage_order_days(store, on_time, parts=2)
-    for finished in islice(parts, 1):
-        store.publish(**{backlog.FINISHED_DAYS: finished})
+    next(parts)
+    store.publish()
     next(parts)
 
     loaded_parts = [
@@ -153,6 +153,25 @@ def test_backlog_resumes_after_a_stop_and_takes_up_late_batches(spark, shop, tmp
     assert rows_of(orders, "id", "seq") == [(103, 2), (104, 4), (105, 1), (106, 3), (107, 5)]
 
 
+def test_two_batches_of_one_day_and_one_size_are_both_stored(spark, shop, tmp_path):
+    store = copy_of(spark, shop, tmp_path)
+    for first in (0, 10):
+        rows = [(seq, SENT, 1, PLACED, None) for seq in range(first, first + 10)]
+        backlog.load_order_backlog(spark, frame_of(spark, INPUTS[ORDERS], rows), store.root)
+    stored = new_rows(TableStore(spark, store.root), ORDERS)
+    assert rows_of(stored, "seq") == [(seq,) for seq in range(20)]
+
+
+def test_generated_rows_take_no_row_numbers_from_other_senders(spark, shop, offers, tmp_path):
+    def inserted(report):
+        return dict(rows_of(report, "table_name", "inserted"))[ORDERS.name]
+
+    moments = (NOW, NOW - timedelta(days=1), NOW)
+    runs = (generate_and_load(spark, str(tmp_path), moment, existing=shop) for moment in moments)
+    assert list(map(inserted, runs)) == [10, 10, 0]
+    assert inserted(load_sources(spark, {ORDERS: offers[ORDERS]}, str(tmp_path))) == 2
+
+
 def test_catalogue_files_are_numbered_in_order(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": 64})
     (tmp_path / "b.csv").write_text("Last,cables,n/a,\n")

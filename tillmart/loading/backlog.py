@@ -13,30 +13,21 @@ from tillmart.operators.joins import labelled_union
 from tillmart.sources.schemas import ORDERS
 from tillmart.sources.store import TableStore
 
-# The store's note that maps each finished day to the number of rows it offered.
-FINISHED_DAYS = "finished_order_days"
-
 DEFAULT_PARTS = 4
 
 
-def stage_order_days(
-    store: TableStore, offered: DataFrame, parts: int
-) -> Iterator[dict[str, int]]:
+def stage_order_days(store: TableStore, offered: DataFrame, parts: int) -> Iterator[Sequence[str]]:
     """Write the unfinished days of ``batch_time`` in up to ``parts`` steps, oldest first.
 
-    After each step this yields the record of finished days that is to be published with its rows.
-    A finished day is taken up again only if late batches have changed its number of rows.
+    After each step this yields its days, which are not published yet. A day is unfinished while any
+    row that it offers is neither in the table nor in the quarantine.
     """
-    day = F.col("batch_time").cast("date")
+    day = F.col("batch_time").cast("date").cast("string")
     # One row per calendar day.
-    per_day = offered.groupBy(day.cast("string")).agg(F.count_distinct("seq")).collect()
-    sizes = dict(map(tuple, per_day))
-    finished = dict(store.notes.get(FINISHED_DAYS, {}))
-    pending = sorted(name for name, size in sizes.items() if finished.get(name) != size)
-    for days in _split(pending, parts):
-        Loader(store, {ORDERS: offered.where(day.cast("string").isin(*days))}).load(ORDERS)
-        finished |= {name: sizes[name] for name in days}
-        yield dict(finished)
+    pending = Loader(store, {ORDERS: offered}).unhandled(ORDERS).select(day).distinct().collect()
+    for days in _split(sorted(name for (name,) in pending), parts):
+        Loader(store, {ORDERS: offered.where(day.isin(*days))}).load(ORDERS)
+        yield days
 
 
 def load_order_backlog(
@@ -44,13 +35,13 @@ def load_order_backlog(
 ) -> int:
     """Load order batches into a target that holds the shop tables; returns the parts it loaded.
 
-    A part's rows and its record of finished days are published as one change, so after a stop at
-    any point a new call loads exactly what is missing.
+    The stored and the quarantined rows are the record of finished work, and those of a part are
+    published as one change. So after a stop at any point a new call loads exactly what is missing.
     """
     store = TableStore(spark, target)
     first_version = store.version
-    for finished in stage_order_days(store, offered, parts):
-        store.publish(**{FINISHED_DAYS: finished})
+    for _ in stage_order_days(store, offered, parts):
+        store.publish()
     return store.version - first_version
 
 

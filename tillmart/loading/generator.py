@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions import calendar
 from tillmart.functions.conditions import is_too_long
-from tillmart.operators.sequences import numbered
+from tillmart.operators.sequences import SortedRanges
 from tillmart.session import small_frame
 from tillmart.sources.schemas import INCOMING_ORDER_LINES, INCOMING_ORDERS, INCOMING_USERS
 from tillmart.sources.tables import Shop
@@ -36,12 +36,11 @@ EMAIL_DOMAIN = "generated.example"
 
 @dataclass(frozen=True)
 class Generator:
-    """Makes rows in the form of the incoming tables, numbered from ``first_seq``."""
+    """Makes rows in the form of the incoming tables, numbered from 1."""
 
     shop: Shop
     now: datetime
     seed: int = 0
-    first_seq: int = 1
 
     def users(self, count: int) -> DataFrame:
         """Sign-ups of people aged 14 to 70, each with an email of their own."""
@@ -55,7 +54,7 @@ class Generator:
             }
         )
         for name in ("name", "surname"):
-            rows = self._draw(rows, self._texts(self.shop.users, name))
+            rows = self._draw(rows, count, self._texts(self.shop.users, name))
         return rows.select(*INCOMING_USERS.schema.names)
 
     def orders(self, count: int) -> DataFrame:
@@ -63,20 +62,20 @@ class Generator:
         micros_ago = self._below("order_timestamp", ORDER_TIME_SPAN // timedelta(microseconds=1))
         placed = calendar.from_epoch_micros(calendar.epoch_micros(self.now) - micros_ago)
         rows = self._rows(count).withColumn("order_timestamp", placed)
-        rows = self._draw(rows, self.shop.users.select(F.col("id").alias("user_id")))
-        rows = self._draw(rows, self._texts(self.shop.orders, "delivery_city"))
+        rows = self._draw(rows, count, self.shop.users.select(F.col("id").alias("user_id")))
+        rows = self._draw(rows, count, self._texts(self.shop.orders, "delivery_city"))
         return rows.select(*INCOMING_ORDERS.schema.names)
 
     def order_lines(self, count: int) -> DataFrame:
         """Lines of existing orders and products. Pairs may repeat; the load skips those."""
         quantity = (self._below("quantity", MAX_QUANTITY) + 1).cast("int")
         rows = self._rows(count).withColumn("quantity", quantity)
-        rows = self._draw(rows, self.shop.products.select(F.col("id").alias("product_id")))
-        rows = self._draw(rows, self.shop.orders.select(F.col("id").alias("order_id")))
+        rows = self._draw(rows, count, self.shop.products.select(F.col("id").alias("product_id")))
+        rows = self._draw(rows, count, self.shop.orders.select(F.col("id").alias("order_id")))
         return rows.select(*INCOMING_ORDER_LINES.schema.names)
 
     def _rows(self, count: int) -> DataFrame:
-        numbers = self.shop.users.sparkSession.range(self.first_seq, self.first_seq + count)
+        numbers = self.shop.users.sparkSession.range(1, count + 1)
         minute = calendar.wall_clock(self.now.replace(second=0, microsecond=0))
         return numbers.select(F.col("id").alias("seq"), minute.alias("batch_time"))
 
@@ -84,11 +83,17 @@ class Generator:
         """An even choice of 0 to limit - 1, independent for every row and purpose."""
         return F.pmod(F.xxhash64(F.lit(self.seed), F.lit(purpose), "seq"), F.lit(limit))
 
-    def _draw(self, rows: DataFrame, choices: DataFrame) -> DataFrame:
-        """Give each row one of the distinct values of a one-column frame; no rows without any."""
+    def _draw(self, rows: DataFrame, count: int, choices: DataFrame) -> DataFrame:
+        """Give each of ``count`` rows one of the distinct values of a one-column frame, if any.
+
+        The rows draw from a seeded shortlist several times their number, so a few new rows do not
+        cost a sort of a huge table. Every value has the same chance of being on it.
+        """
         name = choices.columns[0]
-        slots = numbered(choices, [name], "_slot")
-        picked = rows.withColumn("_slot", self._below(name, max(choices.count(), 1)) + 1)
+        ticket = F.pmod(F.xxhash64(F.lit(self.seed), name), F.lit(max(choices.count(), 1)))
+        shortlist = SortedRanges.of(choices.where(ticket < 16 * count + 1000), [name])
+        slots = shortlist.scan(running={"_slot": F.lit(1)}).rows
+        picked = rows.withColumn("_slot", self._below(name, max(shortlist.rows.count(), 1)) + 1)
         return picked.join(slots, "_slot").drop("_slot")
 
     @staticmethod

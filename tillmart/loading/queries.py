@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import partial
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,8 +89,8 @@ def load_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     store.publish()
 
     parts = backlog.stage_order_days(store, offered, parts=3)
-    for finished in islice(parts, 1):
-        store.publish(**{backlog.FINISHED_DAYS: finished})
+    next(parts, None)
+    store.publish()
     # The stop: the second part's rows are written, but it is never recorded as done.
     next(parts, None)
 

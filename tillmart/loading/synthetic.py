@@ -19,7 +19,6 @@ from tillmart.sources.tables import Shop
 ROWS_PER_RUN = {USERS: 5, ORDERS: 10, ORDER_LINES: 100}
 
 _MAKERS = {USERS: Generator.users, ORDERS: Generator.orders, ORDER_LINES: Generator.order_lines}
-_LAST_RUN = "last_generated_at"
 
 
 def generate_and_load(
@@ -33,20 +32,19 @@ def generate_and_load(
     """Add generated users, then orders of all users, then lines of all orders, as one change.
 
     A new shop starts from ``existing``, or empty with the products of ``catalog``. ``now`` is also
-    the seed, and a run for a moment that is already loaded adds nothing, so a scheduler may retry
-    freely. Returns the report of the load.
+    the seed. Each moment is a sender of its own, so it takes no row numbers from real batches, and
+    a second run for it adds nothing. Returns the report of the load.
     """
     store = TableStore(spark, target)
     seeding = Loader(store, {} if catalog is None else {PRODUCTS: catalog})
     seeding.create_tables(existing)
     before, outcomes = row_counts(store), dict.fromkeys(SHOP_TABLES, Outcome())
     seed = epoch_micros(now)
-    if _LAST_RUN not in store.notes or store.notes[_LAST_RUN] < seed:
+    sender = f"generator {seed}"
+    if all(store.read(table.name).where(F.col("sender") == sender).isEmpty() for table in _MAKERS):
         outcomes[PRODUCTS] = seeding.load(PRODUCTS)
         for table, make in _MAKERS.items():
-            last_seq = store.read(table.name).agg(F.max("seq")).first()[0] or 0
-            generator = Generator(Shop.of_store(store), now, seed, first_seq=last_seq + 1)
-            batch = store.scratch(make(generator, rows[table]))
-            outcomes[table] = Loader(store, {table: batch}).load(table)
-        store.publish(**{_LAST_RUN: seed})
+            batch = store.scratch(make(Generator(Shop.of_store(store), now, seed), rows[table]))
+            outcomes[table] = Loader(store, {table: batch}, sender).load(table)
+        store.publish()
     return load_report(store, before, outcomes)
