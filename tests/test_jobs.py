@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,14 +15,16 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.shops import NOW, at, clean_tables, frame_of, rows_of, write_tables
 from tillmart.jobs import layouts, queries, refresh, sql
-from tillmart.jobs.build import build, mart_sizes, register_marts
-from tillmart.jobs.export import ExportError, export_marts
+from tillmart.jobs.build import build, control_totals, mart_sizes, register_marts
+from tillmart.jobs.export import ExportError, export_marts, swap_statements
 from tillmart.jobs.extract import extract_sources
 from tillmart.jobs.late_lines import merge_late_lines
+from tillmart.jobs.naming import Names
+from tillmart.loading.marker import LoadMarker
 from tillmart.plans.lineage import MARTS
 from tillmart.plans.warehouse import Warehouse
 from tillmart.quality.suite import DataTestsFailed, select_tests
-from tillmart.session import materialize
+from tillmart.session import materialize, small_frame
 from tillmart.sources.database import Database, shop_in_database
 from tillmart.sources.schemas import INCOMING_ORDER_LINES, ORDER_LINES, ORDERS, PRODUCTS, USERS
 from tillmart.sources.store import TableStore
@@ -45,7 +48,7 @@ def faulty(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def built(spark, clean, tmp_path_factory):
-    return build(spark, clean, str(tmp_path_factory.mktemp("built")), NOW)
+    return build(spark, clean, str(tmp_path_factory.mktemp("built")), NOW, names=Names("built"))
 
 
 @pytest.fixture
@@ -68,8 +71,8 @@ def database(tmp_path):
 def test_build_gives_views_and_tables_but_nothing_for_intermediate_models(spark, built):
     assert built.tables == sorted(MARTS)
     assert mart_sizes(built) == CLEAN_SIZES
-    assert spark.catalog.tableExists("stg_orders")
-    assert not spark.catalog.tableExists("int_user_metrics")
+    assert spark.catalog.tableExists("built_staging.stg_orders")
+    assert not spark.catalog.databaseExists("built_intermediate")
     register_marts(spark, built.root, view_prefix="published_")
     assert spark.sql("SELECT sum(revenue) FROM published_fct_sales").first()[0] == 61_500
 
@@ -108,7 +111,7 @@ def test_broken_build_publishes_nothing_and_runs_no_tests(spark, faulty, marts,
 
 
 def test_refresh_gives_up_on_a_load_that_does_not_finish(spark, clean, tmp_path):
-    marker, target = str(tmp_path / "loaded"), str(tmp_path / "marts")
+    marker, target = LoadMarker(str(tmp_path), "run 1"), str(tmp_path / "marts")
     with pytest.raises(TimeoutError):
         refresh.refresh(spark, clean, target, NOW, load_marker=marker, timeout=0.1)
     assert not Path(target).exists()
@@ -135,12 +138,16 @@ def test_second_extract_replaces_the_first(spark, clean, odd_data, tmp_path):
         ({"order_id": [1], "product_id": [1], "quantity": ["1"]}, "quantity is string"),
     ],
 )
-def test_extract_refuses_a_changed_schema(spark, tmp_path, columns, complaint):
+def test_jobs_refuse_a_changed_schema(spark, marts, tmp_path, columns, complaint):
     source = write_tables(tmp_path / "source", {})
     pq.write_table(pa.table(columns), table_path(source, ORDER_LINES))
     with pytest.raises(SchemaError, match=complaint):
         extract_sources(spark, source, str(tmp_path / "landing"))
     assert not (tmp_path / "landing").exists()
+    for job in (build, refresh.refresh, refresh.publish_if_tests_pass):
+        with pytest.raises(SchemaError, match=complaint):
+            job(spark, source, marts, NOW)
+    assert mart_sizes(TableStore(spark, marts)) == CLEAN_SIZES
 
 
 def test_merged_fact_equals_a_rebuild_however_often_lines_are_offered(spark, clean, marts):
@@ -154,19 +161,39 @@ def test_merged_fact_equals_a_rebuild_however_often_lines_are_offered(spark, cle
     assert_same_rows(store.read("fct_sales"), rebuilt["fct_sales"])
 
 
+def test_lines_are_merged_again_after_a_rebuild(spark, clean, marts):
+    offered = frame_of(spark, INCOMING_ORDER_LINES, [(1, at("2024-01-25"), 101, 11, 2)])
+    for _ in range(2):
+        build(spark, clean, marts, NOW, select=["fct_sales"])
+        store = merge_late_lines(spark, Shop.at(spark, clean), offered, marts, NOW)
+        assert store.read("fct_sales").count() == 5
+
+
+def test_marts_agree_when_a_product_was_sold_at_two_prices(spark, marts, tmp_path):
+    tables = clean_tables()
+    tables[PRODUCTS] = [(10, "Cable", "cables", Decimal(900), None), tables[PRODUCTS][1]]
+    later = write_tables(tmp_path / "later", tables)
+    offered = frame_of(spark, INCOMING_ORDER_LINES, [(1, at("2024-01-25"), 102, 10, 1)])
+    merge_late_lines(spark, Shop.at(spark, later), offered, marts, NOW)
+    store = build(spark, later, marts, NOW, select=["kpi_daily_sales", "kpi_category_sales"])
+    totals = control_totals(store).where(F.col("mart") != "dim_users")
+    assert rows_of(totals, "revenue_total") == [(61_500 + 900,)] * 3
+
+
 @pytest.mark.parametrize("grain", ["day", "month"])
-def test_one_date_is_read_and_replaced_on_its_own(spark, built, tmp_path, grain):
-    fact, folder, day = built.read("fct_sales"), str(tmp_path / "by-date"), date(2024, 1, 5)
-    layouts.SalesByDate.write(fact, folder, grain)
-    table = layouts.SalesByDate.open(spark, folder)
-    is_dropped = (F.col("order_date") == day) & (F.col("product_id") == 10)
-    table.replace_dates(table.read(day, day).where(~is_dropped))
-    assert_same_rows(table.read(), fact.where(~is_dropped))
+def test_dates_are_read_replaced_and_emptied_on_their_own(spark, built, tmp_path, grain):
+    fact, day, next_day = built.read("fct_sales"), date(2024, 1, 5), date(2024, 1, 6)
+    table = layouts.SalesByDate(spark, str(tmp_path))
+    table.write(fact, grain)
+    dates = small_frame(spark, [(day,), (next_day,)], "order_date date")
+    table.replace_dates(dates, table.read(day, day).where(F.col("product_id") == 11))
+    assert_same_rows(table.read(), fact.where(F.col("product_id") == 11))
 
     # December's files are corrupted on purpose, to show that January is read without them.
-    for path in Path(folder).glob(f"{grain}=2023-12-*/*.parquet"):
+    december = list(tmp_path.glob("fct_sales/*/part=202312*/*.parquet"))
+    for path in december:
         path.write_text("not Parquet")
-    assert rows_of(table.read(first=day), "order_id") == [(100,), (101,)]
+    assert december and rows_of(table.read(first=day), "order_id") == [(100,)]
 
 
 def test_bucketed_fact_is_sorted_replaced_and_grouped_without_a_shuffle(
@@ -219,6 +246,11 @@ def test_failed_export_leaves_the_earlier_copies(spark, built, database, monkeyp
     assert database.count(spark, "fct_sales") == 7
 
 
+def test_database_without_transactions_swaps_a_mart_in_one_step():
+    statements = swap_statements(Database("jdbc:clickhouse://olap.example"), "dim_users", True)
+    assert statements[0] == "EXCHANGE TABLES dim_users AND dim_users_loading"
+
+
 def test_database_tables_are_read_in_ranges_with_the_declared_types(spark, clean, database):
     shop = Shop.at(spark, clean)
     narrow = shop.orders.withColumns({name: F.col(name).cast("int") for name in ("id", "user_id")})

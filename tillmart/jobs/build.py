@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -10,76 +10,91 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.functions.numbers import money, or_zero
+from tillmart.jobs.late_lines import forget_late_lines
+from tillmart.jobs.naming import Names
 from tillmart.operators.joins import labelled_union
-from tillmart.operators.sizing import is_small
+from tillmart.plans.intermediate import int_user_metrics
 from tillmart.plans.lineage import MARTS, Model, select_models
 from tillmart.plans.warehouse import Warehouse
-from tillmart.session import materialize, run_together
+from tillmart.session import run_together
 from tillmart.sources.store import TableStore
 from tillmart.sources.tables import Shop
 
 # The column of each mart that adds up to its revenue.
-_REVENUE_COLUMNS = {
+REVENUE_COLUMNS = {
     "fct_sales": "revenue",
     "dim_users": "total_spent",
     "kpi_daily_sales": "total_revenue",
     "kpi_category_sales": "total_revenue",
 }
 
+# The store's note on how each staging view was last defined: prefix, source and time.
+_STAGING_VIEWS = "staging_views"
+
 
 def build(
     spark: SparkSession,
-    source: str | Shop,
+    source: str,
     target: str,
     now: datetime,
     select: Sequence[str] = (),
-    view_prefix: str = "",
+    names: Names | None = None,
 ) -> TableStore:
     """Build the selected models (all by default) from ``source`` and publish them at ``target``.
 
-    Models outside the selection are left as they are. Views belong to the session and are named
-    ``view_prefix`` plus the model.
+    Models outside the selection are left as they are. With ``names``, staging views and marts are
+    entered in the catalog. A source with a missing column or a wrong type raises ``SchemaError``,
+    and nothing is published.
     """
-    models = select_models(*select)
-    warehouse = Warehouse(Shop.at(spark, source) if isinstance(source, str) else source, now)
-    store = TableStore(spark, target)
-    for model in models:
-        if model.materialized == "view":
-            warehouse[model.name].createOrReplaceTempView(view_prefix + model.name)
-    if write_marts(store, warehouse, models):
-        store.publish(built_at=now.isoformat())
+    models, store = select_models(*select), TableStore(spark, target)
+    write_marts(store, Warehouse(Shop.at(spark, source), now), models)
+    if names:
+        name_models(store, names, source, now, models)
+    store.publish(built_at=now.isoformat())
     return store
 
 
-def write_marts(store: TableStore, warehouse: Warehouse, models: Sequence[Model]) -> list[str]:
-    """Write the tables among ``models`` without publishing them, and return their names.
+def name_models(
+    store: TableStore, names: Names, source: str, now: datetime, models: Sequence[Model]
+) -> None:
+    """Define the staging views among ``models``, and name the marts when they are published."""
+    if staging := [model.name for model in models if model.materialized == "view"]:
+        names.publish_staging(store.spark, source, now, staging)
+        defined = dict.fromkeys(staging, [names.prefix, source, now.isoformat()])
+        store.notes[_STAGING_VIEWS] = store.notes.get(_STAGING_VIEWS, {}) | defined
+    names.attach_marts(store)
+
+
+def write_marts(store: TableStore, warehouse: Warehouse, models: Sequence[Model]) -> None:
+    """Write the tables among ``models`` without publishing them.
 
-    Marts that do not depend on each other are written side by side. A mart reads the written
-    copy of an upstream mart, whether from this build or, if that is not selected, an earlier one.
+    The fact comes first, and the others side by side from it, so the lines are priced only once.
+    The KPI tables read the fact of an earlier build if it is not selected.
     """
-    waiting = {model.name: model for model in models if model.materialized == "table"}
-    selected = list(waiting)
-    for name in MARTS:
-        if name not in waiting and name in store:
-            warehouse.use_stored(name, store.read(name))
-    if {"fct_sales", "dim_users"} <= waiting.keys() and not is_small(warehouse.shop.products):
-        # Both need the order totals, which now cost a shuffle of all lines by product.
-        totals = materialize(warehouse["int_order_aggregates"], "order-totals")
-        warehouse.use_stored("int_order_aggregates", totals)
-    while waiting:
-        ready = [name for name, model in waiting.items() if waiting.keys().isdisjoint(model.inputs)]
-        run_together(store.spark, *(partial(store.replace, n, warehouse[n]) for n in ready))
-        for name in ready:
-            warehouse.use_stored(name, store.read(name))
-            del waiting[name]
-    return selected
+    tables = [model.name for model in models if model.materialized == "table"]
+    if "fct_sales" in tables:
+        tables.remove("fct_sales")
+        fact = store.replace("fct_sales", warehouse["fct_sales"])
+        forget_late_lines(store)
+        totals = fact.groupBy("order_id").agg(F.max("order_total").alias("order_total"))
+        warehouse.use_stored("int_user_metrics", int_user_metrics(warehouse["stg_orders"], totals))
+    if "fct_sales" in store:
+        warehouse.use_stored("fct_sales", store.read("fct_sales"))
+    run_together(store.spark, *(partial(store.replace, name, warehouse[name]) for name in tables))
 
 
 def register_marts(spark: SparkSession, target: str, view_prefix: str = "") -> None:
-    """Offer the published tables at ``target`` to ``spark.sql``, all from the same build."""
+    """Offer the published tables at ``target`` to ``spark.sql``, all from the same build.
+
+    Their catalog names are defined again too, for a session whose catalog ends with it.
+    """
     store = TableStore(spark, target)
     for name in store.tables:
         store.read(name).createOrReplaceTempView(view_prefix + name)
+    store.point_views()
+    for model, (prefix, source, now) in store.notes.get(_STAGING_VIEWS, {}).items():
+        if not spark.catalog.tableExists(Names(prefix)[model]):
+            Names(prefix).publish_staging(spark, source, datetime.fromisoformat(now), [model])
 
 
 def mart_sizes(store: TableStore) -> dict[str, int]:
@@ -89,14 +104,19 @@ def mart_sizes(store: TableStore) -> dict[str, int]:
     return dict(zip(names, counts, strict=True))
 
 
-def control_totals(store: TableStore) -> DataFrame:
-    """Rows, revenue and orders of each stored mart, to see at a glance that they agree."""
+def control_totals(store: TableStore, slices: Mapping[str, str] | None = None) -> DataFrame:
+    """Rows, revenue and orders of each stored mart, to see at a glance that they agree.
+
+    ``slices`` names a column of each mart by whose values, as ``slice``, its totals are split.
+    """
 
     def totals(name: str) -> DataFrame:
         orders = F.count_distinct("order_id") if name == "fct_sales" else F.sum("total_orders")
-        return store.read(name).agg(
+        by = [F.col(slices[name]).cast("string").alias("slice")] if slices else []
+        groups = store.read(name).groupBy(*by)
+        return groups.agg(
             F.count("*").alias("row_count"),
-            money(or_zero(F.sum(_REVENUE_COLUMNS[name]))).alias("revenue_total"),
+            money(or_zero(F.sum(REVENUE_COLUMNS[name]))).alias("revenue_total"),
             or_zero(orders).alias("order_count"),
         )
 

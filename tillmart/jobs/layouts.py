@@ -2,84 +2,57 @@
 
 from __future__ import annotations
 
-import operator
 import uuid
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
-from tillmart.operators.sizing import input_bytes
-from tillmart.session import materialize, shuffle_partitions
+from tillmart.session import shuffle_partitions
+from tillmart.sources.partitioning import Partitioning
+from tillmart.sources.store import TableStore
 
-# From this much source data on, a single day fills files of a useful size.
-DAILY_PARTITIONS_FROM_BYTES = 10 * 2**30
+# A partition is numbered by its date written as yyyymmdd, divided by one of these.
+GRAINS = {"day": 1, "month": 100}
+DEFAULT_GRAIN = "month"
 
 
 @dataclass(frozen=True)
 class SalesByDate:
-    """The fact in one partition per ``grain``, 'day' or 'month', each file sorted by date."""
+    """The fact at ``folder``, in one partition per day or month and each file sorted by date."""
 
     spark: SparkSession
     folder: str
-    schema: StructType
-    grain: str
-
-    @classmethod
-    def write(cls, fact: DataFrame, folder: str, grain: str | None = None) -> SalesByDate:
-        """Write the fact to a new folder. By default the grain follows the size of the data."""
-        grain = grain or ("day" if input_bytes(fact) >= DAILY_PARTITIONS_FROM_BYTES else "month")
-        if grain not in ("day", "month"):
-            raise ValueError(f"The grain must be 'day' or 'month', not {grain!r}.")
-        table = cls(fact.sparkSession, folder, fact.schema, grain)
-        table._writer(fact).parquet(folder)
-        return table
 
-    @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> SalesByDate:
-        """A table that was written before and holds at least one sale."""
-        *columns, partition = spark.read.parquet(folder).schema
-        return cls(spark, folder, StructType(columns), partition.name)
+    def write(self, fact: DataFrame, grain: str = DEFAULT_GRAIN) -> None:
+        """Publish the whole fact, in place of any earlier copy."""
+        if grain not in GRAINS:
+            raise ValueError(f"The grain must be 'day' or 'month', not {grain!r}.")
+        digits = "year(order_date) * 10000L + month(order_date) * 100 + day(order_date)"
+        period = f"({digits}) div {GRAINS[grain]}"
+        store = TableStore(self.spark, self.folder)
+        store.replace("fct_sales", fact, by=Partitioning(["order_date"], period))
+        store.publish(grain=grain)
 
-    def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
+    def read(self, first: date = date.min, last: date = date.max) -> DataFrame:
         """The sales from one date through another. Other partitions are not opened."""
-        rows = self._scan()
-        for limit, holds in ((first, operator.ge), (last, operator.le)):
-            if limit:
-                day = F.lit(limit.isoformat()).cast("date")
-                rows = rows.where(holds(F.col(self.grain), self._period(day)))
-                rows = rows.where(holds(F.col("order_date"), day))
-        return rows.drop(self.grain)
-
-    def replace_dates(self, sales: DataFrame) -> None:
-        """Replace the dates that occur in ``sales``, which must be whole days, and keep the rest.
-
-        Only the partitions of these dates are written again. Their new content is first completed
-        in the shared folder, so a failed computation leaves the table as it was.
+        store = TableStore(self.spark, self.folder)
+        if (first, last) == (date.min, date.max):
+            return store.read("fct_sales")
+        low, high = (int(f"{day:%Y%m%d}") // GRAINS[store.notes["grain"]] for day in (first, last))
+        in_range = F.col("order_date").between(first.isoformat(), last.isoformat())
+        return store.read("fct_sales", range(low, high + 1)).where(in_range)
+
+    def replace_dates(self, dates: DataFrame, sales: DataFrame) -> None:
+        """Give each ``order_date`` of ``dates`` its rows of ``sales``, if any, and keep the rest.
+
+        Only the partitions of these dates are written again, and they change together.
         """
-        content = materialize(sales, "replaced-dates")
-        if self.grain == "month":
-            days = [row.order_date for row in content.select("order_date").distinct().collect()]
-            months = list({day.replace(day=1) for day in days})
-            kept = self._scan().where(F.col("month").isin(months) & ~F.col("order_date").isin(days))
-            content = materialize(content.unionByName(kept.drop("month")), "replaced-months")
-        writer = self._writer(content).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder)
-
-    def _period(self, day: Column) -> Column:
-        return day if self.grain == "day" else F.trunc(day, "month")
-
-    def _scan(self) -> DataFrame:
-        schema = StructType([*self.schema, StructField(self.grain, DateType())])
-        return self.spark.read.schema(schema).parquet(self.folder)
-
-    def _writer(self, sales: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small partition one file and splits a sale day over many tasks.
-        placed = sales.withColumn(self.grain, self._period(F.col("order_date")))
-        balanced = placed.hint("rebalance", self.grain)
-        return balanced.sortWithinPartitions(self.grain, "order_date").write.partitionBy(self.grain)
+        store = TableStore(self.spark, self.folder)
+        dates = store.scratch(dates.select("order_date").distinct())
+        store.replace_keys("fct_sales", dates, sales.join(dates, "order_date", "left_semi"))
+        store.publish()
 
 
 def write_by_customer(fact: DataFrame, table: str, folder: str, buckets: int | None = None) -> None:

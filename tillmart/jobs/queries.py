@@ -6,31 +6,38 @@ import re
 from functools import partial
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillmart.cdc import merge
+from tillmart.cdc.messages import changes
 from tillmart.clock import reporting_time
-from tillmart.functions.numbers import money
+from tillmart.functions.numbers import money, or_zero
 from tillmart.jobs import layouts, refresh
-from tillmart.jobs.build import build, control_totals, mart_sizes
+from tillmart.jobs.build import REVENUE_COLUMNS, build, control_totals, mart_sizes, write_marts
+from tillmart.jobs.compare import compare_builds
+from tillmart.jobs.dictionary import write_dictionary
 from tillmart.jobs.export import export_marts
 from tillmart.jobs.extract import extract_sources
 from tillmart.jobs.late_lines import merge_late_lines, merged_sales
+from tillmart.jobs.naming import Names
+from tillmart.loading.loader import load_sources, read_offers
+from tillmart.loading.marker import LoadMarker
 from tillmart.operators.joins import labelled_union
 from tillmart.plans.lineage import MARTS, select_models
 from tillmart.plans.warehouse import Warehouse
 from tillmart.quality.suite import select_tests
 from tillmart.session import (
+    Scratch,
     is_single_process,
-    materialize,
     new_work_folder,
     run_together,
     small_frame,
 )
 from tillmart.sources.database import Database
-from tillmart.sources.schemas import INCOMING_ORDER_LINES, ORDER_LINES
+from tillmart.sources.schemas import INCOMING_ORDER_LINES, ORDER_CHANGES, ORDERS
 from tillmart.sources.store import TableStore
-from tillmart.sources.tables import Shop, read_table, table_path
+from tillmart.sources.tables import Shop, read_table
 
 OLAP_URL_SETTING = "spark.tillmart.olap.url"
 SALES_BY_CUSTOMER_TABLE = "tillmart_fct_sales_by_customer"
@@ -56,10 +63,11 @@ def build_selected_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_and_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled refresh, summed up by stage."""
-    target = new_work_folder(spark, "marts")
-    # Order lines are the last table of an export, so their presence marks it as finished.
-    marker = table_path(data_dir, ORDER_LINES)
-    run = refresh.refresh(spark, data_dir, target, reporting_time(spark), load_marker=marker)
+    target, now = new_work_folder(spark, "marts"), reporting_time(spark)
+    # The folder's tables stand for this run's finished load.
+    marker = LoadMarker(new_work_folder(spark, "markers"), run_id=now.isoformat())
+    marker.set(spark, data_dir)
+    run = refresh.refresh(spark, data_dir, target, now, load_marker=marker)
     return refresh.run_summary(TableStore(spark, target), run)
 
 
@@ -97,7 +105,7 @@ def publish_marts_if_tests_pass(spark: SparkSession, data_dir: str) -> DataFrame
 def fct_sales_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact, merge the offered lines into it; the rows this inserted or updated."""
     shop, target = Shop.at(spark, data_dir), new_work_folder(spark, "marts")
-    build(spark, shop, target, reporting_time(spark), select=["fct_sales"])
+    build(spark, data_dir, target, reporting_time(spark), select=["fct_sales"])
     offered = read_table(spark, data_dir, INCOMING_ORDER_LINES)
     store = merge_late_lines(spark, shop, offered, target, reporting_time(spark))
     return merged_sales(store).select(
@@ -114,11 +122,14 @@ def fct_sales_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame
 
 def sink_fct_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact by date, rebuild its latest date alone; what each date holds afterwards."""
-    warehouse, folder = Warehouse.at(spark, data_dir), new_work_folder(spark, "sales-by-date")
-    table = layouts.SalesByDate.write(warehouse["fct_sales"], folder)
-    latest = table.read().agg(F.max("order_date")).scalar()
-    orders = warehouse.shop.orders.where(F.col("order_timestamp").cast("date") == latest)
-    table.replace_dates(warehouse.for_orders(materialize(orders, "orders-of-day"))["fct_sales"])
+    warehouse = Warehouse(Shop.at(spark, data_dir), reporting_time(spark))
+    table = layouts.SalesByDate(spark, new_work_folder(spark, "sales-by-date"))
+    table.write(warehouse["fct_sales"])
+    with Scratch(spark, "latest-date") as scratch:
+        latest = scratch.keep(table.read().agg(F.max("order_date").alias("order_date")))
+        on_that_day = F.col("order_timestamp").cast("date") == latest.scalar()
+        orders = scratch.keep(warehouse.shop.orders.where(on_that_day))
+        table.replace_dates(latest, warehouse.for_orders(orders, scratch.keep)["fct_sales"])
     return (
         table.read()
         .groupBy("order_date")
@@ -134,7 +145,7 @@ def sink_fct_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_fct_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact bucketed by customer; each customer's bucket and totals as read back."""
-    fact = Warehouse.at(spark, data_dir)["fct_sales"]
+    fact = Warehouse(Shop.at(spark, data_dir), reporting_time(spark))["fct_sales"]
     folder = new_work_folder(spark, "sales-by-customer")
     layouts.write_by_customer(fact, SALES_BY_CUSTOMER_TABLE, folder)
     # Read as plain files: a bucketed scan would give a dominant customer's rows to one task.
@@ -161,14 +172,65 @@ def export_marts_to_olap_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_marts(spark, target, Database(url))
 
 
+def publish_named_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the models by name, load, rebuild; what plain SQL sees after each step."""
+    tables, marts = new_work_folder(spark, "load"), new_work_folder(spark, "marts")
+    names, now = Names(), reporting_time(spark)
+    load_sources(spark, {}, tables, Shop.at(spark, data_dir))
+    phases = {
+        "built": lambda: build(spark, tables, marts, now, names=names),
+        "loaded": lambda: load_sources(spark, read_offers(spark, data_dir), tables),
+        "rebuilt": lambda: build(spark, tables, marts, now, ["marts"]),
+    }
+    reader, rows = spark.newSession(), []
+    models = [model.name for model in select_models("staging", "marts")]
+    for phase, step in phases.items():
+        step()
+        seen = run_together(reader, *(partial(_read_by_name, reader, names, m) for m in models))
+        rows += [(phase, m, names.schema_of(m), *row) for m, row in zip(models, seen, strict=True)]
+    return small_frame(
+        spark,
+        rows,
+        "phase string, model string, schema_name string, row_count bigint,"
+        " revenue_total decimal(18,2)",
+    )
+
+
+def data_dictionary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish sources and models by name; each column with its description, tests and lineage."""
+    names = Names("documented")
+    build(spark, data_dir, new_work_folder(spark, "marts"), reporting_time(spark), names=names)
+    return write_dictionary(spark, names, new_work_folder(spark, "dictionary"))
+
+
+def compare_mart_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts without and with the changes of the order feed; the rows that differ."""
+    shop, now = Shop.at(spark, data_dir), reporting_time(spark)
+    old, new = (TableStore(spark, new_work_folder(spark, "marts")) for _ in range(2))
+
+    def build_after_changes() -> None:
+        merge.start_from_export(new, shop.orders)
+        merge.merge_changes(new, changes(read_table(spark, data_dir, ORDER_CHANGES)))
+        merged = shop.replacing({ORDERS: merge.current_orders(new)})
+        write_marts(new, Warehouse(merged, now), select_models("marts"))
+        new.publish()
+
+    run_together(spark, partial(build, spark, data_dir, old.root, now), build_after_changes)
+    return compare_builds(spark, old.root, new.root, new_work_folder(spark, "differences"))
+
+
+def _read_by_name(reader: SparkSession, names: Names, model: str) -> Row:
+    revenue = or_zero(F.sum(REVENUE_COLUMNS[model])) if model in MARTS else F.lit(None)
+    return reader.table(names[model]).agg(F.count("*"), money(revenue)).first()
+
+
 def _build_selection(spark: SparkSession, data_dir: str, selector: str) -> DataFrame:
-    target, prefix = new_work_folder(spark, "marts"), re.sub(r"\W", "", selector) + "_"
-    store = build(spark, data_dir, target, reporting_time(spark), [selector], view_prefix=prefix)
-    readers = {"view": lambda name: spark.table(prefix + name), "table": store.read}
+    target, names = new_work_folder(spark, "marts"), Names("only_" + re.sub(r"\W", "", selector))
+    build(spark, data_dir, target, reporting_time(spark), [selector], names)
     rows = [
-        (m.name, m.materialized, readers[m.materialized](m.name).count())
-        if m.materialized in readers
-        else (m.name, m.materialized, None)
+        (m.name, m.materialized, None)
+        if m.materialized == "ephemeral"
+        else (m.name, m.materialized, spark.table(names[m.name]).count())
         for m in select_models(selector)
     ]
     return small_frame(spark, rows, "model string, materialized string, row_count bigint")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,19 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.functions.calendar import instant
-from tillmart.jobs.build import build, mart_sizes, write_marts
+from tillmart.jobs.build import mart_sizes, name_models, write_marts
+from tillmart.jobs.naming import Names
 from tillmart.loading.loader import load_sources, read_offers
+from tillmart.loading.marker import LOAD_TIMEOUT_SECONDS, LoadMarker
 from tillmart.plans.lineage import select_models
 from tillmart.plans.warehouse import Warehouse
 from tillmart.quality.suite import ALL_TESTS, TESTED_COLUMNS, DataTest, Report, run_tests
 from tillmart.session import small_frame
-from tillmart.sources.files import Files
 from tillmart.sources.store import TableStore
 from tillmart.sources.tables import Shop
 
-LOAD_TIMEOUT_SECONDS = 600
-POLL_SECONDS = 30
-
 # The table beside the marts that keeps the test report of every run.
 TEST_REPORTS = "test_reports"
 
@@ -38,28 +35,14 @@ class Run:
     published: bool
 
 
-def wait_for_load(
-    spark: SparkSession,
-    marker: str,
-    timeout: float = LOAD_TIMEOUT_SECONDS,
-    poll: float = POLL_SECONDS,
-) -> None:
-    """Return once the load has created its marker file; raise ``TimeoutError`` if it does not."""
-    files, deadline = Files(spark, marker), time.monotonic() + timeout
-    while not files.exists(marker):
-        remaining = deadline - time.monotonic()
-        if remaining <= 0:
-            raise TimeoutError(f"The load did not create {marker} within {timeout:g} seconds.")
-        time.sleep(min(poll, remaining))
-
-
 def refresh(
     spark: SparkSession,
     source: str,
     target: str,
     now: datetime,
-    load_marker: str | None = None,
+    load_marker: LoadMarker | None = None,
     timeout: float = LOAD_TIMEOUT_SECONDS,
+    names: Names | None = None,
 ) -> Run:
     """Wait for the load, publish new marts, then test the sources and the written fact.
 
@@ -67,10 +50,12 @@ def refresh(
     ``publish_if_tests_pass`` for the other way about.
     """
     if load_marker:
-        wait_for_load(spark, load_marker, timeout)
-    warehouse = Warehouse.at(spark, source, now)
-    store = build(spark, warehouse.shop, target, now)
-    warehouse.use_stored("fct_sales", store.read("fct_sales"))
+        load_marker.wait(spark, timeout)
+    warehouse, store = Warehouse(Shop.at(spark, source), now), TableStore(spark, target)
+    write_marts(store, warehouse, select_models())
+    if names:
+        name_models(store, names, source, now, select_models())
+    store.publish(built_at=now.isoformat())
     return _finish(store, run_tests(spark, warehouse), now, published=True)
 
 
@@ -80,14 +65,16 @@ def publish_if_tests_pass(
     target: str,
     now: datetime,
     gate: Sequence[DataTest] = ALL_TESTS,
+    names: Names | None = None,
 ) -> Run:
     """Build the marts where readers do not look, and publish all four only if ``gate`` passes."""
-    warehouse = Warehouse.at(spark, source, now)
-    aside = TableStore(spark, target)
+    warehouse, aside = Warehouse(Shop.at(spark, source), now), TableStore(spark, target)
     write_marts(aside, warehouse, select_models("marts"))
     report = run_tests(spark, warehouse, gate)
     if report.failed:
         return _finish(TableStore(spark, target), report, now, published=False)
+    if names:
+        name_models(aside, names, source, now, select_models())
     return _finish(aside, report, now, published=True)
 
 
@@ -98,10 +85,11 @@ def load_and_refresh(
     marts: str,
     now: datetime,
     existing: Shop | None = None,
+    names: Names | None = None,
 ) -> Run:
     """Load the batches in ``inputs`` into ``tables``; if that succeeds, refresh ``marts``."""
     load_sources(spark, read_offers(spark, inputs), tables, existing)
-    return refresh(spark, tables, marts, now)
+    return refresh(spark, tables, marts, now, names=names)
 
 
 def visible_run(store: TableStore) -> int | None:
