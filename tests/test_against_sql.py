@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.shops import write_tables
+from tests.shops import AS_IF_LARGE, write_tables
 from tillmart.cdc import queries as cdc
 from tillmart.cdc import sql as cdc_sql
 from tillmart.jobs import queries as jobs
@@ -79,6 +79,7 @@ SQL = {
     streams.stream_category_sales: streams_sql.CURRENT_CATEGORY_SALES_SQL,
     streams.stream_customer_segments: streams_sql.CURRENT_SEGMENTS_SQL,
     streams.daily_sales_after_late_lines: streams_sql.DAILY_SALES_WITH_LATE_LINES_SQL,
+    streams.stream_and_batch_marts_job: streams_sql.STREAMED_MART_SLICES_SQL,
     streams.stream_hourly_changes: streams_sql.HOURLY_CHANGES_SQL,
     streams.stream_load_users: streams_sql.NEW_USERS_SQL,
     streams.stream_lines_meet_orders: streams_sql.LINE_MATCHES_SQL,
@@ -104,17 +105,30 @@ SQL = {
     reports.frequent_product_sets: reports_sql.FREQUENT_SETS_SQL,
 }
 
-# The queries whose plan changes with the size of their input.
+# Between them, these queries reach every place at which a plan changes with the size of its input.
 SIZE_DEPENDENT = (
     models.fct_sales,
+    models.dim_users,
+    models.kpi_category_sales,
+    loads.load_sources_job,
     loads.load_users_upsert,
     jobs.build_marts_job,
     jobs.fct_sales_incremental_merge,
+    quality.dq_relationships,
+    quality.dq_positive_revenue,
+    quality.dq_revenue_reconciliation,
     cdc.cdc_orders_history,
     streams.stream_category_sales,
+    streams.stream_and_batch_marts_job,
+    streams.stream_load_users,
+    streams.stream_lines_meet_orders,
+    reports.latest_sales,
+    reports.top_products_per_category,
     reports.product_abc_classes,
     reports.customer_rfm_scores,
     reports.duplicate_account_groups,
+    reports.products_bought_together,
+    reports.frequent_product_sets,
 )
 
 # One query for each way in which code could trip over having no rows.
@@ -158,6 +172,14 @@ def compared_on_odd_rows(request, spark, odd_data):
     return _compare_together(request, spark, odd_data)
 
 
+@pytest.fixture(scope="module")
+def compared_as_if_large(request, spark, odd_data):
+    session = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        session.conf.set(name, str(value))
+    return _compare_together(request, session, odd_data)
+
+
 @pytest.fixture(scope="module")
 def compared_without_rows(request, spark, tmp_path_factory):
     return _compare_together(request, spark, write_tables(tmp_path_factory.mktemp("empty"), {}))
@@ -170,8 +192,8 @@ def test_query_matches_sql_on_odd_rows(compared_on_odd_rows, capsys, query):
 
 
 @pytest.mark.parametrize("query", SIZE_DEPENDENT, ids=_name)
-def test_plan_for_large_tables_gives_the_same_rows(spark, odd_data, as_if_large, query):
-    _compare(spark, odd_data, query)
+def test_plan_for_large_tables_gives_the_same_rows(compared_as_if_large, query):
+    compared_as_if_large[query].result()
 
 
 @pytest.mark.parametrize("query", TRIED_WITHOUT_ROWS, ids=_name)

@@ -55,7 +55,9 @@ def test_each_fault_gets_the_first_reason_that_applies(spark):
 
 
 def test_city_is_decoded_but_not_cleaned(spark):
-    cities = {r'" Ё\"x "': ' Ё"x ', '""': "", "null": None, "12": "12", '{"a":[1]}': '{"a":[1]}'}
+    cities = {r'" Ё\"x "': ' Ё"x ', '""': "", "null": None, r'"1\u002e50"': "1.50"}
+    written = ("12", "1.50", "-1e3", "1E400", "true", r'{"a": [1, "\"]},"], "delivery_city": 2}')
+    cities |= {f" {text} ": text for text in written} | {r'1,"delivery\u005fcity":2.0': "2.0"}
     rows = [message(n, KEY, value(f',"delivery_city":{city}')) for n, city in enumerate(cities)]
     found = rows_of(changes(feed_of(spark, rows)), "msg_offset", "delivery_city")
     assert found == list(enumerate(cities.values()))

@@ -29,16 +29,26 @@ def test_new_shop_is_generated_refreshed_and_passes_its_tests(spark, run, tmp_pa
 
     assert run(f"refresh --source {tables} --marts {marts} --gate") == 0
     assert TableStore(spark, str(marts)).read("fct_sales").count() == shop.lines.count()
-    assert run(f"lay-out --marts {marts} --folder {tmp_path / 'by-date'}") == 0
+    lay_out = f"lay-out --marts {marts} --folder {tmp_path / 'by-date'}"
+    assert [run(lay_out), run(f"{lay_out} --grain day")] == [0, 0]
+    assert run(f"dictionary --target {tmp_path / 'dictionary'}") == 0
+    assert run(f"compare --old {marts} --new {marts} --target {tmp_path / 'differences'}") == 0
+    # As in a new session whose catalog is not kept, the command has to name the models again.
+    spark.sql("DROP VIEW public_staging.stg_orders")
+    assert run(f"sql --marts {marts} 'SELECT * FROM public_staging.stg_orders'") == 0
     assert run(f"sql --marts {marts} 'SELECT * FROM dim_users' --output {tmp_path / 'users'}") == 0
     assert pq.read_table(tmp_path / "users").num_rows == 5
 
 
-def test_load_leaves_the_marker_that_a_refresh_waits_for(run, tmp_path):
-    places = f"--inputs {tmp_path / 'nothing'} --tables {tmp_path / 'tables'}"
+def test_refresh_waits_for_the_load_of_its_own_run(run, tmp_path):
+    tables, markers = tmp_path / "tables", tmp_path / "markers"
     existing = write_tables(tmp_path / "export", clean_tables())
-    assert run(f"load {places} --existing {existing} --marker {tmp_path / 'done'}") == 0
-    assert (tmp_path / "done").exists()
+    load = f"load --inputs {tmp_path / 'nothing'} --tables {tables} --existing {existing}"
+    assert run(f"{load} --marker {markers} 2024-03-01T12:00") == 0
+    refresh = f"refresh --source {tables} --marts {tmp_path / 'marts'} --timeout 0.1"
+    assert run(f"{refresh} --wait-for {markers} 2024-03-01T12:00") == 0
+    with pytest.raises(TimeoutError):
+        run(f"{refresh} --wait-for {markers} 2024-03-01T12:01")
 
 
 def test_failed_data_test_fails_the_command_after_all_have_run(run, odd_data, capsys):
@@ -56,9 +66,12 @@ def test_stale_source_fails_the_command(run, odd_data):
 def test_stream_takes_what_has_arrived_and_ends(spark, run, tmp_path):
     feed, target = tmp_path / "feed", tmp_path / "target"
     feed.mkdir()
-    pq.write_table(arrow_table(ORDER_CHANGES, [delete(1, 100)]), feed / "0.parquet")
+    for name in ("0.parquet", "1.parquet"):
+        pq.write_table(arrow_table(ORDER_CHANGES, [delete(1, 100)]), feed / name)
     source = write_tables(tmp_path / "export", clean_tables())
-    assert run(f"stream orders --feed {feed} --source {source} --target {target}") == 0
+    places = f"--feed {feed} --source {source} --target {target}"
+    assert run(f"stream orders {places} --files-per-batch 1") == 0
+    assert TableStore(spark, str(target)).notes["last_batch"][1] == 1
     assert run(f"restate --source {source} --inputs {source} --target {target}") == 0
     assert run(f"compact --target {target}") == 0
     orders = TableStore(spark, str(target)).read("orders")

@@ -6,12 +6,12 @@ JSON with the time in microseconds since 1970, or null for a delete.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.calendar import from_epoch_micros
 from tillmart.functions.conditions import any_null, is_null
-from tillmart.functions.records import json_object
+from tillmart.functions.records import json_field_text, json_object
 from tillmart.operators.dedup import last_per_key
 
 ORDERS_TOPIC = "pg.public.orders"
@@ -24,6 +24,8 @@ IMAGE = ("user_id", "order_timestamp", "delivery_city")
 # How the connector spells a key. Only other spellings need the JSON parser.
 _USUAL_KEY = r'\A\{"id":([1-9][0-9]*)\}\z'
 _VALUE_FIELDS = "id bigint, user_id bigint, order_timestamp bigint, delivery_city string"
+# How the parser's rendering of a value that is no string can begin.
+_RESPELLED = r'\A(-?[0-9]|[\[{]|"-?Infinity")'
 
 
 def decode(feed: DataFrame, topic: str = ORDERS_TOPIC) -> DataFrame:
@@ -61,11 +63,21 @@ def decode(feed: DataFrame, topic: str = ORDERS_TOPIC) -> DataFrame:
             value.isNull().alias("is_deleted"),
             "row.user_id",
             from_epoch_micros(F.col("row.order_timestamp")).alias("order_timestamp"),
-            "row.delivery_city",
+            _city(F.col("row.delivery_city"), value).alias("delivery_city"),
         )
     )
 
 
+def _city(parsed: Column, value: Column) -> Column:
+    """A city that is a JSON string, decoded; any other keeps its JSON text."""
+
+    def choose(written: Column) -> Column:
+        return F.when(written.startswith('"'), parsed).otherwise(written)
+
+    written = F.array(json_field_text(value, "delivery_city"))
+    return F.when(parsed.rlike(_RESPELLED), F.transform(written, choose)[0]).otherwise(parsed)
+
+
 def well_formed(decoded: DataFrame) -> DataFrame:
     """The changes among decoded rows: row images and deletes. Repeated deliveries stay."""
     columns = (*POSITION, "broker_time", "order_id", "is_deleted", *IMAGE)

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from tillmart.cli import batch, queries, streams
 from tillmart.quality.suite import DataTestsFailed
-from tillmart.session import build_session
+from tillmart.session import Scratch, build_session
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -24,8 +24,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillmart").setLevel(logging.INFO)
+    spark = spark or build_session()
     try:
-        args.run(spark or build_session(), args)
+        with Scratch(spark, "command") as scratch, scratch.taking_all_work():
+            args.run(spark, args)
     except DataTestsFailed as failure:
         print(failure, file=sys.stderr)
         return 1

@@ -8,14 +8,17 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.cli import options
-from tillmart.cli.options import add_clock, add_command, show
+from tillmart.cli.options import add_clock, add_command, add_marker, add_names, show
 from tillmart.jobs import layouts, refresh
 from tillmart.jobs.build import build, control_totals
+from tillmart.jobs.compare import compare_builds
+from tillmart.jobs.dictionary import write_dictionary
 from tillmart.jobs.export import export_marts
 from tillmart.jobs.extract import extract_sources
 from tillmart.jobs.late_lines import merge_late_lines
 from tillmart.loading import backlog, synthetic
-from tillmart.loading.loader import load_sources, read_offers
+from tillmart.loading.loader import DEFAULT_SENDER, load_sources, read_offers
+from tillmart.loading.marker import LOAD_TIMEOUT_SECONDS, LoadMarker
 from tillmart.plans.warehouse import Warehouse
 from tillmart.quality import audits
 from tillmart.quality.suite import DataTestsFailed, run_tests, select_tests
@@ -55,13 +58,15 @@ def add_commands(commands: Any) -> None:
     parser = add_command(commands, "load", _load, "inputs", "tables")
     parser.add_argument("--existing", metavar="URI", help=_EXISTING)
     parser.add_argument("--catalog", metavar="URI", help=_CATALOG)
-    parser.add_argument("--marker", metavar="URI", help="a file to create when the load is done")
+    parser.add_argument("--sender", default=DEFAULT_SENDER, help="whose row numbers these are")
+    add_marker(parser, "--marker", "mark this run's load as finished in this folder")
 
     parser = add_command(commands, "load-backlog", _load_backlog, "inputs", "tables")
     parser.add_argument("--parts", type=int, default=backlog.DEFAULT_PARTS)
 
     parser = add_command(commands, "build", _build, "source", "marts")
     parser.add_argument("--select", nargs="+", default=(), help="layers, models or +models")
+    add_names(parser)
     add_clock(parser)
 
     parser = add_command(commands, "test", _test, "source")
@@ -72,8 +77,9 @@ def add_commands(commands: Any) -> None:
     add_clock(add_command(commands, "freshness", _freshness, "source"))
 
     parser = add_command(commands, "refresh", _refresh, "source", "marts")
-    parser.add_argument("--wait-for", metavar="URI", help="the marker of the load")
-    parser.add_argument("--timeout", type=float, default=refresh.LOAD_TIMEOUT_SECONDS)
+    add_names(parser)
+    add_marker(parser, "--wait-for", "start once this run's load is marked in this folder")
+    parser.add_argument("--timeout", type=float, default=LOAD_TIMEOUT_SECONDS)
     parser.add_argument(
         "--gate",
         nargs="*",
@@ -83,6 +89,7 @@ def add_commands(commands: Any) -> None:
     add_clock(parser)
 
     parser = add_command(commands, "run", _run, "inputs", "tables", "marts")
+    add_names(parser)
     parser.add_argument("--existing", metavar="URI", help=_EXISTING)
     add_clock(parser)
 
@@ -91,6 +98,7 @@ def add_commands(commands: Any) -> None:
 
     parser = add_command(commands, "lay-out", _lay_out, "marts")
     parser.add_argument("--folder", required=True, metavar="URI", help="where the files go")
+    parser.add_argument("--grain", choices=layouts.GRAINS, default=layouts.DEFAULT_GRAIN)
     parser.add_argument("--by-customer", metavar="TABLE", help="bucket into this catalog table")
 
     parser = add_command(commands, "export", _export, "marts")
@@ -98,6 +106,12 @@ def add_commands(commands: Any) -> None:
     parser.add_argument("--table-options", default="", help="the end of each CREATE TABLE")
     options.add_database_options(parser)
 
+    add_names(add_command(commands, "dictionary", _dictionary, "target"))
+
+    parser = add_command(commands, "compare", _compare, "target")
+    for side in ("old", "new"):
+        parser.add_argument(f"--{side}", required=True, metavar="URI", help=f"the {side} marts")
+
     add_command(commands, "compact", _compact, "target")
     add_command(commands, "unused", _unused, "target")
 
@@ -119,7 +133,8 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     offers = read_offers(spark, args.inputs)
     if args.catalog:
         offers[PRODUCTS] = _catalog(spark, args)
-    show(load_sources(spark, offers, args.tables, _existing(spark, args), args.marker))
+    marker = LoadMarker(*args.marker) if args.marker else None
+    show(load_sources(spark, offers, args.tables, _existing(spark, args), marker, args.sender))
 
 
 def _load_backlog(spark: SparkSession, args: Namespace) -> None:
@@ -130,8 +145,8 @@ def _load_backlog(spark: SparkSession, args: Namespace) -> None:
 
 
 def _build(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild all models, or a selection, and publish the marts among them."""
-    store = build(spark, args.source, args.marts, args.now, args.select)
+    """Rebuild all models, or a selection, and publish the views and marts among them."""
+    store = build(spark, args.source, args.marts, args.now, args.select, args.names)
     if store.tables:
         show(control_totals(store))
 
@@ -162,19 +177,19 @@ def _freshness(spark: SparkSession, args: Namespace) -> None:
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Wait for the load, rebuild the marts and test them."""
     if args.wait_for:
-        refresh.wait_for_load(spark, args.wait_for, args.timeout)
+        LoadMarker(*args.wait_for).wait(spark, args.timeout)
+    job = (spark, args.source, args.marts, args.now)
     if args.gate is None:
-        run = refresh.refresh(spark, args.source, args.marts, args.now)
+        run = refresh.refresh(*job, names=args.names)
     else:
-        gate = select_tests(*args.gate)
-        run = refresh.publish_if_tests_pass(spark, args.source, args.marts, args.now, gate)
+        run = refresh.publish_if_tests_pass(*job, select_tests(*args.gate), args.names)
     _report(spark, args, run)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Go from offered batches to tested marts: load, rebuild, test."""
-    existing = _existing(spark, args)
-    run = refresh.load_and_refresh(spark, args.inputs, args.tables, args.marts, args.now, existing)
+    places = (args.inputs, args.tables, args.marts)
+    run = refresh.load_and_refresh(spark, *places, args.now, _existing(spark, args), args.names)
     _report(spark, args, run)
 
 
@@ -191,12 +206,12 @@ def _restate(spark: SparkSession, args: Namespace) -> None:
 
 
 def _lay_out(spark: SparkSession, args: Namespace) -> None:
-    """Copy the published fact to a new folder, partitioned by date or bucketed by customer."""
+    """Copy the published fact to a folder, partitioned by date or bucketed by customer."""
     fact = TableStore(spark, args.marts).read("fct_sales")
     if args.by_customer:
         layouts.write_by_customer(fact, args.by_customer, args.folder)
     else:
-        layouts.SalesByDate.write(fact, args.folder)
+        layouts.SalesByDate(spark, args.folder).write(fact, args.grain)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -204,11 +219,23 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     show(export_marts(spark, args.marts, options.database(args), args.table_options))
 
 
+def _dictionary(spark: SparkSession, args: Namespace) -> None:
+    """List every column of the named sources and models with its description, tests and lineage."""
+    show(write_dictionary(spark, args.names, args.target))
+
+
+def _compare(spark: SparkSession, args: Namespace) -> None:
+    """Write the rows in which two builds of the marts differ, and count them."""
+    found = compare_builds(spark, args.old, args.new, args.target)
+    show(found.groupBy("mart", "change").count().orderBy("mart", "change"))
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Fold upserts into their tables, so that reading them is a plain scan again."""
+    """Write the tables that grow by appending again, each into one folder."""
     store = TableStore(spark, args.target)
     for table in store.tables:
-        store.compact(table)
+        if not store.partitioning(table):
+            store.replace(table, store.read(table))
     store.publish()
 
 

@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.clock import in_utc
+from tillmart.jobs.naming import DEFAULT_PREFIX, Names
 from tillmart.sources.database import Database
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -48,6 +49,23 @@ def add_clock(parser: ArgumentParser) -> None:
     )
 
 
+def add_names(parser: ArgumentParser) -> None:
+    """Add ``--schema-prefix``, which is given to the command as ``names``."""
+    parser.add_argument(
+        "--schema-prefix",
+        dest="names",
+        type=Names,
+        default=Names(),
+        metavar="PREFIX",
+        help=f"of the catalog schemas, such as PREFIX_marts (default: {DEFAULT_PREFIX})",
+    )
+
+
+def add_marker(parser: ArgumentParser, option: str, about: str) -> None:
+    """Add an option that names the marker of one run's load."""
+    parser.add_argument(option, nargs=2, metavar=("URI", "RUN_ID"), help=about)
+
+
 def add_database_options(parser: ArgumentParser) -> None:
     """Add the options that go with ``--jdbc-url``."""
     parser.add_argument(

@@ -13,8 +13,13 @@ from tillmart.sources import schemas
 from tillmart.sources.change_feed import stream_files, stream_kafka
 from tillmart.sources.tables import Shop
 from tillmart.streaming import bestsellers, landing, monitor, orders, rollups, signups
+from tillmart.streaming.marts import keep_marts
 from tillmart.streaming.waiting_lines import keep_line_matches
 
+# Without limits, the first batch would be the whole backlog.
+FILES_PER_BATCH = 1000
+MESSAGES_PER_BATCH = 10_000_000
+
 
 def add_commands(commands: Any) -> None:
     """Add ``stream``. Each job resumes from the progress that it keeps under its target."""
@@ -31,6 +36,7 @@ def add_commands(commands: Any) -> None:
         ("orders", _orders, ("source",), [_add_feed]),
         ("fact", _fact, ("source",), [_add_feed]),
         ("summaries", _summaries, ("source",), [_add_feed]),
+        ("marts", _marts, ("source",), [_add_feed, _add_batches]),
         ("waiting-lines", _waiting_lines, ("source",), [_add_feed, _add_batches]),
         ("signups", _signups, ("source",), [_add_batches]),
         ("bestsellers", _bestsellers, (), [_add_batches]),
@@ -38,6 +44,7 @@ def add_commands(commands: Any) -> None:
         parser = add_command(jobs, name, run, *locations, "target")
         for add_input in add_inputs:
             add_input(parser)
+        parser.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, metavar="N")
         parser.add_argument(
             "--every",
             metavar="INTERVAL",
@@ -88,23 +95,29 @@ def _summaries(spark: SparkSession, args: Namespace) -> None:
     rollups.keep_rollups(feed, shop=shop, keep_messages=True, **_job(args)).awaitTermination()
 
 
+def _marts(spark: SparkSession, args: Namespace) -> None:
+    """Keep all four marts current from the feed and from batches of order lines."""
+    lines, shop = _batches(spark, args, schemas.INCOMING_ORDER_LINES), Shop.at(spark, args.source)
+    keep_marts(_feed(spark, args), lines, shop=shop, **_job(args)).awaitTermination()
+
+
 def _waiting_lines(spark: SparkSession, args: Namespace) -> None:
     """Hold order lines until the feed brings their order."""
-    lines = stream_files(spark, args.batches, schemas.INCOMING_ORDER_LINES.schema)
+    lines = _batches(spark, args, schemas.INCOMING_ORDER_LINES)
     shop = Shop.at(spark, args.source)
     keep_line_matches(lines, _feed(spark, args), shop=shop, **_job(args)).awaitTermination()
 
 
 def _signups(spark: SparkSession, args: Namespace) -> None:
     """Keep the first valid sign-up of each new email."""
-    offered = stream_files(spark, args.batches, schemas.INCOMING_USERS.schema)
+    offered = _batches(spark, args, schemas.INCOMING_USERS)
     shop = Shop.at(spark, args.source)
     signups.keep_new_users(offered, args.target, shop, args.every).awaitTermination()
 
 
 def _bestsellers(spark: SparkSession, args: Namespace) -> None:
     """Track the most ordered products in a fixed number of counters."""
-    lines = stream_files(spark, args.batches, schemas.ORDER_LINES.schema)
+    lines = _batches(spark, args, schemas.ORDER_LINES)
     bestsellers.keep_bestsellers(lines, args.target, args.every).awaitTermination()
 
 
@@ -113,6 +126,7 @@ def _add_feed(parser: ArgumentParser) -> None:
     feed.add_argument("--feed", metavar="URI", help="a folder that Parquet messages arrive in")
     feed.add_argument("--kafka", metavar="SERVERS", help="the brokers that carry the feed")
     parser.add_argument("--topic", default=ORDERS_TOPIC, help="the topic of the orders table")
+    parser.add_argument("--messages-per-batch", type=int, default=MESSAGES_PER_BATCH, metavar="N")
 
 
 def _add_batches(parser: ArgumentParser) -> None:
@@ -122,8 +136,13 @@ def _add_batches(parser: ArgumentParser) -> None:
 
 def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.kafka:
-        return stream_kafka(spark, args.kafka, args.topic)
-    return stream_files(spark, args.feed, schemas.ORDER_CHANGES.schema)
+        limit = str(args.messages_per_batch)
+        return stream_kafka(spark, args.kafka, args.topic, maxOffsetsPerTrigger=limit)
+    return stream_files(spark, args.feed, schemas.ORDER_CHANGES.schema, args.files_per_batch)
+
+
+def _batches(spark: SparkSession, args: Namespace, table: schemas.Table) -> DataFrame:
+    return stream_files(spark, args.batches, table.schema, args.files_per_batch)
 
 
 def _job(args: Namespace) -> dict[str, Any]:

@@ -10,7 +10,6 @@ from pyspark.sql.types import LongType
 from tillmart.cdc.messages import ORDERS_TOPIC, POSITION, decode
 from tillmart.functions.calendar import hour_start
 from tillmart.functions.conditions import is_null
-from tillmart.operators.joins import narrowed_to
 from tillmart.sources.schemas import TIME, columns
 from tillmart.sources.store import TableStore
 from tillmart.streaming.runner import maintain
@@ -48,15 +47,14 @@ def keep_hourly_changes(
 
 
 def _count_batch(store: TableStore, batch: DataFrame) -> None:
-    seen = store.read(_SEEN)
+    delivered = store.scratch(batch)
+    seen = store.lookup(_SEEN, delivered, ["hour_start"])
 
     def unseen(rows: DataFrame, *columns: str) -> DataFrame:
         key = ["hour_start", *columns]
-        known = narrowed_to(seen, rows, key).select(*key).distinct()
-        return rows.distinct().join(known, key, "left_anti")
+        return rows.distinct().join(seen.select(*key).distinct(), key, "left_anti")
 
-    delivered = store.scratch(batch)
-    new = store.append(_SEEN, unseen(delivered, *POSITION))
+    new = store.upsert(_SEEN, unseen(delivered, *POSITION), ["hour_start", *POSITION])
     new_orders = unseen(new.select("hour_start", "order_id").dropna(), "order_id")
     # Every delivered row counts as a repeat, and the first delivery of a message takes that back.
     kinds = ((F.col("kind") == kind).cast("int").alias(kind) for kind in _KINDS)

@@ -12,12 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tillmart.cdc.merge import current_orders
 from tillmart.cdc.messages import IMAGE, ORDERS_TOPIC, POSITION
 from tillmart.clock import reporting_time
+from tillmart.jobs.build import control_totals
 from tillmart.loading.rules import accepted, with_breaches, without_conflicts
 from tillmart.session import new_work_folder
 from tillmart.sources import schemas
 from tillmart.sources.store import TableStore
 from tillmart.sources.tables import Shop, read_table
 from tillmart.streaming import bestsellers, landing, monitor, orders, rollups, signups
+from tillmart.streaming.marts import keep_marts
 from tillmart.streaming.replay import replay
 from tillmart.streaming.waiting_lines import keep_line_matches, line_matches
 
@@ -101,6 +103,20 @@ def daily_sales_after_late_lines(spark: SparkSession, data_dir: str) -> DataFram
     return store.read(rollups.DailySales.table)
 
 
+def stream_and_batch_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four marts after the order changes and the offered lines; their totals by slice."""
+    lines = read_table(spark, data_dir, schemas.INCOMING_ORDER_LINES)
+    shop, now = Shop.at(spark, data_dir), reporting_time(spark)
+    slices = {
+        "fct_sales": "season",
+        "dim_users": "customer_segment",
+        "kpi_daily_sales": "order_date",
+        "kpi_category_sales": "category",
+    }
+    store = _replayed(keep_marts, _feed(spark, data_dir), lines, shop=shop, now=now)
+    return control_totals(store, slices)
+
+
 def stream_hourly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes, deletes, faults and repeats of the order feed by the hour."""
     store = _replayed(monitor.keep_hourly_changes, _feed(spark, data_dir))

@@ -52,8 +52,8 @@ def keep_new_users(
 
 def _compete(store: TableStore, shop: Shop, valid: DataFrame) -> None:
     free = not_stored(valid, narrowed_to(shop.users, valid, ["email"]), USERS)
-    counted = narrowed_to(store.read(_COUNTED), valid, ["seq"])
-    new = store.append(_COUNTED, free.join(counted, "seq", "left_anti")).withColumns(
+    counted = store.lookup(_COUNTED, valid, ["seq"])
+    new = store.upsert(_COUNTED, free.join(counted, "seq", "left_anti"), ["seq"]).withColumns(
         {"attempts": F.lit(1), "seq_if_no_email": F.when(is_null("email"), F.col("seq"))}
     )
     rivals = store.lookup(NEW_USERS, new, _KEY)

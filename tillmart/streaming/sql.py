@@ -2,7 +2,14 @@
 
 from tillmart.cdc.sql import CURRENT_ORDERS, MESSAGES
 from tillmart.loading.sql import OFFERED_LINES, OFFERED_USERS
-from tillmart.plans.sql import BUYERS, DAILY_FIGURES, SALES, SALES_OF_ORDERS, SEGMENT_OF_SPENT
+from tillmart.plans.sql import (
+    BUYERS,
+    DAILY_FIGURES,
+    MART_SQL,
+    SALES,
+    SALES_OF_ORDERS,
+    SEGMENT_OF_SPENT,
+)
 
 _CURRENT_SALES = f"{CURRENT_ORDERS}, {SALES_OF_ORDERS.format(orders='current_orders')}"
 
@@ -79,3 +86,38 @@ SELECT DISTINCT seq, order_id, product_id, order_seen,
 FROM incoming_order_lines LEFT JOIN sightings USING (order_id)
 WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT id FROM shop_orders)
 """
+
+_LINES_WITH_EARLY_ONES = """
+lines_so_far AS (
+    FROM shop_order_lines
+    UNION ALL
+    SELECT DISTINCT order_id, product_id, quantity
+    FROM incoming_order_lines ANTI JOIN shop_order_lines USING (order_id, product_id)
+    WHERE order_id IS NOT NULL AND product_id IN (SELECT id FROM shop_products)
+      AND coalesce(quantity, 1) > 0
+    QUALIFY seq = min(seq) OVER (PARTITION BY order_id, product_id))
+"""
+
+# Each whole mart after the order changes and the offered lines.
+STREAMED_MART_SQL = {
+    mart: f"""
+    WITH {CURRENT_ORDERS}, {_LINES_WITH_EARLY_ONES}
+    FROM (WITH shop_orders AS (FROM current_orders), shop_order_lines AS (FROM lines_so_far)
+          FROM ({statement}))"""
+    for mart, statement in MART_SQL.items()
+}
+
+STREAMED_MART_SLICES_SQL = f"""
+SELECT mart, slice, row_count, coalesce(revenue, 0)::DECIMAL(18, 2) AS revenue_total,
+       orders::BIGINT AS order_count
+FROM (
+    SELECT 'fct_sales', season, count(*), sum(revenue), count(DISTINCT order_id)
+    FROM ({STREAMED_MART_SQL["fct_sales"]}) GROUP BY 2
+    UNION ALL SELECT 'dim_users', customer_segment, count(*), sum(total_spent), sum(total_orders)
+    FROM ({STREAMED_MART_SQL["dim_users"]}) GROUP BY 2
+    UNION ALL SELECT 'kpi_daily_sales', order_date::TEXT, 1, total_revenue, total_orders
+    FROM ({STREAMED_MART_SQL["kpi_daily_sales"]})
+    UNION ALL SELECT 'kpi_category_sales', category, 1, total_revenue, total_orders
+    FROM ({STREAMED_MART_SQL["kpi_category_sales"]})
+) slices (mart, slice, row_count, revenue, orders)
+"""

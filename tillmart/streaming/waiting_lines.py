@@ -76,4 +76,4 @@ def _match(store: TableStore, shop: Shop, batch: DataFrame) -> None:
 
     held = store.lookup(_LINES, events.where(is_null("seq")), ["order_id"])
     lines = events.where(~is_null("seq")).unionByName(held).select(*_LINE_COLUMNS).distinct()
-    store.upsert(_LINES, lines.join(sightings, "order_id"), ["seq"])
+    store.upsert(_LINES, lines.join(sightings, "order_id"), ["order_id", "seq"])
