@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import islice
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.shops import NOW, clean_tables, rows_of, write_tables
+from tests.shops import NOW, clean_tables, frame_of, rows_of, write_tables
 from tillmart.learning import queries
-from tillmart.learning.categories import predict_categories
+from tillmart.learning.categories import SMOOTHING, category_accuracy, predict_categories
 from tillmart.learning.forecast import backtest_forecast, forecast_quality
 from tillmart.learning.recommendations import PRIOR_PURCHASES, Recommender
 from tillmart.learning.repeat_purchase import predict_repeat_purchases, prediction_quality
 from tillmart.plans.warehouse import Warehouse
 from tillmart.reports.sql import RECENCY_FREQUENCY_SPEND_SQL
-from tillmart.session import small_frame
+from tillmart.session import materialize, small_frame
+from tillmart.sources.schemas import PRODUCTS
 from tillmart.sources.tables import Shop
 
 CUTOFF = date(2023, 10, 1)
@@ -52,9 +54,22 @@ def test_recommendations_are_the_best_of_the_whole_catalogue(spark, odd_data):
 
 
 def test_recommendations_beat_the_bestseller_list(spark, medium_data):
-    quality = queries.product_recommendations_quality(spark, medium_data).first()
-    assert quality.customers >= 500
-    assert quality.hit_share >= quality.baseline_hit_share
+    sales = Warehouse.at(spark, medium_data, NOW).sales
+    earlier, later, picks = defaultdict(set), defaultdict(set), defaultdict(set)
+    for customer, product, day in rows_of(sales, "customer_id", "product_id", "order_date"):
+        (earlier if day < CUTOFF else later)[customer].add(product)
+    model = Recommender(sales, CUTOFF)
+    recommended = materialize(model.recommendations(), "test")
+    for customer, product in rows_of(recommended, "customer_id", "product_id"):
+        picks[customer].add(product)
+
+    buyers = Counter(product for bought in earlier.values() for product in bought)
+    popular = sorted(buyers, key=lambda product: (-buyers[product], product))
+    new = {who: later[who] - bought for who, bought in earlier.items() if later[who] - bought}
+    usual = {who: set(islice((p for p in popular if p not in earlier[who]), 10)) for who in new}
+    shares = [np.mean([bool(new[who] & chosen[who]) for who in new]) for chosen in (picks, usual)]
+    assert len(new) >= 500 and shares[0] >= shares[1]
+    assert tuple(model.quality(recommended).first()) == pytest.approx((len(new), *shares))
 
 
 def test_clusters_are_tight_and_none_is_empty(spark, medium_data):
@@ -77,7 +92,7 @@ def test_repeat_chances_rank_well_and_ignore_later_orders(spark, medium_data):
     area = (np.sign(chance[again][:, None] - chance[~again]).mean() + 1) / 2
     assert area >= 0.75
     assert abs(chance.mean() - again.mean()) <= 0.1
-    assert prediction_quality(predictions).first().roc_area == pytest.approx(area, abs=1e-3)
+    assert prediction_quality(predictions).first().roc_area == pytest.approx(area, abs=1e-12)
 
     orders = Warehouse.at(spark, medium_data, NOW)["stg_orders"]
     blind = predict_repeat_purchases(orders.where(F.col("order_date") < CUTOFF), CUTOFF)
@@ -107,10 +122,42 @@ def test_forecast_beats_the_flat_one_on_the_shop(spark, medium_data):
     assert quality.mean_absolute_error <= quality.baseline_error
 
 
+def test_category_that_sold_nothing_lately_is_still_forecast(spark):
+    days = [date(2023, 1, 1) + timedelta(number) for number in range(200)]
+    rows = [*((day, "steady", 100) for day in days), *((day, "paused", 100) for day in days[:100])]
+    sales = small_frame(spark, rows, "order_date date, category string, revenue_cents bigint")
+    levels = dict(rows_of(backtest_forecast(sales), "category", "forecast_revenue"))
+    assert 0 < levels["paused"] < levels["steady"] == pytest.approx(1)
+
+
 def test_categories_are_predicted_well(spark, medium_data):
-    quality = queries.product_category_quality(spark, medium_data).first()
-    assert quality.labelled_products >= 900
-    assert quality.accuracy >= 0.7
+    found = queries.product_category_prediction(spark, medium_data)
+    predicted = dict(rows_of(found, "product_id", "predicted"))
+    products = rows_of(Shop.at(spark, medium_data).products, "id", "category")
+    labels = {id_: (category or "").strip(" ").lower() for id_, category in products}
+    right = [predicted[id_] == label for id_, label in labels.items() if label]
+    assert len(right) >= 900 and np.mean(right) >= 0.7
+    assert tuple(category_accuracy(found).first()) == pytest.approx((len(right), np.mean(right)))
+
+
+def test_confidence_counts_the_labels_that_share_no_feature(spark):
+    names = {"a": ["red cord", "red plug", "cord"], "b": ["lens", "red"], "c": ["lamp"]}
+    names |= {"d": ["desk", "shelf"], "e": ["rug"], None: ["unheard of", "lamp"]}
+    products = [(label, name.split()) for label, own in names.items() for name in own]
+    vocabulary = len({word for _, words in products for word in words}) + 1
+
+    def chance(label, product):
+        others = [words for own, words in products if own == label and words is not product]
+        counts = [len(others), *(sum(word in words for words in others) for word in product)]
+        total = sum(len(words) + 1 for words in others) + SMOOTHING * vocabulary
+        return len(others) * np.prod([(count + SMOOTHING) / total for count in counts])
+
+    rows = [(n, " ".join(words), label, None, None) for n, (label, words) in enumerate(products)]
+    found = rows_of(predict_categories(frame_of(spark, PRODUCTS, rows)))
+    for (_, words), (*_, predicted, confidence) in zip(products, found, strict=True):
+        chances = {label: chance(label, words) for label in "abcde"}
+        assert chances[predicted] == pytest.approx(max(chances.values()))
+        assert confidence == pytest.approx(chances[predicted] / sum(chances.values()))
 
 
 def test_own_label_does_not_affect_a_prediction(spark, odd_data):

@@ -3,6 +3,9 @@
 The model is a table of counts, so it is trained by one aggregation and never has to fit on one
 machine. Taking a product's own counts out again gives exactly the model trained without it, so
 every product is predicted blind, and a wrong label shows up instead of confirming itself.
+
+A product is scored only against labels with which it shares a feature. The score of any other label
+depends on nothing but the product's number of features, and is worked out once per such number.
 """
 
 from __future__ import annotations
@@ -10,16 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmart.functions.numbers import ratio
+from tillmart.functions.numbers import or_zero, ratio
 from tillmart.functions.text import folded, words
-from tillmart.operators.joins import salted_join
+from tillmart.operators.joins import lookup_join, salted_join
 from tillmart.operators.sizing import use_all_cores
 from tillmart.session import materialize
 
 # What is added to every count, so that an unseen word does not rule a category out.
 SMOOTHING = 0.3
 
-# Every product has this feature. It counts the products of each label and offers all labels.
+# Every product has this feature. It counts the products of each label.
 _ANY = "any"
 # Logarithms are summed as whole billionths, which makes sums and ties independent of row order.
 _UNITS = 1e9
@@ -47,31 +50,76 @@ def predict_categories(products: DataFrame) -> DataFrame:
         F.sum("count").alias("all_features"),
         F.sum(F.when(F.col("feature") == _ANY, F.col("count"))).alias("all_products"),
     )
+    totals = materialize(totals, "label-totals")
+    by_size = _labels_without_evidence(described, totals, vocabulary)
 
     own = F.col("label").eqNullSafe(F.col("candidate")).cast("int")
     weight = (F.log1p((F.col("count") - own) / SMOOTHING) * _UNITS).cast("bigint")
+    telling = occurrences.where(F.col("feature") != _ANY)
+    shown = ("product_id", "size", "candidate", own.alias("own"))
+    shared = salted_join(telling, counts, "feature", "product_id")
+    certain = F.array_compact(F.array_append("leaders", F.col("label")))
+    sized = described.select("product_id", "label", F.size("features").alias("size"))
+    others = lookup_join(sized, by_size, "size", "product_id")
+    others = others.withColumn("candidate", F.explode(certain))
     evidence = (
-        salted_join(occurrences, counts, "feature", "product_id")
-        .groupBy("product_id", "size", "candidate", own.alias("own"))
-        .agg((F.sum(weight) / _UNITS).alias("evidence"))
+        shared.select(*shown, weight.alias("weight"))
+        .unionByName(others.select(*shown, F.lit(0).alias("weight")))
+        .groupBy("product_id", "size", "candidate", "own")
+        .agg((F.sum("weight") / _UNITS).alias("evidence"))
     )
-    other_products = F.col("all_products") - F.col("own")
-    other_features = F.col("all_features") - F.col("own") * F.col("size")
-    dilution = F.col("size") * F.log(other_features / SMOOTHING + vocabulary)
+    evidence = lookup_join(evidence, totals, "candidate", "product_id")
     scores = (
-        evidence.join(totals, "candidate")
-        .where(other_products > 0)
-        .withColumn("score", F.log(other_products) + F.col("evidence") - dilution)
-        # A product has one row per label here.
+        lookup_join(evidence, by_size, "size", "product_id")
+        .withColumn("score", _score_without_evidence(F.col("own"), vocabulary) + F.col("evidence"))
         .withColumn("best", F.max("score").over(Window.partitionBy("product_id")))
     )
+    # A label that is scored here must not also count among those that trail.
+    counted = F.when(
+        ~F.array_contains("leaders", F.col("candidate")),
+        F.exp(_score_without_evidence(F.lit(0), vocabulary) - F.col("best")),
+    )
+    belief = F.sum(F.exp(F.col("score") - F.col("best"))) - or_zero(F.sum(counted))
+    belief += or_zero(F.max(F.exp(F.col("trailing_score") - F.col("best"))))
     verdicts = scores.groupBy("product_id").agg(
         F.min(F.when(F.col("score") == F.col("best"), F.col("candidate"))).alias("predicted"),
-        (1 / F.sum(F.exp(F.col("score") - F.col("best")))).alias("confidence"),
+        F.when(belief.isNotNull(), 1 / F.greatest(belief, F.lit(1.0))).alias("confidence"),
     )
     return described.select("product_id", "label").join(verdicts, "product_id", "left")
 
 
+def _score_without_evidence(own: Column, vocabulary: int) -> Column:
+    """A label's score before any shared feature counts; null if only the product itself has it."""
+    other_products = F.nullif(F.col("all_products") - own, F.lit(0))
+    other_features = F.col("all_features") - own * F.col("size")
+    dilution = F.col("size") * F.log(other_features / SMOOTHING + vocabulary)
+    return F.log(other_products) + F.log1p(other_products / SMOOTHING) - dilution
+
+
+def _labels_without_evidence(described: DataFrame, totals: DataFrame, vocabulary: int) -> DataFrame:
+    """For each ``size`` of product: the two ``leaders`` among all labels, and the rest in sum.
+
+    One of the two is not the product's own label, so none of the rest can win without evidence.
+    There are few sizes, since products of n different sizes have n * n / 2 features between them.
+    """
+    sizes = described.agg(F.collect_set(F.size("features"))).scalar()
+    best_first = Window.partitionBy("size").orderBy(F.desc("score"), "candidate")
+    whole = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = (
+        totals.withColumn("sizes", sizes)
+        .withColumn("size", F.explode("sizes"))
+        .withColumn("score", _score_without_evidence(F.lit(0), vocabulary))
+        .withColumn("leads", F.row_number().over(best_first) <= 2)
+        .withColumn("third", F.nth_value("score", 3).over(whole))
+    )
+    trailing = F.sum(F.when(~F.col("leads"), F.exp(F.col("score") - F.col("third"))))
+    by_size = ranked.groupBy("size").agg(
+        F.collect_list(F.when(F.col("leads"), F.col("candidate"))).alias("leaders"),
+        (F.max("third") + F.log(trailing)).alias("trailing_score"),
+    )
+    return materialize(by_size, "label-priors")
+
+
 def category_accuracy(predictions: DataFrame) -> DataFrame:
     """The share of labelled products whose prediction is their label."""
     right = F.count_if(F.col("label") == F.col("predicted"))

@@ -5,7 +5,7 @@ The rhythm is learned from all categories together, since a small category alone
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.numbers import money, or_zero, ratio
@@ -14,9 +14,9 @@ from tillmart.plans.intermediate import total_revenue
 from tillmart.session import materialize
 
 HORIZON_DAYS = 28
-# The days that the level and the rhythm are learned from, both whole weeks.
-LEVEL_DAYS = 28
-RHYTHM_DAYS = 364
+# All history counts, but a week counts half as much as one that is this many weeks younger.
+LEVEL_HALF_LIFE_WEEKS = 13
+RHYTHM_HALF_LIFE_WEEKS = 52
 
 _WEEK = 7
 
@@ -24,7 +24,7 @@ _WEEK = 7
 def backtest_forecast(sales: DataFrame) -> DataFrame:
     """Forecast the last 28 days from the days before them, beside what really happened.
 
-    ``baseline_revenue`` is the level alone, the forecast to beat.
+    ``baseline_revenue`` is the mean of the 28 days before them, the forecast to beat.
     """
     daily = sales.groupBy("order_date", "category").agg(total_revenue().alias("revenue"))
     daily = materialize(daily, "daily-revenue")
@@ -33,8 +33,15 @@ def backtest_forecast(sales: DataFrame) -> DataFrame:
     daily = daily.withColumn("day", F.datediff("order_date", first_held_out)).drop("order_date")
     history = daily.where(F.col("day") < 0)
 
-    recent = F.sum(F.when(F.col("day") >= -LEVEL_DAYS, F.col("revenue"))).cast("double")
-    levels = history.groupBy("category").agg((or_zero(recent) / LEVEL_DAYS).alias("level"))
+    # Weeks without sales count as 0, so the weights are summed over all weeks since the first.
+    decay = 0.5 ** (1 / LEVEL_HALF_LIFE_WEEKS)
+    all_weights = (1 - F.pow(decay, F.max(_age_in_weeks()) + 1)) / (1 - decay)
+    weighted = or_zero(F.sum(F.col("revenue") * F.pow(decay, _age_in_weeks())))
+    recent = F.sum(F.when(F.col("day") >= -HORIZON_DAYS, F.col("revenue"))).cast("double")
+    levels = history.groupBy("category").agg(
+        (weighted / all_weights / _WEEK).alias("level"),
+        (or_zero(recent) / HORIZON_DAYS).alias("baseline_revenue"),
+    )
     horizon = levels.withColumn("day", F.explode(F.lit(list(range(HORIZON_DAYS)))))
     factor = F.get(F.lit(_weekly_rhythm(history)), F.col("day") % _WEEK)
     return join_nulls_equal(horizon, daily, ["category", "day"], "left").select(
@@ -42,7 +49,7 @@ def backtest_forecast(sales: DataFrame) -> DataFrame:
         "category",
         money(or_zero(F.col("revenue"))).alias("actual_revenue"),
         (F.col("level") * factor).alias("forecast_revenue"),
-        F.col("level").alias("baseline_revenue"),
+        "baseline_revenue",
     )
 
 
@@ -59,6 +66,11 @@ def forecast_quality(forecast: DataFrame) -> DataFrame:
     )
 
 
+def _age_in_weeks() -> Column:
+    """0 for the seven days before the first held-out one, 1 for those before them, and so on."""
+    return -1 - F.floor(F.col("day") / _WEEK)
+
+
 def _weekly_rhythm(history: DataFrame) -> list[float]:
     """Seven factors with a mean of 1, from each weekday's median share of its week.
 
@@ -69,11 +81,9 @@ def _weekly_rhythm(history: DataFrame) -> list[float]:
         ratio(or_zero(F.sum(F.when(F.pmod(day, _WEEK) == weekday, revenue))), F.sum(revenue))
         for weekday in range(_WEEK)
     )
-    weeks = (
-        history.where(day >= -RHYTHM_DAYS)
-        .groupBy(F.floor(day / _WEEK))
-        .agg(F.array(*shares).alias("shares"))
-    )
-    medians = weeks.agg(*(or_zero(F.median(F.col("shares")[n])) for n in range(_WEEK))).first()
+    weeks = history.groupBy(_age_in_weeks().alias("age")).agg(F.array(*shares).alias("shares"))
+    weight = F.ceil(1000 * F.pow(0.5, F.col("age") / RHYTHM_HALF_LIFE_WEEKS))
+    by_weekday = (F.percentile(F.col("shares")[n], 0.5, weight) for n in range(_WEEK))
+    medians = weeks.agg(*map(or_zero, by_weekday)).first()
     total = sum(medians)
     return [_WEEK * median / total if total else 1.0 for median in medians]

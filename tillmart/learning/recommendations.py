@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.functions.numbers import ratio
-from tillmart.operators.joins import join_nulls_equal
+from tillmart.operators.joins import join_nulls_equal, salted_join
 from tillmart.operators.sequences import numbered
 from tillmart.session import materialize, run_together, shuffle_partitions
 
@@ -59,9 +59,11 @@ class Recommender:
         crowd = PRIOR_PURCHASES * F.col("buyers") / F.lit(self._purchases)
         own = F.col("there") * F.col("buyers") / F.col("in_category")
         tastes = join_nulls_equal(self._tastes, self._categories, ["category"], "inner")
-        liked = join_nulls_equal(
-            self._first_ranks(tastes, "there"), self._by_category, ["category", "rank"], "inner"
-        )
+        # The first ranks of a category are wanted by all who bought there, so the join is salted.
+        place = F.to_json(F.struct("category", "rank"))
+        wanted = self._first_ranks(tastes, "there").withColumn("place", place)
+        ranked = self._by_category.select(place.alias("place"), "product_id", "buyers")
+        liked = salted_join(wanted, ranked, "place", "customer_id")
 
         def scored(rows: DataFrame, weight: Column) -> DataFrame:
             score = weight / (PRIOR_PURCHASES + F.col("anywhere"))
@@ -92,7 +94,8 @@ class Recommender:
 
     def _popular(self, tastes: DataFrame) -> DataFrame:
         customers = tastes.select("customer_id", "anywhere").distinct()
-        return self._first_ranks(customers, "anywhere").join(self._overall, "rank")
+        wanted = self._first_ranks(customers, "anywhere")
+        return salted_join(wanted, self._overall, "rank", "customer_id")
 
     def _first_ranks(self, rows: DataFrame, bought: str) -> DataFrame:
         """Repeat each row with every ``rank`` that can hold one of its best unbought products.

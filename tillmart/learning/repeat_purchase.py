@@ -10,18 +10,17 @@ from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.numbers import ratio
+from tillmart.operators.sequences import SortedRanges
 from tillmart.session import materialize
 
 HORIZON_DAYS = 90
 
 # Orders are also counted within these numbers of days before the cutoff.
 _LOOKBACK_DAYS = (30, 90, 180, 365)
-# The ROC curve is drawn through this many thresholds.
-_THRESHOLDS = 10_000
 
 
 def predict_repeat_purchases(orders: DataFrame, cutoff: date) -> DataFrame:
@@ -45,13 +44,14 @@ def predict_repeat_purchases(orders: DataFrame, cutoff: date) -> DataFrame:
 
 
 def prediction_quality(predictions: DataFrame) -> DataFrame:
-    """The area under the ROC curve, and the predicted beside the true share of repeaters."""
-    steps = predictions.groupBy(F.floor(F.col("probability") * _THRESHOLDS).alias("step")).agg(
+    """The exact area under the ROC curve, and the predicted beside the true share of repeaters."""
+    steps = predictions.groupBy("probability").agg(
         F.count_if("ordered_again").alias("stayed"),
         F.count_if(~F.col("ordered_again")).alias("left"),
         F.sum("probability").alias("expected"),
     )
-    outranked = F.sum("left").over(Window.orderBy("step")) - F.col("left") / 2
+    steps = SortedRanges.of(steps, ["probability"]).scan(running={"so_far": F.col("left")}).rows
+    outranked = F.col("so_far") - F.col("left") / 2
     stayed, left = F.sum("stayed"), F.sum("left")
     pairs_in_order = F.sum(F.col("stayed") * F.col("outranked"))
     return steps.withColumn("outranked", outranked).agg(
