@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
 from tests.shops import NOW, at, clean_tables, rows_of, write_tables
 from tillmart.plans.warehouse import Warehouse
-from tillmart.reports import baskets, catalog, customers, sales
-from tillmart.sources.schemas import ORDERS
+from tillmart.reports import baskets, catalog, customers, queries, sales
+from tillmart.sources.schemas import CATALOG_FILE, ORDER_LINES, ORDERS, PRODUCTS
 
 
 @pytest.fixture(scope="module")
@@ -17,6 +18,72 @@ def warehouse(spark, tmp_path_factory):
     return Warehouse.at(spark, write_tables(tmp_path_factory.mktemp("clean"), clean_tables()), NOW)
 
 
+@pytest.fixture(scope="module")
+def folder(tmp_path_factory):
+    """The clean shop and a spring order of five cords, which brings its revenue to 62,500."""
+    tables = clean_tables()
+    tables[PRODUCTS] = [*tables[PRODUCTS], (12, "Cord", "cables", Decimal(200), None)]
+    tables[ORDERS] = [*tables[ORDERS], (103, 2, at("2024-03-01"), " EASTMERE ")]
+    tables[ORDER_LINES] = [*tables[ORDER_LINES], (103, 12, 5)]
+    records = ["Cable,,n/a,", "Cable,,600,", "Cable,,7,", "Cord,,200,"]
+    tables[CATALOG_FILE] = list(enumerate(records))
+    return write_tables(tmp_path_factory.mktemp("spring"), tables)
+
+
+@pytest.mark.parametrize(
+    ("query", "column", "values"),
+    [
+        (queries.daily_latest_first, "total_revenue", [1000, 500, 31_000, 30_000]),
+        (queries.top_categories_by_revenue, "category", ["cameras", "cables"]),
+        (queries.catalog_category_profile, "product_count", [2, 1]),
+        (queries.latest_sales, "order_id", [103, 101, 100, 100, 102]),
+    ],
+)
+def test_rows_come_in_the_promised_order(spark, folder, as_if_large, query, column, values):
+    assert [row[column] for row in query(spark, folder).collect()] == values
+
+
+def test_spellings_of_a_city_are_merged(spark, folder):
+    assert rows_of(queries.sales_by_city(spark, folder)) == [
+        (None, 1, 1, 30_000, 0.48),
+        ("eastmere", 2, 2, 32_000, 0.512),
+        ("westford", 1, 1, 500, 0.008),
+    ]
+
+
+def test_cohorts_skip_the_months_without_orders(spark, folder):
+    assert rows_of(queries.monthly_cohort_retention(spark, folder)) == [
+        (date(2023, 12, 1), 0, 1, 1, 1.0, 30_000),
+        (date(2023, 12, 1), 1, 1, 1, 1.0, 31_000),
+        (date(2024, 1, 1), 0, 1, 1, 1.0, 500),
+        (date(2024, 1, 1), 2, 1, 1, 1.0, 1000),
+    ]
+
+
+def test_top_products_have_their_share_of_the_category(spark, folder):
+    assert rows_of(queries.top_products_per_category(spark, folder)) == [
+        (10, "cables", 1, "Cable", 3, 1500, 0.6),
+        (11, "cameras", 1, "Camera", 2, 60_000, 1.0),
+        (12, "cables", 2, "Cord", 5, 1000, 0.4),
+    ]
+
+
+def test_first_good_catalogue_line_restates_a_price(spark, folder):
+    found = rows_of(queries.catalog_price_restatement(spark, folder))
+    assert found == [(10, 500, 600, 3, 1500, 1800)]
+
+
+def test_cube_counts_an_order_once_at_every_level(spark, folder):
+    rows = rows_of(queries.sales_cube_season_category_band(spark, folder))
+    cells = {row[:4]: row[4:] for row in rows}
+    assert len(cells) == 3 + 3 + 3 + 2 + 2 + 2 + 2 + 1
+    assert cells[0, "Winter", "cables", "Budget"] == (2, 2, 1500)
+    assert cells[3, "Winter", None, None] == (3, 2, 61_500)
+    assert cells[5, None, "cables", None] == (3, 2, 2500)
+    assert cells[6, None, None, "Luxury"] == (2, 1, 60_000)
+    assert cells[7, None, None, None] == (4, 2, 62_500)
+
+
 @pytest.mark.parametrize(("count", "orders"), [(1, [101]), (3, [101, 100, 100])])
 def test_newest_sales_reach_back_beyond_the_last_day(warehouse, count, orders):
     found = rows_of(sales.newest_sales(warehouse, count), "row_no", "order_id")
