@@ -1,3 +1,3 @@
 """Tillmart: loads, marts, data tests and change streams for an online shop, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
