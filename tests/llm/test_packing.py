@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import random
 from collections import Counter, defaultdict
 from itertools import accumulate
@@ -54,7 +53,7 @@ def test_the_bound_is_never_above_the_optimum_and_mostly_meets_it():
     assert lower_bound(np.full(10, 34), 100) == 5
 
 
-def test_partitions_with_a_gap_save_sequences_by_exchanging(spark, as_if_large, caplog):
+def test_partitions_with_a_gap_save_sequences_by_exchanging(spark, as_if_large):
     draw = random.Random(4)
     lengths = (int(draw.lognormvariate(3.3, 0.5)) % 100 + 1 for _ in range(2000))
     rows = [(n, length, draw.getrandbits(63)) for n, length in enumerate(lengths)]
@@ -67,10 +66,8 @@ def test_partitions_with_a_gap_save_sequences_by_exchanging(spark, as_if_large,
 
     assert used() <= used(partition_items=100) < used(partition_items=100, exchanges=0)
 
-    with caplog.at_level(logging.INFO, "tillmart.llm.packing"):
-        caplog.clear()
-        pack_items(items.selectExpr("item", "25L AS length", "rank"), 100, partition_items=100)
-    assert len(caplog.messages) == 1 and "0 of 20 partitions miss" in caplog.text
+    quarters = pack_items(items.selectExpr("item", "25L AS length", "rank"), 100, 100)
+    assert quarters.selectExpr("count(DISTINCT sequence_id)", "max(bound_gap)").first() == (500, 0)
 
 
 def test_pieces_give_back_every_odd_document(spark, tokenizer, plain_ids):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillmart.llm.frames import id_and_text
 from tillmart.llm.license_templates import COMMON_LICENSES
 
-# The index of the templates is broadcast. It has about one row for each of their characters.
+# The index of the templates is broadcast. It has a few rows at most for each of their characters.
 MAX_TEMPLATE_CHARS = 1_000_000
 
 _SHINGLE_WORDS = 3

@@ -197,7 +197,7 @@ def _sets(minhash: MinHash, batch: pa.RecordBatch) -> Columns:
 
 
 def _components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Connected components. Each task first turns its own links into stars, which saves passes."""
+    """Connected components. Tasks of bounded size first turn their own links into stars."""
     links = scratch.keep(links.where(F.col("doc_id") != F.col("other")))
     tasks = max(math.ceil(links.count() / _EDGES_PER_TASK), 1)
     contracted = map_batches(links.repartition(tasks, "doc_id"), _contract, _PAIR)

@@ -33,6 +33,7 @@ from tillmart.session import Scratch, materialize
 
 # ``rank`` orders equal lengths, and ``lot``, the rank of a sequence's first item, deals it out.
 _LAYOUT = ("item", "length", "rank", "sequence_id", "offset", "lot", "partition")
+_PLACE = ("sequence_id", "offset", "bound_gap")
 
 _log = logging.getLogger(__name__)
 
@@ -44,8 +45,9 @@ def pack_documents(
 
     A document is its ids and the end id. A longer one is cut into full pieces after a first that
     may be shorter. The columns are ``doc_id``, ``piece`` (from 0), ``start`` in the document,
-    ``length``, ``sequence_id``, ``offset`` in the sequence, and ``ids`` as little-endian unsigned
-    32-bit numbers. Which pieces share a sequence does not depend on how the rows are stored.
+    ``length``, ``sequence_id``, ``offset`` in the sequence, ``bound_gap`` (see ``pack_items``), and
+    ``ids`` as little-endian unsigned 32-bit numbers. Which pieces share a sequence does not depend
+    on how the rows are stored.
 
     A null or empty text is the end id alone. Every row is packed, also with a null or repeated id.
     Other columns are ignored, and no rows give no rows.
@@ -57,14 +59,14 @@ def pack_documents(
     pieces = materialize(pieces.withColumn("item", F.monotonically_increasing_id()), "pieces")
 
     full = pieces.where(F.col("length") == capacity)
-    full = full.withColumns({"sequence_id": F.col("item"), "offset": F.lit(0).cast("bigint")})
+    full = full.selectExpr("*", "item AS sequence_id", "0L AS offset", "0L AS bound_gap")
     short = pieces.where(F.col("length") < capacity)
     items = short.select("item", "length", F.xxhash64("doc_id", "length").alias("rank"))
     placed = short.join(pack_items(items, capacity, partition_items), "item")
 
     widen = arrow_function(partial(_widened, stored_type), "binary")
     return union_all([full, placed]).select(
-        "doc_id", "piece", "start", "length", "sequence_id", "offset", widen("ids").alias("ids")
+        "doc_id", "piece", "start", "length", *_PLACE, widen("ids").alias("ids")
     )
 
 
@@ -88,11 +90,12 @@ def pack_items(
 
     ``rank`` is a hash of the item that breaks ties. Partitions hold about ``partition_items``. A
     repacking is adopted only if it saves a sequence. Exchanges end when fewer than two partitions
-    miss their bound, when one saves nothing, or after ``exchanges`` of them.
+    miss their bound, when one saves nothing, or after ``exchanges`` of them. ``bound_gap`` tells by
+    how many sequences an item's last partition missed its bound; 0 certifies it as optimal.
     """
     offer_library_to_workers()
     alone = {"sequence_id": F.col("item"), "offset": F.lit(0).cast("bigint"), "lot": F.col("rank")}
-    schema = ", ".join(f"{name} bigint" for name in _LAYOUT) + ", is_open boolean"
+    schema = ", ".join(f"{name} bigint" for name in (*_LAYOUT, "bound_gap")) + ", is_open boolean"
     is_open, is_first = F.col("is_open"), F.col("offset") == 0
 
     with Scratch(items.sparkSession, "packing") as scratch:
@@ -121,7 +124,7 @@ def pack_items(
             if with_gap < 2 or used == n_sequences:
                 break
             n_sequences = still_open
-        places = (part.select("item", "sequence_id", "offset") for part in (*settled, loose))
+        places = (part.select("item", *_PLACE) for part in (*settled, loose))
         return materialize(union_all(places), "places")
 
 
@@ -134,9 +137,9 @@ def _repack(partition: pa.Table, capacity: int) -> pa.Table:
         layout.update(sequence_id=layout["item"][bins], lot=layout["rank"][bins], offset=offsets)
 
     sequences, sequence_of = np.unique(layout["sequence_id"], return_inverse=True)
-    has_gap = len(sequences) > lower_bound(layout["length"], capacity)
+    gaps = np.full(len(bins), len(sequences) - lower_bound(layout["length"], capacity))
     has_room = np.bincount(sequence_of, layout["length"]) < capacity
-    return pa.table({**layout, "is_open": has_gap & has_room[sequence_of]})
+    return pa.table({**layout, "bound_gap": gaps, "is_open": (gaps > 0) & has_room[sequence_of]})
 
 
 def _cut_into_pieces(
