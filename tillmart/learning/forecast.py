@@ -1,11 +1,11 @@
-"""A forecast of daily revenue per category: its recent level times the shop's weekly rhythm.
+"""A forecast of daily revenue per category: its level times the shop's weekly rhythm.
 
 The rhythm is learned from all categories together, since a small category alone is too noisy.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.functions.numbers import money, or_zero, ratio
@@ -15,7 +15,7 @@ from tillmart.session import materialize
 
 HORIZON_DAYS = 28
 # All history counts, but a week counts half as much as one that is this many weeks younger.
-LEVEL_HALF_LIFE_WEEKS = 13
+LEVEL_HALF_LIFE_WEEKS = 2
 RHYTHM_HALF_LIFE_WEEKS = 52
 
 _WEEK = 7
@@ -33,15 +33,7 @@ def backtest_forecast(sales: DataFrame) -> DataFrame:
     daily = daily.withColumn("day", F.datediff("order_date", first_held_out)).drop("order_date")
     history = daily.where(F.col("day") < 0)
 
-    # Weeks without sales count as 0, so the weights are summed over all weeks since the first.
-    decay = 0.5 ** (1 / LEVEL_HALF_LIFE_WEEKS)
-    all_weights = (1 - F.pow(decay, F.max(_age_in_weeks()) + 1)) / (1 - decay)
-    weighted = or_zero(F.sum(F.col("revenue") * F.pow(decay, _age_in_weeks())))
-    recent = F.sum(F.when(F.col("day") >= -HORIZON_DAYS, F.col("revenue"))).cast("double")
-    levels = history.groupBy("category").agg(
-        (weighted / all_weights / _WEEK).alias("level"),
-        (or_zero(recent) / HORIZON_DAYS).alias("baseline_revenue"),
-    )
+    levels = _levels(history)
     horizon = levels.withColumn("day", F.explode(F.lit(list(range(HORIZON_DAYS)))))
     factor = F.get(F.lit(_weekly_rhythm(history)), F.col("day") % _WEEK)
     return join_nulls_equal(horizon, daily, ["category", "day"], "left").select(
@@ -66,6 +58,25 @@ def forecast_quality(forecast: DataFrame) -> DataFrame:
     )
 
 
+def _levels(history: DataFrame) -> DataFrame:
+    """Each category's mean daily revenue: weighted by age as ``level``, and the plain recent one.
+
+    In the level, a sale day counts only as much as a very good ordinary day.
+    """
+    good_day = F.percentile("revenue", 0.95).over(Window.partitionBy("category"))
+    ordinary = F.least(or_zero(F.col("revenue")), good_day)
+    decay = 0.5 ** (1 / LEVEL_HALF_LIFE_WEEKS)
+    # Days without sales count as 0, so the weights are summed over all days since the first.
+    weeks, odd_days = F.floor(-F.min("day") / _WEEK), -F.min("day") % _WEEK
+    all_weights = _WEEK * (1 - F.pow(decay, weeks)) / (1 - decay) + odd_days * F.pow(decay, weeks)
+    recent = F.sum(F.when(F.col("day") >= -HORIZON_DAYS, F.col("revenue"))).cast("double")
+    weighted = history.withColumn("weighted", ordinary * F.pow(decay, _age_in_weeks()))
+    return weighted.groupBy("category").agg(
+        (F.sum("weighted") / all_weights).alias("level"),
+        (or_zero(recent) / HORIZON_DAYS).alias("baseline_revenue"),
+    )
+
+
 def _age_in_weeks() -> Column:
     """0 for the seven days before the first held-out one, 1 for those before them, and so on."""
     return -1 - F.floor(F.col("day") / _WEEK)
