@@ -128,7 +128,7 @@ def dq_unique_sales_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_declared_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the primary and conflict keys, and those of freshly built marts, hold."""
     shop, target = Shop.at(spark, data_dir), new_work_folder(spark, "marts")
-    marts = build(spark, shop, target, reporting_time(spark), select=list(MART_KEYS))
+    marts = build(spark, data_dir, target, reporting_time(spark), select=list(MART_KEYS))
     offers = read_offers(spark, data_dir, USERS, ORDER_LINES)
     keyed = (
         *((table.name, shop[table], table.key) for table in SHOP_TABLES),
