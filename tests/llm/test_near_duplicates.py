@@ -95,6 +95,19 @@ def test_no_link_is_lost_in_crowded_buckets(spark, as_if_large, monkeypatch):
     assert groups(documents(spark, rows), block_size=16) == by_all_pairs(rows, 80)
 
 
+def test_copies_that_are_alike_only_through_their_original_need_one_block(spark, monkeypatch):
+    original, search, searched = prose("original", 200), near_duplicates.nearest_outsiders, []
+
+    def counting(mixed, *arguments):
+        searched.append(arguments[-2])
+        return search(mixed, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "nearest_outsiders", counting)
+    rows = list(enumerate([*(edited(original, n, 4) for n in range(1000)), original]))
+    assert {row[2] for row in groups(documents(spark, rows), block_size=32)} == {0}
+    assert searched == [1]
+
+
 def test_a_pair_is_found_although_a_stranger_is_the_hub_of_all_its_buckets(spark):
     minhash, base = MinHash(percent=80, band_rows=1, miss=0.1), prose("base", 300)
     pair = [(50, base), (51, edited(base, 0, 2))]

@@ -1,9 +1,12 @@
 """Finding the links within MinHash buckets that the star around a bucket's hub has missed.
 
 Only pairs from different groups matter, so the members of a bucket's largest group are never
-compared with each other. The rest are compared with all members by their small parity sketches,
-block against block inside tasks, and name just their nearest few. The comparisons, though not the
-rows, still grow with the square of a bucket whose members are similar but fall into many groups.
+compared with each other. The rest, the *seekers*, are compared with the members by their small
+parity sketches, block against block inside tasks, and name just their nearest few.
+
+A huge bucket is searched a few blocks at a time, beginning with its most typical member. Most of a
+family of near copies then joins one group in linear time and stops seeking. Only members that are
+like hardly any other are in the end compared with all.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.llm.frames import Columns, map_batches
@@ -29,42 +32,48 @@ _WORDS_AT_ONCE = 2**20
 def mixed_buckets(members: DataFrame, roots: DataFrame, hot: Mapping[int, int]) -> DataFrame:
     """The members of those buckets that hold several groups.
 
-    Each has its ``group``, and its bucket's numbers of ``members`` and of ``seekers``, which are
-    those outside the largest group.
+    ``members`` come with the ``size`` of their bucket. Each gets its ``group``, and the bucket's
+    count of ``members``, count of ``seekers`` and ``centre``: the member whose buckets are fullest.
     """
-    placed = members.select("bucket", "doc_id").join(roots, "doc_id", "left")
-    placed = placed.select("bucket", "doc_id", F.coalesce("other", "doc_id").alias("group"))
+    placed = members.select("bucket", "doc_id", "size").join(roots, "doc_id", "left")
+    placed = placed.withColumn("group", F.coalesce("other", "doc_id"))
+    company = F.sum("size").over(Window.partitionBy("doc_id"))
     buckets = (
-        placed.groupBy("bucket", "group")
-        .count()
+        placed.withColumn("company", company)
+        .groupBy("bucket", "group")
+        .agg(F.count("*").alias("count"), F.max(F.struct("company", "doc_id")).alias("centre"))
         .groupBy("bucket")
-        .agg(F.sum("count").alias("members"), F.max(F.struct("count", "group")).alias("largest"))
+        .agg(
+            F.sum("count").alias("members"),
+            F.max(F.struct("count", "group")).alias("largest"),
+            F.max("centre")["doc_id"].alias("centre"),
+        )
         .withColumn("seekers", F.col("members") - F.col("largest.count"))
         .where(F.col("seekers") > 0)
     )
     in_largest = F.col("group") == F.col("largest.group")
-    return salted_join(placed, buckets, "bucket", "doc_id", hot=hot).select(
-        "bucket",
-        "doc_id",
-        F.when(in_largest, _LARGEST_GROUP).otherwise(F.col("group")).alias("group"),
-        "members",
-        "seekers",
-    )
+    group = F.when(in_largest, _LARGEST_GROUP).otherwise(F.col("group"))
+    mixed = salted_join(placed, buckets, "bucket", "doc_id", hot=hot)
+    return mixed.withColumn("group", group).drop("other", "largest")
 
 
 def nearest_outsiders(
-    mixed: DataFrame, sets: DataFrame, minhash: MinHash, most: int, block_size: int
+    mixed: DataFrame, sets: DataFrame, minhash: MinHash, most: int, blocks: int, block_size: int
 ) -> DataFrame:
-    """For each seeker (``doc_id``) and block, up to ``most`` members (``other``) it may be like.
+    """Up to ``most`` members (``other``) of each block that a seeker (``doc_id``) may be like.
 
-    ``has_more`` tells that further ones were held back, so that the ``bucket`` is not done.
+    The first ``blocks`` blocks of each ``bucket`` are searched. ``has_more`` tells that further
+    members of a searched block were held back.
     """
     rows, columns = (F.ceil(F.col(count) / block_size) for count in ("seekers", "members"))
-    own_row, own_column = (F.pmod(F.xxhash64("doc_id"), blocks) for blocks in (rows, columns))
+    own_row, own_column = (F.pmod(F.xxhash64("doc_id"), count) for count in (rows, columns))
+    own_column = F.when(F.col("doc_id") == F.col("centre"), 0).otherwise(own_column)
     is_seeker = F.col("group") != _LARGEST_GROUP
     column_tiles = F.sequence(own_column, (rows - 1) * columns + own_column, columns)
-    row_tiles = F.sequence(own_row * columns, (own_row + 1) * columns - 1)
-    tiles = F.when(is_seeker, F.array_union(row_tiles, column_tiles)).otherwise(column_tiles)
+    first_tile = own_row * columns
+    row_tiles = F.sequence(first_tile, first_tile + F.least(columns, F.lit(blocks)) - 1)
+    tiles = F.array(F.when(is_seeker, row_tiles), F.when(own_column < blocks, column_tiles))
+    tiles = F.array_distinct(F.flatten(F.array_compact(tiles)))
 
     sketched = mixed.join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
     member = F.struct(

@@ -39,7 +39,7 @@ from tillmart.session import Scratch, materialize
 
 _PAIR = "doc_id bigint, other bigint"
 _FIRST_STAR_EDGES = 4
-_STAR_GROWTH = 8
+_EFFORT_GROWTH = 8
 _EDGES_PER_TASK = 2_000_000
 
 
@@ -103,10 +103,9 @@ def _roots(
     copies = salted_join(signed, firsts, "digest", "doc_id").select("doc_id", "other")
 
     members = firsts.select(F.explode("buckets").alias("bucket"), F.col("other").alias("doc_id"))
-    hot = hot_keys(members, "bucket")
     hubs = members.groupBy("bucket").agg(F.min("doc_id").alias("other"), F.count("*").alias("size"))
     hubs = hubs.where(F.col("size") > 1)
-    members = scratch.keep(salted_join(members, hubs, "bucket", "doc_id", hot=hot))
+    members = scratch.keep(salted_join(members, hubs, "bucket", "doc_id"))
 
     involved = broadcast_if_few(scratch.keep(members.select("doc_id").distinct()))
     schema = "doc_id bigint, n_shingles bigint, sketch binary, shingles binary"
@@ -118,18 +117,20 @@ def _roots(
     roots = _components(stars.union(copies), scratch)
 
     # All pairs with a hub have been tried, and so has the only pair of a bucket of two.
-    untried, star_edges = spokes.where(F.col("size") > 2), _FIRST_STAR_EDGES
+    untried, effort = spokes.where(F.col("size") > 2), 1
+    hot = hot_keys(untried, "bucket")
     while not (mixed := scratch.keep(mixed_buckets(untried, roots, hot))).isEmpty():
-        found = scratch.keep(nearest_outsiders(mixed, judge.sets, minhash, star_edges, block_size))
-        if found.isEmpty():
-            break
-        links = judge.confirmed(found.select("doc_id", "other").distinct())
-        roots = _components(links.union(roots), scratch)
-        unfinished = found.where("has_more").select("bucket")
+        most = effort * _FIRST_STAR_EDGES
+        found = nearest_outsiders(mixed, judge.sets, minhash, most, effort, block_size)
+        if not (found := scratch.keep(found)).isEmpty():
+            links = judge.confirmed(found.select("doc_id", "other").distinct())
+            roots = _components(links.union(roots), scratch)
+        partly_searched = mixed.where(F.col("members") > effort * block_size).select("bucket")
+        unfinished = found.where("has_more").select("bucket").union(partly_searched)
         if unfinished.isEmpty():
             break
         untried = salted_join(mixed, unfinished.distinct(), "bucket", "doc_id", "left_semi", hot)
-        star_edges *= _STAR_GROWTH
+        effort *= _EFFORT_GROWTH
     return roots
 
 
