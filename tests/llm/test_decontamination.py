@@ -61,11 +61,11 @@ def items(spark):
     return small_frame(spark, ITEMS, "item_id bigint, text string").withColumn("key", F.lit("own"))
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
+@pytest.mark.parametrize("large", [False, True])
 def test_items_are_found_in_other_dress_but_not_in_lookalikes(
-    spark, items, request, without_python, broadcast
+    spark, items, request, without_python, large
 ):
-    if not broadcast:
+    if large:
         request.getfixturevalue("as_if_large")
     texts = (f"{prose(text, 30)} {text} {prose(0, 30)}" for text, _, _ in CASES.values())
     found = by_id(flag_contaminated(documents(spark, enumerate(texts)), items))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.llm.frames import broadcast_if_few, can_broadcast, id_and_text, unused_name
+from tillmart.llm.frames import MAX_BROADCAST_ROWS, broadcast_if_few, id_and_text, unused_name
 from tillmart.llm.slots import NAME, NUMBER, UNIT, is_slot, with_template
 from tillmart.operators.joins import salted_join, union_all
 from tillmart.session import Scratch, materialize
@@ -50,12 +50,8 @@ def benchmark_matches(
     with Scratch(docs.sparkSession, "decontamination") as scratch:
         index = scratch.keep(_item_windows(benchmark, overlap))
         widths = index.agg(F.collect_set(F.size("item_values"))).first()[0] or [overlap.window]
-        windows = _document_windows(id_and_text(docs), widths)
-        keys = index.select("key")
-        # Only the windows that some item has are stored, and then meet their items.
-        if can_broadcast(keys):
-            windows = windows.join(F.broadcast(keys), "key", "left_semi")
-        values = F.slice("values", F.col("position"), F.col("width")).alias("doc_values")
+        windows = _screened(_document_windows(id_and_text(docs), widths), index)
+        values = _window("values").alias("doc_values")
         windows = scratch.keep(windows.select("key", "doc_id", "position", values))
         hits = salted_join(windows, index.hint("shuffle_hash"), "key", "doc_id")
         return materialize(_judged(_quotations(hits), overlap), "benchmark-matches")
@@ -128,6 +124,18 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     return windows.withColumn("key", F.explode(F.array_compact(keys))).distinct()
 
 
+def _screened(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """All windows whose ``key`` is in the index and few others, so that little is shuffled.
+
+    The keys are broadcast as a blocked Bloom filter, whose rows are bounded however many they are.
+    """
+    cell = F.pmod("key", F.lit(MAX_BROADCAST_ROWS))
+    marks = F.expr(" | ".join(f"shiftleft(1L, int(key >>> {n} & 63))" for n in (40, 46, 52, 58)))
+    cells = index.groupBy(cell.alias("cell")).agg(F.bit_or(marks).alias("marks"))
+    is_marked = [cell == F.col("cell"), F.col("marks").bitwiseAND(marks) == marks]
+    return windows.join(F.broadcast(cells), is_marked, "left_semi")
+
+
 def _quotations(hits: DataFrame) -> DataFrame:
     """For each item and shift within a document: the words covered and how slots are filled."""
     words = F.sequence("item_position", F.col("item_position") + F.size("item_values") - 1)
