@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import re
 from concurrent.futures import ThreadPoolExecutor
 
@@ -105,30 +106,17 @@ SQL = {
     reports.frequent_product_sets: reports_sql.FREQUENT_SETS_SQL,
 }
 
-# Between them, these queries reach every place at which a plan changes with the size of its input.
+# Every plain query, and a job or stream for each kind of step whose plan changes with its input.
 SIZE_DEPENDENT = (
-    models.fct_sales,
-    models.dim_users,
-    models.kpi_category_sales,
+    *(query for query in SQL if inspect.getmodule(query) in (models, quality, cdc, reports)),
     loads.load_sources_job,
     loads.load_users_upsert,
     jobs.build_marts_job,
     jobs.fct_sales_incremental_merge,
-    quality.dq_relationships,
-    quality.dq_positive_revenue,
-    quality.dq_revenue_reconciliation,
-    cdc.cdc_orders_history,
     streams.stream_category_sales,
     streams.stream_and_batch_marts_job,
     streams.stream_load_users,
     streams.stream_lines_meet_orders,
-    reports.latest_sales,
-    reports.top_products_per_category,
-    reports.product_abc_classes,
-    reports.customer_rfm_scores,
-    reports.duplicate_account_groups,
-    reports.products_bought_together,
-    reports.frequent_product_sets,
 )
 
 # One query for each way in which code could trip over having no rows.

@@ -26,7 +26,13 @@ from tillmart.sources.tables import Shop
 CUTOFF = date(2023, 10, 1)
 
 
-def test_recommendations_are_the_best_of_the_whole_catalogue(spark, odd_data):
+@pytest.fixture(params=["small", "large"])
+def either_plan(request):
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
+def test_recommendations_are_the_best_of_the_whole_catalogue(spark, odd_data, either_plan):
     sales = Warehouse.at(spark, odd_data, NOW).sales
     earlier = sales.where(F.col("order_date") < CUTOFF)
     purchases = set(rows_of(earlier, "customer_id", "product_id", "category"))
@@ -140,7 +146,7 @@ def test_categories_are_predicted_well(spark, medium_data):
     assert tuple(category_accuracy(found).first()) == pytest.approx((len(right), np.mean(right)))
 
 
-def test_confidence_counts_the_labels_that_share_no_feature(spark):
+def test_confidence_counts_the_labels_that_share_no_feature(spark, either_plan):
     names = {"a": ["red cord", "red plug", "cord"], "b": ["lens", "red"], "c": ["lamp"]}
     names |= {"d": ["desk", "shelf"], "e": ["rug"], None: ["unheard of", "lamp"]}
     products = [(label, name.split()) for label, own in names.items() for name in own]

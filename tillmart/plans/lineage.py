@@ -30,26 +30,30 @@ class Model:
         return MATERIALIZATION[self.layer]
 
 
-def _derived(build: Callable[..., DataFrame], *inputs: str, needs_clock: bool = False) -> Model:
-    """A model that is named after its function, in the layer named after that one's module."""
-    return Model(build.__name__, build, build.__module__.rpartition(".")[2], inputs, needs_clock)
-
+_PRICED_LINES = ("stg_order_items", "stg_products")
 
 _IN_BUILD_ORDER = (
     *(
         Model(name, staged, "staging", (staged.source.name,), needs_clock=True)
         for name, staged in STAGING.items()
     ),
-    _derived(intermediate.int_order_aggregates, "stg_order_items", "stg_products"),
-    _derived(intermediate.int_user_metrics, "stg_orders", "int_order_aggregates"),
-    _derived(
+    Model("int_order_aggregates", intermediate.int_order_aggregates, "intermediate", _PRICED_LINES),
+    Model(
+        "int_user_metrics",
+        intermediate.int_user_metrics,
+        "intermediate",
+        ("stg_orders", "int_order_aggregates"),
+    ),
+    Model(
+        "fct_sales",
         marts.fct_sales,
-        *("stg_orders", "stg_order_items", "stg_products", "int_order_aggregates"),
+        "marts",
+        ("stg_orders", *_PRICED_LINES, "int_order_aggregates"),
         needs_clock=True,
     ),
-    _derived(marts.dim_users, "stg_users", "int_user_metrics"),
-    _derived(marts.kpi_daily_sales, "fct_sales"),
-    _derived(marts.kpi_category_sales, "fct_sales"),
+    Model("dim_users", marts.dim_users, "marts", ("stg_users", "int_user_metrics")),
+    Model("kpi_daily_sales", marts.kpi_daily_sales, "marts", ("fct_sales",)),
+    Model("kpi_category_sales", marts.kpi_category_sales, "marts", ("fct_sales",)),
 )
 
 MODELS = {model.name: model for model in _IN_BUILD_ORDER}

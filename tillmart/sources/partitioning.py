@@ -13,7 +13,8 @@ from tillmart.session import shuffle_partitions
 
 # Narrower ranges make a small change cheaper, and the table's list of folders longer.
 IDS_PER_RANGE_SETTING = "spark.tillmart.idsPerRange"
-DEFAULT_IDS_PER_RANGE = 2**22
+DAYS_PER_RANGE_SETTING = "spark.tillmart.daysPerRange"
+_DEFAULT_WIDTHS = {IDS_PER_RANGE_SETTING: 2**22, DAYS_PER_RANGE_SETTING: 32}
 
 
 @dataclass(frozen=True)
@@ -25,13 +26,17 @@ class Partitioning:
 
     @classmethod
     def for_key(cls, rows: DataFrame, key: Sequence[str]) -> Partitioning:
-        """By fixed ranges if a key begins with an id, by day if with a time, and else by hash."""
+        """By fixed ranges if a key begins with an id or a time, and else by hash."""
         spark, first = rows.sparkSession, rows.schema[key[0]]
+
+        def ranges(position: str, setting: str) -> Partitioning:
+            width = int(spark.conf.get(setting, None) or _DEFAULT_WIDTHS[setting])
+            return cls([first.name], f"{position} div {width}")
+
         if isinstance(first.dataType, IntegralType):
-            width = int(spark.conf.get(IDS_PER_RANGE_SETTING, str(DEFAULT_IDS_PER_RANGE)))
-            return cls([first.name], f"{first.name} div {width}")
+            return ranges(first.name, IDS_PER_RANGE_SETTING)
         if isinstance(first.dataType, DateType | TimestampNTZType):
-            return cls([first.name], f"unix_date(cast({first.name} AS date))")
+            return ranges(f"unix_date(CAST({first.name} AS date))", DAYS_PER_RANGE_SETTING)
         return cls(list(key), f"pmod(xxhash64({', '.join(key)}), {shuffle_partitions(spark)})")
 
     @property

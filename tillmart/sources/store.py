@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmart.operators.joins import join_nulls_equal, semi_join
+from tillmart.operators.sizing import input_bytes
 from tillmart.session import Scratch
 from tillmart.sources.files import Files
 from tillmart.sources.partitioning import Partitioning
@@ -34,8 +35,9 @@ from tillmart.sources.views import View, scan_sql
 
 _MANIFESTS = "_manifests"
 _PART = "part"
-# So many tasks share the writing of one partition. Spark adds more where it is large.
-_WRITERS_PER_PARTITION = 8
+# Up to so many tasks share the writing of one partition. Spark adds more where it is large.
+_MAX_WRITERS = 8
+_INPUT_BYTES_PER_WRITER = 2**20
 
 _log = logging.getLogger(__name__)
 
@@ -231,7 +233,9 @@ class TableStore:
         return folder
 
     def _write_partitions(self, table: str, rows: DataFrame, by: Partitioning) -> dict[str, str]:
-        writer = F.pmod(F.hash(*rows.columns[:2], *by.columns), F.lit(_WRITERS_PER_PARTITION))
+        writers = min(input_bytes(rows) // _INPUT_BYTES_PER_WRITER + 1, _MAX_WRITERS)
+        # The leading columns tell apart the rows of one hot key.
+        writer = F.pmod(F.hash(*by.columns, *rows.columns[:2]), F.lit(writers))
         placed = rows.withColumns({_PART: by.number, "_writer": writer})
         dealt = placed.hint("rebalance", _PART, "_writer").drop("_writer")
         path = f"{self.root}/{(folder := self._new_folder(table))}"
