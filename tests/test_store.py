@@ -89,6 +89,15 @@ def test_batch_with_an_old_and_a_new_key_opens_only_their_ranges(spark, root, se
     assert unused == ["part=0", "part=4", "0000000001.json"]
 
 
+@pytest.mark.parametrize(("step", "folders"), [(1, range(2, 3)), (10**9, range(1, 17))])
+def test_ranges_fit_dense_ids_with_an_outlier_and_sparse_ones(spark, root, step, folders):
+    store, keys = TableStore(spark, root), [*range(0, 1000 * step, step), 2**40]
+    rows = small_frame(spark, [(key, 0) for key in keys], "key bigint, value int")
+    for batch in (rows.limit(0), rows):
+        store.upsert("t", batch, ["key"])
+    assert len({path.rpartition("/")[0] for path in store.read("t").inputFiles()}) in folders
+
+
 def test_appends_keep_every_row_and_touch_no_stored_file(spark, root):
     store, files = TableStore(spark, root), set()
     for _ in range(3):

@@ -14,7 +14,14 @@ from tillmart.session import shuffle_partitions
 # Narrower ranges make a small change cheaper, and the table's list of folders longer.
 IDS_PER_RANGE_SETTING = "spark.tillmart.idsPerRange"
 DAYS_PER_RANGE_SETTING = "spark.tillmart.daysPerRange"
-_DEFAULT_WIDTHS = {IDS_PER_RANGE_SETTING: 2**22, DAYS_PER_RANGE_SETTING: 32}
+
+# Without a setting, a new table gets the first width at which its ranges are not nearly empty.
+_WIDTHS = {
+    IDS_PER_RANGE_SETTING: tuple(2**bits for bits in range(22, 63, 4)),
+    DAYS_PER_RANGE_SETTING: tuple(2**bits for bits in range(0, 31, 3)),
+}
+_LEAST_ROWS_PER_RANGE = 2**16
+_SPARE_RANGES = 8
 
 
 @dataclass(frozen=True)
@@ -28,16 +35,14 @@ class Partitioning:
     def for_key(cls, rows: DataFrame, key: Sequence[str]) -> Partitioning:
         """By fixed ranges if a key begins with an id or a time, and else by hash."""
         spark, first = rows.sparkSession, rows.schema[key[0]]
-
-        def ranges(position: str, setting: str) -> Partitioning:
-            width = int(spark.conf.get(setting, None) or _DEFAULT_WIDTHS[setting])
-            return cls([first.name], f"{position} div {width}")
-
         if isinstance(first.dataType, IntegralType):
-            return ranges(first.name, IDS_PER_RANGE_SETTING)
-        if isinstance(first.dataType, DateType | TimestampNTZType):
-            return ranges(f"unix_date(CAST({first.name} AS date))", DAYS_PER_RANGE_SETTING)
-        return cls(list(key), f"pmod(xxhash64({', '.join(key)}), {shuffle_partitions(spark)})")
+            position, setting = first.name, IDS_PER_RANGE_SETTING
+        elif isinstance(first.dataType, DateType | TimestampNTZType):
+            position, setting = f"unix_date(CAST({first.name} AS date))", DAYS_PER_RANGE_SETTING
+        else:
+            return cls(list(key), f"pmod(xxhash64({', '.join(key)}), {shuffle_partitions(spark)})")
+        width = spark.conf.get(setting, None) or _fitting_width(rows, position, _WIDTHS[setting])
+        return cls([first.name], f"{position} div {int(width)}")
 
     @property
     def number(self) -> Column:
@@ -51,3 +56,12 @@ class Partitioning:
     def touched_by(self, batch: DataFrame) -> set[int]:
         """The partitions that the rows of a batch belong to."""
         return {number for (number,) in batch.select(self.number).distinct().collect()}
+
+
+def _fitting_width(rows: DataFrame, position: str, widths: Sequence[int]) -> int:
+    """Keys may have huge gaps, which would give every few rows a folder of their own."""
+    ranges = rows.groupBy(F.expr(f"{position} div {widths[0]}").alias("range")).count()
+    merged = (f"approx_count_distinct(range div {width // widths[0]}, 0.3)" for width in widths)
+    total, *counts = ranges.selectExpr("coalesce(sum(count), 0)", *merged).first()
+    most = total // _LEAST_ROWS_PER_RANGE + _SPARE_RANGES
+    return next(width for width, count in zip(widths, counts, strict=True) if count <= most)

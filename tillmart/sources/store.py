@@ -147,14 +147,20 @@ class TableStore:
         its first change rewrites all of it.
         """
         entry = self._entry_for(table, rows)
-        partitioning = entry.partitioning or Partitioning.for_key(rows, keys.columns)
-        touched = partitioning.touched_by(keys) if entry.partitioning else None
+        touched = entry.partitioning.touched_by(keys) if entry.partitioning else None
         if touched == set():
             return
-        others = join_nulls_equal(self.read(table, touched), keys, keys.columns, "left_anti")
+        stored = self.read(table, touched)
+        partitioning = entry.partitioning or Partitioning.for_key(
+            stored.unionByName(rows), keys.columns
+        )
+        others = join_nulls_equal(stored, keys, keys.columns, "left_anti")
         written = self._write_partitions(table, others.unionByName(rows), partitioning)
         untouched = {n: f for n, f in entry.folders.items() if touched and int(n) not in touched}
-        self._tables[table] = _Entry(entry.schema, untouched | written, partitioning)
+        # A table without rows leaves the choice of its ranges to the first that come.
+        folders = untouched | written
+        partitioning = partitioning if folders else entry.partitioning
+        self._tables[table] = _Entry(entry.schema, folders, partitioning)
 
     def scratch(self, rows: DataFrame) -> DataFrame:
         """Compute rows that a job needs more than once. They last until the next ``publish``."""

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
 from tillmart.functions.conditions import is_null
-from tillmart.loading.loader import quarantine_of
+from tillmart.loading.loader import OFFER_KEY, quarantine_of
 from tillmart.loading.rules import accepted, is_rejected, not_stored, with_breaches
 from tillmart.operators.dedup import first_per_key
 from tillmart.operators.joins import narrowed_to
@@ -43,7 +43,7 @@ def keep_new_users(
         checked = store.scratch(with_breaches(batch, USERS, shop))
         run_together(
             store.spark,
-            lambda: store.upsert(quarantine_of(USERS), checked.where(is_rejected()), ["seq"]),
+            lambda: store.upsert(quarantine_of(USERS), checked.where(is_rejected()), OFFER_KEY),
             lambda: _compete(store, shop, accepted(checked)),
         )
 
@@ -52,8 +52,8 @@ def keep_new_users(
 
 def _compete(store: TableStore, shop: Shop, valid: DataFrame) -> None:
     free = not_stored(valid, narrowed_to(shop.users, valid, ["email"]), USERS)
-    counted = store.lookup(_COUNTED, valid, ["seq"])
-    new = store.upsert(_COUNTED, free.join(counted, "seq", "left_anti"), ["seq"]).withColumns(
+    counted = store.lookup(_COUNTED, valid, OFFER_KEY)
+    new = store.upsert(_COUNTED, free.join(counted, "seq", "left_anti"), OFFER_KEY).withColumns(
         {"attempts": F.lit(1), "seq_if_no_email": F.when(is_null("email"), F.col("seq"))}
     )
     rivals = store.lookup(NEW_USERS, new, _KEY)
