@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterator, Mapping
-from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillmart.llm.words import SLICE_BYTES, slices
+from tillmart.llm.workers import prepare_workers, release_memory
 from tillmart.operators.sizing import broadcast_limit, use_all_cores
 
 # Columns by name, as numpy arrays, Arrow arrays or lists.
@@ -52,13 +50,15 @@ def map_batches(
     frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """Run a function over the Arrow batches of each task. It yields the columns of ``schema``."""
-    offer_library_to_workers()
+    prepare_workers(frame.sparkSession)
     columns = StructType.fromDDL(schema)
     arrow_columns = to_arrow_schema(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for values in function(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(values, arrow_columns)
+        release_memory()
 
     return frame.mapInArrow(run, columns)
 
@@ -82,15 +82,10 @@ def text_batches(
 
 def arrow_function(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function from one over Arrow arrays. A row's other columns stay in the JVM."""
-    offer_library_to_workers()
-    return F.arrow_udf(lambda *arrays: function(*arrays), result_type)
+    prepare_workers(SparkSession.active())
 
+    def run(*arrays):
+        release_memory()
+        return function(*arrays)
 
-def offer_library_to_workers() -> None:
-    """Let Python workers import this library from where this process found it, if they see it.
-
-    That makes a plain checkout work in a local session. A cluster gets it by ``--py-files``.
-    """
-    environment = SparkContext.getOrCreate().environment
-    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+    return F.arrow_udf(run, result_type)

@@ -113,8 +113,9 @@ def _roots(
     spokes = members.where(F.col("doc_id") != F.col("other"))
     judge = _Judge(scratch.keep(sets), minhash, hot_keys(spokes, "other"))
 
-    stars = judge.confirmed(judge.plausible(spokes.select("doc_id", "other").distinct()))
-    roots = _components(stars.union(copies), scratch)
+    # Stored in between, the two tests never need two Python workers for one task.
+    stars = scratch.keep(judge.plausible(spokes.select("doc_id", "other").distinct()))
+    roots = _components(judge.confirmed(stars).union(copies), scratch)
 
     # All pairs with a hub have been tried, and so has the only pair of a bucket of two.
     untried, effort = spokes.where(F.col("size") > 2), 1

@@ -18,15 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.llm.bins import best_fit, lower_bound
-from tillmart.llm.frames import (
-    Columns,
-    arrow_function,
-    id_and_text,
-    map_texts,
-    offer_library_to_workers,
-)
+from tillmart.llm.frames import Columns, arrow_function, id_and_text, map_texts
 from tillmart.llm.tokenizer import ENCODE_BYTES, ID_TYPE, Tokenizer
 from tillmart.llm.words import binary_array, bounds_of, flat_bytes
+from tillmart.llm.workers import prepare_workers
 from tillmart.operators.joins import union_all
 from tillmart.operators.sequences import SortedRanges
 from tillmart.session import Scratch, materialize
@@ -52,8 +47,7 @@ def pack_documents(
     A null or empty text is the end id alone. Every row is packed, also with a null or repeated id.
     Other columns are ignored, and no rows give no rows.
     """
-    stored_type = np.dtype("<u2") if tokenizer.bits <= 16 else ID_TYPE
-    cut = partial(_cut_into_pieces, tokenizer, capacity, stored_type)
+    cut = partial(_cut_into_pieces, tokenizer, capacity)
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     pieces = map_texts(id_and_text(docs), cut, schema, ENCODE_BYTES)
     pieces = materialize(pieces.withColumn("item", F.monotonically_increasing_id()), "pieces")
@@ -64,7 +58,7 @@ def pack_documents(
     items = short.select("item", "length", F.xxhash64("doc_id", "length").alias("rank"))
     placed = short.join(pack_items(items, capacity, partition_items), "item")
 
-    widen = arrow_function(partial(_widened, stored_type), "binary")
+    widen = arrow_function(partial(_widened, tokenizer.narrow_type), "binary")
     return union_all([full, placed]).select(
         "doc_id", "piece", "start", "length", *_PLACE, widen("ids").alias("ids")
     )
@@ -93,7 +87,7 @@ def pack_items(
     miss their bound, when one saves nothing, or after ``exchanges`` of them. ``bound_gap`` tells by
     how many sequences an item's last partition missed its bound; 0 certifies it as optimal.
     """
-    offer_library_to_workers()
+    prepare_workers(items.sparkSession)
     alone = {"sequence_id": F.col("item"), "offset": F.lit(0).cast("bigint"), "lot": F.col("rank")}
     schema = ", ".join(f"{name} bigint" for name in (*_LAYOUT, "bound_gap")) + ", is_open boolean"
     is_open, is_first = F.col("is_open"), F.col("offset") == 0
@@ -142,9 +136,7 @@ def _repack(partition: pa.Table, capacity: int) -> pa.Table:
     return pa.table({**layout, "bound_gap": gaps, "is_open": (gaps > 0) & has_room[sequence_of]})
 
 
-def _cut_into_pieces(
-    tokenizer: Tokenizer, capacity: int, stored_type: np.dtype, batch: pa.RecordBatch
-) -> Columns:
+def _cut_into_pieces(tokenizer: Tokenizer, capacity: int, batch: pa.RecordBatch) -> Columns:
     ids, bounds = tokenizer.encode(batch["text"])
     sizes = np.diff(bounds)
     counts = -(-sizes // capacity)
@@ -157,7 +149,7 @@ def _cut_into_pieces(
         "piece": numbers,
         "start": starts,
         "length": stops - starts,
-        "ids": binary_array(ids.astype(stored_type), bounds_of(stops - starts)),
+        "ids": binary_array(ids, bounds_of(stops - starts)),
     }
 
 

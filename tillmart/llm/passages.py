@@ -73,8 +73,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     )
     return (
         docs.join(runs.toDF(*names[:-1]), same_text, "left")
-        # Texts without a repeated chunk are not sent to Python.
-        .withColumn(names[-1], cut_out(F.when(found.isNotNull(), text), found))
+        # Texts without a repeated chunk are not sent to Python. The generator keeps Spark from
+        # copying the call into a later filter.
+        .withColumn(names[-1], F.explode(F.array(cut_out(F.when(found.isNotNull(), text), found))))
         .withColumn("text", F.coalesce(cut["text"], text))
         .withColumn("n_removed_words", cut["n_words"])
         .withColumn("removed_spans", cut["spans"])

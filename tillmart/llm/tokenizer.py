@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import partial
 from pathlib import Path
 from string import punctuation
 
@@ -15,24 +14,29 @@ import pyarrow.compute as pc
 import tokenizers
 
 from tillmart.llm.words import distinct_strings, flat_bytes, is_space, slices
+from tillmart.llm.workers import shared_within_stage
 
 # How a binary column of token ids is read: ``numpy.frombuffer(ids, ID_TYPE)``.
 ID_TYPE = np.dtype("<u4")
 # The more text is encoded at once, the more often its words repeat.
-ENCODE_BYTES = 4 * 2**20
+ENCODE_BYTES = 3 * 2**20
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
-_REMEMBERED_BYTES = 48 * 2**20
+_REMEMBERED_BYTES = 32 * 2**20
 # The bytes with which white space beyond ASCII begins in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
-@dataclass(frozen=True)
 class Tokenizer:
     """A tokenizer's JSON definition, which travels to the executors, and the end-of-text id."""
 
-    definition: str = field(repr=False)
-    end_id: int = 0
+    def __init__(self, definition: str, end_id: int = 0) -> None:
+        self.definition, self.end_id = definition, end_id
+        highest_id = max(tokenizers.Tokenizer.from_str(definition).get_vocab().values())
+        # The fewest bits, and the narrowest numpy type, that hold every id.
+        self.bits = max(highest_id, end_id, 1).bit_length()
+        self.narrow_type = np.dtype("<u2") if self.bits <= 16 else ID_TYPE
+        self._cutter = _Cutter(json.loads(definition))
 
     @classmethod
     def load(cls, path: str | None = None, end_id: int = 0) -> Tokenizer:
@@ -40,37 +44,32 @@ class Tokenizer:
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], _DEFAULT_FILE)
         return cls(file.read_text(encoding="utf-8"), end_id)
 
-    @property
-    def bits(self) -> int:
-        """The fewest bits that hold every id."""
-        return max(_encoder(self.definition).highest_id, self.end_id, 1).bit_length()
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and their bounds. Null is empty."""
-        ids, bounds = _encoder(self.definition).encode(texts)
-        return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+        data, text_bounds = flat_bytes(texts)
+        cuts = self._cutter.cuts(data, text_bounds)
+        distinct, which = distinct_strings(data, cuts)
+        key = (self.definition, self.narrow_type)
+        parts = shared_within_stage(key, partial(_Encoder, *key)).ids_of(distinct).take(which)
+        bounds = parts.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
+        ids = np.insert(parts.values.to_numpy(), bounds[1:], self.end_id)
+        return ids, bounds + np.arange(len(bounds))
 
 
 class _Encoder:
-    """Cuts texts only where the tokenizer itself would, and encodes each distinct part once."""
+    """Encodes parts of texts with the library, and remembers the ids of as many as it may."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, id_type: np.dtype) -> None:
+        # Spark runs one task per core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._library = tokenizers.Tokenizer.from_str(definition)
         self._library.no_truncation()
         self._library.no_padding()
-        self.highest_id = max(self._library.get_vocab().values())
-        self._cutter = _Cutter(json.loads(definition))
-        self._known = pa.array([], pa.large_binary())
-        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
+        self._known = pa.array([], pa.binary())
+        self._known_ids = pa.array([], pa.list_(pa.from_numpy_dtype(id_type)))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, text_bounds = flat_bytes(texts)
-        cuts = self._cutter.cuts(data, text_bounds)
-        distinct, which = distinct_strings(data, cuts)
-        parts = self._ids_of(distinct).take(which)
-        return parts.values.to_numpy(), parts.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
-
-    def _ids_of(self, words: pa.Array) -> pa.Array:
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        words = words.cast(self._known.type)
         while self._known.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
             # The words that came first are mostly the frequent ones.
             kept = len(self._known) // 2
@@ -129,10 +128,3 @@ class _Cutter:
             is_cut[marks] = self._ends_letter[data[marks - 2], data[marks - 1]]
         is_cut[text_bounds] = True
         return np.flatnonzero(is_cut)
-
-
-@lru_cache(maxsize=2)
-def _encoder(definition: str) -> _Encoder:
-    # Spark runs one task per core already.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return _Encoder(definition)

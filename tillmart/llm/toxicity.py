@@ -9,7 +9,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cache, partial
+from functools import cache, cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,8 @@ _FEATURE_BITS = 22
 # The G statistic that chance reaches once in a thousand times.
 _SIGNIFICANT = 10.83
 _SPACE = ord(" ")
+# The n-grams of a text take about a hundred times its size.
+_SLICE_BYTES = 2**18
 
 
 @dataclass(frozen=True)
@@ -55,17 +57,21 @@ class ToxicityModel:
         rows, hashes = _ngrams(texts, self.ngram_sizes)
         # The added n-grams keep one word from deciding a very short text.
         totals = np.bincount(rows, minlength=len(texts)) + 300
-        is_feature = np.zeros(2**_FEATURE_BITS, bool)
-        is_feature[self.features] = True
-        chosen = is_feature[hashes]
+        chosen = self._is_feature[hashes]
         rows, hashes, counts = _tally(rows[chosen], hashes[chosen])
         columns = np.searchsorted(self.features, hashes)
         values = np.sqrt(counts / totals[rows]) * self.ratios[columns]
         return SparseRows(rows, columns, values, (len(texts), len(self.features)))
 
+    @cached_property
+    def _is_feature(self) -> np.ndarray:
+        is_feature = np.zeros(2**_FEATURE_BITS, bool)
+        is_feature[self.features] = True
+        return is_feature
+
     def _scores(self, texts: pa.Array) -> pa.Array:
         margins = np.full(len(texts), self.bias)
-        for rows in slices(texts):
+        for rows in slices(texts, _SLICE_BYTES):
             margins[rows] += self.vectors(texts[rows]).times(self.weights)
         return pa.array(sigmoid(margins))
 
@@ -121,7 +127,7 @@ def _document_counts(examples: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counts = np.zeros((2**_FEATURE_BITS, 2), np.uint32)
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, _SLICE_BYTES):
             rows, hashes, _ = _tally(*_ngrams(batch["text"], sizes))
             toxic = batch["toxic"].to_numpy(zero_copy_only=False)
             np.add.at(counts.reshape(-1), 2 * hashes + toxic[rows], np.uint32(1))
@@ -152,7 +158,7 @@ def _telling_features(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndar
 
 def _fitted(model: ToxicityModel, sample: DataFrame, penalty: float) -> ToxicityModel:
     schema = "doc_id bigint, toxic boolean, columns array<int>, values array<float>"
-    vectors = map_texts(sample, partial(_example_vectors, model), schema)
+    vectors = map_texts(sample, partial(_example_vectors, model), schema, _SLICE_BYTES)
     # One row per id keeps the sample within its bound.
     one = F.max(F.struct("columns", "values")).alias("vector")
     vectors = vectors.groupBy("doc_id", "toxic").agg(one)

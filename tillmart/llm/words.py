@@ -23,7 +23,8 @@ _INVERSE_BASE = pow(_BASE, -1, 2**64)
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about ``size`` bytes, to bound working memory."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _BYTES_PER_ROW
-    firsts = np.flatnonzero(np.diff(np.cumsum(sizes) // size, prepend=-1))
+    even_size = sizes.sum() // max(round(sizes.sum() / size), 1) + 1
+    firsts = run_starts(np.cumsum(sizes) // even_size)
     return (slice(*ends) for ends in pairwise([*firsts.tolist(), len(texts)]))
 
 
