@@ -6,15 +6,19 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from tillmart.llm.words import Words, mix, run_starts
 
 _PARITY_BITS = (2**8, 2**16)
 
+_Counts = TypeVar("_Counts", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -74,16 +78,10 @@ class MinHash:
             keys = mix(keys + banded[:, :, row])
         return keys.view(np.int64)
 
-    def allows(self, differing: np.ndarray | int, sizes: np.ndarray | int) -> np.ndarray | bool:
+    def allows(self, differing: _Counts, sizes: _Counts) -> _Counts:
         """Whether sets of ``sizes`` shingles in all are alike if ``differing`` are in just one."""
         return (100 + self.percent) * differing <= (100 - self.percent) * sizes
 
-    def are_alike(self, first: np.ndarray, second: np.ndarray) -> bool:
-        """The exact test on two full sets."""
-        sizes = len(first) + len(second)
-        shared = len(np.intersect1d(first, second, assume_unique=True))
-        return shared > 0 and self.allows(sizes - 2 * shared, sizes)
-
 
 def parity_sketch(shingles: np.ndarray) -> bytes:
     """Two to four bits per shingle: whether an odd number of hashes ends in each bit's number.

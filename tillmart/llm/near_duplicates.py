@@ -12,7 +12,7 @@ Every link is confirmed on the two full sets, which are computed only for member
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -108,13 +108,12 @@ def _roots(
     members = scratch.keep(salted_join(members, hubs, "bucket", "doc_id"))
 
     involved = broadcast_if_few(scratch.keep(members.select("doc_id").distinct()))
-    schema = "doc_id bigint, n_shingles bigint, sketch binary, shingles binary"
+    schema = "doc_id bigint, n_shingles bigint, sketch binary, shingles array<bigint>"
     sets = map_texts(texts.join(involved, "doc_id", "left_semi"), partial(_sets, minhash), schema)
     spokes = members.where(F.col("doc_id") != F.col("other"))
     judge = _Judge(scratch.keep(sets), minhash, hot_keys(spokes, "other"))
 
-    # Stored in between, the two tests never need two Python workers for one task.
-    stars = scratch.keep(judge.plausible(spokes.select("doc_id", "other").distinct()))
+    stars = judge.plausible(spokes.select("doc_id", "other").distinct())
     roots = _components(judge.confirmed(stars).union(copies), scratch)
 
     # All pairs with a hub have been tried, and so has the only pair of a bucket of two.
@@ -145,26 +144,29 @@ class _Judge:
 
     def plausible(self, pairs: DataFrame) -> DataFrame:
         """The pairs that their sketches cannot rule out. This spares most shuffling of sets."""
-        return self._passing(pairs, ["n_shingles", "sketch"], partial(_may_link, self.minhash))
+        sketched = self._with_both(pairs, "n_shingles", "sketch")
+        return map_batches(sketched, partial(map, partial(_plausible, self.minhash)), _PAIR)
 
     def confirmed(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose full sets are alike."""
-        return self._passing(pairs, ["shingles"], partial(_does_link, self.minhash))
+        sizes = F.col("n_shingles") + F.col("other_n_shingles")
+        shared = F.size(F.array_intersect("shingles", "other_shingles"))
+        are_alike = (sizes > 0) & self.minhash.allows(sizes - 2 * shared, sizes)
+        both = self._with_both(pairs, "n_shingles", "shingles")
+        return both.where(are_alike).select("doc_id", "other")
 
-    def _passing(self, pairs: DataFrame, facts: list[str], test: Callable[..., bool]) -> DataFrame:
+    def _with_both(self, pairs: DataFrame, *facts: str) -> DataFrame:
         own = self.sets.select("doc_id", *facts)
         theirs = own.toDF("other", *(f"other_{name}" for name in facts))
         half = pairs.join(own, "doc_id")
-        both = salted_join(half, theirs, "other", "doc_id", hot=self.hot_others)
-        arguments = [*facts, *theirs.columns[1:]]
+        return salted_join(half, theirs, "other", "doc_id", hot=self.hot_others)
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in batches:
-                values = (batch[name].to_numpy(zero_copy_only=False) for name in arguments)
-                passed = np.fromiter(map(test, *values), bool, batch.num_rows)
-                yield {name: batch[name].filter(passed) for name in ("doc_id", "other")}
 
-        return map_batches(both, run, _PAIR)
+def _plausible(minhash: MinHash, pairs: pa.RecordBatch) -> Columns:
+    facts = ("n_shingles", "sketch", "other_n_shingles", "other_sketch")
+    values = (pairs[name].to_numpy(zero_copy_only=False) for name in facts)
+    passed = np.fromiter(map(partial(_may_link, minhash), *values), bool, pairs.num_rows)
+    return {name: pairs[name].filter(passed) for name in ("doc_id", "other")}
 
 
 def _may_link(minhash: MinHash, size: int, sketch: bytes, other_size: int, other: bytes) -> bool:
@@ -172,10 +174,6 @@ def _may_link(minhash: MinHash, size: int, sketch: bytes, other_size: int, other
     return minhash.allows(differing, size + other_size)
 
 
-def _does_link(minhash: MinHash, shingles: bytes, other: bytes) -> bool:
-    return minhash.are_alike(np.frombuffer(shingles, np.uint64), np.frombuffer(other, np.uint64))
-
-
 def _sign(minhash: MinHash, batch: pa.RecordBatch) -> Columns:
     sets = minhash.shingle_sets(batch["text"])
     sizes = np.array([len(shingles) for shingles in sets])
@@ -190,11 +188,12 @@ def _sign(minhash: MinHash, batch: pa.RecordBatch) -> Columns:
 
 def _sets(minhash: MinHash, batch: pa.RecordBatch) -> Columns:
     sets = minhash.shingle_sets(batch["text"])
+    sizes = np.array([len(shingles) for shingles in sets])
     return {
         "doc_id": batch["doc_id"],
-        "n_shingles": [len(shingles) for shingles in sets],
+        "n_shingles": sizes,
         "sketch": [parity_sketch(shingles) for shingles in sets],
-        "shingles": [shingles.tobytes() for shingles in sets],
+        "shingles": pa.ListArray.from_arrays(bounds_of(sizes), np.concatenate(sets).view(np.int64)),
     }
 
 
@@ -202,7 +201,10 @@ def _components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Connected components. Tasks of bounded size first turn their own links into stars."""
     links = scratch.keep(links.where(F.col("doc_id") != F.col("other")))
     tasks = max(math.ceil(links.count() / _EDGES_PER_TASK), 1)
-    contracted = map_batches(links.repartition(tasks, "doc_id"), _contract, _PAIR)
+    contracted = map_batches(links.repartition(tasks), _contract, _PAIR)
+    if tasks == 1:
+        # There are no other tasks' stars to merge with.
+        return scratch.keep(contracted.where(F.col("doc_id") != F.col("other")))
     return connected_components(contracted, scratch).toDF("doc_id", "other")
 
 
