@@ -24,14 +24,12 @@ _TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "bool
 
 def argument_faults(tool: Column, arguments: Column, tools: Tools) -> Column:
     """What is wrong with a tool's variant ``arguments``, such as ``$.city: missing``."""
-    names, schemas = list(tools), [json.dumps(schema) for schema in tools.values()]
-    by_name = F.map_from_arrays(*(F.lit(texts).cast("array<string>") for texts in (names, schemas)))
-    schema = F.try_element_at(by_name, tool)
+    schema = F.try_element_at(F.parse_json(F.lit(json.dumps(dict(tools)))).cast(_OBJECT), tool)
     depth = max(map(_depth, tools.values()), default=0)
     return (
         F.when(schema.isNull(), F.lit(["unknown tool"]))
         .when(arguments.isNull(), F.lit(["malformed arguments"]))
-        .otherwise(_faults(F.lit("$"), arguments, F.parse_json(schema), depth))
+        .otherwise(_all_faults(F.array(_part(F.lit("$"), arguments, schema)), depth))
     )
 
 
@@ -44,11 +42,16 @@ def _depth(schema: Mapping[str, Any] | bool | None) -> int:
     return 1 + max(map(_depth, parts)) if parts else 0
 
 
-def _faults(path: Column, value: Column, schema: Column, depth: int) -> Column:
+def _all_faults(parts: Column, depth: int) -> Column:
+    return F.flatten(F.transform(parts, lambda part: _faults(part, depth)))
+
+
+def _faults(part: Column, depth: int) -> Column:
+    path, value, kind, schema = (part[name] for name in ("path", "value", "kind", "schema"))
+
     def rule(keyword: str, data_type: str = "variant") -> Column:
         return F.try_variant_get(schema, f"$.{keyword}", data_type)
 
-    kind = _type_of(value)
     number = F.when(kind == "number", value.try_cast("double"))
     length = F.when(kind == "string", F.length(value.cast("string")))
     fields = F.when(kind == "object", value.try_cast(_OBJECT))
@@ -56,7 +59,7 @@ def _faults(path: Column, value: Column, schema: Column, depth: int) -> Column:
     allowed = F.coalesce(rule("type", "array<string>"), F.array(rule("type", "string")))
     listed = F.transform(rule("enum", _ARRAY), _json)
     broken = {
-        "not allowed": _json(schema) == "false",
+        "not allowed": ~schema.try_cast("boolean"),
         "wrong type": ~F.arrays_overlap(allowed, kinds),
         "not a listed value": ~F.array_contains(listed, _json(value)),
         "too small": number < rule("minimum", "double"),
@@ -83,13 +86,14 @@ def _faults(path: Column, value: Column, schema: Column, depth: int) -> Column:
             F.transform(F.map_entries(fields), field),
             F.when(kind == "array", F.transform(value.try_cast(_ARRAY), item)),
         )
-        inner = F.transform(parts, lambda p: _faults(p["path"], p["value"], p["schema"], depth - 1))
-        found.append(F.flatten(inner))
+        found.append(_all_faults(parts, depth - 1))
     return F.array_compact(F.flatten(F.array_compact(F.array(*found))))
 
 
 def _part(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
+    """A value with all that its checks look at, so that nothing is worked out once per check."""
+    facts = {"path": path, "value": value, "kind": _type_of(value), "schema": schema}
+    return F.struct(*(fact.alias(name) for name, fact in facts.items()))
 
 
 def _json(value: Column) -> Column:
