@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from tillmart.llm.words import SLICE_BYTES, slices
 from tillmart.llm.workers import prepare_workers, release_memory
 from tillmart.operators.sizing import broadcast_limit, use_all_cores
+from tillmart.session import Scratch
 
 # Columns by name, as numpy arrays, Arrow arrays or lists.
 Columns = Mapping[str, Any]
@@ -46,6 +47,20 @@ def broadcast_if_few(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if can_broadcast(narrow) else narrow
 
 
+def distinct_texts(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each pair of id and text once, so that joins by id do not multiply a row's copies.
+
+    Rows without an id are left out. Only the texts of repeated ids are compared.
+    """
+    texts = id_and_text(docs).dropna(subset="doc_id")
+    repeated = texts.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    if repeated.isEmpty():
+        return texts
+    repeated = broadcast_if_few(scratch.keep(repeated))
+    merged = texts.join(repeated, "doc_id", "left_semi").distinct()
+    return texts.join(repeated, "doc_id", "left_anti").union(merged)
+
+
 def map_batches(
     frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:

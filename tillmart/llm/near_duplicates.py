@@ -26,7 +26,7 @@ from tillmart.llm.bucket_search import mixed_buckets, nearest_outsiders
 from tillmart.llm.frames import (
     Columns,
     broadcast_if_few,
-    id_and_text,
+    distinct_texts,
     map_batches,
     map_texts,
     unused_name,
@@ -55,9 +55,9 @@ def near_duplicate_groups(
     document, which has the links of all its texts and the size of the largest. Rows without an id
     are left out. Other columns are ignored, and no rows give no rows.
     """
-    texts = id_and_text(docs).dropna(subset="doc_id")
     schema = "doc_id bigint, n_shingles bigint, digest string, buckets array<bigint>"
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
+        texts = distinct_texts(docs, scratch)
         signed = scratch.keep(map_texts(texts, partial(_sign, minhash), schema))
         roots = _roots(texts, signed.where(F.col("n_shingles") > 0), minhash, block_size, scratch)
         sizes = signed.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))

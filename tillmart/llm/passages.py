@@ -23,7 +23,7 @@ from tillmart.llm.frames import (
     Columns,
     arrow_function,
     can_broadcast,
-    id_and_text,
+    distinct_texts,
     map_texts,
     unused_name,
 )
@@ -56,9 +56,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     hash. A text that is all repeats becomes empty. No rows give no rows.
     """
     chunker = Chunker(min_words)
-    texts = id_and_text(docs).dropna().withColumn("version", F.hash("text"))
     schema = "digest bigint, doc_id bigint, version int, start int, stop int"
     with Scratch(docs.sparkSession, "passages") as scratch:
+        texts = distinct_texts(docs, scratch).dropna().withColumn("version", F.hash("text"))
         chunks = scratch.keep(map_texts(texts, partial(_chunk, chunker), schema))
         ends = scratch.keep(_run_ends(_repeated_chunks(chunks), chunker.margin))
         wanted = scratch.keep(ends.select("source.*").distinct())
