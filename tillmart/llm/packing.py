@@ -88,7 +88,10 @@ def pack_items(
     how many sequences an item's last partition missed its bound; 0 certifies it as optimal.
     """
     prepare_workers(items.sparkSession)
-    alone = {"sequence_id": F.col("item"), "offset": F.lit(0).cast("bigint"), "lot": F.col("rank")}
+    alone = {"sequence_id": F.col("item"), "offset": F.lit(0).cast("bigint")}
+    # Copies of a row have one rank, and an exchange would deal them all to one partition. Their
+    # turns are in the same order, but differ.
+    alone |= {"rank": F.col("turn"), "lot": F.col("turn")}
     schema = ", ".join(f"{name} bigint" for name in (*_LAYOUT, "bound_gap")) + ", is_open boolean"
     is_open, is_first = F.col("is_open"), F.col("offset") == 0
 
