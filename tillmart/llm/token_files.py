@@ -48,8 +48,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: Tokenizer) -> Non
     spark = docs.sparkSession
     files = Files(spark, folder)
     files.make_folder(f"{folder}/ids")
-    order = ["doc_id", F.xxhash64("text")]
-    ordered = id_and_text(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    # A range can end among the copies of one row only if something tells them apart.
+    texts = id_and_text(docs).withColumn("origin", F.spark_partition_id())
+    order = ["doc_id", F.xxhash64("text"), "origin"]
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).drop("origin")
     write = partial(_write_file, files.qualified(f"{folder}/ids"), tokenizer)
     index = write_and_reopen(map_batches(ordered, write, _DOCUMENTS), f"{folder}/documents")
 
