@@ -11,12 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.llm.frames import arrow_function, unused_name
+from tillmart.llm.frames import arrow_function, broadcast_if_few, unused_name
 from tillmart.llm.words import mix
 from tillmart.operators.sequences import SortedRanges
+from tillmart.session import materialize
 
 _ROUNDS = 8
 _LOWEST_ID = -(2**63)
@@ -75,26 +76,20 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    docs = docs.drop("row_number", "shard", "slot")
-    key = {
-        unused_name(docs, "id_key"): F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LOWEST_ID)),
-        unused_name(docs, "text_key"): F.xxhash64("doc_id", "text"),
-    }
-    copies = docs.groupBy(*(value.alias(name) for name, value in key.items())).count()
-    ranges = SortedRanges.of(copies, list(key))
-    permutation = Permutation(ranges.rows.agg(F.sum("count")).first()[0] or 0, seed)
-    rows_through = ranges.scan(running={"row_number": F.col("count")}).rows.drop("count")
-
-    copy_number = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
-    numbered = docs.withColumns(key).join(rows_through, list(key))
-    numbered = numbered.withColumn("row_number", F.col("row_number") - copy_number).drop(*key)
-    place_of = arrow_function(lambda rows: pa.array(permutation.place_of(rows)), "bigint")
+    rows, keys = _uniquely_keyed(docs.drop("row_number", "shard", "slot"))
+    ranges = SortedRanges.of(keys, keys.columns)
+    permutation = Permutation(ranges.rows.count(), seed)
+    numbers = ranges.scan(running={"row_number": F.lit(1)}).rows
+    numbers = numbers.withColumn("row_number", F.col("row_number") - 1)
+
+    place_of = arrow_function(lambda batch: pa.array(permutation.place_of(batch)), "bigint")
     place = unused_name(docs, "place")
     return (
-        numbered.withColumn(place, place_of("row_number"))
+        rows.join(numbers, keys.columns)
+        .withColumn(place, place_of("row_number"))
         .withColumn("shard", (F.col(place) % shards).cast("int"))
         .withColumn("slot", F.expr(f"{place} div {shards}"))
-        .drop(place)
+        .drop(place, *keys.columns)
     )
 
 
@@ -102,3 +97,30 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     """Write one subfolder per shard. Its files, read by name, give the rows in slot order."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
+
+
+def _uniquely_keyed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with three more columns that order and identify them, and those columns alone.
+
+    Rows equal in id and text are stored with a serial number, so that no later step has to bring
+    them together to count them off.
+    """
+    id_key, text_key, copy = (unused_name(docs, name) for name in ("id_key", "text_key", "copy"))
+    content, only_copy = [id_key, text_key], {copy: F.lit(0).cast("bigint")}
+    rows = docs.withColumns(
+        {
+            id_key: F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LOWEST_ID)),
+            text_key: F.xxhash64("doc_id", "text"),
+            **only_copy,
+        }
+    )
+    counts = materialize(rows.groupBy(*content).count(), "row-counts")
+    keys = counts.where(F.col("count") == 1).select(*content).withColumns(only_copy)
+    repeated = counts.where(F.col("count") > 1).select(*content)
+    if repeated.isEmpty():
+        return rows, keys
+    repeated = broadcast_if_few(repeated)
+    copies = rows.join(repeated, content, "left_semi")
+    copies = materialize(copies.withColumn(copy, F.monotonically_increasing_id()), "copies")
+    rows = rows.join(repeated, content, "left_anti").unionByName(copies)
+    return rows, keys.union(copies.select(*keys.columns))
