@@ -58,7 +58,7 @@ ODD_ROWS = (
 # Names that the operators give to their results and working columns.
 CLASHING = """
     score kept n_words version digest start key values shingles rank place id_key runs cut others
-    listed_id listed_key count other toxic item ids
+    listed_id listed_key count other toxic item ids copy origin
 """.split()
 
 
