@@ -6,9 +6,10 @@ import random
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import ODD_ROWS, by_id, documents, odd_documents, prose, words_of
+from tests.llm.corpora import ODD_ROWS, by_id, documents, edited, odd_documents, prose, words_of
 from tillmart.llm.chunking import Chunker
 from tillmart.llm.passages import remove_repeated_passages
 from tillmart.llm.words import Words
@@ -21,13 +22,13 @@ def chunks_of(*texts):
     return [set(digests[words.text_of[firsts] == row].tolist()) for row in range(len(texts))]
 
 
-def by_all_windows(rows):
+def by_all_windows(rows, width=50):
     seen, kept = set(), {}
     for doc_id, text in sorted(rows):
         words, repeated = words_of(text), set()
-        for first in range(len(words) - 49):
-            window = tuple(words[first : first + 50])
-            repeated.update(range(first, first + 50) if window in seen else ())
+        for first in range(len(words) - width + 1):
+            window = tuple(words[first : first + width])
+            repeated.update(range(first, first + width) if window in seen else ())
             seen.add(window)
         kept[doc_id] = [word for place, word in enumerate(words) if place not in repeated]
     return kept
@@ -69,6 +70,32 @@ def test_passages_are_removed_to_the_word(spark, as_if_large):
         assert text == row["text"]
 
 
+def test_a_passage_is_cut_although_its_end_came_first_in_other_surroundings(spark):
+    texts = []
+    for n in range(40):
+        passage = prose(("quoted", n), 55)
+        # The earliest text has the chunks near one end, but not the outermost words.
+        end = " ".join(passage.split()[6:36] if n % 2 else passage.split()[-36:-6])
+        for k, part in enumerate((end, passage, passage)):
+            texts.append(f"{prose((n, k), 30)} <{k} {part} {k}> {prose((n, k, 'tail'), 30)}")
+    found = by_id(remove_repeated_passages(documents(spark, enumerate(texts))))
+    assert [found[n]["n_removed_words"] for n in range(len(texts))] == [0, 0, 55] * 40
+
+
+@pytest.mark.parametrize("width", [9, 50])
+def test_edited_spliced_and_periodic_texts_are_cut_to_the_word(spark, width):
+    draw, source = random.Random(9), prose("source", 400)
+    texts = [edited(source, n, n % 12) for n in range(30)]
+    for n in range(60):
+        starts = draw.choices(range(400), k=5)
+        texts.append(" ".join(w for s in starts for w in source.split()[s : s + 20 + n]))
+        texts.append(edited(" ".join([prose(n % 20, 1 + n % 20)] * 70), n, n % 4))
+        texts.append(" ".join(draw.choices("ab", [20, 1], k=5 * n)))
+    rows = list(enumerate(draw.sample(texts, len(texts))))
+    found = by_id(remove_repeated_passages(documents(spark, rows), width))
+    assert {n: words_of(row["text"]) for n, row in found.items()} == by_all_windows(rows, width)
+
+
 def test_white_space_does_not_hide_a_repeat_and_lines_stay_lines(spark):
     passage = prose("lines", 60)
     rewrapped = passage.replace(" ", "\n  ")
@@ -82,8 +109,8 @@ def test_odd_rows(spark):
     more = [(20, f"new {long}"), (21, f"x {twice}"), (21, f"x {twice}"), (None, twice)]
     docs = odd_documents(spark, *more).withColumn("removed_spans", F.lit("old"))
     found = remove_repeated_passages(docs)
-    # The first chunk of the stutter opens its text, so there is nothing to follow ahead of it.
-    expected = [(n, "again again" if n == 7 else text) for n, text in ODD_ROWS]
+    # Every window of the stutter but the first is a repeat, which leaves one word.
+    expected = [(n, "again" if n == 7 else text) for n, text in ODD_ROWS]
     expected += [(20, "new"), (21, "x"), (21, "x"), (None, twice)]
     rows = found.collect()
     assert Counter(row[:2] for row in rows) == Counter(expected)

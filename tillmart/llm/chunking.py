@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tillmart.llm.words import Words, mix
+from tillmart.llm.words import Words, mix, run_starts
 
 # The gear hash is ``(hash << _GEAR_SHIFT) + _GEAR[byte]`` in 32 bits, so it forgets a byte after
 # _GEAR_BYTES more.
@@ -37,17 +37,34 @@ class Chunker:
         """The most words in a chunk. Two such runs fit a passage after the hash has settled."""
         return (self.passage_words - _GEAR_BYTES + 1) // 2
 
-    @property
-    def margin(self) -> int:
-        """The most words at either end of a passage that may lie outside its shared chunks."""
-        return self.longest + max(_GEAR_BYTES, _TELLING_WORDS)
-
     def chunks(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The first word of each chunk and the word after its last.
 
         A very short chunk reaches into the next one, or is left out at the end of its text. Texts
         shorter than a passage have no chunks.
         """
+        return self._chunks(words, self._cuts_ahead(words))
+
+    def blocks(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The digest of each block's chunk, the block's first word and the word after its last.
+
+        A window is any ``passage_words`` words in a row. It belongs to one chunk within it, which
+        its own words decide, so equal windows belong to equal chunks. A block spans all windows of
+        one chunk, and no two of them are equal.
+        """
+        cuts = self._cuts_ahead(words)
+        firsts, stops = self._chunks(words, cuts)
+        windows = np.flatnonzero(words.remaining >= self.passage_words)
+        # From this word on, the gear hash has forgotten what stands before the window.
+        anchors = cuts[windows + _GEAR_BYTES - 1]
+        opening = run_starts(anchors)
+        sizes = np.diff(opening, append=len(windows)) + self.passage_words - 1
+        chunks = np.searchsorted(firsts, anchors[opening])
+        digests = words.span_hashes(firsts[chunks], stops[chunks])
+        return digests, windows[opening], windows[opening] + sizes
+
+    def _cuts_ahead(self, words: Words) -> np.ndarray:
+        """For each word, the cut that the ``longest`` words from it on call for."""
         # With the word's number below its hash, a sliding minimum also tells where it lies.
         numbers = np.arange(len(words), dtype=np.uint64)
         lowest = _gear_hashes(words).astype(np.uint64) << 32 | numbers
@@ -55,10 +72,12 @@ class Chunker:
         while width < self.longest:
             step = min(width, self.longest - width)
             lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
-        in_one_text = words.remaining[: len(lowest)] >= self.longest
+        return (lowest & 0xFFFFFFFF).astype(np.int64) + 1
 
+    def _chunks(self, words: Words, cuts_ahead: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        in_one_text = words.remaining[: len(cuts_ahead)] >= self.longest
         is_cut = np.zeros(len(words) + 1, bool)
-        is_cut[(lowest[in_one_text] & 0xFFFFFFFF) + 1] = True
+        is_cut[cuts_ahead[in_one_text]] = True
         is_cut[words.bounds] = True
         cuts = np.flatnonzero(is_cut)
         firsts = cuts[:-1]

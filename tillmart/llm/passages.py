@@ -1,21 +1,21 @@
 """Removing passages that occurred earlier in the corpus, and keeping their first occurrence.
 
-Texts are cut into content-defined chunks, and only the chunks' digests are shuffled to find where
-each came first. A run of repeated chunks is the middle of a repeated passage. Its two ends are then
-followed word by word beside the first occurrence, so that a passage is removed whole.
+A word is removed if it lies in a window, as long as the shortest passage, that came before. Texts
+are cut into content-defined chunks, and the windows around each chunk form a block (``chunking``).
+Few windows have to be shuffled, because most are settled with their block:
 
-Chunks are judged one by one. A passage may therefore be pieced together from several earlier texts,
-and a few words stay at an end whose last chunk came first in some other context.
+1. If a chunk occurs once, all windows of its block are new.
+2. If a whole block came before, all its windows did.
+3. Where one chunk stands in different blocks, their windows are compared one by one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import takewhile
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.llm.chunking import Chunker
@@ -27,12 +27,14 @@ from tillmart.llm.frames import (
     map_texts,
     unused_name,
 )
-from tillmart.llm.words import WORD_PATTERN, Words, slices
+from tillmart.llm.words import Words, bounds_of, slices
 from tillmart.operators.joins import salted_join
 from tillmart.session import Scratch, materialize
 
 # A text is named by its id and a hash, which tells apart the texts of a repeated id.
 _TEXT = ["doc_id", "version"]
+_PLACE = [*_TEXT, "start", "stop"]
+_HASHED_PLACE = "wording bigint, doc_id bigint, version int, start int, stop int"
 
 _SPANS = "array<struct<start:bigint,end:bigint>>"
 _CUT = pa.struct(
@@ -56,21 +58,21 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     hash. A text that is all repeats becomes empty. No rows give no rows.
     """
     chunker = Chunker(min_words)
-    schema = "digest bigint, doc_id bigint, version int, start int, stop int"
+    schema = f"digest bigint, {_HASHED_PLACE}"
     with Scratch(docs.sparkSession, "passages") as scratch:
         texts = distinct_texts(docs, scratch).dropna().withColumn("version", F.hash("text"))
-        chunks = scratch.keep(map_texts(texts, partial(_chunk, chunker), schema))
-        ends = scratch.keep(_run_ends(_repeated_chunks(chunks), chunker.margin))
-        wanted = scratch.keep(ends.select("source.*").distinct())
-        runs = materialize(_with_context(ends, wanted, texts, chunker.margin), "repeated-runs")
+        blocks = scratch.keep(map_texts(texts, partial(_hash_blocks, chunker), schema))
+        shared = scratch.keep(_sharing_a_chunk(blocks))
+        different = scratch.keep(_firsts(shared, "digest", "wording"))
+        windows = scratch.keep(_windows(_sharing_a_chunk(different), texts, min_words, scratch))
+        repeats = _later(shared, different).union(_later(windows, _firsts(windows, "wording")))
+        runs = materialize(_runs(repeats), "repeated-runs")
 
     names = [unused_name(docs, name) for name in ("run_id", "run_version", "runs", "cut")]
     run_id, version, found, cut = map(F.col, names)
     text = F.col("text").cast("string")
     same_text = [F.col("doc_id") == run_id, F.hash(text) == version]
-    cut_out = arrow_function(
-        partial(_cut_texts, chunker), f"struct<text:string,n_words:bigint,spans:{_SPANS}>"
-    )
+    cut_out = arrow_function(_cut_texts, f"struct<text:string,n_words:bigint,spans:{_SPANS}>")
     return (
         docs.join(runs.toDF(*names[:-1]), same_text, "left")
         # Texts without a repeated chunk are not sent to Python. The generator keeps Spark from
@@ -83,73 +85,78 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     )
 
 
-def _chunk(chunker: Chunker, batch: pa.RecordBatch) -> Columns:
+def _hash_blocks(chunker: Chunker, batch: pa.RecordBatch) -> Columns:
     words = Words(batch["text"])
-    firsts, stops = chunker.chunks(words)
+    digests, firsts, stops = chunker.blocks(words)
+    return {"digest": digests.view("int64"), **_hashed_places(batch, words, firsts, stops)}
+
+
+def _hash_windows(width: int, batch: pa.RecordBatch) -> Columns:
+    words, blocks = Words(batch["text"]), batch["blocks"].flatten()
+    starts, stops = (blocks.field(name).to_numpy() for name in ("start", "stop"))
+    counts = stops - starts - width + 1
+    starts = starts + np.repeat(words.bounds[:-1], batch["blocks"].value_lengths().to_numpy())
+    firsts = np.repeat(starts - bounds_of(counts)[:-1], counts) + np.arange(counts.sum())
+    return _hashed_places(batch, words, firsts, firsts + width)
+
+
+def _hashed_places(
+    batch: pa.RecordBatch, words: Words, firsts: np.ndarray, stops: np.ndarray
+) -> Columns:
     rows = words.text_of[firsts]
     return {
-        "digest": words.span_hashes(firsts, stops).view("int64"),
+        "wording": words.span_hashes(firsts, stops).view("int64"),
         **{name: batch[name].take(rows) for name in _TEXT},
         "start": firsts - words.bounds[rows],
         "stop": stops - words.bounds[rows],
     }
 
 
-def _repeated_chunks(chunks: DataFrame) -> DataFrame:
-    """The chunks whose digest came before, with the place where it came ``first``."""
-    place = F.struct(*_TEXT, "start")
-    firsts = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("count"))
-    firsts = firsts.where(F.col("count") > 1).drop("count")
-    joined = salted_join(chunks, firsts, "digest", "doc_id")
-    return joined.where(place != F.col("first")).drop("digest")
+def _sharing_a_chunk(blocks: DataFrame) -> DataFrame:
+    """The blocks whose ``digest`` another one has too."""
+    digests = blocks.groupBy("digest").count().where(F.col("count") > 1).select("digest")
+    return salted_join(blocks, digests, "digest", "doc_id", "left_semi")
 
 
-def _run_ends(repeats: DataFrame, margin: int) -> DataFrame:
-    """Two rows for each run of repeated chunks, naming the ``source`` words beside its two ends."""
-    in_text = Window.partitionBy(*_TEXT).orderBy("start")
-    opens = F.coalesce(F.lag("stop").over(in_text) < F.col("start"), F.lit(True))
-    closes = F.coalesce(F.lead("start").over(in_text) > F.col("stop"), F.lit(True))
+def _firsts(places: DataFrame, *key: str) -> DataFrame:
+    """The first place of each ``key``."""
+    return places.groupBy(*key).agg(F.min(F.struct(*_PLACE)).alias("first")).select(*key, "first.*")
 
-    def end(word: str, shift: Column) -> Column:
-        source = F.col("first").withField("start", F.col("first.start") + shift)
-        return F.struct(F.col(word).alias("word"), source.alias("source"))
 
-    both = F.array(
-        F.when(F.col("opens"), end("start", F.lit(-margin))),
-        F.when(F.col("closes"), end("stop", F.col("stop") - F.col("start"))),
-    )
-    marked = repeats.withColumns({"opens": opens, "closes": closes}).where("opens OR closes")
-    return marked.select(*_TEXT, F.inline(F.array_compact(both)))
+def _later(places: DataFrame, firsts: DataFrame) -> DataFrame:
+    """All places but the ``firsts``. They are joined by place, which no common wording can skew."""
+    return places.select(*_PLACE).join(firsts.select(*_PLACE), _PLACE, "left_anti")
 
 
-def _with_context(ends: DataFrame, wanted: DataFrame, texts: DataFrame, margin: int) -> DataFrame:
-    """For each text, the ends of its runs in order, each with the words that ``wanted`` names."""
-    if can_broadcast(wanted):
-        texts = texts.join(F.broadcast(wanted.select("doc_id")), "doc_id", "left_semi")
-    by_source = wanted.groupBy(*_TEXT).agg(F.collect_list("start").alias("starts"))
-    words = F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0)
-    sources = texts.join(by_source, _TEXT).select(*_TEXT, "starts", words.alias("words"))
-    start = F.greatest("start", F.lit(0))
-    context = F.array_join(F.slice("words", start + 1, F.col("start") + margin - start), " ")
+def _windows(blocks: DataFrame, texts: DataFrame, width: int, scratch: Scratch) -> DataFrame:
+    """The place and ``wording`` of every window of the blocks."""
+    listed = F.collect_list(F.struct("start", "stop")).alias("blocks")
+    by_text = scratch.keep(blocks.groupBy(*_TEXT).agg(listed))
+    if can_broadcast(ids := by_text.select("doc_id")):
+        texts = texts.join(F.broadcast(ids), "doc_id", "left_semi")
+    wanted = texts.join(by_text.hint("shuffle_hash"), _TEXT)
+    return map_texts(wanted, partial(_hash_windows, width), _HASHED_PLACE)
 
-    def name(*place: str) -> Column:
-        return F.concat_ws(":", *place).alias("source")
 
-    contexts = sources.withColumn("start", F.explode("starts"))
-    contexts = contexts.select(name(*_TEXT, "start"), context.alias("context"))
-    named = ends.select(*_TEXT, "word", name("source.doc_id", "source.version", "source.start"))
-    ordered = F.array_sort(F.collect_set(F.struct("word", "context"))).alias("runs")
-    return salted_join(named, contexts, "source", "doc_id").groupBy(*_TEXT).agg(ordered)
+def _runs(repeats: DataFrame) -> DataFrame:
+    """For each text, where its ``runs`` of repeated words start and stop, in turn."""
+    # No place lies within another, so the stops rise with the starts.
+    in_text = Window.partitionBy(*_TEXT).orderBy("start")
+    opens = F.coalesce(F.lag("stop").over(in_text) < F.col("start"), F.lit(True))
+    closes = F.coalesce(F.lead("start").over(in_text) > F.col("stop"), F.lit(True))
+    marked = repeats.withColumns({"opens": opens, "closes": closes}).where("opens OR closes")
+    both = F.array(F.when(F.col("opens"), F.col("start")), F.when(F.col("closes"), F.col("stop")))
+    ends = marked.select(*_TEXT, F.explode(both).alias("word"))
+    return ends.groupBy(*_TEXT).agg(F.sort_array(F.collect_list("word")).alias("runs"))
 
 
-def _cut_texts(chunker: Chunker, texts: pa.Array, runs: pa.Array) -> pa.Array:
+def _cut_texts(texts: pa.Array, runs: pa.Array) -> pa.Array:
     results = []
     for rows in slices(texts):
         words = Words(texts[rows])
         for row, ends in enumerate(runs[rows].to_pylist()):
-            text = _Text(words, row) if ends else None
-            passages = _merged(text.passages(ends, chunker)) if text else []
-            results.append(text.without(passages) if passages else (None, 0, []))
+            passages = list(zip(ends[0::2], ends[1::2], strict=True)) if ends else []
+            results.append(_Text(words, row).without(passages) if passages else (None, 0, []))
     return pa.array(results, _CUT)
 
 
@@ -161,16 +168,6 @@ class _Text:
         self._data = words.data[offset : words.text_bounds[row + 1] - 1].tobytes()
         self._starts, self._ends = words.starts[own] - offset, words.ends[own] - offset
 
-    def passages(self, ends: list[dict], chunker: Chunker) -> Iterator[tuple[int, int]]:
-        """The runs, grown as far as their first occurrence agrees, that are long enough."""
-        for opening, closing in zip(ends[0::2], ends[1::2], strict=True):
-            start, stop = opening["word"], closing["word"]
-            before, after = (end["context"].encode().split() for end in (opening, closing))
-            start -= _agreeing(self._words(start - chunker.margin, start)[::-1], before[::-1])
-            stop += _agreeing(self._words(stop, stop + chunker.margin), after)
-            if stop - start >= chunker.passage_words:
-                yield start, stop
-
     def without(self, passages: list[tuple[int, int]]) -> tuple[str, int, list[tuple[int, int]]]:
         """What is left, the number of words removed, and their code point ranges."""
         kept, spans, done, position = [], [], 0, 0
@@ -192,25 +189,5 @@ class _Text:
             return after_previous, self._ends[stop - 1]
         return self._starts[start], self._starts[stop]
 
-    def _words(self, start: int, stop: int) -> list[bytes]:
-        start, stop = max(start, 0), min(stop, len(self._starts))
-        if start >= stop:
-            return []
-        return self._data[self._starts[start] : self._ends[stop - 1]].split()
-
     def _decoded(self, first: int, last: int) -> str:
         return self._data[first:last].decode(errors="replace")
-
-
-def _agreeing(own: list[bytes], theirs: list[bytes]) -> int:
-    return sum(takewhile(bool, map(bytes.__eq__, own, theirs)))
-
-
-def _merged(passages: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
-    merged: list[tuple[int, int]] = []
-    for start, stop in sorted(passages):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(merged[-1][1], stop))
-        else:
-            merged.append((start, stop))
-    return merged
