@@ -54,6 +54,47 @@ def test_scattered_phrases_are_no_licence_but_two_notices_are_two(spark):
     assert (found[1]["licenses"], found[2]["licenses"]) == ([], ["Apache-2.0", "MIT"])
 
 
+def full_wording(name):
+    return max((text for other, text in COMMON_LICENSES if other == name), key=len)
+
+
+def test_every_notice_of_a_text_is_a_match_of_its_own(spark):
+    two, three, mit = ((n, full_wording(n)) for n in ("BSD-2-Clause", "BSD-3-Clause", "MIT"))
+    # Changes of wording made up for the test.
+    early, late = (("MIT", mit[1].replace(word, "other")) for word in ("charge", "publish"))
+    swapped = ("MIT", " ".join(mit[1].split()[25:] + mit[1].split()[:25]))
+    files = [
+        [("LicenseRef-All-Rights-Reserved", "All rights reserved.")] * 7,
+        [("MIT", "under the MIT License")] * 3,
+        [mit] * 6,
+        [two, three],
+        [three, two, two, three],
+        [two, (three[0], three[1].replace("retain", "keep"))],
+        [early, late, mit, early],
+        [swapped, two],
+    ]
+    texts, expected = [], []
+    for notices in files:
+        for gap in (0, 1, 10, 60, 500):
+            texts.append(f" {prose(gap, gap)} ".join(text for _, text in notices))
+            spans, first = [], 0
+            for name, text in notices:
+                size = len(re.findall(r"[^\W_]+", text))
+                spans.append((first, first + size - 1, name))
+                first += size + gap
+            expected.append(spans)
+    found = by_id(scan_licenses(documents(spark, enumerate(texts))))
+    for number, spans in enumerate(expected):
+        assert [tuple(match.values())[:3] for match in found[number]["matches"]] == spans
+        assert found[number]["licenses"] == sorted({name for _, _, name in spans})
+
+
+def test_the_texts_of_one_id_do_not_overlap_each_other(spark):
+    names = ["BSD-2-Clause", "BSD-3-Clause"]
+    found = by_id(scan_licenses(documents(spark, [(1, full_wording(name)) for name in names * 2])))
+    assert [match["license"] for match in found[1]["matches"]] == names
+
+
 def test_odd_rows(spark):
     more = [(None, "CC BY 4.0"), (3, "CC BY 4.0"), (20, f"{prose(1, 120_000)} CC BY 4.0")]
     found = by_id(scan_licenses(odd_documents(spark, *more)))

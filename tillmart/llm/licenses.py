@@ -3,7 +3,7 @@
 Documents and templates become three-word shingles. MinHash bands of overlapping windows of a
 document retrieve the templates that have a similar window, and the exact containment of such a
 template in the text around the window decides. It is all one pass of Spark's own functions over
-the texts, and only verified matches are shuffled.
+the texts. Only the verified stretches are shuffled, to be divided into the copies they hold.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmart.llm.frames import id_and_text
@@ -23,6 +23,9 @@ MAX_TEMPLATE_CHARS = 1_000_000
 
 _SHINGLE_WORDS = 3
 
+# A text is named by its id and a hash, which tells apart the texts of a repeated id.
+_TEXT = ["doc_id", "version"]
+
 
 @dataclass(frozen=True)
 class _Scale:
@@ -64,8 +67,9 @@ def scan_licenses(
     ``templates`` are pairs of a licence and a wording of three or more words. A match holds at
     least ``min_containment`` of a wording's shingles in one place, whatever the case, punctuation
     and line breaks. It has the ``license``, the ``containment`` and its ``first_word`` and
-    ``last_word`` (from 0). Of overlapping matches only the best counts, so that kindred licences
-    are told apart. A copy with words replaced is overlooked with a chance under ``miss``.
+    ``last_word`` (from 0). Each copy of a wording is a match of its own. Of overlapping matches
+    only the best counts, so that kindred licences are told apart. A copy with words replaced is
+    overlooked with a chance under ``miss``.
 
     Null and empty texts have no licences. Rows with the same id, null too, are reported together.
     Other columns are ignored, and no rows give no rows.
@@ -83,15 +87,17 @@ def scan_licenses(
     # A template has a window at every shingle, so one of them lines up with any document's.
     index = _band_keys(wordings, F.lit(1), bands).select("key", "template").distinct()
     scales = F.lit([scale for scale, count in enumerate(bands) if count])
-    texts = _with_shingles(id_and_text(docs)).withColumn("scale", F.explode(scales))
+    texts = id_and_text(docs).withColumn("version", F.xxhash64("text"))
+    texts = _with_shingles(texts).withColumn("scale", F.explode(scales))
     keys = _band_keys(texts, _by_scale([F.lit(scale.stride) for scale in _SCALES]), bands)
     wanted = wordings.select("template", "license", F.array_distinct("shingles").alias("wanted"))
     candidates = keys.join(F.broadcast(index), "key").join(F.broadcast(wanted), "template")
 
-    best = _verified(candidates, min_containment)
+    hits = _hits(_verified(candidates, min_containment), wordings)
+    best = _best_in_place(_copies(hits, min_containment))
     everyone = docs.select(F.col("doc_id").cast("bigint")).unionByName(best, True)
-    found = everyone.groupBy("doc_id").agg(F.collect_list("match").alias("found"))
-    return found.select("doc_id", _unbeaten(F.col("found")).alias("matches")).select(
+    found = everyone.groupBy("doc_id").agg(F.array_sort(F.collect_set("match")).alias("matches"))
+    return found.select(
         "doc_id", F.array_sort(F.array_distinct("matches.license")).alias("licenses"), "matches"
     )
 
@@ -160,31 +166,94 @@ def _band_keys(texts: DataFrame, stride: Column, bands: Sequence[int]) -> DataFr
 
 
 def _verified(candidates: DataFrame, min_containment: float) -> DataFrame:
-    """The best ``match`` of each template in each document, if it holds enough of the template."""
+    """Each ``stretch`` of shingles, from ``origin``, that holds enough of a template's ``size``."""
     # A copy that touches the window lies within this stretch, even with some words added.
     reach = F.ceil(F.size("wanted") / min_containment).cast("int")
     width = _by_scale([F.lit(scale.width) for scale in _SCALES])
-    measured = (
+    return (
         candidates.withColumn("origin", F.greatest(F.col("start") - reach, F.lit(0)))
-        .withColumn("stretch", F.slice("shingles", F.col("origin") + 1, 2 * reach + width))
-        .withColumn("shared", F.array_intersect("stretch", "wanted"))
-        .withColumn("containment", F.size("shared") / F.size("wanted"))
+        .withColumns({"size": F.size("wanted"), "extent": 2 * reach + width})
+        .withColumn("stretch", F.slice("shingles", F.col("origin") + 1, F.col("extent")))
+        .where(F.size(F.array_intersect("stretch", "wanted")) / F.col("size") >= min_containment)
+        .select(*_TEXT, "template", "license", "size", "extent", "origin", "stretch")
+        .distinct()
     )
 
-    def word_of(shared_number: int) -> Column:
-        shingle = F.try_element_at("shared", F.lit(shared_number))
-        return F.col("origin") + F.array_position("stretch", shingle) - 1
 
+def _hits(stretches: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Each ``word`` that opens a template's ``shingle``, and where the template has that one."""
+    places = wordings.select("template", F.posexplode("shingles").alias("place", "shingle"))
+    places = places.groupBy("template", "shingle").agg(
+        F.min("place").alias("earliest"), F.max("place").alias("latest")
+    )
+    return (
+        stretches.select("*", F.posexplode("stretch").alias("offset", "shingle"))
+        .withColumn("word", (F.col("origin") + F.col("offset")).cast("bigint"))
+        .drop("origin", "offset", "stretch")
+        .join(F.broadcast(places), ["template", "shingle"])
+        .distinct()
+    )
+
+
+def _runs(hits: DataFrame) -> DataFrame:
+    """For each region of nearby hits, the ``runs`` in which they follow the template's order."""
+    in_text = Window.partitionBy(*_TEXT, "template").orderBy("word")
+    opens = {
+        "region": F.col("word") - F.lag("word").over(in_text) >= F.col("extent"),
+        "run": F.col("latest") <= F.lag("earliest").over(in_text),
+    }
+    numbered = hits.withColumns(opens).withColumns({n: F.count_if(n).over(in_text) for n in opens})
+    region = [*_TEXT, "template", "license", "size", "region"]
+    in_order = F.sort_array(F.collect_list(F.struct("word", "shingle")))
+    runs = numbered.groupBy(*region, "run").agg(in_order.alias("hits"))
+    return runs.groupBy(*region).agg(F.sort_array(F.collect_list("hits")).alias("runs"))
+
+
+def _copies(hits: DataFrame, min_containment: float) -> DataFrame:
+    """A ``match`` for each copy of a template in a text.
+
+    Runs add up to one copy, as when its clauses were swapped. They are kept apart if one is a copy
+    by itself and the other mostly says the same again.
+    """
+
+    def count(copy: Column) -> Column:
+        return F.size(F.array_distinct(copy["shingle"]))
+
+    def is_enough(copy: Column) -> Column:
+        return count(copy) / F.col("size") >= min_containment
+
+    def add(copies: Column, run: Column) -> Column:
+        last, others = F.element_at(copies, -1), F.slice(copies, 1, F.size(copies) - 1)
+        twice = F.size(F.array_intersect(last["shingle"], run["shingle"]))
+        apart = (is_enough(last) | is_enough(run)) & (2 * twice > F.least(count(last), count(run)))
+        joined = F.concat(others, F.array(F.concat(last, run)))
+        return F.when(apart, F.concat(copies, F.array(run))).otherwise(joined)
+
+    copies = F.aggregate(F.slice("runs", 2, F.size("runs")), F.slice("runs", 1, 1), add)
+    copy = F.col("copy")
     match = F.struct(
         # Shingles found less shingles missing: a longer wording wins if its extra part is there.
-        (2 * F.size("shared") - F.size("wanted")).alias("merit"),
-        word_of(1).alias("first_word"),
-        (word_of(-1) + _SHINGLE_WORDS - 1).alias("last_word"),
+        (2 * count(copy) - F.col("size")).alias("merit"),
+        F.array_min(copy["word"]).alias("first_word"),
+        (F.array_max(copy["word"]) + _SHINGLE_WORDS - 1).alias("last_word"),
         "license",
-        "containment",
+        (count(copy) / F.col("size")).alias("containment"),
+    )
+    enough = _runs(hits).withColumn("copy", F.explode(copies)).where(is_enough(copy))
+    return enough.select(*_TEXT, match.alias("match"))
+
+
+def _best_in_place(matches: DataFrame) -> DataFrame:
+    """Each unbeaten ``match`` with its ``doc_id``. Only chains of overlapping ones are compared."""
+    in_text = Window.partitionBy(*_TEXT).orderBy("match.first_word")
+    reached = F.max("match.last_word").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    chains = (
+        matches.withColumn("opens", F.col("match.first_word") > reached)
+        .withColumn("chain", F.count_if("opens").over(in_text))
+        .groupBy(*_TEXT, "chain")
+        .agg(F.collect_list("match").alias("found"))
     )
-    enough = measured.where(F.col("containment") >= min_containment)
-    return enough.groupBy("doc_id", "template").agg(F.max(match).alias("match")).drop("template")
+    return chains.select("doc_id", F.explode(_unbeaten(F.col("found"))).alias("match"))
 
 
 def _unbeaten(matches: Column) -> Column:
