@@ -74,6 +74,25 @@ def test_items_are_found_in_other_dress_but_not_in_lookalikes(
     assert found[0]["matched_words"] == len(ORIGINAL.split())
 
 
+def test_items_that_are_mostly_slots_are_found_with_other_values(spark, without_python):
+    speed = "Convert 5 miles per hour to km per second"
+    shares = "Tom has 5 kg, Mary has 7 kg, Tom gets 9 kg"
+    items = small_frame(spark, [(1, speed), (2, SUMS), (3, shares)], "item_id bigint, text string")
+    cases = {
+        speed.replace("5", "7"): [1],
+        "convert 12 feet per minute to cm per day": [1],
+        "Convert 5 miles per hour or km per second": [],
+        SUMS.replace("61", "62").replace("30", "31"): [2],
+        "Add 17, 2, 3, 4, 5, 6, 12, 8, 9, 10, 11, 12 and 9": [],
+        "Li has 1 oz, Bo has 2 oz, Li gets 3 oz": [3],
+        "Li has 1 oz, Bo has 2 days, Zoë gets 3 miles": [],
+    }
+    texts = (f"{prose(text, 30)} {text} {prose(0, 30)}" for text in cases)
+    found = by_id(flag_contaminated(documents(spark, enumerate(texts)), items))
+    assert {text: found[n]["item_ids"] for n, text in enumerate(cases)} == cases
+    assert all(row["reparameterised"] == row["contaminated"] for row in found.values())
+
+
 def test_odd_rows(spark, items, without_python):
     leaks = [(None, ORIGINAL), (3, ORIGINAL), (20, f"{prose(1, 120_000)} {ORIGINAL}")]
     docs = odd_documents(spark, *leaks)

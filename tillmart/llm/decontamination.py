@@ -9,6 +9,7 @@ Everything is built from Spark's own functions.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +25,10 @@ class Overlap:
     """How much of an item a document must hold: ``min_words`` words, or ``min_share`` of them.
 
     Words are matched in runs of ``window``. A shorter item must occur whole, and one of fewer than
-    ``shortest_item`` words is too common a phrase to tell anything. A window that is mostly slots
-    must match with its own values. Equal numbers in a question are often a coincidence, so
-    ``split_numbers`` of them may be replaced in a second way.
+    ``shortest_item`` words is too common a phrase to tell anything. A window that is a mere list,
+    all slots or mostly slots of one kind, has the shape of any other list, so half of its words
+    must be unchanged. Equal numbers in a question are often a coincidence, so ``split_numbers`` of
+    them may be replaced in a second way.
     """
 
     min_words: int = 13
@@ -54,7 +56,7 @@ def benchmark_matches(
         values = _window("values").alias("doc_values")
         windows = scratch.keep(windows.select("key", "doc_id", "position", values))
         hits = salted_join(windows, index.hint("shuffle_hash"), "key", "doc_id")
-        return materialize(_judged(_quotations(hits), overlap), "benchmark-matches")
+        return materialize(_judged(_quotations(_telling(hits)), overlap), "benchmark-matches")
 
 
 def flag_contaminated(
@@ -94,12 +96,32 @@ def _window(words: str) -> Column:
     return F.slice(words, F.col("position"), F.col("width"))
 
 
+def _is_list(codes: Column) -> Column:
+    """Whether a window is all slots, or more than half slots of one kind."""
+    kinds = (NUMBER, UNIT, NAME)
+    fewest_others = F.least(*(F.size(F.array_remove(codes, kind)) for kind in kinds))
+    return (2 * fewest_others < F.size(codes)) | (F.size(reduce(F.array_remove, kinds, codes)) == 0)
+
+
+def _template_keys(template: Column, codes: Column, values: Column, widest: int) -> Column:
+    """The keys of a window's template, and nulls.
+
+    A list has a key for each slot with its value, so that lists with nothing in common never meet.
+    """
+    by_slot = (
+        F.when(is_slot(F.get(codes, k)), F.xxhash64(template, F.lit(k), F.get(values, k)))
+        for k in range(widest)
+    )
+    return F.when(_is_list(codes), F.array(*by_slot)).otherwise(F.array(template))
+
+
 def _document_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
-    """Each window under the ``key`` of its template and, if that has slots, of its own words."""
+    """Each window under each ``key`` of its template and, if that has slots, of its own words."""
     windows = _with_positions(with_template(texts).withColumn("width", F.explode(F.lit(widths))))
     hashes = {"template": F.xxhash64(_window("codes")), "wording": F.xxhash64(_window("values"))}
     has_slots = F.col("template") != F.col("wording")
-    keys = F.when(has_slots, F.array(*hashes)).otherwise(F.array("template"))
+    keys = _template_keys(F.col("template"), _window("codes"), _window("values"), max(widths))
+    keys = F.when(has_slots, F.concat(F.array("wording"), keys)).otherwise(F.array("template"))
     return windows.withColumns(hashes).withColumn("key", F.explode(keys))
 
 
@@ -119,8 +141,9 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
         _window("codes").alias("item_codes"),
         _window("values").alias("item_values"),
     )
-    is_telling = 2 * F.size(F.filter("item_codes", is_slot)) <= F.size("item_codes")
-    keys = F.array(F.xxhash64("item_values"), F.when(is_telling, F.xxhash64("item_codes")))
+    codes, values = F.col("item_codes"), F.col("item_values")
+    keys = _template_keys(F.xxhash64(codes), codes, values, overlap.window)
+    keys = F.concat(F.array(F.xxhash64(values)), keys)
     return windows.withColumn("key", F.explode(F.array_compact(keys))).distinct()
 
 
@@ -136,6 +159,13 @@ def _screened(windows: DataFrame, index: DataFrame) -> DataFrame:
     return windows.join(F.broadcast(cells), is_marked, "left_semi")
 
 
+def _telling(hits: DataFrame) -> DataFrame:
+    """All hits but those on a list in which most words differ."""
+    unchanged = F.array_remove(F.zip_with("item_values", "doc_values", lambda a, b: a == b), False)
+    is_alike = 2 * F.size(unchanged) >= F.size("item_values")
+    return hits.where(~_is_list(F.col("item_codes")) | is_alike)
+
+
 def _quotations(hits: DataFrame) -> DataFrame:
     """For each item and shift within a document: the words covered and how slots are filled."""
     words = F.sequence("item_position", F.col("item_position") + F.size("item_values") - 1)
