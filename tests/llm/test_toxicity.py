@@ -53,6 +53,33 @@ def test_the_fit_reaches_the_optimum():
     assert np.abs(dense.T @ errors + weights).max() < 0.01 and abs(errors.sum()) < 0.01
 
 
+def test_a_counted_row_weighs_as_much_as_its_copies():
+    draw = np.random.default_rng(1)
+    dense, counts = draw.normal(size=(60, 4)), draw.integers(1, 9, 60)
+    positive = draw.random(60) < sigmoid(dense[:, 0])
+
+    def fit(chosen, *more):
+        part = dense[chosen]
+        matrix = SparseRows(*np.nonzero(part), part.ravel(), part.shape)
+        return np.append(*fit_logistic(matrix, positive[chosen], 1, *more))
+
+    assert fit(np.arange(60), counts) == pytest.approx(fit(np.repeat(np.arange(60), counts)))
+
+
+def test_a_much_copied_text_crowds_out_no_rare_insult(spark):
+    draw = random.Random(2)
+    copied = " ".join("".join(draw.choices("bcdfghjklmnpqrstvwxz", k=9)) for _ in range(1_200))
+    # An insult made up for the test, in a tenth as many texts as the copied one.
+    rows = [(copied, 1)] * 300 + [(f"{prose(n, 20)} blathersnipe", 1) for n in range(30)]
+    rows += [(copied[::-1], 0)] * 300 + [(prose(n, 20), 0) for n in range(30)]
+    docs = documents(spark, enumerate(text for text, _ in rows))
+    labels = small_frame(spark, [(n, toxic) for n, (_, toxic) in enumerate(rows)], LABELS)
+    model = train_toxicity(docs, labels)
+    found = scores(spark, model, [f"{prose(99, 20)} blathersnipe", prose(99, 20)])
+    assert [score >= 0.5 for score in found] == [True, False]
+    assert len(model.features) > 50_000
+
+
 def test_unlabelled_texts_are_told_apart(spark, model):
     kept = drop_toxic(documents(spark, EXAMPLES[200:]), model).collect()
     assert sorted(row.doc_id for row in kept) == [n for n in range(300, 400) if n % 5]

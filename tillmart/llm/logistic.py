@@ -34,11 +34,15 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    matrix: SparseRows, positive: np.ndarray, penalty: float
+    matrix: SparseRows, positive: np.ndarray, penalty: float, counts: np.ndarray | None = None
 ) -> tuple[np.ndarray, float]:
-    """Weights and a bias under an L2 ``penalty``, by Newton steps. Both classes weigh the same."""
+    """Weights and a bias under an L2 ``penalty``, by Newton steps. Both classes weigh the same.
+
+    ``counts`` tells how many equal examples each row stands for.
+    """
+    counts = np.ones(len(positive)) if counts is None else counts
     labels = positive.astype(int)
-    emphasis = len(labels) / (2 * np.bincount(labels)[labels])
+    emphasis = counts * counts.sum() / (2 * np.bincount(labels, counts)[labels])
     penalties = np.append(np.full(matrix.shape[1], penalty), 1e-3)
 
     def margins(point: np.ndarray) -> np.ndarray:

@@ -81,15 +81,15 @@ def train_toxicity(
     labels: DataFrame,
     *,
     ngram_sizes: tuple[int, ...] = (5, 6, 7, 8),
-    max_features: int = 16_384,
     max_examples: int = 16_000,
     penalty: float = 0.003,
 ) -> ToxicityModel:
     """Learn a model from the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) names.
 
     The ratios come from all of them. The weights are fitted on at most ``max_examples``, half for
-    each class and chosen by a hash of the id, of which only the ``max_features`` most telling
-    n-grams leave the executors. Both classes weigh the same. Only the text is an input.
+    each class and chosen by a hash of the id. Every n-gram that tells the classes apart is a
+    feature, so only the hash space bounds the model. Both classes weigh the same. Only the text is
+    an input.
 
     Labels with a null id or verdict are ignored, and an id labelled both ways is toxic. Each row
     of a repeated id is an example. If no n-gram tells the classes apart, as when one is missing,
@@ -102,7 +102,7 @@ def train_toxicity(
         verdicts = scratch.keep(verdicts)
         examples = texts.join(broadcast_if_few(verdicts), "doc_id")
         counts = scratch.keep(_document_counts(examples, ngram_sizes))
-        features, ratios = _telling_features(counts, max_features)
+        features, ratios = _telling_features(counts)
         model = ToxicityModel(ngram_sizes, features, ratios, np.zeros(len(features)), 0.0)
         if not len(features):
             share = verdicts.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
@@ -138,8 +138,8 @@ def _document_counts(examples: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
     return by_task.groupBy("feature").agg(*(F.sum(c).alias(c) for c in ("clean", "toxic")))
 
 
-def _telling_features(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features whose counts differ most between the classes, and their log-count ratios."""
+def _telling_features(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All features whose counts differ significantly by class, and their log-count ratios."""
     totals = counts.agg(F.sum("clean"), F.sum("toxic")).first()
     if not all(totals):
         return np.zeros(0, np.int32), np.zeros(0)
@@ -151,8 +151,8 @@ def _telling_features(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndar
     )
     # One imagined occurrence, split like all the others, smooths the ratio towards 0.
     clean, toxic = (F.log1p(F.col(side) / share) for side, share in shares.items())
-    best = counts.where(evidence >= _SIGNIFICANT).orderBy(evidence.desc(), "feature").limit(most)
-    found = best.select("feature", (toxic - clean).alias("ratio")).toArrow().sort_by("feature")
+    kept = counts.where(evidence >= _SIGNIFICANT)
+    found = kept.select("feature", (toxic - clean).alias("ratio")).toArrow().sort_by("feature")
     return found["feature"].to_numpy(), found["ratio"].to_numpy()
 
 
@@ -162,7 +162,10 @@ def _fitted(model: ToxicityModel, sample: DataFrame, penalty: float) -> Toxicity
     # One row per id keeps the sample within its bound.
     one = F.max(F.struct("columns", "values")).alias("vector")
     vectors = vectors.groupBy("doc_id", "toxic").agg(one)
-    table = vectors.select("doc_id", "toxic", "vector.*").toArrow().sort_by("doc_id")
+    # All n-grams of a much copied text are features, so its long vector is fetched only once.
+    copies = F.count("*").alias("copies")
+    vectors = vectors.groupBy("toxic", "vector").agg(F.min("doc_id").alias("doc_id"), copies)
+    table = vectors.select("doc_id", "toxic", "copies", "vector.*").toArrow().sort_by("doc_id")
     columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
     matrix = SparseRows(
         columns.value_parent_indices().to_numpy(),
@@ -170,7 +173,8 @@ def _fitted(model: ToxicityModel, sample: DataFrame, penalty: float) -> Toxicity
         values.flatten().to_numpy(),
         (table.num_rows, len(model.features)),
     )
-    weights, bias = fit_logistic(matrix, table["toxic"].to_numpy(), penalty)
+    toxic, counts = (table[name].to_numpy() for name in ("toxic", "copies"))
+    weights, bias = fit_logistic(matrix, toxic, penalty, counts)
     return replace(model, weights=weights, bias=bias)
 
 
