@@ -95,6 +95,20 @@ def test_no_link_is_lost_in_crowded_buckets(spark, as_if_large, monkeypatch):
     assert groups(documents(spark, rows), block_size=16) == by_all_pairs(rows, 80)
 
 
+def test_no_task_gets_all_links(spark, monkeypatch):
+    contract = near_duplicates._contract
+
+    def bounded(batches):
+        batches = list(batches)
+        if (links := sum(batch.num_rows for batch in batches)) > 150:
+            raise ValueError(f"{links} links met in one task.")
+        return contract(iter(batches))
+
+    monkeypatch.setattr(near_duplicates, "_contract", bounded)
+    rows = [(n, prose(max(n // 5, 40), 30)) for n in range(300)]
+    assert groups(documents(spark, rows)) == by_all_pairs(rows, 80)
+
+
 def test_copies_that_are_alike_only_through_their_original_need_one_block(spark, monkeypatch):
     original, search, searched = prose("original", 200), near_duplicates.nearest_outsiders, []
 

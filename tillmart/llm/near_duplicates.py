@@ -200,11 +200,10 @@ def _sets(minhash: MinHash, batch: pa.RecordBatch) -> Columns:
 def _components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Connected components. Tasks of bounded size first turn their own links into stars."""
     links = scratch.keep(links.where(F.col("doc_id") != F.col("other")))
-    tasks = max(math.ceil(links.count() / _EDGES_PER_TASK), 1)
-    contracted = map_batches(links.repartition(tasks), _contract, _PAIR)
-    if tasks == 1:
-        # There are no other tasks' stars to merge with.
-        return scratch.keep(contracted.where(F.col("doc_id") != F.col("other")))
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(links.count() / _EDGES_PER_TASK), cores)
+    # Ranges keep most links of a hub in one task, and still divide those of a very large one.
+    contracted = map_batches(links.repartitionByRange(tasks, "other", "doc_id"), _contract, _PAIR)
     return connected_components(contracted, scratch).toDF("doc_id", "other")
 
 
