@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import ODD_ROWS, by_id, documents, odd_documents, prose
 from tillmart.llm import queries
 from tillmart.llm.decontamination import drop_contaminated, flag_contaminated
-from tillmart.session import small_frame
+from tillmart.session import Scratch, small_frame
 
 QUESTION = (
     "{0} bought {4} {6} of flour at the market and gave {1} {5} {7} of it. How much flour does {2}"
@@ -93,6 +93,22 @@ def test_items_that_are_mostly_slots_are_found_with_other_values(spark, without_
     assert all(row["reparameterised"] == row["contaminated"] for row in found.values())
 
 
+def test_lists_are_told_only_among_windows_that_resemble_an_item(spark, items, monkeypatch, capsys):
+    keep, plans = Scratch.keep, []
+
+    def explain_and_keep(scratch, frame):
+        frame.explain()
+        plans.append(capsys.readouterr().out)
+        return keep(scratch, frame)
+
+    monkeypatch.setattr(Scratch, "keep", explain_and_keep)
+    assert by_id(flag_contaminated(documents(spark, [(1, SUMS)]), items))[1]["item_ids"] == [2]
+    (screening,) = (plan for plan in plans if "LeftSemi" in plan)
+    on_few_windows, _, on_all_windows = screening.rpartition("LeftSemi")
+    assert "array_remove" in on_few_windows
+    assert "array_remove" not in on_all_windows
+
+
 def test_odd_rows(spark, items, without_python):
     leaks = [(None, ORIGINAL), (3, ORIGINAL), (20, f"{prose(1, 120_000)} {ORIGINAL}")]
     docs = odd_documents(spark, *leaks)

@@ -52,9 +52,7 @@ def benchmark_matches(
     with Scratch(docs.sparkSession, "decontamination") as scratch:
         index = scratch.keep(_item_windows(benchmark, overlap))
         widths = index.agg(F.collect_set(F.size("item_values"))).first()[0] or [overlap.window]
-        windows = _screened(_document_windows(id_and_text(docs), widths), index)
-        values = _window("values").alias("doc_values")
-        windows = scratch.keep(windows.select("key", "doc_id", "position", values))
+        windows = scratch.keep(_candidates(id_and_text(docs), widths, index))
         hits = salted_join(windows, index.hint("shuffle_hash"), "key", "doc_id")
         return materialize(_judged(_quotations(_telling(hits)), overlap), "benchmark-matches")
 
@@ -103,25 +101,41 @@ def _is_list(codes: Column) -> Column:
     return (2 * fewest_others < F.size(codes)) | (F.size(reduce(F.array_remove, kinds, codes)) == 0)
 
 
-def _template_keys(template: Column, codes: Column, values: Column, widest: int) -> Column:
+def _template_keys(codes: Column, values: Column) -> Column:
     """The keys of a window's template, and nulls.
 
     A list has a key for each slot with its value, so that lists with nothing in common never meet.
     """
-    by_slot = (
-        F.when(is_slot(F.get(codes, k)), F.xxhash64(template, F.lit(k), F.get(values, k)))
-        for k in range(widest)
+    template = F.xxhash64(codes)
+    by_slot = F.transform(
+        codes, lambda code, k: F.when(is_slot(code), F.xxhash64(template, k, F.get(values, k)))
     )
-    return F.when(_is_list(codes), F.array(*by_slot)).otherwise(F.array(template))
+    return F.when(_is_list(codes), by_slot).otherwise(F.array(template))
+
+
+def _candidates(texts: DataFrame, widths: list[int], index: DataFrame) -> DataFrame:
+    """The windows of documents under each ``key`` that may be in the index.
+
+    Telling and keying a list costs several times more than hashing a window, so it is done only
+    for the few windows that have the template or the words of an item.
+    """
+    shapes = index.select("key").union(index.select(F.xxhash64("item_codes")))
+    alike = _screened(_document_windows(texts, widths), shapes).select(
+        "key", "doc_id", "position", *(_window(n).alias(f"doc_{n}") for n in ("codes", "values"))
+    )
+    codes, values = F.col("doc_codes"), F.col("doc_values")
+    is_template = F.col("key") == F.xxhash64(codes)
+    keys = F.when(is_template, _template_keys(codes, values)).otherwise(F.array("key"))
+    keyed = alike.select(F.explode(keys).alias("key"), "doc_id", "position", values)
+    return _screened(keyed, index)
 
 
 def _document_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
-    """Each window under each ``key`` of its template and, if that has slots, of its own words."""
+    """Each window with its template as ``key`` and, if that has slots, with its own words."""
     windows = _with_positions(with_template(texts).withColumn("width", F.explode(F.lit(widths))))
     hashes = {"template": F.xxhash64(_window("codes")), "wording": F.xxhash64(_window("values"))}
     has_slots = F.col("template") != F.col("wording")
-    keys = _template_keys(F.col("template"), _window("codes"), _window("values"), max(widths))
-    keys = F.when(has_slots, F.concat(F.array("wording"), keys)).otherwise(F.array("template"))
+    keys = F.when(has_slots, F.array("wording", "template")).otherwise(F.array("template"))
     return windows.withColumns(hashes).withColumn("key", F.explode(keys))
 
 
@@ -142,8 +156,7 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
         _window("values").alias("item_values"),
     )
     codes, values = F.col("item_codes"), F.col("item_values")
-    keys = _template_keys(F.xxhash64(codes), codes, values, overlap.window)
-    keys = F.concat(F.array(F.xxhash64(values)), keys)
+    keys = F.concat(F.array(F.xxhash64(values)), _template_keys(codes, values))
     return windows.withColumn("key", F.explode(F.array_compact(keys))).distinct()
 
 
