@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import io
+import re
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -46,6 +49,14 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             raise AssertionError(f"{name} differs: {first[0]} != {first[1]}")
 
 
+def shuffled_columns(frame: DataFrame) -> list[set[str]]:
+    """The columns that each shuffle in the plan of a frame carries."""
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     # Instants are compared by their UTC reading.
     plain = [
