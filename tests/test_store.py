@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +99,29 @@ def test_ranges_fit_dense_ids_with_an_outlier_and_sparse_ones(spark, root, step,
     assert len({path.rpartition("/")[0] for path in store.read("t").inputFiles()}) in folders
 
 
+@pytest.mark.parametrize("by", [None, ["key"]])
+def test_unchanged_rows_of_a_large_table_are_copied_without_a_shuffle(spark, root, as_if_large, by):
+    store, old = TableStore(spark, root), dict.fromkeys([None, *range(100)], 0)
+    store.replace("t", small_frame(spark, list(old.items()), SCHEMA), by)
+    changes = small_frame(spark, [(None, 1), (3, 1), (4, None), (100, 1)], SCHEMA)
+    store.upsert("t", changes, ["key"], remove_if=F.col("value").isNull())
+    keys = [None, *(key for key in range(101) if key != 4)]
+    assert rows_of(store.read("t")) == [(key, int(key in (None, 3, 100))) for key in keys]
+
+    # A shuffle would have gathered the old and the new rows of a range in one file.
+    for path in store.read("t").inputFiles():
+        file = pq.ParquetFile(path.removeprefix("file:"))
+        assert len(file.read()["value"].unique()) == 1
+        assert file.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_small_files_are_gathered_by_the_next_change(spark, root, as_if_large):
+    store = TableStore(spark, root)
+    store.replace("t", spark.range(200, numPartitions=40).selectExpr("int(id) key", "0 value"))
+    store.upsert("t", small_frame(spark, [(3, 1)], SCHEMA), ["key"])
+    assert (store.read("t").count(), len(store.read("t").inputFiles())) == (200, 1)
+
+
 def test_appends_keep_every_row_and_touch_no_stored_file(spark, root):
     store, files = TableStore(spark, root), set()
     for _ in range(3):
