@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from tests.shops import AS_IF_LARGE, odd_tables, write_tables
 from tillmart.session import build_session
+from tillmart.sources import store
 
 
 @pytest.fixture(scope="session")
@@ -85,3 +86,16 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, object]], None
 def as_if_large(settings: Callable[[dict[str, object]], None]) -> None:
     """Take the paths meant for large tables: probing, salting, many ranges, no broadcasts."""
     settings(AS_IF_LARGE)
+
+
+@pytest.fixture
+def shuffled_for_writing(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], int]:
+    """A function that tells how many rows with some column were shuffled into stored partitions."""
+    deal, counts = store._dealt, []
+
+    def count_and_deal(rows, by):
+        counts.append((rows.columns, rows.count()))
+        return deal(rows, by)
+
+    monkeypatch.setattr(store, "_dealt", count_and_deal)
+    return lambda column: sum(count for columns, count in counts if column in columns)
