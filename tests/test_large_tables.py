@@ -11,6 +11,7 @@ from tillmart.sources.change_feed import stream_files
 from tillmart.sources.schemas import INCOMING_ORDER_LINES, ORDER_CHANGES
 from tillmart.sources.store import TableStore
 from tillmart.streaming.marts import keep_marts
+from tillmart.streaming.orders import keep_sales_fact
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -38,3 +39,12 @@ def test_streamed_marts_start_without_shuffling_the_fact(
     keep_marts(*streams, str(tmp_path), warehouse.shop, now=NOW).awaitTermination()
     assert_same_rows(TableStore(spark, str(tmp_path)).read("fct_sales"), warehouse["fct_sales"])
     assert shuffled_for_writing("sales_id") == 0
+
+
+def test_streamed_fact_starts_without_being_shuffled(
+    spark, warehouse, silent, tmp_path, shuffled_for_writing
+):
+    target = str(tmp_path)
+    keep_sales_fact(silent(ORDER_CHANGES), target, warehouse.shop, now=NOW).awaitTermination()
+    assert_same_rows(TableStore(spark, target).read("fct_sales"), warehouse["fct_sales"])
+    assert shuffled_for_writing("sales_id") == 0
