@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import shuffled_columns
 from tests.shops import rows_of
 from tillmart.operators import joins
 from tillmart.operators.baskets import Baskets
@@ -182,6 +183,27 @@ def test_pagerank_is_within_its_tolerance_of_the_exact_solution(members, togethe
     np.testing.assert_allclose([score for _, score in found], exact, rtol=1e-3)
 
 
+def test_pagerank_passes_leave_ordinary_baskets_where_they_are(members, as_if_large, monkeypatch):
+    expected = dict(rows_of(basket_pagerank(Baskets.of(members, LARGE))))
+    keep, shuffles = Scratch.keep, []
+
+    def note_and_keep(scratch, frame):
+        shuffles.extend(shuffled_columns(frame))
+        return keep(scratch, frame)
+
+    monkeypatch.setattr(Scratch, "keep", note_and_keep)
+    assert dict(rows_of(basket_pagerank(Baskets.of(members)))) == pytest.approx(expected)
+    assert shuffles and not any({"basket", "item"} <= columns for columns in shuffles)
+
+
+def test_neighbour_counts_are_exact_with_a_hot_item(members, together, as_if_large, settings):
+    settings({"spark.sql.shuffle.partitions": 8})
+    baskets = Baskets.of(members)
+    assert 0 in joins.hot_keys(baskets.members, "item")
+    expected = Counter(item for pair in together for item in pair)
+    assert rows_of(baskets.neighbour_counts()) == sorted(expected.items())
+
+
 def test_summary_stays_small_and_close_when_a_favourite_comes_thinly(spark):
     counters, true = 5, Counter()
     summary = small_frame(spark, [], "value int, counter bigint")

@@ -22,6 +22,7 @@ from tillmart.session import materialize, shuffle_partitions
 LARGE_BASKET = 512
 
 _SET_ASIDE_FOR_NEIGHBOURS = 4
+_PAIRS_PER_TASK = 2**21
 
 
 @dataclass(frozen=True)
@@ -95,7 +96,7 @@ class Baskets:
         """
         reverse = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
         both_ways = F.inline(F.array(F.struct("item", "other"), reverse))
-        links = self._ordinary_pairs().distinct().select(both_ways)
+        links = self._distinct_ordinary_pairs().select(both_ways)
         if not self.any_large:
             return links.groupBy("item").agg(F.count("*").alias("neighbours"))
 
@@ -124,11 +125,33 @@ class Baskets:
     def _in_large(self) -> DataFrame:
         return self.members.where(F.col("size") > self.large)
 
-    def _ordinary_pairs(self) -> DataFrame:
+    def _later_items(self) -> DataFrame:
+        """Each ``item`` of each ordinary basket with the greater ``others`` in it."""
         ordinary = use_all_cores(self.tiles, "basket").where(F.col("size") <= self.large)
         later = F.slice("items", F.col("index") + 2, self.large)
         firsts = ordinary.select("items", F.posexplode("items").alias("index", "item"))
-        return firsts.select("item", F.explode(later).alias("other"))
+        return firsts.select("item", later.alias("others"))
+
+    def _ordinary_pairs(self) -> DataFrame:
+        return self._later_items().select("item", F.explode("others").alias("other"))
+
+    def _distinct_ordinary_pairs(self) -> DataFrame:
+        """Pairs travel as lists, to tasks that can hold them. Those of a hot item travel singly."""
+        size, cores = F.col("size"), self.tiles.sparkSession.sparkContext.defaultParallelism
+        (pairs,) = self.tiles.where(size <= self.large).agg(F.sum(size * (size - 1) / 2)).first()
+        is_hot = F.col("item").isin(list(hot_keys(self.members, "item")))
+        piece = F.explode_outer(F.when(is_hot, F.col("others"))).alias("piece")
+        others = F.when(is_hot, F.array("piece")).otherwise(F.col("others"))
+        return (
+            self._later_items()
+            .where(F.size("others") > 0)
+            .select("*", piece)
+            .withColumn("others", others)
+            .repartition(max(cores, int(pairs or 0) // _PAIRS_PER_TASK), "item", "piece")
+            .select("item", "piece", F.explode("others").alias("other"))
+            .distinct()
+            .drop("piece")
+        )
 
     def _set_aside(self, count: int) -> DataFrame:
         """Each item with the list ``aside`` of its ``count`` largest baskets, largest first."""

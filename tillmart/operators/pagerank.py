@@ -2,6 +2,8 @@
 
 The links are never built. What an item receives through a basket is the sum of what all its
 members send, less the item's own part, so one pass costs two sums over the basket rows.
+Ordinary baskets are dealt into *blocks* once and stay there. A pass then shuffles one number each
+way for an item and a block, however many of the block's baskets hold the item.
 
 An item sends the same amount along each unit of its link weight, or ``strength``. Links go both
 ways, so the equations for these amounts are symmetric, and conjugate gradients solve them in a
@@ -10,7 +12,7 @@ fraction of the passes that plain iteration needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.operators.baskets import Baskets
@@ -20,6 +22,8 @@ from tillmart.session import Scratch, materialize
 DAMPING = 0.85
 MAX_PASSES = 200
 
+_MEMBERS_PER_BLOCK = 2**22
+
 
 def basket_pagerank(baskets: Baskets, tolerance: float = 1e-3) -> DataFrame:
     """The ``score`` of each ``item``, within a relative ``tolerance`` of the exact solution.
@@ -27,30 +31,66 @@ def basket_pagerank(baskets: Baskets, tolerance: float = 1e-3) -> DataFrame:
     An item's ``residual`` is the part of its equation that is still unmet. The largest one limits
     the error of every score, which gives the rule for stopping.
     """
-    with Scratch(baskets.members.sparkSession, "pagerank") as scratch:
-        return materialize(_solve(baskets, tolerance, scratch), "scores")
+    blocks, count = _in_blocks(baskets)
+    try:
+        with Scratch(blocks.sparkSession, "pagerank") as scratch:
+            scores = _solve(baskets, blocks.persist(), count, tolerance, scratch)
+            return materialize(scores, "scores")
+    finally:
+        blocks.unpersist()
+
+
+def _in_blocks(baskets: Baskets) -> tuple[DataFrame, int]:
+    """The members of ordinary baskets with a partition per ``block``, and the number of those."""
+    ordinary = baskets.tiles.where(F.col("size") <= baskets.large)
+    members = ordinary.agg(F.sum("size")).first()[0] or 0
+    cores = ordinary.sparkSession.sparkContext.defaultParallelism
+    count = cores * (members // (cores * _MEMBERS_PER_BLOCK) + 1)
+    blocks = (
+        ordinary.withColumn("block", F.pmod(F.hash("basket"), F.lit(count)))
+        .repartitionById(count, "block")
+        .select("block", "basket", "size", F.explode("items").alias("item"))
+        .sortWithinPartitions("block", "basket")
+    )
+    return blocks, count
 
 
-def _solve(baskets: Baskets, tolerance: float, scratch: Scratch) -> DataFrame:
-    members = baskets.members
-    hot_items, hot_baskets = hot_keys(members, "item"), hot_keys(baskets.tiles, "basket")
+def _solve(
+    baskets: Baskets, blocks: DataFrame, block_count: int, tolerance: float, scratch: Scratch
+) -> DataFrame:
+    is_large = F.col("size") > baskets.large
+    members, tiles = baskets.members.where(is_large), baskets.tiles.where(is_large)
+    hot_items = hot_keys(members, "item") if baskets.any_large else {}
+    hot_baskets = hot_keys(tiles, "basket") if baskets.any_large else {}
     strength, sent, residual, direction = map(F.col, ("strength", "sent", "residual", "direction"))
 
-    def with_effect(items: DataFrame) -> DataFrame:
-        """Add how much each item's equation changes if all send their ``direction`` more."""
+    def ordinary_pools(items: DataFrame) -> DataFrame:
+        copies = items.select("item", direction, F.explode("blocks").alias("block"))
+        copies = copies.repartitionById(block_count, "block").hint("shuffle_hash")
+        pool = F.sum(direction).over(Window.partitionBy("block", "basket"))
+        return blocks.join(copies, ["block", "item"]).select("item", pool.alias("pool"))
+
+    def large_pools(items: DataFrame) -> DataFrame:
         sending = salted_join(members, items, "item", "basket", hot=hot_items)
         pools = sending.groupBy("basket").agg(F.sum(direction).alias("pool"))
-        received = (
-            salted_join(baskets.tiles, pools, "basket", "tile", hot=hot_baskets)
-            .select(F.explode("items").alias("item"), "pool")
-            .groupBy("item")
-            .agg(F.sum("pool").alias("pools"), F.count("*").alias("baskets"))
-        )
+        pooled = salted_join(tiles, pools, "basket", "tile", hot=hot_baskets)
+        return pooled.select(F.explode("items").alias("item"), "pool")
+
+    def with_effect(items: DataFrame) -> DataFrame:
+        """Add how much each item's equation changes if all send their ``direction`` more."""
+        pools = ordinary_pools(items)
+        if baskets.any_large:
+            pools = pools.union(large_pools(items))
+        received = pools.groupBy("item").agg(F.sum("pool").alias("pools"))
         from_others = F.col("pools") - F.col("baskets") * direction
         effect = (strength * direction - DAMPING * from_others).alias("effect")
         return scratch.keep(items.join(received, "item").select(*items.columns, effect))
 
-    items = members.groupBy("item").agg(F.sum(F.col("size") - 1).alias("strength"))
+    sums = (F.sum(F.col("size") - 1).alias("strength"), F.count("*").alias("baskets"))
+    parts = blocks.groupBy("block", "item").agg(*sums)
+    parts = parts.unionByName(members.groupBy("item").agg(*sums), allowMissingColumns=True)
+    totals = (F.sum(name).alias(name) for name in ("strength", "baskets"))
+    items = parts.groupBy("item").agg(*totals, F.collect_list("block").alias("blocks"))
     items = scratch.keep(items)
     count, total_strength = items.agg(F.count("*"), F.sum(strength.cast("double"))).first()
     if not count:
