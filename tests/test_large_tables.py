@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.shops import NOW, clean_tables, write_tables
+from tillmart.operators import sizing
+from tillmart.plans import sql
 from tillmart.plans.warehouse import Warehouse
 from tillmart.sources.change_feed import stream_files
 from tillmart.sources.schemas import INCOMING_ORDER_LINES, ORDER_CHANGES
@@ -48,3 +52,21 @@ def test_streamed_fact_starts_without_being_shuffled(
     keep_sales_fact(silent(ORDER_CHANGES), target, warehouse.shop, now=NOW).awaitTermination()
     assert_same_rows(TableStore(spark, target).read("fct_sales"), warehouse["fct_sales"])
     assert shuffled_for_writing("sales_id") == 0
+
+
+@pytest.mark.parametrize(
+    ("model", "key", "statement"),
+    [
+        pytest.param("int_order_aggregates", "product_id", sql.INT_ORDER_AGGREGATES_SQL, id="sums"),
+    ],
+)
+def test_more_lines_are_joined_in_more_tasks(
+    spark, odd_data, monkeypatch, capsys, model, key, statement
+):
+    warehouse = Warehouse.at(spark, odd_data, NOW)
+    column_bytes = sizing.input_bytes(warehouse.shop.lines) // len(warehouse.shop.lines.columns)
+    monkeypatch.setattr(sizing, "_COLUMN_BYTES_PER_TASK", column_bytes // 9)
+    warehouse[model].explain()
+    tasks = re.findall(rf"hashpartitioning\({key}#.*, (\d+)\)", capsys.readouterr().out)
+    assert max(map(int, tasks)) >= 9
+    assert_matches_sql(warehouse[model], statement, odd_data)

@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tillmart.functions.conditions import any_of
-from tillmart.operators.sizing import broadcast_limit, input_bytes, is_small
+from tillmart.operators.sizing import (
+    broadcast_limit,
+    in_bounded_tasks,
+    input_bytes,
+    is_small,
+    tasks_needed,
+)
 from tillmart.session import shuffle_partitions
 
 # Hot keys are cut into pieces, of which this many fill a shuffle partition.
@@ -59,7 +65,7 @@ def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
     """
     if is_small(rows):
         return {}
-    partitions = shuffle_partitions(rows.sparkSession)
+    partitions = max(shuffle_partitions(rows.sparkSession), tasks_needed(rows))
     pieces = _PIECES_PER_PARTITION * partitions
     fraction = min(1.0, pieces * _PROBE_BYTES_PER_PIECE / max(input_bytes(rows), 1))
     probe = rows.select(key).dropna().sample(max(fraction, 1e-6), seed=0)
@@ -111,10 +117,11 @@ def salted(
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Broadcast a lookup table while it ``is_small``, and make it a ``salted_join`` beyond that."""
+    """Broadcast a lookup table while it ``is_small``, and else join salted, in bounded tasks."""
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, key, spread_by, how)
+    rows, lookup, keys = salted(rows, lookup, key, spread_by, None)
+    return in_bounded_tasks(rows, *keys).join(lookup, keys, how).drop(*keys[1:])
 
 
 def semi_join(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart.session import shuffle_partitions
+
 # Spark does not cut a scan into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 # Below this many compressed bytes per task, starting the task costs more than it saves.
 _WORTH_A_TASK_BYTES = 256 * 2**10
+# So many stored bytes per column are under a million rows, which a task can sort in memory.
+_COLUMN_BYTES_PER_TASK = 2**20
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def input_bytes(frame: DataFrame) -> int:
     """The total size of the files behind a frame. A source of unknown size counts as huge."""
+    return sum(size for size, _ in _sources(frame))
+
+
+def _sources(frame: DataFrame) -> Iterator[tuple[int, Any]]:
     leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    for leaf in map(leaves.apply, range(leaves.size())):
+        yield int(str(leaf.stats().sizeInBytes())), leaf
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -36,3 +49,21 @@ def use_all_cores(frame: DataFrame, *key: str) -> DataFrame:
     tasks = min(cores, size // _WORTH_A_TASK_BYTES)
     splits = size // _SMALLEST_SPLIT_BYTES + 1
     return frame.repartition(tasks, *key) if tasks >= 2 * splits else frame
+
+
+def tasks_needed(frame: DataFrame) -> int:
+    """How many tasks it takes to hold the rows of the files behind a frame in memory."""
+    known = ((size, leaf) for size, leaf in _sources(frame) if size < _UNKNOWN_BYTES)
+    column_bytes = sum(size // max(leaf.output().size(), 1) for size, leaf in known)
+    return column_bytes // _COLUMN_BYTES_PER_TASK
+
+
+def in_bounded_tasks(frame: DataFrame, *key: str) -> DataFrame:
+    """Shuffle a large input for a join on ``key``, into tasks that do not grow with it.
+
+    Spark sizes tasks by compressed bytes, which for narrow rows gives each many millions.
+    """
+    spark, tasks = frame.sparkSession, tasks_needed(frame)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return frame
+    return frame.repartition(max(tasks, shuffle_partitions(spark)), *key)
