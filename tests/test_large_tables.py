@@ -58,6 +58,7 @@ def test_streamed_fact_starts_without_being_shuffled(
     ("model", "key", "statement"),
     [
         pytest.param("int_order_aggregates", "product_id", sql.INT_ORDER_AGGREGATES_SQL, id="sums"),
+        pytest.param("fct_sales", "order_id", sql.FCT_SALES_SQL, id="fact"),
     ],
 )
 def test_more_lines_are_joined_in_more_tasks(

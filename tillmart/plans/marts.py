@@ -16,7 +16,7 @@ from tillmart.functions.calendar import instant
 from tillmart.functions.numbers import from_cents, money, or_zero, ratio, to_cents
 from tillmart.functions.text import surrogate_key
 from tillmart.operators.joins import hot_keys, salted
-from tillmart.operators.sizing import is_small, use_all_cores
+from tillmart.operators.sizing import in_bounded_tasks, is_small, use_all_cores
 from tillmart.plans.intermediate import AMOUNTS, priced_lines, sum_per_order
 
 # The columns that name a row of the fact and of the dimension.
@@ -69,7 +69,8 @@ def fct_sales(
     priced = partial(priced_lines, products=products, how="left")
     lines = use_all_cores(items, "order_id") if price_last else priced(items)
     lines, orders, piece = salted(lines, orders, "order_id", "product_id", hot)
-    lines = priced(lines.join(orders, piece)) if price_last else lines.join(orders, piece)
+    lines = in_bounded_tasks(lines, *piece).join(orders, piece)
+    lines = priced(lines) if price_last else lines
 
     of_order = Window.partitionBy(*piece)
     totals = {
