@@ -11,6 +11,9 @@ from tests.shops import NOW, clean_tables, write_tables
 from tillmart.operators import sizing
 from tillmart.plans import sql
 from tillmart.plans.warehouse import Warehouse
+from tillmart.quality import checks
+from tillmart.quality.suite import run_tests, select_tests
+from tillmart.session import small_frame
 from tillmart.sources.change_feed import stream_files
 from tillmart.sources.schemas import INCOMING_ORDER_LINES, ORDER_CHANGES
 from tillmart.sources.store import TableStore
@@ -71,3 +74,31 @@ def test_more_lines_are_joined_in_more_tasks(
     tasks = re.findall(rf"hashpartitioning\({key}#.*, (\d+)\)", capsys.readouterr().out)
     assert max(map(int, tasks)) >= 9
     assert_matches_sql(warehouse[model], statement, odd_data)
+
+
+@pytest.fixture
+def repeating_sales(spark):
+    ids = [*map(str, range(100)), "7", "7", "8", None, None]
+    return small_frame(spark, list(enumerate(ids)), "revenue int, sales_id string")
+
+
+@pytest.fixture
+def grouped_texts(monkeypatch):
+    """How many texts each test of a key goes on to group."""
+    split, counts = checks.split_by_keys, []
+
+    def split_and_count(*arguments):
+        parts = split(*arguments)
+        counts.append(parts[0].count())
+        return parts
+
+    monkeypatch.setattr(checks, "split_by_keys", split_and_count)
+    return counts
+
+
+def test_unique_test_groups_only_texts_whose_hash_repeats(
+    spark, warehouse, repeating_sales, grouped_texts
+):
+    warehouse.use_stored("fct_sales", repeating_sales)
+    report = run_tests(spark, warehouse, select_tests("fct_sales"))
+    assert (list(report.failures.values()), grouped_texts) == ([2, 1], [5])

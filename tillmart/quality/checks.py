@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.conditions import any_null, any_of
 from tillmart.functions.numbers import or_zero
-from tillmart.operators.joins import lookup_join
+from tillmart.operators.joins import lookup_join, split_by_keys
+from tillmart.operators.sizing import is_small
 
 
 def status_of(failures: Column) -> Column:
@@ -42,6 +43,22 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     return counts.where(F.col("n_records") > 1)
 
 
+def has_bulky_key(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether a key holds text, in a table so large that shuffling it is costly."""
+    return any(dict(rows.dtypes)[name] == "string" for name in key) and not is_small(rows)
+
+
+def repeated_bulky_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys without a null that have several ``holders``.
+
+    Hashes are shuffled first, and then only the keys whose hash repeats. The result is exact.
+    """
+    hashed = rows.select(*key, F.xxhash64(*key).alias("_hash")).where(~any_null(key))
+    shared = hashed.groupBy("_hash").count().where(F.col("count") > 1)
+    suspects, _ = split_by_keys(hashed, shared, ["_hash"])
+    return suspects.groupBy(*key).agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
+
+
 def orphans(rows: DataFrame, column: str, parent: DataFrame, spread_by: str) -> DataFrame:
     """The rows whose non-null ``column`` is no id of the parent table.
 

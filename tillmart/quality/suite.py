@@ -13,6 +13,7 @@ from tillmart.functions.conditions import is_not_positive, is_null
 from tillmart.functions.numbers import or_zero
 from tillmart.plans.lineage import select_models
 from tillmart.plans.warehouse import Warehouse
+from tillmart.quality.checks import has_bulky_key, repeated_bulky_keys
 from tillmart.session import run_together, small_frame
 from tillmart.sources.schemas import SHOP_TABLES
 
@@ -115,6 +116,11 @@ def _by_scan(tests: Sequence[DataTest]) -> Iterator[list[DataTest]]:
 
 
 def _count_failures(rows: DataFrame, tests: Sequence[DataTest]) -> dict[DataTest, int]:
+    for test in tests:
+        if test.check_name not in _ROW_TESTS and has_bulky_key(rows, [test.column_name]):
+            others = [other for other in tests if other != test]
+            found = _count_failures(rows, others) if others else {}
+            return found | {test: repeated_bulky_keys(rows, [test.column_name]).count()}
     keys, per_key, totals = [], [], []
     for number, test in enumerate(tests):
         name = f"_test_{number}"
