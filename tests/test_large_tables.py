@@ -7,7 +7,7 @@ import re
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.shops import NOW, clean_tables, write_tables
+from tests.shops import NOW, clean_tables, rows_of, write_tables
 from tillmart.operators import sizing
 from tillmart.plans import sql
 from tillmart.plans.warehouse import Warehouse
@@ -102,3 +102,8 @@ def test_unique_test_groups_only_texts_whose_hash_repeats(
     warehouse.use_stored("fct_sales", repeating_sales)
     report = run_tests(spark, warehouse, select_tests("fct_sales"))
     assert (list(report.failures.values()), grouped_texts) == ([2, 1], [5])
+
+
+def test_key_summary_groups_only_texts_whose_hash_repeats(repeating_sales, grouped_texts):
+    assert rows_of(checks.key_summary(repeating_sales, ["sales_id"])) == [(105, 2, 100, 2, "fail")]
+    assert grouped_texts == [5]

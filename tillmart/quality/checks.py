@@ -71,17 +71,27 @@ def orphans(rows: DataFrame, column: str, parent: DataFrame, spread_by: str) ->
 def key_summary(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row on whether columns are a key: rows with a null in them, and keys that repeat."""
     incomplete, holders = any_null(key), F.col("holders")
-    return (
-        rows.groupBy(*key)
-        .agg(F.count("*").alias("holders"))
-        .agg(
+    if has_bulky_key(rows, key):
+        # Every row counts as a key of its own, and the repeats are then taken back.
+        singly = rows.select(
+            F.lit(1).alias("row_count"),
+            incomplete.cast("int").alias("null_key_rows"),
+            (~incomplete).cast("int").alias("distinct_keys"),
+        )
+        repeats = repeated_bulky_keys(rows, key).select(
+            (1 - holders).alias("distinct_keys"), F.lit(1).alias("repeated_keys")
+        )
+        both = singly.unionByName(repeats, allowMissingColumns=True)
+        counts = both.agg(*(or_zero(F.sum(name)).alias(name) for name in both.columns))
+    else:
+        keys = rows.groupBy(*key).agg(F.count("*").alias("holders"))
+        counts = keys.agg(
             or_zero(F.sum(holders)).alias("row_count"),
             or_zero(F.sum(F.when(incomplete, holders))).alias("null_key_rows"),
             F.count_if(~incomplete).alias("distinct_keys"),
             F.count_if(~incomplete & (holders > 1)).alias("repeated_keys"),
         )
-        .withColumn("status", status_of(F.col("null_key_rows") + F.col("repeated_keys")))
-    )
+    return counts.withColumn("status", status_of(F.col("null_key_rows") + F.col("repeated_keys")))
 
 
 def value_census(rows: DataFrame, accepted: Mapping[str, Sequence[str]]) -> DataFrame:
