@@ -17,6 +17,7 @@ from tillmart.session import small_frame
 from tillmart.sources.change_feed import stream_files
 from tillmart.sources.schemas import INCOMING_ORDER_LINES, ORDER_CHANGES
 from tillmart.sources.store import TableStore
+from tillmart.streaming import rollups
 from tillmart.streaming.marts import keep_marts
 from tillmart.streaming.orders import keep_sales_fact
 
@@ -107,3 +108,12 @@ def test_unique_test_groups_only_texts_whose_hash_repeats(
 def test_key_summary_groups_only_texts_whose_hash_repeats(repeating_sales, grouped_texts):
     assert rows_of(checks.key_summary(repeating_sales, ["sales_id"])) == [(105, 2, 100, 2, "fail")]
     assert grouped_texts == [5]
+
+
+def test_category_summary_notes_the_lines_without_shuffling_them_again(
+    spark, warehouse, tmp_path, shuffled_for_writing
+):
+    store = TableStore(spark, str(tmp_path))
+    rollups.CategorySales().start(store, warehouse)
+    assert store.read("category_sales_orders").count() == warehouse.priced_lines.count()
+    assert shuffled_for_writing("order_id") == 0
