@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.shops import NOW, clean_tables, rows_of, write_tables
@@ -20,6 +21,7 @@ from tillmart.sources.store import TableStore
 from tillmart.streaming import rollups
 from tillmart.streaming.marts import keep_marts
 from tillmart.streaming.orders import keep_sales_fact
+from tillmart.streaming.totals import add_to_ledger
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -117,3 +119,11 @@ def test_category_summary_notes_the_lines_without_shuffling_them_again(
     rollups.CategorySales().start(store, warehouse)
     assert store.read("category_sales_orders").count() == warehouse.priced_lines.count()
     assert shuffled_for_writing("order_id") == 0
+
+
+def test_first_entries_of_a_ledger_are_computed_once(spark, tmp_path):
+    store, computed = TableStore(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+    user = F.udf(lambda number: computed.add(1) or number % 2, "bigint")
+    deltas = spark.range(6).select(user("id").alias("user_id"), F.lit(1).alias("orders"))
+    add_to_ledger(store, "ledger", deltas, ["user_id"])
+    assert (rows_of(store.read("ledger")), computed.value) == ([(0, 3), (1, 3)], 6)
