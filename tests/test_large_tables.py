@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.shops import NOW, clean_tables, rows_of, write_tables
+from tillmart.jobs import queries as jobs
+from tillmart.jobs.sql import SALES_PER_DATE_SQL
 from tillmart.operators import sizing
 from tillmart.plans import sql
 from tillmart.plans.warehouse import Warehouse
@@ -127,3 +129,9 @@ def test_first_entries_of_a_ledger_are_computed_once(spark, tmp_path):
     deltas = spark.range(6).select(user("id").alias("user_id"), F.lit(1).alias("orders"))
     add_to_ledger(store, "ledger", deltas, ["user_id"])
     assert (rows_of(store.read("ledger")), computed.value) == ([(0, 3), (1, 3)], 6)
+
+
+def test_fact_by_date_shuffles_only_the_rewritten_date(spark, folder, shuffled_for_writing):
+    dates = jobs.sink_fct_partitioned(spark, folder)
+    assert_matches_sql(dates, SALES_PER_DATE_SQL, folder)
+    assert shuffled_for_writing("sales_id") == max(rows_of(dates, "order_date", "row_count"))[1]

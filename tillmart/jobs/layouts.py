@@ -25,14 +25,20 @@ class SalesByDate:
     spark: SparkSession
     folder: str
 
-    def write(self, fact: DataFrame, grain: str = DEFAULT_GRAIN) -> None:
-        """Publish the whole fact, in place of any earlier copy."""
+    def write(
+        self, fact: DataFrame, grain: str = DEFAULT_GRAIN, dates: DataFrame | None = None
+    ) -> None:
+        """Publish the whole fact, in place of any earlier copy.
+
+        ``dates`` is a cheap frame with every ``order_date`` of the fact. If they fall into few
+        periods, a large fact is written without another shuffle.
+        """
         if grain not in GRAINS:
             raise ValueError(f"The grain must be 'day' or 'month', not {grain!r}.")
         digits = "year(order_date) * 10000L + month(order_date) * 100 + day(order_date)"
         period = f"({digits}) div {GRAINS[grain]}"
         store = TableStore(self.spark, self.folder)
-        store.replace("fct_sales", fact, by=Partitioning(["order_date"], period))
+        store.replace("fct_sales", fact, by=Partitioning(["order_date"], period), keys=dates)
         store.publish(grain=grain)
 
     def read(self, first: date = date.min, last: date = date.max) -> DataFrame:

@@ -124,7 +124,7 @@ def sink_fct_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact by date, rebuild its latest date alone; what each date holds afterwards."""
     warehouse = Warehouse(Shop.at(spark, data_dir), reporting_time(spark))
     table = layouts.SalesByDate(spark, new_work_folder(spark, "sales-by-date"))
-    table.write(warehouse["fct_sales"])
+    table.write(warehouse["fct_sales"], dates=warehouse["stg_orders"])
     with Scratch(spark, "latest-date") as scratch:
         latest = scratch.keep(table.read().agg(F.max("order_date").alias("order_date")))
         on_that_day = F.col("order_timestamp").cast("date") == latest.scalar()
