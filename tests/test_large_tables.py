@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, shuffled_columns
 from tests.shops import NOW, clean_tables, rows_of, write_tables
+from tillmart.jobs import layouts
 from tillmart.jobs import queries as jobs
 from tillmart.jobs.sql import SALES_PER_DATE_SQL
 from tillmart.operators import sizing
@@ -135,3 +137,11 @@ def test_fact_by_date_shuffles_only_the_rewritten_date(spark, folder, shuffled_f
     dates = jobs.sink_fct_partitioned(spark, folder)
     assert_matches_sql(dates, SALES_PER_DATE_SQL, folder)
     assert shuffled_for_writing("sales_id") == max(rows_of(dates, "order_date", "row_count"))[1]
+
+
+def test_fact_by_customer_does_not_shuffle_its_key(warehouse, tmp_path, monkeypatch):
+    saved = []
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", lambda writer, _: saved.append(writer._df))
+    layouts.write_by_customer(warehouse["fct_sales"], "by_customer", str(tmp_path))
+    assert {"customer_id", "sales_id"} - set().union(*shuffled_columns(saved[0])) == {"sales_id"}
+    assert_same_rows(saved[0], warehouse["fct_sales"])

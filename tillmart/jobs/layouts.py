@@ -9,9 +9,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmart.plans.marts import sales_id
 from tillmart.session import shuffle_partitions
 from tillmart.sources.partitioning import Partitioning
-from tillmart.sources.store import TableStore
+from tillmart.sources.store import COMPRESSION, TableStore
 
 # A partition is numbered by its date written as yyyymmdd, divided by one of these.
 GRAINS = {"day": 1, "month": 100}
@@ -68,19 +69,26 @@ def write_by_customer(fact: DataFrame, table: str, folder: str, buckets: int | N
     writes below ``folder`` to a place of its own and points the table there.
     """
     buckets = buckets or shuffle_partitions(fact.sparkSession)
-    # With as many shuffle partitions as buckets, a task holds one bucket and writes one file.
-    # The bucket of a dominant customer is split over several tasks and files.
     (
-        fact.hint("rebalance", buckets, "customer_id")
+        _dealt_by_customer(fact, buckets)
         .write.bucketBy(buckets, "customer_id")
         .sortBy("order_date")
         .format("parquet")
+        .option("compression", COMPRESSION)
         .option("path", f"{folder.rstrip('/')}/{uuid.uuid4().hex}")
         .mode("overwrite")
         .saveAsTable(table)
     )
 
 
+def _dealt_by_customer(fact: DataFrame, buckets: int) -> DataFrame:
+    # With as many shuffle partitions as buckets, a task holds one bucket and writes one file.
+    # The bucket of a dominant customer is split over several tasks and files.
+    dealt = fact.drop("sales_id").hint("rebalance", buckets, "customer_id")
+    # The key would be a third of the shuffle, and follows from the order and the product.
+    return dealt.withColumn("sales_id", sales_id()).select(*fact.columns)
+
+
 def stored_bucket() -> Column:
     """The bucket a row was read from, which Spark notes in the name of the file."""
     return F.regexp_extract("_metadata.file_name", r"_(\d+)\.c\d+", 1).cast("int")
