@@ -145,3 +145,9 @@ def test_fact_by_customer_does_not_shuffle_its_key(warehouse, tmp_path, monkeypa
     layouts.write_by_customer(warehouse["fct_sales"], "by_customer", str(tmp_path))
     assert {"customer_id", "sales_id"} - set().union(*shuffled_columns(saved[0])) == {"sales_id"}
     assert_same_rows(saved[0], warehouse["fct_sales"])
+
+
+def test_category_figures_sum_amounts_only_for_products(warehouse, capsys):
+    warehouse["kpi_category_sales"].explain()
+    sums = re.findall(r"partial_sum\((CASE WHEN of_product)?", capsys.readouterr().out)
+    assert sums.count("CASE WHEN of_product") == 2

@@ -155,13 +155,20 @@ def kpi_category_sales(sales: DataFrame) -> DataFrame:
     """
     if "revenue_cents" not in sales.columns:
         sales = sales.withColumn("revenue_cents", to_cents(F.col("revenue")))
-    of_product = F.grouping("product_id") == 0
-    parts = sales.groupingSets(
-        [["category", "order_id"], ["category", "product_id"]], "category", "order_id", "product_id"
-    ).agg(
-        F.when(of_product, F.sum("revenue_cents")).alias("revenue_cents"),
-        F.when(of_product, F.sum("quantity")).alias("quantity"),
-        F.when(of_product, F.count("quantity")).alias("valued_lines"),
+    of_product = F.col("of_product")
+    # The rows of orders are by far the most, and carry no amounts through the shuffle.
+    parts = (
+        sales.withColumn("of_product", F.explode(F.lit([False, True])))
+        .groupBy(
+            "category",
+            F.when(~of_product, F.col("order_id")).alias("order_id"),
+            F.when(of_product, F.col("product_id")).alias("product_id"),
+        )
+        .agg(
+            F.sum(F.when(of_product, F.col("revenue_cents"))).alias("revenue_cents"),
+            F.sum(F.when(of_product, F.col("quantity"))).alias("quantity"),
+            F.count(F.when(of_product, F.col("quantity"))).alias("valued_lines"),
+        )
     )
     categories = parts.groupBy("category").agg(
         F.count("order_id").alias("orders"),
