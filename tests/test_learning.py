@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.shops import NOW, clean_tables, frame_of, rows_of, write_tables
-from tillmart.learning import queries
+from tillmart.learning import queries, recommendations
 from tillmart.learning.categories import SMOOTHING, category_accuracy, predict_categories
 from tillmart.learning.forecast import backtest_forecast, forecast_quality
 from tillmart.learning.recommendations import PRIOR_PURCHASES, Recommender
@@ -59,6 +59,17 @@ def test_recommendations_are_the_best_of_the_whole_catalogue(spark, odd_data, ei
     assert {customer: pytest.approx(found[customer]) for customer in expected} == expected
 
 
+def test_broadcast_heads_give_the_picks_of_the_whole_lists(spark, odd_data, monkeypatch):
+    sales, results = materialize(Warehouse.at(spark, odd_data, NOW).sales, "test"), []
+    for depth in (0, 16):
+        monkeypatch.setattr(recommendations, "_HEAD_RANKS", depth)
+        model = Recommender(sales, CUTOFF)
+        assert model._unbought_heads().isEmpty() == (depth == 0)
+        picks = materialize(model.recommendations(), "test")
+        results.append((rows_of(picks), rows_of(model.quality(picks))))
+    assert results[0] == results[1]
+
+
 def test_recommendations_beat_the_bestseller_list(spark, medium_data):
     sales = Warehouse.at(spark, medium_data, NOW).sales
     earlier, later, picks = defaultdict(set), defaultdict(set), defaultdict(set)

@@ -8,6 +8,9 @@ No customer is scored against the whole catalogue, and still the best products a
 Within a category the order is that of popularity, so its best n unbought products are among its
 first n + (products bought there). Categories never bought from share the lowest affinity, so the
 same holds for the overall list.
+
+Most customers need only the *heads* of these lists, which are broadcast, so their candidates are
+made and ranked in one task. Only those of customers who have bought very much are shuffled.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.functions.numbers import ratio
-from tillmart.operators.joins import join_nulls_equal, salted_join
+from tillmart.operators.joins import join_nulls_equal, lookup_join, salted_join, union_all
 from tillmart.operators.sequences import numbered
 from tillmart.session import materialize, run_together, shuffle_partitions
 
@@ -26,6 +29,10 @@ from tillmart.session import materialize, run_together, shuffle_partitions
 PRIOR_PURCHASES = 10.0
 
 _RANKS_PER_ROW = 1000
+# The most ranks in the head of one list, and in all heads together.
+_HEAD_RANKS = 2000
+_ALL_HEAD_RANKS = 200_000
+_CANDIDATES_PER_TASK = 2**20
 _PAIR = ["customer_id", "product_id"]
 
 
@@ -54,11 +61,15 @@ class Recommender:
         )
         self._categories = products.groupBy("category").agg(F.sum("buyers").alias("in_category"))
 
+        self._depth = min(_HEAD_RANKS, _ALL_HEAD_RANKS // (self._categories.count() + 1))
+        goes_deep = (F.col("anywhere") + count > self._depth) | F.isnull("customer_id")
+        self._deep_tastes = materialize(self._tastes.where(goes_deep), "deep-tastes")
+
     def recommendations(self) -> DataFrame:
         """Each customer's best unbought products with ``place`` and ``score``."""
         crowd = PRIOR_PURCHASES * F.col("buyers") / F.lit(self._purchases)
         own = F.col("there") * F.col("buyers") / F.col("in_category")
-        tastes = join_nulls_equal(self._tastes, self._categories, ["category"], "inner")
+        tastes = join_nulls_equal(self._deep_tastes, self._categories, ["category"], "inner")
         # The first ranks of a category are wanted by all who bought there, so the join is salted.
         place = F.to_json(F.struct("category", "rank"))
         wanted = self._first_ranks(tastes, "there").withColumn("place", place)
@@ -69,8 +80,12 @@ class Recommender:
             score = weight / (PRIOR_PURCHASES + F.col("anywhere"))
             return rows.select(*_PAIR, score.alias("score"))
 
-        both = scored(liked, crowd + own).unionByName(scored(self._popular(self._tastes), crowd))
-        return self._best(both.groupBy(*_PAIR).agg(F.max("score").alias("score")))
+        def once(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*_PAIR).agg(F.max("score").alias("score"))
+
+        usual = scored(self._unbought_heads(by_category=True), crowd + own)
+        popular = scored(self._popular(self._deep_tastes), crowd)
+        return self._best(once(usual), once(scored(liked, crowd + own).unionByName(popular)))
 
     def quality(self, recommendations: DataFrame) -> DataFrame:
         """Of the customers who later buy something new, the share who buy a recommended product.
@@ -78,9 +93,10 @@ class Recommender:
         The baseline recommends each of them the most popular products they have not bought.
         """
         later_buyers = self._bought_later.select("customer_id").distinct()
-        returning = self._tastes.join(later_buyers, "customer_id")
+        returning = self._deep_tastes.join(later_buyers, "customer_id")
         later = self._bought_later.join(self._tastes, "customer_id", "left_semi")
-        baseline = self._best(self._popular(returning).withColumn("score", F.col("buyers")))
+        popular = (self._unbought_heads(only=later_buyers), self._popular(returning))
+        baseline = self._best(*(rows.withColumn("score", F.col("buyers")) for rows in popular))
         for name, picks in (("hit", recommendations), ("baseline_hit", baseline)):
             later = later.join(picks.select(*_PAIR, F.lit(True).alias(name)), _PAIR, "left")
         customers = later.groupBy("customer_id").agg(
@@ -92,6 +108,51 @@ class Recommender:
             ratio(F.count("baseline_hit"), F.count("*")).alias("baseline_hit_share"),
         )
 
+    def _unbought_heads(
+        self, by_category: bool = False, only: DataFrame | None = None
+    ) -> DataFrame:
+        """The candidates of the customers for whom the heads suffice, partitioned by customer.
+
+        They come from the overall list and, if asked for, from the list of each bought category.
+        """
+        cores = self._bought.sparkSession.sparkContext.defaultParallelism
+        candidates = 2 * self._purchases + self._count * self._tastes.count()
+        taste = F.struct(F.lit(False).alias("overall"), "category", F.size("owned").alias("there"))
+        customers = (
+            self._bought_by_deep("left_anti")
+            .dropna(subset="customer_id")
+            .repartition(max(cores, candidates // _CANDIDATES_PER_TASK), "customer_id")
+            .groupBy("customer_id", "category")
+            .agg(F.collect_list("product_id").alias("owned"))
+            .groupBy("customer_id")
+            .agg(
+                F.flatten(F.collect_list("owned")).alias("owned"),
+                F.collect_list(taste).alias("tastes"),
+            )
+            .withColumn("anywhere", F.size("owned"))
+        )
+        if only is not None:
+            customers = customers.join(only, "customer_id", "left_semi")
+
+        overall = (F.lit(True).alias("overall"), F.lit(None).cast("string").alias("category"))
+        lists = F.array(F.struct(*overall, F.lit(0).alias("there")))
+        purchases = F.lit(self._purchases).alias("in_category")
+        heads = self._overall.select(*overall, "rank", "product_id", "buyers", purchases)
+        if by_category:
+            lists = F.concat(lists, "tastes")
+            ranked = join_nulls_equal(self._by_category, self._categories, ["category"], "inner")
+            heads = heads.union(ranked.withColumn("overall", F.lit(False)).select(*heads.columns))
+        heads = F.broadcast(heads.where(F.col("rank") <= self._depth))
+        last = F.when(F.col("overall"), F.col("anywhere")).otherwise(F.col("there")) + self._count
+        wanted = customers.select("customer_id", "owned", "anywhere", F.inline(lists))
+        wanted = wanted.withColumn("rank", F.explode(F.sequence(F.lit(1), last)))
+        found = join_nulls_equal(wanted, heads, ["overall", "category", "rank"], "inner")
+        return found.where(~F.array_contains("owned", F.col("product_id")))
+
+    def _bought_by_deep(self, how: str) -> DataFrame:
+        deep = self._deep_tastes.select("customer_id").distinct()
+        return lookup_join(self._bought, deep, "customer_id", "product_id", how)
+
     def _popular(self, tastes: DataFrame) -> DataFrame:
         customers = tastes.select("customer_id", "anywhere").distinct()
         wanted = self._first_ranks(customers, "anywhere")
@@ -109,11 +170,15 @@ class Recommender:
         ranks = F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW - 1, last))
         return pieces.withColumn("rank", F.explode(ranks))
 
-    def _best(self, candidates: DataFrame) -> DataFrame:
+    def _best(self, unbought: DataFrame, deep: DataFrame) -> DataFrame:
+        """The first places among the candidates from the heads, and among all others."""
         best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-        return (
-            candidates.join(self._bought, _PAIR, "left_anti")
-            .withColumn("place", F.row_number().over(best_first))
+        return union_all(
+            candidates.withColumn("place", F.row_number().over(best_first))
             .where(F.col("place") <= self._count)
             .select("customer_id", "place", "product_id", "score")
+            for candidates in (
+                unbought,
+                deep.join(self._bought_by_deep("left_semi"), _PAIR, "left_anti"),
+            )
         )
