@@ -119,3 +119,12 @@ def test_odd_rows(spark):
         ("own version", "own runs", "own cut")
     }
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
+
+
+def test_texts_without_repeats_are_not_shuffled(spark, as_if_large):
+    docs = documents(spark, [*((n, prose(n, 60)) for n in range(20)), (20, prose(0, 60))])
+    cut = remove_repeated_passages(docs.coalesce(1)).withColumn("task", F.spark_partition_id())
+    found = by_id(cut)
+    assert [found[n]["n_removed_words"] for n in range(21)] == [0] * 20 + [60]
+    assert found[20]["task"] not in (tasks := {found[n]["task"] for n in range(20)})
+    assert len(tasks) == 1

@@ -28,7 +28,7 @@ from tillmart.llm.frames import (
     unused_name,
 )
 from tillmart.llm.words import Words, bounds_of, slices
-from tillmart.operators.joins import salted_join
+from tillmart.operators.joins import salted_join, split_by_keys
 from tillmart.session import Scratch, materialize
 
 # A text is named by its id and a hash, which tells apart the texts of a repeated id.
@@ -73,15 +73,20 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     text = F.col("text").cast("string")
     same_text = [F.col("doc_id") == run_id, F.hash(text) == version]
     cut_out = arrow_function(_cut_texts, f"struct<text:string,n_words:bigint,spans:{_SPANS}>")
+    # Only texts that may have runs are shuffled to meet them.
+    key = unused_name(docs, "text_id")
+    keyed = docs.withColumn(key, F.col("doc_id").cast("bigint"))
+    suspects, whole = split_by_keys(keyed, runs.select(F.col("doc_id").alias(key)), [key])
     return (
-        docs.join(runs.toDF(*names[:-1]), same_text, "left")
+        suspects.join(runs.toDF(*names[:-1]), same_text, "left")
+        .unionByName(whole, allowMissingColumns=True)
         # Texts without a repeated chunk are not sent to Python. The generator keeps Spark from
         # copying the call into a later filter.
         .withColumn(names[-1], F.explode(F.array(cut_out(F.when(found.isNotNull(), text), found))))
         .withColumn("text", F.coalesce(cut["text"], text))
         .withColumn("n_removed_words", cut["n_words"])
         .withColumn("removed_spans", cut["spans"])
-        .drop(*names)
+        .drop(key, *names)
     )
 
 
