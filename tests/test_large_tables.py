@@ -151,3 +151,11 @@ def test_category_figures_sum_amounts_only_for_products(warehouse, capsys):
     warehouse["kpi_category_sales"].explain()
     sums = re.findall(r"partial_sum\((CASE WHEN of_product)?", capsys.readouterr().out)
     assert sums.count("CASE WHEN of_product") == 2
+
+
+def test_fact_shuffles_nothing_that_follows_from_time_or_price(spark, small_data):
+    fact = Warehouse.at(spark, small_data, NOW)["fct_sales"]
+    shuffled = set().union(*shuffled_columns(fact))
+    assert {"order_timestamp", "unit_price"} <= shuffled
+    assert not shuffled & {"order_date", "order_hour", "season", "price_category", "revenue_cents"}
+    assert_matches_sql(fact, sql.FCT_SALES_SQL, small_data)

@@ -11,13 +11,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmart.functions.bands import SEGMENTS
+from tillmart.functions.bands import PRICE_BANDS, SEGMENTS
 from tillmart.functions.calendar import instant
 from tillmart.functions.numbers import from_cents, money, or_zero, ratio, to_cents
 from tillmart.functions.text import surrogate_key
 from tillmart.operators.joins import hot_keys, salted
 from tillmart.operators.sizing import in_bounded_tasks, is_small, use_all_cores
 from tillmart.plans.intermediate import AMOUNTS, priced_lines, sum_per_order
+from tillmart.plans.staging import ORDER_CALENDAR, STAGING
 
 # The columns that name a row of the fact and of the dimension.
 MART_KEYS = {"fct_sales": ("sales_id",), "dim_users": ("user_id",)}
@@ -70,7 +71,7 @@ def fct_sales(
     lines = use_all_cores(items, "order_id") if price_last else priced(items)
     lines, orders, piece = salted(lines, orders, "order_id", "product_id", hot)
     lines = in_bounded_tasks(lines, *piece).join(orders, piece)
-    lines = priced(lines) if price_last else lines
+    lines = _derived_anew(priced(lines) if price_last else lines)
 
     of_order = Window.partitionBy(*piece)
     totals = {
@@ -92,6 +93,18 @@ def fct_sales(
     )
 
 
+def _derived_anew(lines: DataFrame) -> DataFrame:
+    """Compute what follows from time and price after the joins, so that no shuffle carries it."""
+    of_order = STAGING["stg_orders"].columns
+    return lines.withColumns(
+        {
+            **{name: F.expr(of_order[name]) for name in ORDER_CALENDAR},
+            "price_category": PRICE_BANDS.of(F.col("unit_price")),
+            "revenue_cents": F.col("quantity") * F.col("price_cents"),
+        }
+    )
+
+
 def dim_users(users: DataFrame, user_metrics: DataFrame) -> DataFrame:
     """Every user with their order history and spending segment.
 

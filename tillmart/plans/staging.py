@@ -48,6 +48,9 @@ def _unchanged(*names: str) -> dict[str, str]:
 _AGE = calendar.completed_years_sql("birthdate", _TODAY)
 _ORDER_DATE = "CAST(order_timestamp AS date)"
 
+# The staged columns of an order that follow from its ``order_timestamp``.
+ORDER_CALENDAR = ("order_date", "order_hour", "order_day_of_week", "season")
+
 STAGING = {
     "stg_users": Staged(
         USERS,
