@@ -159,3 +159,11 @@ def test_fact_shuffles_nothing_that_follows_from_time_or_price(spark, small_data
     assert {"order_timestamp", "unit_price"} <= shuffled
     assert not shuffled & {"order_date", "order_hour", "season", "price_category", "revenue_cents"}
     assert_matches_sql(fact, sql.FCT_SALES_SQL, small_data)
+
+
+def test_daily_figures_shuffle_ids_without_amounts(spark, odd_data, tmp_path):
+    warehouse, store = Warehouse.at(spark, odd_data, NOW), TableStore(spark, str(tmp_path))
+    warehouse.use_stored("fct_sales", store.replace("fct_sales", warehouse["fct_sales"]))
+    days = warehouse["kpi_daily_sales"]
+    assert [len(names) for names in shuffled_columns(days) if "customer_id" in names] == [3, 3]
+    assert_matches_sql(days, sql.KPI_DAILY_SALES_SQL, odd_data)
