@@ -13,14 +13,15 @@ from tests.shops import NOW, clean_tables, rows_of, write_tables
 from tillmart.jobs import layouts
 from tillmart.jobs import queries as jobs
 from tillmart.jobs.sql import SALES_PER_DATE_SQL
+from tillmart.loading import rules
 from tillmart.operators import sizing
 from tillmart.plans import sql
 from tillmart.plans.warehouse import Warehouse
 from tillmart.quality import checks
 from tillmart.quality.suite import run_tests, select_tests
-from tillmart.session import small_frame
+from tillmart.session import materialize, small_frame
 from tillmart.sources.change_feed import stream_files
-from tillmart.sources.schemas import INCOMING_ORDER_LINES, ORDER_CHANGES
+from tillmart.sources.schemas import INCOMING_ORDER_LINES, ORDER_CHANGES, ORDER_LINES
 from tillmart.sources.store import TableStore
 from tillmart.streaming import rollups
 from tillmart.streaming.marts import keep_marts
@@ -167,3 +168,18 @@ def test_daily_figures_shuffle_ids_without_amounts(spark, odd_data, tmp_path):
     days = warehouse["kpi_daily_sales"]
     assert [len(names) for names in shuffled_columns(days) if "customer_id" in names] == [3, 3]
     assert_matches_sql(days, sql.KPI_DAILY_SALES_SQL, odd_data)
+
+
+def test_large_batch_meets_only_the_stored_lines_it_may_repeat(spark, monkeypatch):
+    not_stored, met = rules.not_stored, []
+
+    def count_and_join(rows, stored, table):
+        met.append(stored.count())
+        return not_stored(rows, stored, table)
+
+    monkeypatch.setattr(rules, "not_stored", count_and_join)
+    lines = spark.range(5000).selectExpr("id % 2 AS order_id", "id AS product_id")
+    offers = [(1, 0, 10), (2, 0, 11), (3, 1, 11), (4, 0, 11), (5, 1, None)]
+    offered = small_frame(spark, offers, "seq bigint, order_id bigint, product_id bigint")
+    new = rules.without_conflicts(offered, materialize(lines, "test"), ORDER_LINES)
+    assert (rows_of(new, "seq"), met) == ([(2,), (5,)], [2])
