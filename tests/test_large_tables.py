@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -13,6 +14,7 @@ from tests.shops import NOW, clean_tables, rows_of, write_tables
 from tillmart.jobs import layouts
 from tillmart.jobs import queries as jobs
 from tillmart.jobs.sql import SALES_PER_DATE_SQL
+from tillmart.learning.recommendations import Recommender
 from tillmart.loading import rules
 from tillmart.operators import sizing
 from tillmart.plans import sql
@@ -183,3 +185,15 @@ def test_large_batch_meets_only_the_stored_lines_it_may_repeat(spark, monkeypatc
     offered = small_frame(spark, offers, "seq bigint, order_id bigint, product_id bigint")
     new = rules.without_conflicts(offered, materialize(lines, "test"), ORDER_LINES)
     assert (rows_of(new, "seq"), met) == ([(2,), (5,)], [2])
+
+
+def test_bestseller_baseline_does_not_shuffle_the_purchases_again(spark):
+    before, after = date(2023, 1, 1), date(2023, 3, 1)
+    earlier = [(1, 10), (2, 10), (3, 10), (1, 11), (2, 11), (4, 12)]
+    later = [(1, 12), (3, 12), (4, 10), (5, 10)]
+    rows = [(*pair, "cables", before if pair in earlier else after) for pair in earlier + later]
+    schema = "customer_id bigint, product_id bigint, category string, order_date date"
+    model = Recommender(small_frame(spark, rows, schema), date(2023, 2, 1), count=1)
+    quality = model.quality(small_frame(spark, [(3, 12)], "customer_id bigint, product_id bigint"))
+    assert {"customer_id", "product_id", "category"} not in shuffled_columns(quality)
+    assert tuple(quality.first()) == pytest.approx((3, 1 / 3, 2 / 3))

@@ -64,6 +64,7 @@ class Recommender:
         self._depth = min(_HEAD_RANKS, _ALL_HEAD_RANKS // (self._categories.count() + 1))
         goes_deep = (F.col("anywhere") + count > self._depth) | F.isnull("customer_id")
         self._deep_tastes = materialize(self._tastes.where(goes_deep), "deep-tastes")
+        self._usual_customers = self._tastes.where(~goes_deep).select("customer_id").distinct()
 
     def recommendations(self) -> DataFrame:
         """Each customer's best unbought products with ``place`` and ``score``."""
@@ -83,7 +84,7 @@ class Recommender:
         def once(rows: DataFrame) -> DataFrame:
             return rows.groupBy(*_PAIR).agg(F.max("score").alias("score"))
 
-        usual = scored(self._unbought_heads(by_category=True), crowd + own)
+        usual = scored(self._unbought_heads(), crowd + own)
         popular = scored(self._popular(self._deep_tastes), crowd)
         return self._best(once(usual), once(scored(liked, crowd + own).unionByName(popular)))
 
@@ -94,8 +95,9 @@ class Recommender:
         """
         later_buyers = self._bought_later.select("customer_id").distinct()
         returning = self._deep_tastes.join(later_buyers, "customer_id")
-        later = self._bought_later.join(self._tastes, "customer_id", "left_semi")
-        popular = (self._unbought_heads(only=later_buyers), self._popular(returning))
+        known = self._tastes.select("customer_id").distinct()
+        later = self._bought_later.join(known, "customer_id")
+        popular = (self._unbought_bestsellers(later_buyers), self._popular(returning))
         baseline = self._best(*(rows.withColumn("score", F.col("buyers")) for rows in popular))
         for name, picks in (("hit", recommendations), ("baseline_hit", baseline)):
             later = later.join(picks.select(*_PAIR, F.lit(True).alias(name)), _PAIR, "left")
@@ -108,12 +110,27 @@ class Recommender:
             ratio(F.count("baseline_hit"), F.count("*")).alias("baseline_hit_share"),
         )
 
-    def _unbought_heads(
-        self, by_category: bool = False, only: DataFrame | None = None
-    ) -> DataFrame:
+    def _unbought_bestsellers(self, customers: DataFrame) -> DataFrame:
+        """The most popular unbought products of those ``customers`` for whom the heads suffice.
+
+        Only purchases from the head of the overall list matter, and only their ranks are shuffled.
+        """
+        head = F.broadcast(self._overall.where(F.col("rank") <= self._depth))
+        purchases = self._bought.select(*_PAIR).join(head, "product_id")
+        taken = purchases.groupBy("customer_id").agg(F.collect_set("rank").alias("taken"))
+        ranks = F.coalesce("taken", F.array())
+        free = F.array_except(F.sequence(F.lit(1), F.size(ranks) + self._count), ranks)
+        return (
+            customers.join(self._usual_customers, "customer_id")
+            .join(taken, "customer_id", "left")
+            .select("customer_id", F.explode(F.slice(free, 1, self._count)).alias("rank"))
+            .join(head, "rank")
+        )
+
+    def _unbought_heads(self) -> DataFrame:
         """The candidates of the customers for whom the heads suffice, partitioned by customer.
 
-        They come from the overall list and, if asked for, from the list of each bought category.
+        They come from the overall list and from the list of each bought category.
         """
         cores = self._bought.sparkSession.sparkContext.defaultParallelism
         candidates = 2 * self._purchases + self._count * self._tastes.count()
@@ -131,17 +148,13 @@ class Recommender:
             )
             .withColumn("anywhere", F.size("owned"))
         )
-        if only is not None:
-            customers = customers.join(only, "customer_id", "left_semi")
 
         overall = (F.lit(True).alias("overall"), F.lit(None).cast("string").alias("category"))
-        lists = F.array(F.struct(*overall, F.lit(0).alias("there")))
+        lists = F.concat(F.array(F.struct(*overall, F.lit(0).alias("there"))), "tastes")
         purchases = F.lit(self._purchases).alias("in_category")
         heads = self._overall.select(*overall, "rank", "product_id", "buyers", purchases)
-        if by_category:
-            lists = F.concat(lists, "tastes")
-            ranked = join_nulls_equal(self._by_category, self._categories, ["category"], "inner")
-            heads = heads.union(ranked.withColumn("overall", F.lit(False)).select(*heads.columns))
+        ranked = join_nulls_equal(self._by_category, self._categories, ["category"], "inner")
+        heads = heads.union(ranked.withColumn("overall", F.lit(False)).select(*heads.columns))
         heads = F.broadcast(heads.where(F.col("rank") <= self._depth))
         last = F.when(F.col("overall"), F.col("anywhere")).otherwise(F.col("there")) + self._count
         wanted = customers.select("customer_id", "owned", "anywhere", F.inline(lists))
