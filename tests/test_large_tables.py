@@ -197,3 +197,9 @@ def test_bestseller_baseline_does_not_shuffle_the_purchases_again(spark):
     quality = model.quality(small_frame(spark, [(3, 12)], "customer_id bigint, product_id bigint"))
     assert {"customer_id", "product_id", "category"} not in shuffled_columns(quality)
     assert tuple(quality.first()) == pytest.approx((3, 1 / 3, 2 / 3))
+
+
+def test_unique_test_shuffles_short_hashes_and_settles_their_collisions(spark, grouped_texts):
+    keys = spark.range(300_001).selectExpr("CAST(id % 300000 AS string) AS sales_id")
+    assert rows_of(checks.repeated_bulky_keys(keys, ["sales_id"])) == [("0", 2)]
+    assert 2 < grouped_texts[0] < 100

@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from tillmart.functions.conditions import any_null, any_of
 from tillmart.functions.numbers import or_zero
 from tillmart.operators.joins import lookup_join, split_by_keys
-from tillmart.operators.sizing import is_small
+from tillmart.operators.sizing import input_bytes, is_small
+
+# Hashes do not compress, so they get only so many bits more than it takes to count a table's bytes.
+_SPARE_HASH_BITS = 5
+_LEAST_HASH_BITS = 32
 
 
 def status_of(failures: Column) -> Column:
@@ -51,9 +55,11 @@ def has_bulky_key(rows: DataFrame, key: Sequence[str]) -> bool:
 def repeated_bulky_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys without a null that have several ``holders``.
 
-    Hashes are shuffled first, and then only the keys whose hash repeats. The result is exact.
+    Short hashes are shuffled first, and then only the keys whose hash repeats. The result is exact.
     """
-    hashed = rows.select(*key, F.xxhash64(*key).alias("_hash")).where(~any_null(key))
+    bits = max(input_bytes(rows).bit_length() + _SPARE_HASH_BITS, _LEAST_HASH_BITS)
+    digest = F.shiftrightunsigned(F.xxhash64(*key), max(64 - bits, 0))
+    hashed = rows.select(*key, digest.alias("_hash")).where(~any_null(key))
     shared = hashed.groupBy("_hash").count().where(F.col("count") > 1)
     suspects, _ = split_by_keys(hashed, shared, ["_hash"])
     return suspects.groupBy(*key).agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
