@@ -203,3 +203,28 @@ def test_unique_test_shuffles_short_hashes_and_settles_their_collisions(spark, g
     keys = spark.range(300_001).selectExpr("CAST(id % 300000 AS string) AS sales_id")
     assert rows_of(checks.repeated_bulky_keys(keys, ["sales_id"])) == [("0", 2)]
     assert 2 < grouped_texts[0] < 100
+
+
+@pytest.fixture
+def many_tasks(spark, small_data, monkeypatch):
+    """The sample shop, as if its orders and its lines each needed nine tasks or more."""
+    warehouse = Warehouse.at(spark, small_data, NOW)
+    tables = warehouse.shop.orders, warehouse.shop.lines
+    column_bytes = min(sizing.input_bytes(rows) // len(rows.columns) for rows in tables)
+    monkeypatch.setattr(sizing, "_COLUMN_BYTES_PER_TASK", column_bytes // 9)
+    return warehouse
+
+
+def test_more_lines_are_summed_by_order_in_more_tasks(spark, many_tasks, small_data, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rollups.DailySales().start(store, many_tasks)
+    files = store.read("kpi_daily_sales_orders").inputFiles()
+    assert len({re.search(r"/part-(\d+)", path)[1] for path in files}) >= 9
+    assert_matches_sql(store.read("kpi_daily_sales"), sql.KPI_DAILY_SALES_SQL, small_data)
+
+
+def test_giant_order_is_not_gathered_in_one_task(many_tasks):
+    lines = many_tasks.shop.lines.withColumn("order_id", F.lit(1).cast("bigint"))
+    giant = many_tasks.over(many_tasks.shop.orders, lines)
+    assert sizing.tasks_needed(giant.priced_lines) >= 9
+    assert giant.lines_by_order is giant.priced_lines
