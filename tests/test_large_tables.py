@@ -16,7 +16,7 @@ from tillmart.jobs import queries as jobs
 from tillmart.jobs.sql import SALES_PER_DATE_SQL
 from tillmart.learning.recommendations import Recommender
 from tillmart.loading import rules
-from tillmart.operators import sizing
+from tillmart.operators import joins, sizing
 from tillmart.plans import sql
 from tillmart.plans.warehouse import Warehouse
 from tillmart.quality import checks
@@ -228,3 +228,27 @@ def test_giant_order_is_not_gathered_in_one_task(many_tasks):
     giant = many_tasks.over(many_tasks.shop.orders, lines)
     assert sizing.tasks_needed(giant.priced_lines) >= 9
     assert giant.lines_by_order is giant.priced_lines
+
+
+def test_more_orders_start_the_daily_summary_in_more_tasks(
+    spark, many_tasks, tmp_path, monkeypatch
+):
+    added = []
+    monkeypatch.setattr(rollups, "add_to_days", lambda _, orders: added.append(orders))
+    rollups.DailySales().start(TableStore(spark, str(tmp_path)), many_tasks)
+    assert added[0].rdd.getNumPartitions() >= 9
+    assert added[0].count() == many_tasks.order_sales.count()
+
+
+def test_large_batch_of_orders_sorts_only_its_own_lines(spark, small_data, monkeypatch):
+    warehouse, met = Warehouse.at(spark, small_data, NOW), []
+
+    def count_and_join(table, batch, key):
+        met.append(table.count())
+        return joins.semi_join(table, batch, key)
+
+    monkeypatch.setattr("tillmart.plans.warehouse.semi_join", count_and_join)
+    part = warehouse.for_orders(materialize(warehouse.shop.orders.where("id <= 20"), "test"))
+    own = warehouse.shop.lines.join(part.shop.orders, F.expr("order_id = id"), "left_semi")
+    assert_same_rows(part.shop.lines, own)
+    assert 0 < met[0] == own.count()
