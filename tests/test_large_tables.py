@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tests.compare import assert_matches_sql, assert_same_rows, shuffled_columns
 from tests.shops import NOW, clean_tables, rows_of, write_tables
 from tillmart.jobs import layouts
 from tillmart.jobs import queries as jobs
+from tillmart.jobs.build import build
 from tillmart.jobs.sql import SALES_PER_DATE_SQL
 from tillmart.learning.recommendations import Recommender
 from tillmart.loading import rules
@@ -252,3 +254,12 @@ def test_large_batch_of_orders_sorts_only_its_own_lines(spark, small_data, monke
     own = warehouse.shop.lines.join(part.shop.orders, F.expr("order_id = id"), "left_semi")
     assert_same_rows(part.shop.lines, own)
     assert 0 < met[0] == own.count()
+
+
+def test_fact_keeps_dictionaries_for_products_but_not_for_orders(spark, small_data, tmp_path):
+    fact = build(spark, small_data, str(tmp_path), NOW, ["fct_sales"]).read("fct_sales")
+    columns = pq.read_metadata(fact.inputFiles()[0]).row_group(0).to_dict()["columns"]
+    coded = {column["path_in_schema"] for column in columns if column["has_dictionary_page"]}
+    assert "product_name" in coded
+    assert not coded & {"order_id", "customer_id", "order_timestamp", "order_total"}
+    assert_matches_sql(fact, sql.FCT_SALES_SQL, small_data)

@@ -28,6 +28,16 @@ REVENUE_COLUMNS = {
     "kpi_category_sales": "total_revenue",
 }
 
+# The values of an order stand in a run, which compresses better than its places in a dictionary.
+# Product names recur all over a file, and would outgrow Parquet's usual dictionary of 1 MB.
+_FACT_ENCODING = {
+    **{
+        f"parquet.enable.dictionary#{name}": "false"
+        for name in ("sales_id", "order_id", "customer_id", "order_timestamp", "order_total")
+    },
+    "parquet.dictionary.page.size": str(16 * 2**20),
+}
+
 # The store's note on how each staging view was last defined: prefix, source and time.
 _STAGING_VIEWS = "staging_views"
 
@@ -74,7 +84,7 @@ def write_marts(store: TableStore, warehouse: Warehouse, models: Sequence[Model]
     tables = [model.name for model in models if model.materialized == "table"]
     if "fct_sales" in tables:
         tables.remove("fct_sales")
-        fact = store.replace("fct_sales", warehouse["fct_sales"])
+        fact = store.replace("fct_sales", warehouse["fct_sales"], **_FACT_ENCODING)
         forget_late_lines(store)
         totals = fact.groupBy("order_id").agg(F.max("order_total").alias("order_total"))
         warehouse.use_stored("int_user_metrics", int_user_metrics(warehouse["stg_orders"], totals))

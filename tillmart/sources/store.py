@@ -124,17 +124,22 @@ class TableStore:
         rows: DataFrame,
         by: Sequence[str] | Partitioning | None = None,
         keys: DataFrame | None = None,
+        **options: str,
     ) -> DataFrame:
         """Make ``rows`` the whole table, partitioned ``by`` a key if given. Returns it.
 
         ``keys`` is a cheaper frame that holds the keys of costly rows. The ranges are then chosen
         from it, and if they are few, large rows are written by the tasks that compute them.
+        ``options`` go to the Parquet writer.
         """
         if by and not isinstance(by, Partitioning):
             by = Partitioning.for_key(rows if keys is None else keys, by)
         if by and (keys is None or is_small(rows) or not _has_few_partitions(keys, by)):
             rows = _dealt(rows, by)
-        folders = self._write_partitions(table, rows, by) if by else {"0": self._write(table, rows)}
+        if by:
+            folders = self._write_partitions(table, rows, by, **options)
+        else:
+            folders = {"0": self._write(table, rows, **options)}
         self._tables[table] = _Entry(rows.schema.jsonValue(), folders, by)
         return self.read(table)
 
@@ -262,16 +267,19 @@ class TableStore:
     def _new_folder(self, table: str) -> str:
         return f"{table}/v{self.version + 1}-{uuid.uuid4().hex[:16]}"
 
-    def _write(self, table: str, rows: DataFrame) -> str:
+    def _write(self, table: str, rows: DataFrame, **options: str) -> str:
         folder = self._new_folder(table)
-        rows.write.parquet(f"{self.root}/{folder}", compression=COMPRESSION)
+        rows.write.options(**options).parquet(f"{self.root}/{folder}", compression=COMPRESSION)
         return folder
 
-    def _write_partitions(self, table: str, rows: DataFrame, by: Partitioning) -> dict[str, str]:
+    def _write_partitions(
+        self, table: str, rows: DataFrame, by: Partitioning, **options: str
+    ) -> dict[str, str]:
         placed = rows.withColumn(_PART, by.number).sortWithinPartitions(_PART, *by.columns)
         path = f"{self.root}/{(folder := self._new_folder(table))}"
         with preferred_settings(rows.sparkSession, _SHORT_SCANS):
-            placed.write.partitionBy(_PART).parquet(path, compression=COMPRESSION)
+            writer = placed.write.options(**options).partitionBy(_PART)
+            writer.parquet(path, compression=COMPRESSION)
         return self._partitions(folder)
 
     def _partitions(self, folder: str) -> dict[str, str]:
