@@ -23,6 +23,8 @@ from tillmart.plans import sql
 from tillmart.plans.warehouse import Warehouse
 from tillmart.quality import checks
 from tillmart.quality.suite import run_tests, select_tests
+from tillmart.reports.queries import sales_by_segment_and_age
+from tillmart.reports.sql import SALES_BY_SEGMENT_AND_AGE_SQL
 from tillmart.session import materialize, small_frame
 from tillmart.sources.change_feed import stream_files
 from tillmart.sources.schemas import INCOMING_ORDER_LINES, ORDER_CHANGES, ORDER_LINES
@@ -263,3 +265,13 @@ def test_fact_keeps_dictionaries_for_products_but_not_for_orders(spark, small_da
     assert "product_name" in coded
     assert not coded & {"order_id", "customer_id", "order_timestamp", "order_total"}
     assert_matches_sql(fact, sql.FCT_SALES_SQL, small_data)
+
+
+def test_segment_report_sums_and_joins_orders_in_the_same_bounded_tasks(
+    spark, many_tasks, small_data, capsys
+):
+    report = sales_by_segment_and_age(spark, small_data)
+    report.explain()
+    tasks = re.findall(r"hashpartitioning\(order_id#.*, (\d+)\)", capsys.readouterr().out)
+    assert len(tasks) == 2 and min(map(int, tasks)) >= 9
+    assert_matches_sql(report, SALES_BY_SEGMENT_AND_AGE_SQL, small_data)

@@ -89,13 +89,13 @@ def sales_by_segment_and_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by customer segment, age group and category."""
     warehouse = Warehouse.at(spark, data_dir)
     orders, users = warehouse["stg_orders"], warehouse["stg_users"]
-    return customers.by_segment_and_age(orders, warehouse.priced_lines, users)
+    return customers.by_segment_and_age(orders, warehouse.lines_by_order, users)
 
 
 def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention and revenue of each monthly cohort of customers."""
     warehouse = Warehouse.at(spark, data_dir)
-    return customers.cohort_retention(warehouse["stg_orders"], warehouse.priced_lines)
+    return customers.cohort_retention(warehouse["stg_orders"], warehouse.lines_by_order)
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
